@@ -13,7 +13,12 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
-def time_slot(moment: Column | str, length: timedelta) -> Column:
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from one moment to a later one. `timestampdiff` would apply summer time."""
+    return (later - earlier).cast("long")
+
+
+def time_slot(moment: str, length: timedelta) -> Column:
     """The number of the slot that holds a moment, when time is cut into slots of `length`."""
     origin = F.expr("TIMESTAMP_NTZ'0001-01-01 00:00:00'")
-    return F.floor(F.timestamp_diff("SECOND", origin, moment) / length.total_seconds())
+    return F.floor(seconds_between(origin, F.col(moment)) / length.total_seconds())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from unicodedata import east_asian_width
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ from boardwatch.sources.workspace import save
 
 # Words that stand before or after a role and say how senior it is, or where and when the work is.
 LEVELS = "senior sr junior jr lead staff principal associate graduate trainee".split()
-NOTES = "i ii iii iv urgent remote hybrid onsite".split()
+GRADES = "i ii iii iv".split()
+NOTES = "urgent remote hybrid onsite".split()
 
-# Abbreviations and foreign words, with the English words for which they stand.
+# Abbreviations and foreign words, with the English words for which they stand. In job titles, AI
+# and machine learning are two names for the same work.
 GLOSSARY = {
-    "ai": "artificial intelligence",
+    "ai": "machine learning",
+    "artificial intelligence": "machine learning",
     "bi": "business intelligence",
     "cv": "computer vision",
     "db": "database",
@@ -37,7 +41,7 @@ GLOSSARY = {
     "analyste": "analyst",
     "données": "data",
     "développeur": "developer",
-    "ia": "artificial intelligence",
+    "ia": "machine learning",
     "ingénieur": "engineer",
     "analista": "analyst",
     "científico": "scientist",
@@ -46,7 +50,7 @@ GLOSSARY = {
     "ingeniero": "engineer",
     "entwickler": "developer",
     "ingenieur": "engineer",
-    "ki": "artificial intelligence",
+    "ki": "machine learning",
     "アナリスト": "analyst",
     "エンジニア": "engineer",
     "サイエンティスト": "scientist",
@@ -92,8 +96,8 @@ def title_core(title: Column) -> Column:
     """
     # A long level word is still recognised with one letter wrong or missing.
     typos = (f"{w[:i]}.?{w[i + 1:]}" for w in LEVELS if len(w) > 4 for i in range(len(w)))
-    levels, notes = "|".join([*LEVELS, *typos]), "|".join(NOTES)
-    trimmings = rf"\A(?:(?:{levels}|{notes})(?: |\z))++|(?: (?:{notes})(?= |\z))++\z"
+    leading, trailing = "|".join([*LEVELS, *typos, *NOTES]), "|".join([*GRADES, *NOTES])
+    trimmings = rf"\A(?:(?:{leading})(?: |\z))++|(?: (?:{trailing})(?= |\z))++\z"
 
     def in_words(text: Column) -> Column:
         return F.trim(F.regexp_replace(text, _NOT_A_WORD, " "))
@@ -108,8 +112,10 @@ def title_core(title: Column) -> Column:
 def _meaning(core: str, glossary: Mapping[str, str]) -> Column:
     """The English words of a core, sorted, since word order differs between languages."""
     # Chinese and Japanese are written without spaces, so their terms are cut out of the text.
-    unspaced = "|".join(re.escape(term) for term in glossary if term >= "぀") or "(?!)"
-    terms = F.split(F.regexp_replace(core, unspaced, " $0 "), " ")
+    unspaced = [re.escape(term) for term in glossary if east_asian_width(term[0]) == "W"]
+    spaced = F.regexp_replace(core, "|".join(unspaced), " $0 ") if unspaced else core
+    one_term = "|".join([*(rf"{re.escape(term)}(?!\S)" for term in glossary if " " in term), r"\S+"])
+    terms = F.regexp_extract_all(spaced, F.lit(one_term), 0)
     entries = ",".join(f"{term}:{english}" for term, english in glossary.items())
     english = F.str_to_map(F.lit(entries))
     translated = F.transform(terms, lambda term: F.split(F.coalesce(english[term], term), " "))

@@ -28,7 +28,7 @@ LABELS = ("company", "location", "seniority", "job_type")
 
 # The strength of the pull of all weights towards zero, counted in examples.
 SALARY_PRIOR = 3.0
-SENIORITY_PRIOR = 2.0
+SENIORITY_PRIOR = 1.0
 REMOVAL_PRIOR = 10.0
 # A board has a handful of seniorities. Beyond this many, labels are taken to be noise.
 MAX_SENIORITIES = 32

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.text import tag_set
 from boardwatch.plans.board import Board
-from boardwatch.plans.models.training import fit, learn_vocabulary
-from boardwatch.sources.workspace import save, save_and_count
+from boardwatch.plans.models.training import learn_vocabulary
+from boardwatch.sources.workspace import save_and_count
 
 
 def frequent_tag_sets(
@@ -44,13 +44,15 @@ def segment_jobs_by_tags(
 ) -> DataFrame:
     """Divide the tagged jobs into families by k-means, each with its size and commonest tag."""
     jobs, total = _tagged_jobs(spark, data_dir)
+    assigned = jobs.withColumn("segment", F.lit(0))
     if total:
+        vectors = learn_vocabulary(jobs).vectorizer().transform(jobs)
         # Jobs with equal tags are one weighted point, which keeps every pass small.
-        points = jobs.groupBy("tokens").agg(F.count("*").alias("jobs"))
-        k_means = KMeans(k=segments, seed=seed, weightCol="jobs", predictionCol="segment")
-        assigned = save(fit(points, learn_vocabulary(jobs), k_means).transform(jobs).drop("features"))
-    else:
-        assigned = jobs.withColumn("segment", F.lit(0))
+        points, distinct = save_and_count(vectors.groupBy("features").count())
+        if distinct > 1:
+            k = min(segments, distinct)
+            k_means = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment")
+            assigned = k_means.fit(points).transform(vectors)
     # Every job has exactly one first tag, so counting those counts the jobs.
     families = (
         assigned.selectExpr("segment", "posexplode(tokens) AS (position, tag)")

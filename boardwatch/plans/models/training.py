@@ -20,6 +20,10 @@ class Vocabulary(NamedTuple):
     tokens: list[str]
     examples: int
 
+    def vectorizer(self) -> Transformer:
+        """Writes `tokens` as `features`, a vector of 0 and 1."""
+        return CountVectorizerModel.from_vocabulary(self.tokens, "tokens", "features")
+
 
 def job_tokens(
     labels: tuple[str, ...] = (), texts: tuple[str, ...] = (), tags: str | None = None
@@ -53,9 +57,8 @@ def learn_vocabulary(examples: DataFrame) -> Vocabulary:
 def fit(
     examples: DataFrame, vocabulary: Vocabulary, *stages: Estimator | Transformer
 ) -> PipelineModel:
-    """Fit `stages` on the examples' tokens, written as vectors of 0 and 1."""
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary.tokens, "tokens", "features")
-    return Pipeline(stages=[vectors, *stages]).fit(examples)
+    """Fit a pipeline that starts from `tokens` and continues with `stages`."""
+    return Pipeline(stages=[vocabulary.vectorizer(), *stages]).fit(examples)
 
 
 def store(model: PipelineModel, path: str) -> PipelineModel:

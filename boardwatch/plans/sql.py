@@ -87,7 +87,8 @@ def clean(text: str) -> str:
 
 
 def fold(text: str) -> str:
-    return f"lower(trim({text}, ' '))"
+    # Unicode keeps the dot of İ as a combining mark, which DuckDB's `lower` would drop.
+    return f"lower(replace(trim({text}, ' '), 'İ', '{'İ'.lower()}'))"
 
 
 def tag_set(tags: str) -> str:

@@ -72,8 +72,10 @@ def read_days(
 ) -> DataFrame:
     """Read the folders of `days`, by default of all completed dates. `schema` includes the date."""
     days = completed_days(spark, root, column) if days is None else Calendar(days)
-    reader = spark.read.schema(schema).options(basePath=str(root), **read_options(fmt))
-    rows = reader.format(fmt).load([f"{root}/{column}={day}" for day in days])
+    reader = spark.read.format(fmt).schema(schema).options(**read_options(fmt))
+    if days:
+        reader = reader.option("basePath", str(root))
+    rows = reader.load([f"{root}/{column}={day}" for day in days])
     return rows.select(column, *(name for name in rows.columns if name != column))
 
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.times import time_slot
+from boardwatch.functions.times import seconds_between, time_slot
 from boardwatch.operators.keys import assign_key
 from boardwatch.operators.summarize import summarize
 from boardwatch.plans.site import IS_COMPLETE, listed_jobs
@@ -88,14 +88,14 @@ def _match(listings: DataFrame, details: DataFrame, wait: timedelta) -> DataFram
         "job_key",
         F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
-    listed_at = F.col("listed_at")
+    listed_at, fetched_at = F.col("listed_at"), F.col("fetched_at")
     return (
         waiting.join(details.where("NOT is_listing").withColumn("slot", slot), ["job_key", "slot"])
-        .where(F.col("fetched_at").between(listed_at, listed_at + F.lit(wait)))
-        .selectExpr(
+        .where(fetched_at.between(listed_at, listed_at + F.lit(wait)))
+        .select(
             "listing_page_id",
             "job_key",
-            "page_id AS detail_page_id",
-            "timestampdiff(SECOND, listed_at, fetched_at) AS wait_seconds",
+            F.col("page_id").alias("detail_page_id"),
+            seconds_between(listed_at, fetched_at).alias("wait_seconds"),
         )
     )
