@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 # Query parameters that say how a visitor arrived, not which page it is. `*` matches any text.
 TRACKING_PARAMETERS = ("ref", "utm_*")
 
-_USER = r"(?:[^/?#]*@)?+"
-_WEB_URL = rf"\A(?=(?i:https?)://{_USER}[^/?#:])(?U:\S)*+\z"
+_WEB_URL = r"\A(?=(?i:https?)://(?:[^/?#@]*+@)*+[^/?#:])(?U:\S*+)\z"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = r"(?://[^/?#]*+)?"
+_PLAIN_PATH = r"\A(?!//)(?:/(?!\.)[^/]*+)++\z"
 _LONE_BRACKET_IN_HOST = r"\A//(?:[^/?#\]]*\[[^/?#\]]*+|[^/?#\[]*\][^/?#\[]*+)(?:[/?#]|\z)"
 
 
@@ -24,24 +24,28 @@ def is_web_url(url: Column) -> Column:
 
 
 def canonical_url(url: Column, drop_params: Sequence[str] = TRACKING_PARAMETERS) -> Column:
-    """The identity of a page, or null if `url` is no web address.
+    """The identity of a page, for an address that passes `is_web_url`.
 
     Scheme and host are lower-cased, the fragment and `drop_params` are removed, and the other
     parameters are sorted. Applying the function to its own result changes nothing.
     """
     names = "|".join(re.escape(name).replace(r"\*", "[^=]*") for name in drop_params) or "(?!)"
+    located = F.substring_index(url, "#", 1)
+    address = F.substring_index(located, "?", 1)
+    origin = F.substring_index(address, "/", 3)
+    scheme, user, host = (F.regexp_extract(origin, "(.*?//)(.*@)(.*)", n) for n in (1, 2, 3))
+    folded = F.when(origin.contains("@"), F.concat(F.lower(scheme), user, F.lower(host)))
     parameters = F.filter(
-        F.split(F.regexp_extract(url, r"\A[^?#]*+\?([^#]*)", 1), "&"),
+        F.split(F.substr(located, F.length(address) + 2), "&"),
         lambda parameter: parameter.rlike(rf"\A(?!\z|(?:{names})(?:=|\z))"),
     )
-    query = F.array_join(F.sort_array(parameters), "&")
-    scheme, user, host, path = (
-        F.regexp_extract(url, rf"\A([^:]*+://)({_USER})([^/?#]*+)([^?#]*+)", group)
-        for group in (1, 2, 3, 4)
+    query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"\A(?!\z)", "?")
+    return F.concat_ws(
+        "",
+        folded.otherwise(F.lower(origin)),
+        F.substr(address, F.length(origin) + 1),
+        F.when(located.contains("?"), query),
     )
-    marked_query = F.regexp_replace(query, r"\A(?!\z)", "?")
-    canonical = F.concat(F.lower(scheme), user, F.lower(host), path, marked_query)
-    return F.when(is_web_url(url), canonical)
 
 
 def resolve_url(base: Column, href: Column) -> Column:
@@ -67,6 +71,7 @@ def resolve_url(base: Column, href: Column) -> Column:
         .when(~base.rlike(rf"\A{_SCHEME}") | href.rlike(_LONE_BRACKET_IN_HOST), None)
         .when(href.rlike(r"\A(?:#|\z)"), F.concat(of_base("([^#]*)"), href))
         .when(href.startswith("?"), F.concat(of_base("([^?#]*)"), href))
+        .when(href.rlike(_PLAIN_PATH), F.concat(origin, href))
         .otherwise(F.concat(origin, _without_dot_segments(full_path), rest))
     )
 

@@ -10,27 +10,27 @@ MONEY = "decimal(12,2)"
 GROUPED_DIGITS = r"[0-9]{1,3}(?:,[0-9]{3})*+"
 
 
-def _whole_match(text: Column | str, pattern: str) -> Column:
-    """The text if all of it matches, else the empty string, which no cast accepts."""
-    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0)
+def _whole_match(text: Column, pattern: str) -> Column:
+    """The text if all of it matches, else null, which also spares a failing cast its exception."""
+    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
-def iso_date(text: Column | str) -> Column:
+def iso_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
     return _whole_match(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")
 
 
-def whole_number(text: Column | str, to: DataType | str = "int") -> Column:
+def whole_number(text: Column, to: DataType | str = "int") -> Column:
     """A number written with ASCII digits only."""
     return _whole_match(text, "[0-9]+").try_cast(to)
 
 
-def dollars(text: Column | str) -> Column:
+def dollars(text: Column) -> Column:
     """An amount as the board shows it, such as $120,000 or $1,234.50."""
     amount = _whole_match(text, rf"\${GROUPED_DIGITS}(?:\.[0-9]{{2}})?")
     return F.translate(amount, "$,", "").try_cast(MONEY)
 
 
-def plain_amount(text: Column | str) -> Column:
+def plain_amount(text: Column) -> Column:
     """An amount as exports write it: an optional minus, up to ten digits, up to two decimals."""
     return _whole_match(text, r"-?[0-9]{1,10}(?:\.[0-9]{1,2})?").try_cast(MONEY)

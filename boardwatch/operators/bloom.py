@@ -15,27 +15,42 @@ BITS_PER_KEY = 20
 _WORDS = range(8)
 
 
-def build_bloom_filter(rows: DataFrame, key: str, expected_keys: int) -> DataFrame:
-    """Summarize the values of `key`. Every row also holds `blocks`, the size of the filter."""
-    blocks = expected_keys * BITS_PER_KEY // (64 * len(_WORDS)) + 1
-    return (
-        _hashed(rows.select(key), key, blocks)
-        .groupBy("block")
-        .agg(*(F.expr(f"bit_or({_bit(word)}) AS word_{word}") for word in _WORDS))
-        .withColumn("blocks", F.lit(blocks).cast("long"))
-    )
+def build_bloom_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
+    """Summarize the values of `key` in a filter with room for `capacity` keys."""
+    blocks = capacity * BITS_PER_KEY // (64 * len(_WORDS)) + 1
+    return _merged(_key_bits(rows, key, blocks))
+
+
+def extend_bloom_filter(bloom_filter: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Add more keys to a filter that is not empty. Adding a key again changes nothing."""
+    return _merged(bloom_filter.unionByName(_key_bits(rows, key, _size(bloom_filter))))
 
 
 def certainly_absent(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
     """The rows whose key was certainly not among those the filter was built from."""
-    size = bloom_filter.select("blocks").first()
-    if size is None:
+    blocks = _size(bloom_filter)
+    if not blocks:
         return rows
     a_bit_is_clear = " OR ".join(f"(coalesce(word_{w}, 0) & {_bit(w)}) = 0" for w in _WORDS)
-    probed = _hashed(rows, key, size.blocks).join(bloom_filter, "block", "left")
+    probed = _hashed(rows, key, blocks).join(bloom_filter, "block", "left")
     return probed.where(a_bit_is_clear).select(*rows.columns)
 
 
+def _size(bloom_filter: DataFrame) -> int:
+    any_row = bloom_filter.select("blocks").first()
+    return any_row.blocks if any_row else 0
+
+
+def _key_bits(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+    words = (f"{_bit(word)} AS word_{word}" for word in _WORDS)
+    return _hashed(rows, key, blocks).selectExpr(f"{blocks}L AS blocks", "block", *words)
+
+
+def _merged(bits: DataFrame) -> DataFrame:
+    words = (F.bit_or(f"word_{word}").alias(f"word_{word}") for word in _WORDS)
+    return bits.groupBy("blocks", "block").agg(*words)
+
+
 def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     return rows.selectExpr(
         "*", f"pmod(xxhash64(`{key}`), {blocks}L) AS block", f"xxhash64('bits', `{key}`) AS _bits"

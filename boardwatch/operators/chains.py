@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.operators.joins import null_safe_join
 from boardwatch.sources.workspace import save_and_count
 
 _JUMPS_PER_PASS = 3
@@ -54,7 +55,7 @@ def count_visited(links: DataFrame, walks: DataFrame, within: Sequence[str] = ()
     node = [*within, "node"]
     leading_in = links.join(looping, node, "left_semi").join(on_loop, node, "left_anti")
     approaches = follow_chains(leading_in, within).selectExpr(*node, "hops AS approach")
-    looped = looping.join(lengths, [*within, "loop"]).join(approaches, node, "left")
+    looped = null_safe_join(looping, lengths, [*within, "loop"]).join(approaches, node, "left")
     return (
         walks.where("loop IS NULL")
         .selectExpr("*", "hops AS visited")

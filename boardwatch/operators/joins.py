@@ -16,7 +16,10 @@ MAX_HOT_KEYS = 10_000
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Like `left.join(right, keys, how)`, except that a null key matches a null key."""
+    """Like `left.join(right, keys, how)`, except that a null key matches a null key.
+
+    Both sides are shuffled afresh, so adaptive execution can split a hot partition of either.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), same, how)
@@ -35,10 +38,10 @@ def salted_join(
 ) -> DataFrame:
     """A null-safe inner, left, semi or anti join that spreads the hot keys of `left` over tasks.
 
-    Adaptive execution cannot split a hot partition when one side comes straight out of an
-    aggregation on the join key. Here the rows of each hot key are dealt into groups of about
-    `rows_per_salt` by `spread_by`, a column that differs between them, and only that key's rows
-    of `right` are repeated for each group. Counting the keys costs one more pass over `left`.
+    The rows of each hot key are dealt into groups of about `rows_per_salt` by `spread_by`, a column
+    that differs between them, and only that key's rows of `right` are repeated for each group.
+    Unlike adaptive execution, this also spreads a key that sits in a single task of `left`, and
+    needs no setting. Counting the keys costs one more pass over `left`.
     """
     key_hash = F.xxhash64(*keys)
     hot = F.broadcast(

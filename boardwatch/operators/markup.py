@@ -17,16 +17,16 @@ from typing import NamedTuple
 # The HTML elements that never have content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)[^>=]*+)*+"""
 _MARKUP = re.compile(
-    r"""<(?:
-        ( (?: (script|style)(?=[\s/>]) | /?[a-z] )                 # a tag, in whose quoted values
-          (?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+) )*+ ) >   # a > may stand
-        (?(2) (?: (?<!/>) (.*?) (?=</\2[\s/>]|\Z) )? )             # the code of a script or style
-      | !--.*?(?:-->|\Z)                                           # a comment
-      | /?[a-z].*                                                  # a tag that was cut off
-      | [!?/][^>]*>?                                               # a declaration
+    rf"""<(?:
+        ((?: /[a-zA-Z] | ((?i:script|style))(?=[\s/>]) | [a-zA-Z] ) {_ATTRIBUTES}) >  # a tag,
+        (?(2) (?: (?<!/>) (.*?) (?=</(?i:\2)[\s/>]|\Z) )? )  # with the code of a script or style
+      | !--.*?(?:-->|\Z)  # a comment
+      | /?[a-zA-Z].*  # a tag that was cut off
+      | [!?/][^>]*>?  # a declaration
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _STRIDE = _MARKUP.groups + 1
 _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
@@ -56,18 +56,14 @@ class Tag(NamedTuple):
         return not (self.attribute or self.code)
 
     def matches(self, name: str, attributes: dict[str, str]) -> bool:
+        if self.name and self.name != name:
+            return False
+        if self.css_class not in (None, *_CLASS_NAME.findall(attributes.get("class", ""))):
+            return False
         required, _, value = (self.having or "").partition("=")
-        return (
-            self.name in (None, name)
-            and self.css_class in (None, *_CLASS_NAME.findall(attributes.get("class", "")))
-            and (not required or required in attributes)
-            and (not value or attributes[required].strip().lower() == value.lower())
-        )
-
-
-def _decode_attribute(value: str) -> str:
-    """Decode entities as browsers do in attributes, where `&copy=1` is a query parameter."""
-    return _ENTITY.sub(lambda m: unescape(m[0]) if m[1] is None or m[1] in html5 else m[0], value)
+        if value:
+            return attributes.get(required, "").strip().lower() == value.lower()
+        return not required or required in attributes
 
 
 def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str | None]]]:
@@ -75,19 +71,19 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
 
     # The pages of a site share a template, so most tags have been seen before.
     @lru_cache(maxsize=4096)
-    def describe(tag: str) -> tuple[str, bool, bool, list]:
-        head = _NAME.match(tag)
-        name, attributes, end = head[1].lower(), {}, head.end()
-        for found in _ATTRIBUTE.finditer(tag, end):
-            value, end = found[2] or found[3] or found[4] or "", found.end()
-            attributes.setdefault(found[1].lower(), _decode_attribute(value))
-        has_content = name not in _VOID and not tag[end:].endswith("/")
+    def describe(tag: str | None) -> tuple[str | None, bool, list]:
+        """The element that a tag opens or closes, whether it closes it, and the selectors hit."""
+        if tag is None:
+            return None, False, []
+        name, attributes, has_content = _parse_tag(tag)
+        if tag[0] == "/":
+            return name, True, []
         hits = [
             (index, selector, attributes.get(selector.attribute))
             for index, selector in enumerate(selectors)
             if selector.matches(name, attributes)
         ]
-        return name, tag[0] == "/", has_content, hits
+        return name if has_content else None, False, hits
 
     def read(html: str) -> list[list[str | None]]:
         parts = _MARKUP.split(html)
@@ -95,31 +91,45 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
         values = [[] for _ in selectors]
         open_names, reading = deque(), []
 
-        def finish_closed(position: int) -> None:
-            while reading and reading[-1][0] >= len(open_names):
-                _, found, slot, start = reading.pop()
-                found[slot] = "".join(map(unescape, texts[start:position]))
+        def finish_reading(end: int) -> None:
+            _, found, slot, start = reading.pop()
+            found[slot] = "".join(map(unescape, texts[start:end]))
 
-        for position, tag in enumerate(parts[1::_STRIDE], 1):
-            if tag is None:
-                continue
-            name, closes, has_content, hits = describe(tag)
+        for position, (name, closes, hits) in enumerate(map(describe, parts[1::_STRIDE]), 1):
             if closes:
                 if name in open_names:
+                    # Closing an element also ends whatever was left open inside it.
                     while open_names.popleft() != name:
                         pass
-                    finish_closed(position)
+                    while reading and reading[-1][0] >= len(open_names):
+                        finish_reading(position)
                 continue
             for index, selector, attribute in hits:
                 found = values[index]
                 if selector.every or not found:
-                    if selector.reads_text and has_content:
+                    if name and selector.reads_text:
                         reading.append((len(open_names), found, len(found), position))
                     found.append(parts[position * _STRIDE - 1] if selector.code else attribute)
-            if has_content:
+            if name:
                 open_names.appendleft(name)
-        open_names.clear()
-        finish_closed(len(texts))
+        while reading:
+            finish_reading(len(texts))
         return values
 
     return read
+
+
+def _parse_tag(tag: str) -> tuple[str, dict[str, str], bool]:
+    """A tag's name and attributes, and whether its element can have content."""
+    head = _NAME.match(tag)
+    name, attributes, end = head[1].lower(), {}, head.end()
+    for found in _ATTRIBUTE.finditer(tag, end):
+        value, end = found[2] or found[3] or found[4] or "", found.end()
+        decoded = _ENTITY.sub(_decode_in_attribute, value) if "&" in value else value
+        attributes.setdefault(found[1].lower(), decoded)
+    return name, attributes, name not in _VOID and not tag[end:].endswith("/")
+
+
+def _decode_in_attribute(entity: re.Match) -> str:
+    """Decode as browsers do in attributes, where `&copy=1` is a query parameter."""
+    return unescape(entity[0]) if entity[1] is None or entity[1] in html5 else entity[0]

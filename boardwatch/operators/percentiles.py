@@ -47,23 +47,31 @@ def exact_percentiles(
         )
     )
     positions = {name: f"({float(q)}D * (_n - 1))" for name, q in quantiles.items()}
-    needed = " OR ".join(
-        _covers(f"{side}{position}") for position in positions.values() for side in ("floor", "ceil")
+    holds_a_wanted_rank = " OR ".join(
+        _covers(rank) for position in positions.values() for rank in _ranks_around(position)
     )
-    up_to_value = Window.partitionBy(*by, "_bucket").orderBy("_value")
-    ranked = null_safe_join(counts, buckets.where(needed).drop("_rows"), [*by, "_bucket"])
-    ranked = ranked.withColumn("_first", F.expr("_first - _rows") + F.sum("_rows").over(up_to_value))
-    percentiles = (F.expr(_interpolated(at)).alias(name) for name, at in positions.items())
-    return ranked.groupBy(*by, "_n").agg(*percentiles).withColumnRenamed("_n", count_as)
+    wanted = buckets.where(holds_a_wanted_rank).drop("_rows")
+    rows_so_far = F.sum("_rows").over(Window.partitionBy(*by, "_bucket").orderBy("_value"))
+    return (
+        null_safe_join(counts, wanted, [*by, "_bucket"])
+        .withColumn("_first", F.col("_first") + rows_so_far - F.col("_rows"))
+        .groupBy(*by, "_n")
+        .agg(*(F.expr(_value_at(position)).alias(name) for name, position in positions.items()))
+        .withColumnRenamed("_n", count_as)
+    )
+
+
+def _ranks_around(position: str) -> tuple[str, str]:
+    return f"floor({position})", f"ceil({position})"
 
 
 def _covers(rank: str) -> str:
+    """Whether a rank is among the `_rows` consecutive ones that start at `_first`."""
     return f"({rank} >= _first AND {rank} < _first + _rows)"
 
 
-def _interpolated(position: str) -> str:
+def _value_at(position: str) -> str:
     low, high = (
-        f"CAST(max(IF({_covers(f'{side}{position}')}, _value, NULL)) AS DOUBLE)"
-        for side in ("floor", "ceil")
+        f"double(max(IF({_covers(rank)}, _value, NULL)))" for rank in _ranks_around(position)
     )
-    return f"{low} + ({position} - floor{position}) * ({high} - {low})"
+    return f"{low} + ({position} - floor({position})) * ({high} - {low})"

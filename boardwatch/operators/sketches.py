@@ -20,11 +20,6 @@ def distinct_sketch(value: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), _HLL_PRECISION)
 
 
-def distinct_estimate(sketch: str) -> Column:
-    """Aggregate sketches into the number of distinct values that they saw together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
-
-
 def frequent_values(
     rows: DataFrame, columns: Sequence[str], min_share: float, tolerance: float
 ) -> DataFrame:

@@ -27,26 +27,11 @@ def correct_spelling(
     there onwards. Spaces are ignored, and so is one of `prefixes` stuck to the first word. A letter
     may be missing from a short word but not differ, since "bi" is no misspelling of "ai".
     """
-    letters = phrases.withColumn("short", F.regexp_replace("phrase", _IN_LONG_WORD, "_")).selectExpr(
-        "*", "posexplode(split(phrase, '')) AS (position, letter)"
-    )
-    shortened = letters.where(F.col("letter").rlike(r"\p{L}")).selectExpr(
-        "phrase",
-        "weight",
-        "overlay(phrase, '', position + 1, 1) AS form",
-        "substring(short, position + 1, 1) = '_' AS asks",
-        "true AS offers",
-    )
-    unstuck = F.regexp_replace("phrase", rf"\A(?:{'|'.join(prefixes)})", "")
-    forms = (
-        shortened.union(phrases.selectExpr("phrase", "weight", "phrase", "true", "true"))
-        .union(phrases.select("phrase", "weight", unstuck, F.lit(True), F.lit(False)))
-        .withColumn("form", F.expr("unhex(md5(replace(form, ' ')))"))
-    )
-    offers = forms.where("offers").groupBy("form").agg(F.expr("max(struct(weight, phrase)) AS best"))
+    forms = _shortened_forms(phrases, prefixes)
+    commonest = F.expr("max(struct(weight, phrase)) AS best")
     corrections = (
         forms.where("asks")
-        .join(offers, "form")
+        .join(forms.where("offers").groupBy("form").agg(commonest), "form")
         .where(f"best.weight > {dominance} * weight")
         .groupBy(F.col("phrase").alias("node"))
         .agg(F.expr("max(best).phrase AS target"))
@@ -55,3 +40,26 @@ def correct_spelling(
     return phrases.join(ends, "phrase", "left").selectExpr(
         *phrases.columns, "coalesce(reached, phrase) AS corrected"
     )
+
+
+def _shortened_forms(phrases: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """Digests of the forms under which a phrase `asks` for a correction or `offers` to be one."""
+    whole = phrases.selectExpr(
+        "phrase", "weight", "phrase AS form", "true AS asks", "true AS offers"
+    )
+    unstuck = F.regexp_replace("phrase", rf"\A(?:{'|'.join(prefixes)})", "")
+    without_prefix = whole.withColumns({"form": unstuck, "offers": F.lit(False)})
+    without_a_letter = (
+        phrases.withColumn("masked", F.regexp_replace("phrase", _IN_LONG_WORD, "_"))
+        .selectExpr("*", "posexplode(split(phrase, '')) AS (position, letter)")
+        .where(F.col("letter").rlike(r"\p{L}"))
+        .selectExpr(
+            "phrase",
+            "weight",
+            "overlay(phrase, '', position + 1, 1) AS form",
+            "substring(masked, position + 1, 1) = '_' AS asks",
+            "true AS offers",
+        )
+    )
+    forms = whole.union(without_prefix).union(without_a_letter)
+    return forms.withColumn("form", F.expr("unhex(md5(replace(form, ' ')))"))

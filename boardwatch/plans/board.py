@@ -96,9 +96,9 @@ class Board:
     def jobs_as_first_seen(
         self, *columns: Column | str, days: Calendar | None = None, **measures: Column
     ) -> DataFrame:
-        """Every job captured on `days` or ever, as it was on its `first_date`, with its `last_date`.
+        """Every job captured on `days`, or ever, as it was on its `first_date`.
 
-        `measures` are further aggregates over the job's rows.
+        It comes with its `last_date` and any further `measures` over its rows.
         """
         wanted = self.captures(days).select(*KEY, "snapshot_date", "page_id", *columns)
         order = [F.expr("-unix_date(snapshot_date)"), "page_id"]

@@ -14,6 +14,7 @@ from boardwatch.operators.keys import assign_key
 from boardwatch.operators.summarize import daily_change_counts
 from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.tables import JOB_FIELDS, read_table
+from boardwatch.sources.workspace import save
 
 COMPOSITE_KEY = ("company", "title", "location")
 SCRAPED_FIELDS = ("title", "company", "location", "salary")
@@ -44,16 +45,26 @@ def new_rows_without_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_jobs_by_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each capture day's jobs whose company, title and location no job had the day before."""
+    """Each capture day's jobs whose company, title and location no job had the day before.
+
+    Only a job that has just taken on a combination can be new, and the jobs that take it on and
+    give it up tell how many hold it. So the many unchanged jobs drop out after one comparison.
+    """
     board = Board(spark, data_dir)
     jobs = board.daily_jobs(*COMPOSITE_KEY)
-    known_next_day = (
-        board.capture_days.attach(jobs)
-        .selectExpr("next_date AS snapshot_date", *COMPOSITE_KEY)
-        .distinct()
+    changes = diff_history(jobs, board.capture_days, [*KEY, *COMPOSITE_KEY])
+    moves = save(changes.selectExpr(*jobs.columns, "IF(change_type = 'added', 1, -1) AS step"))
+    dated = ["snapshot_date", *COMPOSITE_KEY]
+    so_far = Window.partitionBy(*COMPOSITE_KEY).orderBy("snapshot_date")
+    held_before = (
+        moves.groupBy(dated)
+        .agg(F.sum("step").alias("net"))
+        .withColumn("holders", F.sum("net").over(so_far) - F.col("net"))
+        .where("holders > 0")
+        .select(dated)
     )
-    keys = ["snapshot_date", *COMPOSITE_KEY]
-    return salted_join(jobs, known_next_day, keys, spread_by="job_key", how="left_anti")
+    arrivals = moves.where("step = 1").drop("step")
+    return salted_join(arrivals, held_before, dated, spread_by="job_key", how="left_anti")
 
 
 def diff_scraped_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,9 +142,11 @@ months AS (
            first(e ORDER BY snapshot_date) AS earliest, last(e ORDER BY snapshot_date) AS latest
     FROM entries e GROUP BY ALL)
 SELECT month_start, job_key,
-       CASE WHEN earliest.change_type = 'added' THEN if(latest.change_type = 'removed', NULL, 'added')
+       CASE WHEN earliest.change_type = 'added'
+                THEN if(latest.change_type = 'removed', NULL, 'added')
             WHEN latest.change_type = 'removed' THEN 'removed'
-            WHEN earliest.before_row IS DISTINCT FROM latest.after_row THEN 'changed' END AS net_type,
+            WHEN earliest.before_row IS DISTINCT FROM latest.after_row THEN 'changed'
+       END AS net_type,
        if(net_type = 'added', NULL, earliest.before_row) AS before_row,
        if(net_type = 'removed', NULL, latest.after_row) AS after_row, entries
 FROM months WHERE net_type IS NOT NULL
@@ -160,6 +162,7 @@ SELECT e.change_id, e.snapshot_date, e.job_key,
             WHEN coalesce(p.change_type, '') NOT IN ('added', 'changed') THEN 'not_open'
             WHEN e.before_row IS DISTINCT FROM p.after_row THEN 'before_mismatch' END AS problem,
        p.change_id AS previous_change_id
-FROM entries e ASOF LEFT JOIN entries p ON e.job_key = p.job_key AND e.snapshot_date > p.snapshot_date
+FROM entries e
+ASOF LEFT JOIN entries p ON e.job_key = p.job_key AND e.snapshot_date > p.snapshot_date
 WHERE problem IS NOT NULL
 """

@@ -1,8 +1,8 @@
 """The whole daily job, from captured pages to published counts.
 
 Under its output folder a run keeps four dated tables: `snapshots`, `quarantine`, `changes` and
-`counts`. Running a date again replaces that date, and redoes the differences of the next one,
-which were taken against it. Days may therefore be run in any order and any number of times.
+`counts`. Running a date again replaces only that date. If its snapshot is late or has changed, the
+next date's differences are redone too, so days may be run in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
@@ -66,9 +66,14 @@ class DailyRun:
 
     def run_days(self, pages: DataFrame, days: Calendar) -> Calendar:
         """Take several dates through each step together. Returns those that were not refused."""
+        known = self.stored_days()
+        # Stored days against which a day outside this run was compared.
+        baselines = Calendar(map(known.before, known - days)) & days
+        before = self._fingerprints(baselines)
         stored = self.extract(pages, days)
         if stored:
-            self.compare(stored)
+            unchanged = (day for day, *_ in before & self._fingerprints(baselines))
+            self.record(stored | days_affected_by(stored - unchanged, known | stored))
         return stored
 
     def extract(self, pages: DataFrame, days: Calendar) -> Calendar:
@@ -87,16 +92,17 @@ class DailyRun:
             log.warning("refused %s: none of its pages is usable", day)
         return stored
 
-    def compare(self, days: Calendar) -> None:
-        """Record and publish all differences that depend on the snapshots of `days`."""
-        calendar = completed_days(self.spark, f"{self.output}/snapshots")
-        affected = days_affected_by(days, calendar)
-        snapshots = self.snapshots(days_needed_for(affected, calendar)).drop("page_id")
-        kinds = self.config.kinds
-        changes = rewrite_log(snapshots, calendar, affected, f"{self.output}/changes", kinds)
-        write_days(daily_change_counts(changes, affected, kinds), f"{self.output}/counts")
+    def record(self, days: Calendar) -> None:
+        """Compare each of `days` with the stored day before it; record and publish the result."""
+        calendar, kinds = self.stored_days(), self.config.kinds
+        snapshots = self.snapshots(days_needed_for(days, calendar)).drop("page_id")
+        changes = rewrite_log(snapshots, calendar, days, f"{self.output}/changes", kinds)
+        write_days(daily_change_counts(changes, days, kinds), f"{self.output}/counts")
         publish(self.counts(), self.config.counts_view)
 
+    def stored_days(self) -> Calendar:
+        return completed_days(self.spark, f"{self.output}/snapshots")
+
     def snapshots(self, days: Calendar | None = None) -> DataFrame:
         schema = f"snapshot_date DATE, job_key STRING, page_id BIGINT, {self.config.schema}"
         return read_days(self.spark, f"{self.output}/snapshots", schema, days)
@@ -112,17 +118,26 @@ class DailyRun:
         counts = ", ".join(f"{kind} BIGINT" for kind in self.config.kinds)
         return read_days(self.spark, f"{self.output}/counts", f"snapshot_date DATE, {counts}")
 
+    def _fingerprints(self, days: Calendar) -> set[Row]:
+        """Each stored day with the number of its jobs and a digest of their keys and fields."""
+        if not days:
+            return set()
+        content = F.xxhash64(F.to_json(F.struct(*KEY, *self.config.selectors)))
+        by_day = self.snapshots(days).groupBy("snapshot_date")
+        return set(by_day.agg(F.count("*"), F.bit_xor(content)).collect())
+
     def _records(self, pages: DataFrame) -> DataFrame:
         url = F.col("url")
         reason = F.coalesce(fetch_problem(), F.when(~is_web_url(url), "bad_url"))
         screened = (
             spread_small_scan(pages)
-            .select("snapshot_date", "page_id", "url", "http_status", "html", reason.alias("reason"))
+            .select("snapshot_date", "page_id", "url", "http_status", "html")
+            .withColumn("reason", reason)
             .withColumn("html", F.expr("IF(reason IS NULL, html, NULL)"))
         )
         texts = extract_fields(screened, self.config.selectors)
         records = conform(texts, self.config.schema, self.config.formats)
-        return records.withColumn("job_key", canonical_url(url))
+        return records.withColumn("job_key", F.when(F.isnull("reason"), canonical_url(url)))
 
 
 def daily_run_end_to_end(

@@ -34,7 +34,11 @@ def write_snapshot_store(
     jobs = board.daily_jobs(*columns, days=board.completed_days)
     if written := write_days(jobs, output):
         write_snapshot(board.jobs_on(written.last, *columns), output, written.last)
-    measures = {"jobs": F.count("*"), "salary_sum": F.sum("salary"), "max_page_id": F.max("page_id")}
+    measures = {
+        "jobs": F.count("*"),
+        "salary_sum": F.sum("salary"),
+        "max_page_id": F.max("page_id"),
+    }
     stored = summarize(read_days(spark, output, jobs.schema, written), ["snapshot_date"], measures)
     return on_every_day(stored, board.completed_days, zero=["jobs"]).selectExpr(
         "snapshot_date", "IF(jobs > 0, 'written', 'refused') AS status", *measures

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.text import fold_label
 from boardwatch.operators.diff import new_items
+from boardwatch.operators.joins import salted_join
 from boardwatch.operators.percentiles import exact_percentiles
 from boardwatch.operators.summarize import summarize, top_rows
 from boardwatch.plans.board import KEY, Board
 from boardwatch.plans.dashboard.measures import SALARY_RANGE, measures
+from boardwatch.plans.identity.titles import group_title_variants
 
 PAY_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A bucket of this many dollars holds at most 100,000 distinct salaries.
@@ -30,6 +32,15 @@ def new_jobs_by_title(
     return summarize(new_jobs, ["title"], {"new_jobs": F.count("*"), **measures("companies")})
 
 
+def open_jobs_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and pay of the open and new jobs per role, with all variants of a title together."""
+    jobs = Board(spark, data_dir).open_jobs_flagged("title", "company", "salary")
+    roles = group_title_variants(spark, data_dir).drop("jobs")
+    described = salted_join(jobs, roles, ["title"], spread_by="job_key", how="left")
+    figures = measures("open_jobs", "new_jobs", "companies", *SALARY_RANGE)
+    return summarize(described, ["role"], figures)
+
+
 def top_hiring_companies(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The `top` companies with the most open jobs, with their sector, spread and pay."""
     board = Board(spark, data_dir)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import date_literal
-from boardwatch.operators.bloom import build_bloom_filter, certainly_absent
-from boardwatch.operators.sketches import distinct_estimate, distinct_sketch, frequent_values
+from boardwatch.operators.bloom import build_bloom_filter, certainly_absent, extend_bloom_filter
+from boardwatch.operators.sketches import distinct_sketch, frequent_values
 from boardwatch.operators.summarize import summarize
 from boardwatch.plans.board import Board
-from boardwatch.sources.publish import write_files
 from boardwatch.sources.tables import read_table
+from boardwatch.sources.versioned import read_latest, write_version
 from boardwatch.sources.workspace import new_folder
 
 # A quantile's rank is off by at most one in this many.
@@ -19,17 +21,30 @@ QUANTILE_ACCURACY = 1000
 
 
 def approx_distinct_jobs(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:
-    """Distinct jobs and companies per day, per week and overall, from one stored sketch a day."""
+    """Distinct jobs and companies per day, per week and overall, from one stored sketch a day.
+
+    With `since`, only the captures from that date on are read and merged into the sketches that
+    `output` already holds. Reading a capture again does no harm.
+    """
+    output = output or new_folder(spark, "daily-sketches")
     sketches = {"jobs": distinct_sketch("job_key"), "companies": distinct_sketch("company")}
-    daily = summarize(read_table(spark, data_dir, "job_snapshots"), ["snapshot_date"], sketches)
-    periods = write_files(daily, output or new_folder(spark, "daily-sketches")).selectExpr(
+    unions = {name: F.hll_union_agg(name) for name in sketches}
+    captures = read_table(spark, data_dir, "job_snapshots")
+    stored = read_latest(spark, output) if since else None
+    if stored is None:
+        daily = summarize(captures, ["snapshot_date"], sketches)
+    else:
+        recent = captures.where(F.col("snapshot_date") >= since)
+        both = stored.unionByName(summarize(recent, ["snapshot_date"], sketches))
+        daily = summarize(both, ["snapshot_date"], unions)
+    periods = write_version(daily, output).selectExpr(
         *sketches,
         """stack(3, 'day', snapshot_date, 'week', trunc(snapshot_date, 'week'), 'all', NULL)
            AS (grain, period_start)""",
     )
-    estimates = {name: distinct_estimate(name) for name in sketches}
+    estimates = {name: F.hll_sketch_estimate(union) for name, union in unions.items()}
     return summarize(periods, ["grain", "period_start"], estimates)
 
 
@@ -53,15 +68,23 @@ def approx_frequent_values(
 
 
 def approx_never_seen_jobs(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, since: date | None = None
 ) -> DataFrame:
     """The open jobs that were never captured before, judged by a stored Bloom filter.
 
-    A job that was seen is never returned; a few in ten thousand unseen ones are missed.
+    A job that was seen is never returned; a few in ten thousand unseen ones are missed. With
+    `since`, the captures from that date on are added to the filter in `output`. Without it the
+    filter is built anew, which is due whenever the number of keys has grown by half.
     """
+    output = output or new_folder(spark, "seen-jobs")
     board = Board(spark, data_dir)
     earlier = board.captures().where(F.col("snapshot_date") < date_literal(board.latest_day))
-    keys = earlier.agg(F.approx_count_distinct("job_key")).first()[0]
-    seen = build_bloom_filter(earlier, "job_key", expected_keys=keys)
-    stored = write_files(seen, output or new_folder(spark, "seen-jobs"))
-    return certainly_absent(board.open_jobs("page_id", "title", "company"), "job_key", stored)
+    stored = read_latest(spark, output) if since else None
+    if stored is None or stored.isEmpty():
+        keys = earlier.agg(F.approx_count_distinct("job_key")).first()[0]
+        seen = build_bloom_filter(earlier, "job_key", capacity=keys)
+    else:
+        recent = earlier.where(F.col("snapshot_date") >= since)
+        seen = extend_bloom_filter(stored, recent, "job_key")
+    open_jobs = board.open_jobs("page_id", "title", "company")
+    return certainly_absent(open_jobs, "job_key", write_version(seen, output))

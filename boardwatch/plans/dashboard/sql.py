@@ -133,12 +133,23 @@ SELECT flows.*, coalesce(stock, 0) AS open_at_end
 FROM flows LEFT JOIN stocks USING (company, week_start)
 """
 
+SALARY_REVISIONS = f"""
+WITH {CAPTURE_DAYS}, paid AS (SELECT *, if(salary > 0, salary, NULL) AS pay FROM jobs)
+SELECT date_trunc('week', j.snapshot_date)::DATE AS week_start,
+       CASE WHEN j.pay > p.pay THEN 'raised' WHEN j.pay < p.pay THEN 'cut'
+            WHEN j.pay IS NULL THEN 'withdrawn' ELSE 'disclosed' END AS revision,
+       count(*) AS edits, avg(j.pay::DOUBLE / p.pay::DOUBLE - 1) AS avg_change
+FROM paid j JOIN paid p ON p.job_key = j.job_key AND p.snapshot_date = j.prev_date
+WHERE j.pay IS DISTINCT FROM p.pay GROUP BY ALL
+"""
+
 SURVIVAL_CURVE = f"""
 WITH {CAPTURE_DAYS},
 lives AS (
     SELECT job_type, snapshot_date,
            (SELECT min(d.snapshot_date) FROM days d WHERE d.day_no > s.day_no
-              AND d.day_no NOT IN (SELECT day_no FROM jobs j WHERE j.job_key = s.job_key)) AS gone_on
+              AND d.day_no NOT IN (SELECT day_no FROM jobs j WHERE j.job_key = s.job_key))
+           AS gone_on
     FROM (FROM jobs QUALIFY day_no = min(day_no) OVER (PARTITION BY job_key)) s WHERE day_no > 1),
 ages AS (
     SELECT job_type, age_days,
@@ -154,7 +165,8 @@ FROM ages
 DISCOVERY_LAG = f"""
 WITH {CAPTURE_DAYS}
 SELECT CASE WHEN lag >= 8 THEN '8+' WHEN lag >= 4 THEN '4-7' WHEN lag >= 2 THEN '2-3'
-            WHEN lag >= 0 THEN lag::TEXT WHEN lag < 0 THEN 'future' ELSE 'unknown' END AS lag_bucket,
+            WHEN lag >= 0 THEN lag::TEXT WHEN lag < 0 THEN 'future' ELSE 'unknown'
+       END AS lag_bucket,
        count(*) AS jobs, count(*) / sum(count(*)) OVER () AS share
 FROM (SELECT snapshot_date - posted_date AS lag FROM jobs
       QUALIFY day_no > 1 AND day_no = min(day_no) OVER (PARTITION BY job_key))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boardwatch.days import date_literal
 from boardwatch.functions.text import tag_set
 from boardwatch.functions.times import week_start
-from boardwatch.operators.diff import ADDED, REMOVED, diff_history
+from boardwatch.operators.diff import ADDED, CHANGED, REMOVED, diff_history
 from boardwatch.operators.spells import presence_spells
 from boardwatch.operators.summarize import (
     count_kinds,
@@ -22,6 +22,7 @@ from boardwatch.operators.summarize import (
     summarize,
 )
 from boardwatch.plans.board import KEY, Board
+from boardwatch.plans.dashboard.measures import PAY
 from boardwatch.sources.workspace import save
 
 
@@ -87,6 +88,27 @@ def company_hiring_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.withColumn("open_at_end", F.expr("sum(opened - closed)").over(so_far))
 
 
+def weekly_salary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often per week open postings had their pay raised, cut, disclosed or withdrawn.
+
+    `avg_change` is the mean relative change, for raises and cuts.
+    """
+    board = Board(spark, data_dir)
+    jobs = board.daily_jobs(F.expr(f"{PAY} AS pay"))
+    revision = """CASE WHEN before_row.pay IS NULL THEN 'disclosed'
+                       WHEN after_row.pay IS NULL THEN 'withdrawn'
+                       WHEN after_row.pay > before_row.pay THEN 'raised'
+                       ELSE 'cut' END AS revision"""
+    return (
+        diff_history(jobs, board.capture_days, KEY, ["pay"], [CHANGED])
+        .groupBy(week_start("snapshot_date").alias("week_start"), F.expr(revision))
+        .agg(
+            F.count("*").alias("edits"),
+            F.expr("avg(double(after_row.pay) / double(before_row.pay) - 1) AS avg_change"),
+        )
+    )
+
+
 def listing_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kaplan-Meier estimate of how long postings stay on the board, by job type.
 

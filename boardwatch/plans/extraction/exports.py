@@ -58,11 +58,12 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     for name in typed:
         invalid |= F.isnull(name) & F.isnotnull(texts[name])
     well_formed = F.array_size("fields").between(len(texts) - 1, len(texts))
+    problem = F.when(well_formed, F.when(invalid, "invalid")).otherwise("malformed")
     return (
         lines.where("NOT startswith(coalesce(line_text, ''), 'snapshot_date,')")
         .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumns({**texts, **typed})
-        .withColumn("problem", F.when(well_formed, F.when(invalid, "invalid")).otherwise("malformed"))
+        .withColumn("problem", problem)
         .withColumn("line_text", F.expr("IF(problem IS NULL, NULL, line_text)"))
         .drop("fields")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwatch.functions.text import clean_text
+from boardwatch.functions.text import clean_text, empty_to_null
 from boardwatch.functions.values import GROUPED_DIGITS, MONEY, dollars, iso_date
 from boardwatch.operators.conform import conform
 from boardwatch.sources.tables import JOB_SCHEMA, read_table
@@ -56,11 +56,12 @@ def read_pay(rows: DataFrame, column: str) -> DataFrame:
             MONEY
         )
 
+    amounts = empty_to_null(F.regexp_extract(text, _PAY, 1))
     parsed = "forall(bounds, bound -> bound IS NOT NULL)"
     return (
         rows.withColumn(column, F.lower(F.regexp_replace(text, r"(?U)\s+", "")))
         .withColumn("period", F.regexp_extract(text, _PAY, 2))
-        .withColumn("bounds", F.transform(F.split(F.regexp_extract(text, _PAY, 1), "[-–]"), yearly))
+        .withColumn("bounds", F.transform(F.split(amounts, "[-–]"), yearly))
         .selectExpr(
             "*",
             f"IF({parsed}, 'parsed', IF(`{column}` <> '', 'unparsed', 'missing')) AS status",
@@ -81,7 +82,7 @@ def read_posting_date(rows: DataFrame, column: str, seen_on: str) -> DataFrame:
     text = F.col(column)
 
     def number_before(unit: str) -> Column:
-        return F.regexp_extract(text, rf"\A([0-9]{{1,3}}){unit} ago\z", 1).try_cast("int")
+        return F.regexp_substr(text, F.lit(rf"\A[0-9]{{1,3}}(?={unit} ago\z)")).cast("int")
 
     named_age = F.when(text == "today", 0).when(text == "yesterday", 1)
     readings = {

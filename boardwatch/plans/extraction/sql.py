@@ -3,18 +3,20 @@
 Regular expressions stand in for parsing, which holds for the board's own page templates only.
 """
 
+from html import unescape
+
 from boardwatch.plans.sql import COMPLETE, SPACE, clean, dollars, iso_date, job_key
 
 # The entities that the board's pages use. The ampersand is decoded last.
-_ENTITIES = {"nbsp": " ", "eacute": "é", "quot": '"', "#x27": "''", "lt": "<", "gt": ">", "amp": "&"}
+_ENTITIES = ("&nbsp;", "&eacute;", "&quot;", "&#x27;", "&lt;", "&gt;", "&amp;")
 _HIDDEN = "(?is)<!--.*?(-->|$)|<script.*?(</script>|$)|<style.*?(</style>|$)|<[^>]*$"
 VISIBLE = f"""regexp_replace(html, '{_HIDDEN}|<span class="icon"></span>', '', 'g')"""
 
 
 def text_of(markup: str) -> str:
     text = f"regexp_replace({markup}, '<[^>]*>', '', 'g')"
-    for name, character in _ENTITIES.items():
-        text = f"regexp_replace({text}, '&{name};?', '{character}', 'g')"
+    for entity in _ENTITIES:
+        text = f"regexp_replace({text}, '{entity}?', chr({ord(unescape(entity))}), 'g')"
     return clean(text)
 
 
@@ -93,7 +95,7 @@ FROM job_pages
 EMBEDDED_JOB_DATA = f"""
 WITH blocks AS (
     SELECT DISTINCT page_id,
-        regexp_extract_all(html, '<script type="application/ld.json">(.*?)</script>', 1)[1] AS block,
+        regexp_extract_all(html, ' type="application/ld.json">(.*?)</script>', 1)[1] AS block,
         CASE WHEN json_valid(block) AND block LIKE '{{%' THEN block END AS j
     FROM job_pages WHERE {COMPLETE})
 SELECT page_id, if(block IS NULL, 'absent', if(j IS NULL, 'broken', 'parsed')) AS status,
@@ -142,7 +144,8 @@ WITH texts AS (
         coalesce(nullif(split_part(pay, '/', 2), ''), 'year') AS period
     FROM scraped_jobs),
 amounts AS (
-    SELECT *, [try_cast(try_cast(translate(a, '$,k', '') AS DECIMAL(24,2)) * if(a LIKE '%k', 1000, 1)
+    SELECT *, [try_cast(try_cast(translate(a, '$,k', '') AS DECIMAL(24,2))
+                        * if(a LIKE '%k', 1000, 1)
                         * CASE period WHEN 'hour' THEN 2080 WHEN 'month' THEN 12 ELSE 1 END
                         AS DECIMAL(12,2))
                FOR a IN regexp_extract_all(pay, '[$][0-9,.k]+')] AS bounds

@@ -10,8 +10,9 @@ from boardwatch.operators.as_of import latest_match
 from boardwatch.operators.chains import follow_chains
 from boardwatch.operators.components import connected_components
 from boardwatch.operators.dedupe import last_rows
+from boardwatch.operators.diff import diff_history
 from boardwatch.operators.joins import salted_join
-from boardwatch.plans.board import Board
+from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.tables import read_table
 from boardwatch.sources.workspace import save
 
@@ -37,6 +38,20 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def moved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Removals that are really moves: the old address leads to a job added on the same day."""
+    board = Board(spark, data_dir)
+    changes = diff_history(board.daily_jobs(), board.capture_days, KEY)
+    changes = save(changes.select("snapshot_date", *KEY, "change_type"))
+    removed = changes.where("change_type = 'removed'")
+    added = changes.where("change_type = 'added'").withColumnRenamed("job_key", "final_url")
+    return (
+        removed.join(resolve_redirects(spark, data_dir), F.expr("job_key = from_url"))
+        .join(added, ["snapshot_date", "final_url"], "left_semi")
+        .selectExpr("snapshot_date", "job_key AS old_key", "final_url AS new_key", "hops")
+    )
+
+
 def detect_reposts(
     spark: SparkSession, data_dir: str, within_days: int = REPOST_DAYS
 ) -> DataFrame:
@@ -50,7 +65,7 @@ def detect_reposts(
 def group_keys_into_openings(
     spark: SparkSession, data_dir: str, within_days: int = REPOST_DAYS
 ) -> DataFrame:
-    """Group the keys that reposts and redirects connect, and tell how old each opening really is."""
+    """Group the keys that reposts and redirects connect, and tell how old each opening is."""
     board = Board(spark, data_dir)
     jobs = _jobs(board)
     moves = (

@@ -1,6 +1,6 @@
 """Redirects, reposts and ownership in DuckDB's SQL, for tests. Walks take one hop at a time."""
 
-from boardwatch.plans.sql import CAPTURE_DAYS, FIRST_ROWS, fold
+from boardwatch.plans.sql import CAPTURE_DAYS, FIRST_ROWS, changes, fold
 
 _REPOST_PAIRS = f"""{FIRST_ROWS},
 reposts AS (
@@ -26,6 +26,14 @@ SELECT from_url,
 FROM walk QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY from_url)
 """
 
+MOVED_JOBS = f"""
+WITH {CAPTURE_DAYS}, {changes("jobs")}
+SELECT c.snapshot_date, from_url AS old_key, final_url AS new_key, hops
+FROM changes c JOIN ({RESOLVED_REDIRECTS}) ON from_url = c.job_key
+JOIN jobs j ON j.snapshot_date = c.snapshot_date AND j.job_key = final_url
+WHERE change_type = 'removed' AND is_new
+"""
+
 REPOSTS = f"""
 WITH {_REPOST_PAIRS}
 FROM reposts QUALIFY row_number() OVER (PARTITION BY job_key ORDER BY gap_days, earlier_key) = 1
@@ -36,7 +44,8 @@ WITH RECURSIVE {_REPOST_PAIRS},
 pairs AS (
     SELECT job_key AS a, earlier_key AS b FROM reposts
     UNION SELECT from_url, to_url FROM url_redirects
-    WHERE from_url IN (SELECT job_key FROM first_rows) AND to_url IN (SELECT job_key FROM first_rows)),
+    WHERE from_url IN (SELECT job_key FROM first_rows)
+      AND to_url IN (SELECT job_key FROM first_rows)),
 reach AS (
     SELECT job_key, job_key AS a FROM first_rows
     UNION SELECT job_key, b FROM reach JOIN (FROM pairs UNION SELECT b, a FROM pairs) USING (a))

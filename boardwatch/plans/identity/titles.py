@@ -114,8 +114,8 @@ def _meaning(core: str, glossary: Mapping[str, str]) -> Column:
     # Chinese and Japanese are written without spaces, so their terms are cut out of the text.
     unspaced = [re.escape(term) for term in glossary if east_asian_width(term[0]) == "W"]
     spaced = F.regexp_replace(core, "|".join(unspaced), " $0 ") if unspaced else core
-    one_term = "|".join([*(rf"{re.escape(term)}(?!\S)" for term in glossary if " " in term), r"\S+"])
-    terms = F.regexp_extract_all(spaced, F.lit(one_term), 0)
+    long_terms = (rf"{re.escape(term)}(?!\S)" for term in glossary if " " in term)
+    terms = F.regexp_extract_all(spaced, F.lit("|".join([*long_terms, r"\S+"])), 0)
     entries = ",".join(f"{term}:{english}" for term, english in glossary.items())
     english = F.str_to_map(F.lit(entries))
     translated = F.transform(terms, lambda term: F.split(F.coalesce(english[term], term), " "))

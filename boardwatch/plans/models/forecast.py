@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.operators.joins import null_safe_join
@@ -35,21 +35,21 @@ def forecast_new_jobs(
         .groupBy("job_type", "posted_date")
         .agg(F.count("*").alias("actual"))
     )
-    past = counts.where(F.col("posted_date") < start).withColumn("weekday", F.weekday("posted_date"))
-    own = past.groupBy("job_type", "weekday").agg(F.sum("actual").alias("on_weekday"))
-    pooled = past.groupBy("weekday").agg(
-        (F.sum("actual") / F.sum(F.sum("actual")).over(Window.partitionBy())).alias("board_share")
-    )
+    past = counts.where(F.col("posted_date") < start)
+    weekday = F.weekday("posted_date").alias("weekday")
+    own = past.groupBy("job_type", weekday).agg(F.sum("actual").alias("on_weekday"))
+    # Seven rows at most.
+    pooled = past.groupBy(weekday).agg(F.expr("sum(actual) / sum(sum(actual)) OVER () AS pooled"))
     ahead = (
         past.groupBy("job_type")
         .agg(F.sum("actual").alias("total"))
         .withColumn("posted_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
-        .withColumn("weekday", F.weekday("posted_date"))
+        .select("*", weekday)
         .join(F.broadcast(pooled), "weekday", "left")
     )
     ahead = null_safe_join(ahead, own, ["job_type", "weekday"], "left")
     ahead = null_safe_join(ahead, counts, ["job_type", "posted_date"], "left")
-    share = f"(on_weekday + {POOLING_JOBS} * board_share) / (total + {POOLING_JOBS})"
-    return ahead.fillna(0, ["on_weekday", "board_share", "actual"]).selectExpr(
+    share = f"(on_weekday + {POOLING_JOBS} * pooled) / (total + {POOLING_JOBS})"
+    return ahead.fillna(0, ["on_weekday", "pooled", "actual"]).selectExpr(
         "job_type", "posted_date", "actual", f"total / {learning_weeks} * {share} AS forecast"
     )

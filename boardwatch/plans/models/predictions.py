@@ -130,7 +130,8 @@ def predict_quick_removal(
         return jobs.drop("tokens").withColumn("risk", F.lit(None).cast("double"))
     model = fit(examples, vocabulary, _classifier("binomial", REMOVAL_PRIOR / vocabulary.examples))
     scored = store(model, output or new_folder(spark, "removal-model")).transform(jobs)
-    return scored.select("job_key", "split", "gone", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1]
+    return scored.select("job_key", "split", "gone", risk.alias("risk"))
 
 
 def _split_at(test_from: date) -> Column:

@@ -29,7 +29,8 @@ def frequent_tag_sets(
     # Half a job below the threshold, floating-point error cannot tip it either way.
     growth = FPGrowth(itemsCol="tokens", minSupport=(needed - 0.5) / total)
     sets = growth.fit(jobs).freqItemsets.selectExpr("sort_array(items) AS tag_set", "freq AS jobs")
-    shares = sets.where("size(tag_set) = 1").selectExpr("tag_set[0] AS tag", f"jobs / {total} share")
+    singles = sets.where("size(tag_set) = 1")
+    shares = singles.selectExpr("tag_set[0] AS tag", f"jobs / {total} AS share")
     return (
         sets.where("size(tag_set) > 1")
         .withColumn("tag", F.explode("tag_set"))

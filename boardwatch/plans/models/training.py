@@ -1,4 +1,4 @@
-"""What the models share: a job is a set of tokens, and a fitted model is stored before it is used."""
+"""What the models share: a job is a set of tokens, and a model is stored before it is used."""
 
 from __future__ import annotations
 
@@ -30,13 +30,14 @@ def job_tokens(
 ) -> Column:
     """The values of `labels`, the words of `texts` and the `tags`, each marked with its column."""
 
-    def marked(name: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat_ws("=", F.lit(name), value))
+    def marked(name: str, value: Column | str) -> Column:
+        return F.concat_ws("=", F.lit(name), value)
 
-    parts = [marked(name, F.array(name)) for name in labels]
-    parts += [marked(name, F.array_distinct(words(name))) for name in texts]
-    parts += [marked(tags, tag_set(tags))] if tags else []
-    return F.concat(*parts).alias("tokens")
+    parts = [F.array(*(marked(name, name) for name in labels))]
+    # Words hold no spaces, so joining and splitting marks them all without a call for each.
+    parts += [F.split(marked(name, F.array_join(words(name), f" {name}=")), " ") for name in texts]
+    parts += [F.transform(tag_set(tags), lambda tag: marked(tags, tag))] if tags else []
+    return F.array_distinct(F.concat(*parts)).alias("tokens")
 
 
 def learn_vocabulary(examples: DataFrame) -> Vocabulary:

@@ -9,6 +9,7 @@ from boardwatch.days import Calendar, date_literal
 from boardwatch.functions.urls import resolve_url
 from boardwatch.operators.chains import count_visited, follow_chains
 from boardwatch.operators.dedupe import dedupe_snapshot
+from boardwatch.operators.diff import REMOVED, diff_history
 from boardwatch.operators.extract import extract_fields
 from boardwatch.operators.keys import assign_key
 from boardwatch.plans.board import KEY
@@ -79,6 +80,32 @@ def resume_fetch_queue(spark: SparkSession, data_dir: str, output: str | None =
     return write_files(queue, output or new_folder(spark, "fetch-queue"))
 
 
+def doubtful_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that the daily run reports as removed although that day's lists still showed them.
+
+    Their detail page failed or was never tried. `attempts` counts the fetches of that day, and
+    `last_status` is the answer to the last of them.
+    """
+    fetches, _ = assign_key(read_table(spark, data_dir, "job_pages"))
+    day_and_job = ["snapshot_date", *KEY]
+    tried = save(
+        fetches.groupBy(day_and_job).agg(
+            F.count_distinct("page_id").alias("attempts"),
+            F.max_by("http_status", "page_id").alias("last_status"),
+            F.expr(f"bool_or({IS_COMPLETE}) AS captured"),
+        )
+    )
+    captured = tried.where("captured")
+    days = Calendar.of(captured) & Calendar.of(read_table(spark, data_dir, "capture_markers"))
+    listings = read_table(spark, data_dir, "listing_pages").where(days.holds())
+    return (
+        diff_history(captured, days, KEY, kinds=[REMOVED])
+        .join(listed_jobs(listings, "snapshot_date").distinct(), day_and_job, "left_semi")
+        .join(tried, day_and_job, "left")
+        .selectExpr(*day_and_job, "coalesce(attempts, 0) AS attempts", "last_status")
+    )
+
+
 def listing_pagination_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each list's next links from its first page, to see if it was captured to its end.
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
+from boardwatch.operators.extract import extract_fields
 from boardwatch.operators.summarize import on_every_day, summarize
 from boardwatch.plans.board import Board
-from boardwatch.plans.site import fetch_problem
+from boardwatch.plans.site import FIELD_SELECTORS, complete_pages, fetch_problem
 from boardwatch.sources.tables import read_table
 
 WATCHED_FIELDS = ("title", "company", "location", "salary")
@@ -55,3 +56,21 @@ def broken_capture_alerts(
         .withColumn("baseline", F.percentile("observed", 0.5).over(recent))
         .withColumn("alert", F.expr(f"coalesce(observed < {threshold} * baseline, false)"))
     )
+
+
+def selector_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's complete pages on which each field was found.
+
+    A share that falls while fetches succeed means that the site changed its markup, or answers
+    with robot checks.
+    """
+    pages = complete_pages(read_table(spark, data_dir, "job_pages"), "snapshot_date", "page_id")
+    found = extract_fields(pages, FIELD_SELECTORS).withColumns(
+        {name: F.isnotnull(name) for name in FIELD_SELECTORS}
+    )
+    counts = {"pages": F.count("*"), **{name: F.count_if(name) for name in FIELD_SELECTORS}}
+    return (
+        summarize(found.distinct(), ["snapshot_date"], counts)
+        .unpivot(["snapshot_date", "pages"], list(FIELD_SELECTORS), "field_name", "found")
+        .selectExpr("snapshot_date", "field_name", "pages", "found", "found / pages AS share")
+    )

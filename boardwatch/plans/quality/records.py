@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from boardwatch.operators.dedupe import dedupe_snapshot
 from boardwatch.plans.board import KEY, Board
-from boardwatch.sources.dated import completed_days, write_days
-from boardwatch.sources.publish import write_files
 from boardwatch.sources.tables import JOB_FIELDS
-from boardwatch.sources.workspace import cached, new_folder
+from boardwatch.sources.workspace import new_folder
 
 # The condition under which each rule is broken. A condition that is null breaks no rule.
 RULES = {
@@ -36,20 +34,24 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort every capture into `<output>/clean`, by date, or `<output>/quarantine`.
+    """Sort every capture by date into `<output>/verdict=clean` or `<output>/verdict=quarantine`.
 
-    Returns the quarantined captures with all the rules that they break.
+    Returns the quarantined captures with all the rules that they break. One write fills both
+    folders, so each capture lands in exactly one of them.
     """
-    output = output or new_folder(spark, "validation")
+    output = str(output or new_folder(spark, "validation"))
     board = Board(spark, data_dir)
     captures = board.table("job_snapshots")
     failures = broken_rules(captures, board.table("companies"), board.table("places"))
-    clean = f"{output}/clean"
-    # Whole rows meet the verdicts by page, so they are never shuffled by company or location.
-    with cached(captures.dropDuplicates(["page_id"]).join(failures, "page_id", "left")) as judged:
-        passed = judged.where("reasons IS NULL").drop("reasons")
-        write_days(passed, clean, even_if_empty=completed_days(spark, clean))
-        quarantine = write_files(judged.where("reasons IS NOT NULL"), f"{output}/quarantine")
+    # Whole rows meet their verdict by page, so they are never shuffled by company or location.
+    judged = (
+        captures.dropDuplicates(["page_id"])
+        .join(failures, "page_id", "left")
+        .withColumn("verdict", F.expr("IF(reasons IS NULL, 'clean', 'quarantine')"))
+    )
+    layout = ["verdict", "snapshot_date"]
+    judged.hint("rebalance", *layout).write.parquet(output, "overwrite", partitionBy=layout)
+    quarantine = spark.read.schema(judged.schema).parquet(output).where("verdict = 'quarantine'")
     return quarantine.select("page_id", "snapshot_date", "job_key", "reasons")
 
 

@@ -1,6 +1,15 @@
 """The capture checks in DuckDB's SQL, for tests."""
 
-from boardwatch.plans.extraction.sql import DETAILS, LINKS, VISIBLE, absolute, href_of, start_tag
+from boardwatch.plans.daily.sql import PAGE_CHANGES
+from boardwatch.plans.extraction.sql import (
+    DETAILS,
+    LINKS,
+    VISIBLE,
+    absolute,
+    class_text,
+    href_of,
+    start_tag,
+)
 from boardwatch.plans.sql import CAPTURE_DAYS, COMPLETE, FIELDS, job_key
 
 AVAILABLE_JOBS = f"""
@@ -22,6 +31,15 @@ WHERE l.snapshot_date = (SELECT max(snapshot_date) FROM listing_pages)
 GROUP BY job_key HAVING count(*) FILTER (good AND f.snapshot_date = l.snapshot_date) = 0
 """
 
+DOUBTFUL_REMOVALS = f"""
+WITH {LINKS}, {PAGE_CHANGES}
+SELECT snapshot_date, job_key, count(DISTINCT page_id) AS attempts,
+       arg_max_null(http_status, page_id) AS last_status
+FROM changes SEMI JOIN listed USING (snapshot_date, job_key)
+LEFT JOIN (SELECT *, {job_key("url")} AS job_key FROM job_pages) USING (snapshot_date, job_key)
+WHERE change_type = 'removed' GROUP BY snapshot_date, job_key
+"""
+
 PAGINATION_REACH = f"""
 WITH RECURSIVE good AS (
     SELECT snapshot_date, url, {href_of("tag")} AS href, {absolute("href")} AS next_url
@@ -65,6 +83,14 @@ SELECT *, median(observed) OVER (PARTITION BY metric ORDER BY snapshot_date
 FROM counts
 """
 
+SELECTOR_COVERAGE = f"""
+SELECT snapshot_date, field_name, count(*) AS pages, count(value) AS found, found / pages AS share
+FROM (SELECT DISTINCT snapshot_date, page_id, unnest({FIELDS.split(", ")}) AS field_name,
+             unnest([{", ".join(map(class_text, FIELDS.split(", ")))}]) AS value
+      FROM job_pages WHERE {COMPLETE})
+GROUP BY snapshot_date, field_name
+"""
+
 DEDUPED_SNAPSHOTS = f"""
 SELECT snapshot_date, job_key, page_id, title, location, salary,
        count(DISTINCT page_id) OVER job AS captures,
@@ -82,6 +108,7 @@ FROM (SELECT DISTINCT page_id, snapshot_date, job_key, [
         if(posted_date > snapshot_date, 'posted_in_future', NULL),
         if(s.company IS DISTINCT FROM c.company, 'unknown_company', NULL),
         if(s.location IS DISTINCT FROM p.location, 'unknown_location', NULL)] AS verdicts
-      FROM job_snapshots s LEFT JOIN companies c USING (company) LEFT JOIN places p USING (location))
+      FROM job_snapshots s
+      LEFT JOIN companies c USING (company) LEFT JOIN places p USING (location))
 WHERE len(reasons) > 0
 """

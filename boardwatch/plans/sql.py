@@ -20,7 +20,8 @@ day_rows AS (
     WHERE job_key IS NOT NULL ORDER BY page_id DESC),
 jobs AS (
     SELECT j.*, p.job_key IS NULL AS is_new
-    FROM day_rows j LEFT JOIN day_rows p ON p.job_key = j.job_key AND p.snapshot_date = j.prev_date),
+    FROM day_rows j
+    LEFT JOIN day_rows p ON p.job_key = j.job_key AND p.snapshot_date = j.prev_date),
 open_jobs AS (FROM jobs WHERE next_date IS NULL)"""
 
 
@@ -42,8 +43,8 @@ first_rows AS (
 
 LATEST_ROWS = """
 latest_rows AS (
-    FROM job_snapshots WHERE job_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY job_key ORDER BY snapshot_date DESC, page_id DESC) = 1)"""
+    SELECT DISTINCT ON (job_key) * FROM job_snapshots
+    WHERE job_key IS NOT NULL ORDER BY snapshot_date DESC, page_id DESC)"""
 
 COUNTED_ENTRIES = """
 entries AS (

@@ -29,7 +29,8 @@ SCHEMAS = {
     "logged_changes": f"""change_id BIGINT, snapshot_date DATE, prev_date DATE, job_key STRING,
         change_type STRING, before_row STRUCT<{JOB_SCHEMA}>, after_row STRUCT<{JOB_SCHEMA}>,
         recorded_at TIMESTAMP_NTZ""",
-    "warehouse_jobs": f"job_key STRING, {JOB_SCHEMA}, is_open BOOLEAN, updated_on DATE, note STRING",
+    "warehouse_jobs": f"""job_key STRING, {JOB_SCHEMA}, is_open BOOLEAN, updated_on DATE,
+        note STRING""",
     "url_redirects": "redirect_id BIGINT, seen_at TIMESTAMP_NTZ, from_url STRING, to_url STRING",
     "companies": "company STRING, sector STRING, parent_company STRING",
     "places": "location STRING, country STRING, world_region STRING",
@@ -68,7 +69,8 @@ def spread_small_scan(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     spark = rows.sparkSession
-    cores, files = spark.sparkContext.defaultParallelism, rows.inputFiles()
+    # The file list stays in the JVM, since it can be very long.
+    cores, files = spark.sparkContext.defaultParallelism, rows._jdf.inputFiles()
     if 0 < len(files) < cores and sum(Folder(spark, f).size() for f in files) < _ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,14 @@ from boardwatch.operators.dedupe import last_rows
 from boardwatch.sources.files import Folder
 from boardwatch.sources.publish import write_files
 
+# No row is ever too late, so state never expires and would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpoint: str) -> None:
     """Pass every waiting batch and its number to `handle`, then stop.
@@ -19,8 +28,22 @@ def drain(stream: DataFrame, handle: Callable[[DataFrame, int], object], checkpo
     After a failure the last batch comes again with the same number and rows.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the duration of the block, those settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def first_arrivals(

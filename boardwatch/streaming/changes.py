@@ -5,11 +5,9 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
 from boardwatch.operators.dedupe import dedupe_snapshot, last_rows
-from boardwatch.operators.diff import ALL_KINDS
 from boardwatch.operators.summarize import count_kinds, summarize
 from boardwatch.plans.board import KEY
 from boardwatch.plans.changes.recorded import ENTRY_ORDER, LEAVES_JOB_OPEN
@@ -21,7 +19,10 @@ from boardwatch.streaming.batches import BatchTable, drain
 
 
 def stream_current_jobs(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Apply recorded differences to a table of open jobs as they arrive, and return the table.
 
@@ -63,11 +64,8 @@ def stream_change_counts(
     places = read_table(spark, data_dir, "places")
 
     def count(days: Calendar) -> DataFrame:
-        by_place = summarize(
-            table.read().where(days.holds()), ["snapshot_date", "location"], count_kinds()
-        )
-        sums = {kind: F.sum(kind) for kind in ALL_KINDS}
-        return summarize(by_place.join(places, "location", "left"), ["snapshot_date", "country"], sums)
+        placed = table.read().where(days.holds()).join(places, "location", "left")
+        return summarize(placed, ["snapshot_date", "country"], count_kinds())
 
     def published() -> DataFrame:
         return read_latest(spark, f"{output}/counts") or count(Calendar())

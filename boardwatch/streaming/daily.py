@@ -31,7 +31,10 @@ def run_daily(markers: DataFrame, read_pages: Callable[[], DataFrame], run: Dail
 
 
 def incremental_daily_run(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process the newly marked days, and return the log of all added and removed jobs."""
     config = DailyConfig(kinds=(ADDED, REMOVED))

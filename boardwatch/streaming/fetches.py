@@ -19,7 +19,10 @@ _MATCH_SCHEMA = "listing_page_id BIGINT, job_key STRING, detail_page_id BIGINT,
 
 
 def stream_fetch_windows(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The share of failed fetches in one-hour windows that start every 15 minutes."""
     output = output or new_folder(spark, "fetch-windows")
@@ -69,9 +72,8 @@ def stream_listing_detail_match(
         earliest, latest = fresh.agg(F.min("fetched_at"), F.max("fetched_at")).first()
         if earliest is None:
             return
-        near = fetches.read(before=batch).where(
-            f"fetched_at BETWEEN TIMESTAMP_NTZ'{earliest - wait}' AND TIMESTAMP_NTZ'{latest + wait}'"
-        )
+        start, end = (f"TIMESTAMP_NTZ'{moment}'" for moment in (earliest - wait, latest + wait))
+        near = fetches.read(before=batch).where(f"fetched_at BETWEEN {start} AND {end}")
         matches.add(_match(fresh, fresh.union(near), wait).union(_match(near, fresh, wait)), batch)
 
     drain(first_arrivals(both), match_batch, f"{output}/checkpoint")

@@ -16,7 +16,10 @@ from boardwatch.streaming.batches import BatchTable, drain, first_arrivals
 
 
 def stream_first_seen_jobs(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Announce each job exactly once, in the batch that first captures it."""
     output = output or new_folder(spark, "first-seen")

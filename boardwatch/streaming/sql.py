@@ -15,7 +15,8 @@ SIGHTING_SESSIONS = """
 WITH sightings AS (
     SELECT *, fetched_at > lag(fetched_at) OVER (PARTITION BY job_key ORDER BY fetched_at)
                            + INTERVAL 60 HOUR AS starts
-    FROM (SELECT DISTINCT page_id, job_key, fetched_at FROM job_snapshots WHERE job_key IS NOT NULL))
+    FROM (SELECT DISTINCT page_id, job_key, fetched_at
+          FROM job_snapshots WHERE job_key IS NOT NULL))
 SELECT job_key, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS sightings,
        last_seen + INTERVAL 60 HOUR < (SELECT max(fetched_at) FROM sightings) AS expired
 FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY job_key ORDER BY fetched_at) AS number

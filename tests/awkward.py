@@ -26,11 +26,12 @@ VALUES = {
     "description": [None, "", 'a,"b"\r\nc\\', " forecasting_remote ", "#\rseniors\n", "x" * 40_000],
 }
 FIELDS = ("title", "company", "location", "salary", "posted_date")
-URL_ENDINGS = ["", "", "?ref", "?b=2&a=1#top", "?a=1&utm_x=3&&b=2", "?", "#a?b=1", " ", " "]
-PAY = ["$1,000", "$1000", " $1,000.50 ", "$9K–$8k", "$5 - $6 / HOUR", "$7/month", "$1,00", "$"]
-PAY += ["$9,999,999,999.99", "$10,000,000,000", "$9999999/hour", "$1-$99999999999", "　", None]
+URL_ENDINGS = ["", "", "?ref", "?b=2&a=1#top", "?a=1&utm_x=3&&b=2", "?", "#a?b=1", " ", "\u00a0"]
+PAY = ["$1,000", "$1000", " $1,000.50\u00a0", "$9K–$8k", "$5 - $6 / HOUR", "$7/month", "$1,00", "$"]
+PAY += ["$9,999,999,999.99", "$10,000,000,000", "$9999999/hour", "$1-$99999999999", "\u3000", None]
 DATES = ["2024-02-29", "2023-02-29", "2024-1-1", "0000-01-01", "TODAY", "yesterday", "1 day ago"]
-DATES += ["2  Weeks ago", "30+ days ago", "1+ day ago", "1000 days ago", "٣ days ago", " ", None]
+DATES += ["2\u00a0 Weeks ago", "30+ days ago", "1+ day ago", "1000 days ago", "٣ days ago"]
+DATES += [" ", None]
 CSV_FIELDS = ["", '""', "a", " a ", '"a,b"', '"a""b"', '"a\nb"', '""""'] * 4 + ['a"b', '"a', '"a"b']
 
 
@@ -76,7 +77,8 @@ def _snapshots(random: Random) -> list[dict]:
 
 def _url(random: Random) -> str | None:
     good = random.choice([SITE, SITE.upper()]) + f"/job/{random.randrange(9)}"
-    return random.choice([good + random.choice(URL_ENDINGS)] * 8 + [None, "", "/job/1", "http:///a"])
+    bad = [None, "", "/job/1", "http:///a"]
+    return random.choice([good + random.choice(URL_ENDINGS)] * 8 + bad)
 
 
 def _fetch(random: Random, page_id: int, url: str | None, body: str) -> dict:
@@ -94,8 +96,8 @@ def _fetch(random: Random, page_id: int, url: str | None, body: str) -> dict:
 def _job_pages(random: Random) -> list[dict]:
     def body() -> str:
         texts = {"title": ["A &amp; B", " a\n b ", ""], "salary": PAY, "posted_date": DATES}
-        chosen = {name: random.choice(options) for name, options in texts.items()}
-        return "".join(f'<span class="{name}">{text}</span>' for name, text in chosen.items() if text)
+        chosen = [(name, random.choice(options)) for name, options in texts.items()]
+        return "".join(f'<span class="{name}">{text}</span>' for name, text in chosen if text)
 
     return [_fetch(random, number, _url(random), body()) for number in range(300)]
 
@@ -118,11 +120,11 @@ def _scraped(random: Random) -> list[dict]:
             "page_id": number,
             "snapshot_date": day(random.choice([1, 2, 4])),
             "url": _url(random),
-            "title": random.choice(["a b", "a  b", " a b\n", "", None]),
+            "title": random.choice(["a b", "a\u2009 b", " a b\n", "", None]),
             "salary": random.choice(PAY + [None] * 14),
             "posted_date": random.choice(DATES),
-            "openings": random.choice(["007", "2147483648", "+1", "1.0", "٣", " ", None]),
-            "tags": random.choice(["a, b ,,a", " , ", "a  b", None]),
+            "openings": random.choice(["007", "2147483648", "+1", "1.0", "٣", "\u00a0", None]),
+            "tags": random.choice(["a, b ,,a", " , ", "a\u00a0 b", None]),
         }
         for number in range(300)
     ]
@@ -137,7 +139,8 @@ def _export_lines(random: Random) -> list[dict]:
             random.choice(["", "-1", "1.5", "9999999999.99", "1.234", "12345678901", "1e3"]),
             "extra",
         ]
-        return random.choice([",".join(fields[: random.choice([5, 6, 6, 7, 7, 8])])] * 20 + ["", None])
+        record = ",".join(fields[: random.choice([5, 6, 6, 7, 7, 8])])
+        return random.choice([record] * 20 + ["", None])
 
     return [{"line_id": number, "file_name": "a.csv", "line_text": line()} for number in range(400)]
 

@@ -33,6 +33,15 @@ def markers(*days: int) -> list[dict]:
     ]
 
 
+def captures(first_page: int, **jobs_by_day: str) -> list[dict]:
+    """Rows of job_snapshots from arguments such as d1="ab": jobs a and b on day 1."""
+    jobs = [(int(name[1:]), key) for name, keys in jobs_by_day.items() for key in keys]
+    return [
+        {"page_id": page_id, "snapshot_date": day(number), "job_key": key}
+        for page_id, (number, key) in enumerate(jobs, first_page)
+    ]
+
+
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples in schema order, or dicts in which missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -59,7 +68,9 @@ def evaluate(spark, expression, values, schema: str = "value STRING") -> list:
     """The value of a column expression for each input, in order."""
     inputs = [value if isinstance(value, tuple) else (value,) for value in values]
     numbered = frame(spark, f"n INT, {schema}", [(n, *row) for n, row in enumerate(inputs)])
-    return [result for _, result in sorted(rows_of(numbered.repartition(2).select("n", expression)))]
+    # The shuffle keeps the optimizer from computing the result itself, without generated code.
+    results = numbered.repartition(2).select("n", expression)
+    return [result for _, result in sorted(rows_of(results))]
 
 
 def rows_of(result) -> list[tuple]:

@@ -37,9 +37,9 @@ def test_percentiles_equal_numpy_for_any_bucket_width(spark):
         (name, len(values), *np.quantile(values, list(quantiles.values())).tolist())
         for name, values in groups.items()
     ]
+    table = frame(spark, "g STRING, v INT", rows)
     for width in (1, 70, 10**12):
-        result = exact_percentiles(frame(spark, "g STRING, v INT", rows), ["g"], "v", quantiles, width)
-        assert_rows(result, expected)
+        assert_rows(exact_percentiles(table, ["g"], "v", quantiles, width), expected)
 
 
 def test_a_gap_of_exactly_the_limit_continues_a_session_and_a_late_event_joins_two(spark):

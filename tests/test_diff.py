@@ -127,8 +127,8 @@ def test_the_log_equals_daily_runs_and_replays_to_every_snapshot(spark, history)
     state = {}
     for date, expected in zip(CALENDAR, history):
         entries = [entry[2:] for entry in log if entry[0] == date]
-        previous = on(snapshots, CALENDAR.before(date))
-        assert_rows(diff_snapshots(on(snapshots, date), previous, ["id"], ["v"], ALL_KINDS), entries)
+        current, previous = on(snapshots, date), on(snapshots, CALENDAR.before(date))
+        assert_rows(diff_snapshots(current, previous, ["id"], ["v"], ALL_KINDS), entries)
         for key, _, _, before, after in entries:
             assert state.pop(key, None) == before != after
             state |= {key: after} if after else {}

@@ -10,7 +10,7 @@ from boardwatch.operators.bloom import build_bloom_filter, certainly_absent
 from boardwatch.operators.sketches import frequent_values
 from boardwatch.plans.dashboard import estimates
 from boardwatch.plans.sql import CAPTURE_DAYS
-from tests.support import rows_of, run_sql
+from tests.support import assert_rows, captures, day, markers, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=["large_sample_data", "awkward_data", "empty_data"])
@@ -20,8 +20,8 @@ def data_dir(request):
 
 def test_distinct_counts_are_close(spark, data_dir):
     periods = {}
-    captures = run_sql(data_dir, "SELECT snapshot_date, job_key, company FROM job_snapshots")
-    for date, key, company in rows_of(captures):
+    rows = run_sql(data_dir, "SELECT snapshot_date, job_key, company FROM job_snapshots")
+    for date, key, company in rows_of(rows):
         for period in ("day", date), ("week", date - timedelta(date.weekday())), ("all", None):
             keys, companies = periods.setdefault(period, (set(), set()))
             keys.add(key)
@@ -34,7 +34,8 @@ def test_distinct_counts_are_close(spark, data_dir):
 
 
 def test_quartiles_are_salaries_of_nearly_the_right_rank(spark, data_dir):
-    statement = f"""WITH {CAPTURE_DAYS} SELECT snapshot_date, seniority, list(salary ORDER BY salary)
+    statement = f"""WITH {CAPTURE_DAYS}
+        SELECT snapshot_date, seniority, list(salary ORDER BY salary)
         FROM jobs WHERE salary > 0 GROUP BY ALL"""
     groups = {row[:2]: row[2] for row in rows_of(run_sql(data_dir, statement))}
     for *group, jobs, p25, p50, p75 in rows_of(estimates.approx_salary_quantiles(spark, data_dir)):
@@ -48,9 +49,10 @@ def test_quartiles_are_salaries_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_frequent_values_are_found_and_rare_ones_are_not(spark, data_dir):
-    captures = run_sql(data_dir, "SELECT company, title, location FROM job_snapshots")
-    total = captures.num_rows
-    counts = Counter(item for row in captures.to_pylist() for item in row.items() if None not in item)
+    rows = run_sql(data_dir, "SELECT company, title, location FROM job_snapshots")
+    total = rows.num_rows
+    cells = (cell for row in rows.to_pylist() for cell in row.items())
+    counts = Counter(cell for cell in cells if None not in cell)
     found = {row[:2]: row[2] for row in rows_of(estimates.approx_frequent_values(spark, data_dir))}
     assert {value for value, count in counts.items() if count >= 0.005 * total} <= set(found)
     for value, estimate in found.items():
@@ -74,9 +76,23 @@ def test_no_seen_job_is_called_new_and_hardly_any_new_one_is_missed(spark, data_
 
 
 def test_the_bloom_filter_is_small_and_keeps_its_error_rate(spark):
-    bloom_filter = build_bloom_filter(spark.range(100_000), "id", expected_keys=100_000)
+    bloom_filter = build_bloom_filter(spark.range(100_000), "id", capacity=100_000)
     absent = certainly_absent(spark.range(200_000), "id", bloom_filter)
     lowest, count = absent.selectExpr("min(id)", "count(*)").first()
     assert bloom_filter.count() < 4000
     assert lowest >= 100_000
     assert count >= 99_900
+
+
+@pytest.mark.parametrize("job", [estimates.approx_distinct_jobs, estimates.approx_never_seen_jobs])
+def test_a_stored_summary_stands_in_for_captures_that_are_gone(spark, tmp_path, job):
+    rows = captures(0, d1="abx", d2="bc", d3="cd", d4="abcde")
+
+    def tables(first: int, last: int) -> str:
+        kept = [row for row in rows if day(first) <= row["snapshot_date"] <= day(last)]
+        folder = tmp_path / f"{first}-{last}"
+        return write_tables(folder, job_snapshots=kept, capture_markers=markers(1, 2, 3, 4))
+
+    job(spark, tables(1, 2), tmp_path / "summary")
+    extended = job(spark, tables(2, 4), tmp_path / "summary", since=day(2))
+    assert_rows(extended, rows_of(job(spark, tables(1, 4))))

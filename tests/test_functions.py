@@ -8,15 +8,20 @@ from boardwatch.functions.csv_records import csv_fields
 from boardwatch.functions.json_records import is_json_object
 from boardwatch.functions.text import clean_list, clean_text, tag_set, words
 from boardwatch.functions.times import time_slot
-from boardwatch.functions.urls import canonical_url, resolve_url
+from boardwatch.functions.urls import canonical_url, is_web_url, resolve_url
 from boardwatch.functions.values import dollars, iso_date, plain_amount, whole_number
 from tests.support import evaluate, settings
 
+
+def url_key(url):
+    return F.when(is_web_url(url), canonical_url(url))
+
+
 CASES = {
     clean_text: {
         "Data \nEngineer": "Data Engineer",
-        "  a \t b  c　\x85": "a b c",
-        "a​b": "a​b",
+        "  a \t b  c\u3000\x85": "a b c",
+        "a\u200bb": "a\u200bb",
         " \r\n": None,
         "": None,
     },
@@ -36,11 +41,15 @@ CASES = {
         "$9,999,999,999.99": Decimal("9999999999.99"),
         **dict.fromkeys(["$120000", "$1,20,000", "$1.5", "120", "$10,000,000,000", "$-1", "$"]),
     },
-    plain_amount: {"-1.5": Decimal("-1.5"), **dict.fromkeys(["1.234", "1.", ".5", "1e3", "1" * 11])},
-    canonical_url: {
-        "HTTPS://Jobs.Example:8080/Job/%2f?b=2&a=1#top": "https://jobs.example:8080/Job/%2f?a=1&b=2",
+    plain_amount: {
+        "-1.5": Decimal("-1.5"),
+        **dict.fromkeys(["1.234", "1.", ".5", "1e3", "1" * 11]),
+    },
+    url_key: {
+        "HTTPS://Host:8080/Job/%2f?b=2&a=1#top": "https://host:8080/Job/%2f?a=1&b=2",
         "http://a/?ref&ref=x&utm_source=y&utm_&&": "http://a/",
-        "http://a?referrer=x&Ref=1&UTM_a&x=utm_&x=utm_": "http://a?Ref=1&UTM_a&referrer=x&x=utm_&x=utm_",
+        "http://a?referrer=x&Ref=1&UTM_a": "http://a?Ref=1&UTM_a&referrer=x",
+        "http://a?x=utm_&x=utm_&/B@C": "http://a?/B@C&x=utm_&x=utm_",
         "http://a/?\U0001f600&～": "http://a/?～&\U0001f600",
         "http://Ann@HOST/#?a=1": "http://Ann@host/",
         **dict.fromkeys(["", "/job/1", "ftp://a/", "http:///a", "http://:80/", "http://ann@/"]),
@@ -63,11 +72,13 @@ def test_reads_good_text_and_gives_null_for_the_rest(spark, function):
 
 
 def test_a_canonical_url_is_its_own_key(spark):
-    keys = [key for key in CASES[canonical_url].values() if key]
+    keys = [key for key in CASES[url_key].values() if key]
     assert evaluate(spark, canonical_url(F.col("value")), keys) == keys
 
 
-@pytest.mark.parametrize(("dropped", "query"), [(["s.d", "x*"], "ref&sid=2"), ([], "ref&s.d&sid=2&xy")])
+@pytest.mark.parametrize(
+    ("dropped", "query"), [(["s.d", "x*"], "ref&sid=2"), ([], "ref&s.d&sid=2&xy")]
+)
 def test_dropped_parameters_can_be_chosen(spark, dropped, query):
     key = canonical_url(F.col("value"), dropped)
     assert evaluate(spark, key, ["http://a/?xy&sid=2&s.d&ref"]) == [f"http://a/?{query}"]
@@ -130,7 +141,7 @@ def test_only_one_whole_standard_object_is_json(spark):
 def test_lists_are_cleaned(spark):
     lists = [[" B ", "a", None, "", "b", "\t"], [" "], [], None]
     schema = "value ARRAY<STRING>"
-    assert evaluate(spark, clean_list("value"), lists, schema) == [["B", "a", "b"], None, None, None]
+    assert evaluate(spark, clean_list("value"), lists, schema) == [["B", "a", "b"], *[None] * 3]
     assert evaluate(spark, tag_set("value"), lists, schema) == [["\t", "a", "b"], [], [], []]
 
 

@@ -1,3 +1,4 @@
+from datetime import timedelta
 from random import Random
 
 import pytest
@@ -46,9 +47,9 @@ def test_latest_match_equals_trying_all_pairs(spark, span):
     )
     expected = []
     for group, item, date in rows:
-        near = [(d, -n) for g, n, d in candidates if g == group and span[0] <= (d - date).days <= span[1]]
+        first, last = (date + timedelta(days) for days in span)
+        near = [(d, -n) for g, n, d in candidates if g == group and first <= d <= last]
         if near:
             expected.append((group, item, date, max(near)[0], -max(near)[1]))
-    schema = "g STRING, item INT, day DATE"
-    matched = latest_match(frame(spark, schema, rows), frame(spark, schema, candidates), ["g"], span)
-    assert_rows(matched, expected)
+    tables = (frame(spark, "g STRING, item INT, day DATE", side) for side in (rows, candidates))
+    assert_rows(latest_match(*tables, ["g"], span), expected)

@@ -26,6 +26,7 @@ from boardwatch.sources.tables import SCHEMAS, read_table
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    captures,
     day,
     frame,
     markers,
@@ -42,15 +43,6 @@ def page(page_id: int, number: int, job: str, heading: str = "Job", status: int
     return page_id, day(number), moment(number), f"http://x/{job}", status, html
 
 
-def captures(first_page: int, **jobs_by_day: str) -> list[dict]:
-    """Rows of job_snapshots from arguments such as d1="ab": jobs a and b on day 1."""
-    jobs = [(int(name[1:]), key) for name, keys in jobs_by_day.items() for key in keys]
-    return [
-        {"page_id": page_id, "snapshot_date": day(number), "job_key": key}
-        for page_id, (number, key) in enumerate(jobs, first_page)
-    ]
-
-
 def files_by_day(root: Path) -> dict[int, set]:
     return {int(folder.name[-2:]): set(folder.iterdir()) for folder in root.glob("snapshot_date=*")}
 
@@ -73,6 +65,16 @@ def test_a_late_day_redoes_itself_and_the_next_day_only(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("heading", "redone"), [("Job", {1}), ("Corrected", {1, 2})])
+def test_a_rerun_touches_the_next_day_only_after_a_change(spark, tmp_path, heading, redone):
+    fetched = [page(1, 1, "a"), page(2, 2, "a")]
+    run = DailyRun(spark, tmp_path, HEADINGS)
+    run.run_days(frame(spark, SCHEMAS["job_pages"], fetched), Calendar([day(1), day(2)]))
+    before = files_by_day(tmp_path / "changes")
+    run.run_day(frame(spark, SCHEMAS["job_pages"], [*fetched, page(3, 1, "a", heading)]), day(1))
+    assert rewritten(tmp_path / "changes", before) == redone
+
+
 def test_a_day_without_usable_pages_is_refused_until_it_is_captured_again(spark, tmp_path):
     cut_off = (*page(4, 1, "a")[:-1], "<html><h1>")
     bad = [page(1, 1, "a", status=500), page(2, 1, "a", status=None), page(3, 1, "a b"), cut_off]
@@ -122,8 +124,8 @@ def test_a_repair_equals_a_rebuild_and_touches_only_what_it_must(spark, tmp_path
     data_dir = write_tables(tmp_path, job_snapshots=rows, capture_markers=markers(1, 3, 4, 5, 6, 7))
     backfill_change_log(spark, data_dir, output=log)
     before = files_by_day(log)
-    landed_later = markers(1, 3, 4, 5, 6, 7, 2, 5)[-2:]
-    write_tables(tmp_path, job_snapshots=captures(20, d2="ab", d5="d"), capture_markers=landed_later)
+    later = markers(1, 3, 4, 5, 6, 7, 2, 5)[-2:]
+    write_tables(tmp_path, job_snapshots=captures(20, d2="ab", d5="d"), capture_markers=later)
     assert_rows(
         repair_change_log(spark, data_dir, log),
         [
@@ -170,6 +172,6 @@ def test_every_capture_ends_up_once_in_the_clean_output_or_the_quarantine(
     spark, awkward_data, tmp_path
 ):
     quarantined = validate_snapshots(spark, awkward_data, tmp_path).select("page_id")
-    clean = spark.read.parquet(f"{tmp_path}/clean").select("page_id")
+    clean = spark.read.parquet(f"{tmp_path}/verdict=clean").select("page_id")
     captured = read_table(spark, awkward_data, "job_snapshots").select("page_id").distinct()
     assert_rows(clean.union(quarantined), rows_of(captured))

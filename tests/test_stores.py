@@ -87,7 +87,7 @@ def test_archived_pages_come_back_unchanged(spark, tmp_path, fmt):
 
 @pytest.mark.parametrize("fmt", FORMATS)
 def test_a_publication_replaces_the_last_and_keeps_every_value(spark, tmp_path, fmt):
-    texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#a", "﻿é\0"]
+    texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#a", "\ufeffé\0"]
     texts += ["\r", "\n", "a\r\nb\r", "\U0001f680" * 40_000]
     rows = [(text, Decimal("-0.05"), day(-738_000), text) for text in texts] + [(None,) * 4]
     publish(spark.range(3), "published", tmp_path, fmt)

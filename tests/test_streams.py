@@ -12,6 +12,7 @@ from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
     assert_rows,
+    day,
     frame,
     markers,
     rows_of,
@@ -45,7 +46,7 @@ def drain_and_fail(stream, handle, checkpoint):
 
 
 def run_in_pieces(spark, folder, module, name, streamed):
-    """Deliver the streamed tables in three pieces, and yield the result after the first and last."""
+    """Deliver the streamed tables in three pieces; yield the result after the first and last."""
     tables = awkward_tables(seed=2)
     fixed = {table: rows for table, rows in tables.items() if table not in streamed}
     first, *others = ({table: tables[table][n::3] for table in streamed} for n in range(3))
@@ -85,16 +86,17 @@ def test_a_job_is_announced_once_and_never_revised(spark, tmp_path):
 
 
 def test_a_single_file_can_be_streamed(spark, sample_data):
-    assert_announced_once(rows_of(sightings.stream_first_seen_jobs(spark, sample_data)), sample_data)
+    announced = sightings.stream_first_seen_jobs(spark, sample_data)
+    assert_announced_once(rows_of(announced), sample_data)
 
 
 def test_finished_markers_are_not_run_again(spark, tmp_path, monkeypatch):
     runs = []
-    monkeypatch.setattr(DailyRun, "run_days", lambda _, pages, days: runs.append([d.day for d in days]))
+    monkeypatch.setattr(DailyRun, "run_days", lambda _, pages, days: runs.append(list(days)))
     for landed in markers(1, 3, 3), None, markers(2):
         data_dir = write_tables(tmp_path, **({"capture_markers": landed} if landed else {}))
         daily.incremental_daily_run(spark, data_dir, f"{tmp_path}/out")
-    assert runs == [[1, 3], [2]]
+    assert runs == [[day(1), day(3)], [day(2)]]
 
 
 def test_a_batch_table_compacts_and_survives_repeated_batches(spark, tmp_path):
