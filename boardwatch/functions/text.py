@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any run of Unicode white space other than one plain space, which needs no replacing.
-_LOOSE_SPACE = r"(?U)[\s&&[^ ]]\s*| \s+"
+_LOOSE_SPACE = r"(?U)\s(?:\s+|(?<! ))"
 
 
 def collapse_space(text: Column | str) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.text import tag_set, words
+from boardwatch.sources.workspace import cached
 
 # A model has one weight for each of the commonest tokens, so its size does not follow the data's.
 VOCABULARY_SIZE = 1000
@@ -56,10 +57,12 @@ def learn_vocabulary(examples: DataFrame) -> Vocabulary:
 
 
 def fit(
-    examples: DataFrame, vocabulary: Vocabulary, *stages: Estimator | Transformer
+    examples: DataFrame, vocabulary: Vocabulary, learner: Estimator, *finishing: Transformer
 ) -> PipelineModel:
-    """Fit a pipeline that starts from `tokens` and continues with `stages`."""
-    return Pipeline(stages=[vocabulary.vectorizer(), *stages]).fit(examples)
+    """Teach `learner` the examples' `label`, and return a pipeline that starts from `tokens`."""
+    vectorizer = vocabulary.vectorizer()
+    with cached(vectorizer.transform(examples).select("features", "label")) as vectors:
+        return PipelineModel([vectorizer, learner.fit(vectors), *finishing])
 
 
 def store(model: PipelineModel, path: str) -> PipelineModel:

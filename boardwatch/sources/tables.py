@@ -61,16 +61,17 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread_small_scan(rows: DataFrame) -> DataFrame:
+def spread_small_scan(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a scan that is too small to be split out to all cores, ahead of costly work per row.
 
-    Anything larger than one row group is left alone, so bulk data is never shuffled for this.
+    Anything larger than one row group is left alone, so bulk data is never shuffled for this. A
+    stream has no size of its own, and is spread only if `sized_like`, its table, is small.
     """
-    if rows.isStreaming:
-        return rows
     spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    scan = rows if sized_like is None else sized_like
     # The file list stays in the JVM, since it can be very long.
-    cores, files = spark.sparkContext.defaultParallelism, rows._jdf.inputFiles()
+    files = () if scan.isStreaming else scan._jdf.inputFiles()
     if 0 < len(files) < cores and sum(Folder(spark, f).size() for f in files) < _ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows

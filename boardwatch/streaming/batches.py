@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import timedelta
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from boardwatch.operators.dedupe import last_rows
+from boardwatch.days import Calendar
+from boardwatch.operators.diff import new_items
 from boardwatch.sources.files import Folder
 from boardwatch.sources.publish import write_files
 
@@ -46,25 +49,6 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
             spark.conf.unset(name)
 
 
-def first_arrivals(
-    stream: DataFrame, keys: Sequence[str] | None = None, order_by: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Let one row per key through, in the batch where the key first appears.
-
-    Among that batch's rows the last by `order_by` is taken. Without `keys`, whole rows are the key.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation reduces them before
-    the shuffle, and a key is new exactly when all its rows so far carry the same batch time.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.expr("min(_batch_time) = max(_batch_time)")
-    if keys is None:
-        seen = stamped.groupBy(*stream.columns).agg(is_new.alias("_is_new"))
-    else:
-        seen = last_rows(stamped, keys, order_by, _is_new=is_new)
-    return seen.where("_is_new").select(*stream.columns)
-
-
 class BatchTable:
     """A table that a stream extends by one folder per batch, so that a repeated batch is harmless.
 
@@ -110,3 +94,33 @@ class BatchTable:
 
     def _scan(self, parts: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.child, parts))
+
+
+class FetchLog:
+    """The rows that a stream has delivered, for looking up by the time of their `fetched_at`.
+
+    Since no row is too late, a state store would have to remember every row for ever in order to
+    recognise its copies or find its partners. But those lie at or near the same time, so it is
+    enough to keep the rows as Parquet and to read, for each batch, the few dates that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self._table = BatchTable(spark, root, StructType(list(schema)).add("day", "date"))
+
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store a batch, and return its distinct rows that no earlier batch delivered."""
+        dated = rows.distinct().withColumn("day", F.col("fetched_at").cast("date"))
+        # Sorted files have narrow date statistics, by which later scans skip them.
+        stored = self._table.add(dated.sortWithinPartitions("day"), batch).drop("day")
+        return new_items(stored, self.earlier(stored, batch), stored.columns) if batch else stored
+
+    def earlier(self, rows: DataFrame, batch: int, within: timedelta = timedelta()) -> DataFrame:
+        """The distinct rows from before `batch` on all dates that lie `within` reach of `rows`."""
+        reach = ceil(within / timedelta(days=1))
+        days = Calendar.of(rows.selectExpr("date(fetched_at) AS day"), "day") if batch else ()
+        near = Calendar(day + timedelta(n) for day in days for n in range(-reach, reach + 1))
+        return self._table.read(before=batch).where(near.holds("day")).drop("day").distinct()
+
+    def read(self) -> DataFrame:
+        """All distinct rows."""
+        return self._table.read().drop("day").distinct()

@@ -11,10 +11,11 @@ from boardwatch.functions.times import seconds_between, time_slot
 from boardwatch.operators.keys import assign_key
 from boardwatch.operators.summarize import summarize
 from boardwatch.plans.site import IS_COMPLETE, listed_jobs
-from boardwatch.sources.tables import stream_table
+from boardwatch.sources.tables import read_table, spread_small_scan, stream_table
 from boardwatch.sources.workspace import new_folder
-from boardwatch.streaming.batches import BatchTable, drain, first_arrivals
+from boardwatch.streaming.batches import BatchTable, FetchLog, drain
 
+_WINDOW_SCHEMA = "window_start TIMESTAMP_NTZ, fetches BIGINT, failures BIGINT"
 _MATCH_SCHEMA = "listing_page_id BIGINT, job_key STRING, detail_page_id BIGINT, wait_seconds BIGINT"
 
 
@@ -27,18 +28,19 @@ def stream_fetch_windows(
     """The share of failed fetches in one-hour windows that start every 15 minutes."""
     output = output or new_folder(spark, "fetch-windows")
     pages = stream_table(spark, data_dir, "job_pages", files_per_batch)
-    fetches = first_arrivals(pages.select("page_id", "fetched_at", "http_status")).select(
-        F.window("fetched_at", "1 hour", "15 minutes").start.alias("window_start"),
-        F.expr("1L AS fetches"),
-        F.expr("IF(http_status = 200, 0L, 1L) AS failures"),
-    )
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = {"fetches": F.sum("fetches"), "failures": F.sum("failures")}
-        return summarize(rows, ["window_start"], sums)
+    answers = pages.select("page_id", "fetched_at", "http_status")
+    fetches = FetchLog(spark, f"{output}/fetches", answers.schema)
+    windows = BatchTable(spark, f"{output}/windows", _WINDOW_SCHEMA, _add_up_windows)
+
+    def count_batch(rows: DataFrame, batch: int) -> None:
+        counts = fetches.add(rows, batch).select(
+            F.window("fetched_at", "1 hour", "15 minutes").start.alias("window_start"),
+            F.expr("1L AS fetches"),
+            F.expr("IF(http_status = 200, 0L, 1L) AS failures"),
+        )
+        windows.add(_add_up_windows(counts), batch)
 
-    windows = BatchTable(spark, f"{output}/windows", fetches.schema, add_up)
-    drain(fetches, lambda rows, batch: windows.add(add_up(rows), batch), f"{output}/checkpoint")
+    drain(answers, count_batch, f"{output}/checkpoint")
     return windows.read().withColumn("failure_share", F.expr("failures / fetches"))
 
 
@@ -56,7 +58,10 @@ def stream_listing_detail_match(
     """
     output = output or new_folder(spark, "listing-matches")
     wait = timedelta(hours=hours)
-    listings = stream_table(spark, data_dir, "listing_pages", files_per_batch)
+    listings = spread_small_scan(
+        stream_table(spark, data_dir, "listing_pages", files_per_batch),
+        sized_like=read_table(spark, data_dir, "listing_pages"),
+    )
     pages = stream_table(spark, data_dir, "job_pages", files_per_batch)
     details, _ = assign_key(pages.where(IS_COMPLETE))
     both = (
@@ -64,23 +69,24 @@ def stream_listing_detail_match(
         .withColumn("is_listing", F.lit(True))
         .union(details.selectExpr("page_id", "fetched_at", "job_key", "false"))
     )
-    fetches = BatchTable(spark, f"{output}/fetches", both.schema)
+    fetches = FetchLog(spark, f"{output}/fetches", both.schema)
     matches = BatchTable(spark, f"{output}/matches", _MATCH_SCHEMA)
 
     def match_batch(rows: DataFrame, batch: int) -> None:
         fresh = fetches.add(rows, batch)
-        earliest, latest = fresh.agg(F.min("fetched_at"), F.max("fetched_at")).first()
-        if earliest is None:
-            return
-        start, end = (f"TIMESTAMP_NTZ'{moment}'" for moment in (earliest - wait, latest + wait))
-        near = fetches.read(before=batch).where(f"fetched_at BETWEEN {start} AND {end}")
+        near = fetches.earlier(fresh, batch, within=wait)
         matches.add(_match(fresh, fresh.union(near), wait).union(_match(near, fresh, wait)), batch)
 
-    drain(first_arrivals(both), match_batch, f"{output}/checkpoint")
+    drain(both, match_batch, f"{output}/checkpoint")
     listed = fetches.read().where("is_listing").selectExpr("page_id AS listing_page_id", "job_key")
     return listed.join(matches.read(), listed.columns, "left")
 
 
+def _add_up_windows(counts: DataFrame) -> DataFrame:
+    sums = {"fetches": F.sum("fetches"), "failures": F.sum("failures")}
+    return summarize(counts, ["window_start"], sums)
+
+
 def _match(listings: DataFrame, details: DataFrame, wait: timedelta) -> DataFrame:
     """Join on the job and a slot of time, so that only fetches close in time ever meet."""
     slot = time_slot("fetched_at", wait)

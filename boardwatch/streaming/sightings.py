@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.operators.dedupe import last_rows
 from boardwatch.operators.sessions import merge_sessions
 from boardwatch.plans.board import KEY
 from boardwatch.sources.tables import stream_table
 from boardwatch.sources.workspace import new_folder
-from boardwatch.streaming.batches import BatchTable, drain, first_arrivals
+from boardwatch.streaming.batches import BatchTable, FetchLog, drain
 
 
 def stream_first_seen_jobs(
@@ -27,8 +28,7 @@ def stream_first_seen_jobs(
         *KEY, "page_id", "snapshot_date", "title", "company"
     )
     announced = BatchTable(spark, f"{output}/announcements", captures.schema)
-    earliest = first_arrivals(captures, KEY, order_by=[F.bitwise_not("page_id")])
-    drain(earliest, announced.add, f"{output}/checkpoint")
+    drain(_first_arrivals(captures), announced.add, f"{output}/checkpoint")
     return announced.read()
 
 
@@ -46,14 +46,37 @@ def stream_job_expiry(
     output = output or new_folder(spark, "job-expiry")
     gap = timedelta(hours=hours)
     captures = _captures(spark, data_dir, files_per_batch).select("page_id", *KEY, "fetched_at")
-    pieces = first_arrivals(captures).selectExpr(
+    merge = partial(merge_sessions, keys=KEY, gap=gap)
+    sightings = FetchLog(spark, f"{output}/sightings", captures.schema)
+    sessions = BatchTable(spark, f"{output}/sessions", _as_sessions(captures).schema, merge)
+
+    def extend_sessions(rows: DataFrame, batch: int) -> None:
+        sessions.add(merge(_as_sessions(sightings.add(rows, batch))), batch)
+
+    drain(captures, extend_sessions, f"{output}/checkpoint")
+    now = sessions.read().agg(F.max("last_seen")).scalar()
+    return sessions.read().withColumn("expired", F.col("last_seen") + F.lit(gap) < now)
+
+
+def _as_sessions(sightings: DataFrame) -> DataFrame:
+    return sightings.selectExpr(
         *KEY, "fetched_at AS first_seen", "fetched_at AS last_seen", "1L AS sightings"
     )
-    merge = partial(merge_sessions, keys=KEY, gap=gap)
-    table = BatchTable(spark, f"{output}/sessions", pieces.schema, merge)
-    drain(pieces, lambda rows, batch: table.add(merge(rows), batch), f"{output}/checkpoint")
-    now = table.read().agg(F.max("last_seen")).scalar()
-    return table.read().withColumn("expired", F.col("last_seen") + F.lit(gap) < now)
+
+
+def _first_arrivals(captures: DataFrame) -> DataFrame:
+    """Let each job through once: its lowest page of the batch in which it first appears.
+
+    `dropDuplicates` would send all rows of a job to one task. An aggregation reduces them before
+    the shuffle, and a job is new exactly when all its rows so far carry the same batch time.
+    """
+    seen = last_rows(
+        captures.withColumn("batch_time", F.current_timestamp()),
+        KEY,
+        order_by=[F.bitwise_not("page_id")],
+        is_new=F.expr("min(batch_time) = max(batch_time)"),
+    )
+    return seen.where("is_new").select(*captures.columns)
 
 
 def _captures(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
