@@ -70,9 +70,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
-    if value_type in _OPTION_TYPES:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    if value_type is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif value_type in _OPTION_TYPES:
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            flag,
             type=_OPTION_TYPES[value_type],
             nargs="+" if get_origin(parameter.annotation) is Sequence else None,
             required=required,

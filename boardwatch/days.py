@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_FIRST_STRETCH = 21
+
 
 def date_literal(day: date | None) -> Column:
     """A DATE constant, typed even when it is null."""
@@ -83,6 +85,17 @@ class Calendar:
         span = (self.last - self.first).days + 1 if self.days else 0
         return Calendar(self.first + timedelta(offset) for offset in range(span))
 
+    def found_in(self, rows: DataFrame) -> Iterator[date]:
+        """Those of these dates on which `rows` exist, latest first.
+
+        The dates are searched a stretch at a time, so taking the first few reads no old partitions.
+        """
+        end, stretch = len(self), _FIRST_STRETCH
+        while end > 0:
+            candidates = Calendar(self.days[max(end - stretch, 0) : end])
+            yield from reversed(Calendar.of(rows.where(candidates.holds())).days)
+            end, stretch = end - stretch, stretch * 4
+
     def holds(self, column: str = "snapshot_date") -> Column:
         """A filter on these dates, made of constants so that it prunes partitions."""
         listed = ", ".join(f"DATE'{day.isoformat()}'" for day in self)

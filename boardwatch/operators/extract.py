@@ -97,4 +97,4 @@ def _read_elements(pages: DataFrame, tags: Mapping[str, Tag]) -> DataFrame:
                 result = result.append_column(name, values)
             yield result
 
-    return pages.mapInArrow(read_batches, schema)
+    return pages.withColumn("html", F.make_valid_utf8("html")).mapInArrow(read_batches, schema)

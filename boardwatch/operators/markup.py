@@ -33,6 +33,8 @@ _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _CLASS_NAME = re.compile(r"\S+", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|([a-zA-Z0-9]+[;=]?))", re.ASCII)
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{600,};?")
 
 
 class Tag(NamedTuple):
@@ -86,7 +88,7 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
         return name if has_content else None, False, hits
 
     def read(html: str) -> list[list[str | None]]:
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ENDLESS_NUMBER.sub("\ufffd", html))
         texts = parts[::_STRIDE]
         values = [[] for _ in selectors]
         open_names, reading = deque(), []

@@ -27,34 +27,35 @@ def correct_spelling(
     there onwards. Spaces are ignored, and so is one of `prefixes` stuck to the first word. A letter
     may be missing from a short word but not differ, since "bi" is no misspelling of "ai".
     """
-    forms = _shortened_forms(phrases, prefixes)
-    commonest = F.expr("max(struct(weight, phrase)) AS best")
+    # A phrase has one form per letter, so the forms carry its digest and not its text.
+    known = phrases.withColumn("node", F.unhex(F.md5("phrase")))
+    forms = _shortened_forms(known, prefixes)
+    commonest = F.expr("max(struct(weight, node)) AS best")
     corrections = (
         forms.where("asks")
         .join(forms.where("offers").groupBy("form").agg(commonest), "form")
         .where(f"best.weight > {dominance} * weight")
-        .groupBy(F.col("phrase").alias("node"))
-        .agg(F.expr("max(best).phrase AS target"))
+        .groupBy("node")
+        .agg(F.expr("max(best).node AS target"))
     )
-    ends = follow_chains(corrections).selectExpr("node AS phrase", "reached")
-    return phrases.join(ends, "phrase", "left").selectExpr(
-        *phrases.columns, "coalesce(reached, phrase) AS corrected"
+    texts = known.selectExpr("node AS reached", "phrase AS corrected")
+    ends = follow_chains(corrections).join(texts, "reached")
+    return known.join(ends, "node", "left").selectExpr(
+        *phrases.columns, "coalesce(corrected, phrase) AS corrected"
     )
 
 
 def _shortened_forms(phrases: DataFrame, prefixes: Sequence[str]) -> DataFrame:
     """Digests of the forms under which a phrase `asks` for a correction or `offers` to be one."""
-    whole = phrases.selectExpr(
-        "phrase", "weight", "phrase AS form", "true AS asks", "true AS offers"
-    )
-    unstuck = F.regexp_replace("phrase", rf"\A(?:{'|'.join(prefixes)})", "")
+    whole = phrases.selectExpr("node", "weight", "phrase AS form", "true AS asks", "true AS offers")
+    unstuck = F.regexp_replace("form", rf"\A(?:{'|'.join(prefixes)})", "")
     without_prefix = whole.withColumns({"form": unstuck, "offers": F.lit(False)})
     without_a_letter = (
         phrases.withColumn("masked", F.regexp_replace("phrase", _IN_LONG_WORD, "_"))
         .selectExpr("*", "posexplode(split(phrase, '')) AS (position, letter)")
         .where(F.col("letter").rlike(r"\p{L}"))
         .selectExpr(
-            "phrase",
+            "node",
             "weight",
             "overlay(phrase, '', position + 1, 1) AS form",
             "substring(masked, position + 1, 1) = '_' AS asks",

@@ -25,49 +25,51 @@ class Board:
     """The tables under `data_dir`, and the views of them that most jobs start from.
 
     Methods take the wanted `columns` as names or aliased expressions. These are evaluated ahead of
-    the shuffle that removes repeated captures, so nothing else is read or moved.
+    the shuffle that removes repeated captures, so nothing else is read or moved. With `until`,
+    later dates count as unmarked, which gives the board as it stood on that day.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, until: date | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.until = until
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
-    def _marked_and_captured(self) -> tuple[Calendar, Calendar]:
-        marked = self.table("capture_markers").selectExpr("snapshot_date", "true AS marked")
-        captured = self.table("job_snapshots").selectExpr("snapshot_date", "false")
-        dates = marked.union(captured).distinct().collect()
-        return (
-            Calendar(row.snapshot_date for row in dates if row.marked),
-            Calendar(row.snapshot_date for row in dates if not row.marked),
-        )
+    def marked_days(self) -> Calendar:
+        """The dates whose capture has fully landed."""
+        # With about one marker a day, one task is quicker than a shuffle.
+        return Calendar.of(self.table("capture_markers").coalesce(1)).between(None, self.until)
+
+    @cached_property
+    def snapshot_days(self) -> Calendar:
+        """The dates with rows, including those whose capture broke off and has no marker."""
+        return Calendar.of(self.table("job_snapshots"))
 
     @property
     def capture_days(self) -> Calendar:
-        marked, captured = self._marked_and_captured
-        return marked & captured
+        return self.marked_days & self.snapshot_days
 
     @property
     def completed_days(self) -> Calendar:
         """The marked dates within the span of the snapshots, including those without rows."""
-        marked, captured = self._marked_and_captured
-        return marked.between(captured.first, captured.last) if captured else captured
+        span = self.snapshot_days
+        return self.marked_days.between(span.first, span.last) if span else span
 
-    @property
-    def snapshot_days(self) -> Calendar:
-        """The dates with rows, including those whose capture broke off and has no marker."""
-        return self._marked_and_captured[1]
+    @cached_property
+    def _last_two_days(self) -> tuple[date | None, date | None]:
+        latest_first = self.marked_days.found_in(self.table("job_snapshots"))
+        return next(latest_first, None), next(latest_first, None)
 
     @property
     def latest_day(self) -> date | None:
-        return self.capture_days.last
+        return self._last_two_days[0]
 
     @property
     def previous_day(self) -> date | None:
-        return self.capture_days.before(self.latest_day)
+        return self._last_two_days[1]
 
     def captures(self, days: Calendar | None = None) -> DataFrame:
         """Every captured row that has a key, on `days` or on all dates."""

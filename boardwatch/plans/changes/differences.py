@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +23,11 @@ SCRAPED_FIELDS = ("title", "company", "location", "salary")
 EDITABLE_FIELDS = (*JOB_FIELDS, "seniority", "job_type", "description")
 
 
-def diff_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The jobs added, removed and changed on the latest capture day, before and after."""
-    board = Board(spark, data_dir)
+def diff_latest_snapshots(
+    spark: SparkSession, data_dir: str, until: date | None = None
+) -> DataFrame:
+    """The jobs added, removed and changed on the latest capture day, or the latest `until`."""
+    board = Board(spark, data_dir, until)
     day, prev_date = board.latest_day, board.previous_day
     current, previous = board.jobs_on(day, *JOB_FIELDS), board.jobs_on(prev_date, *JOB_FIELDS)
     return diff_snapshots(current, previous, KEY, JOB_FIELDS, ALL_KINDS, null_keys=False).select(

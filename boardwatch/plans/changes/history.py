@@ -18,13 +18,14 @@ def job_version_history(spark: SparkSession, data_dir: str, output: str | None =
     """Bring the history table in `output` up to date: one row per version of a job.
 
     A new table is built from all days but the latest in one pass. Every day that a stored table
-    lacks is then merged into it, which reads only that day's snapshot.
+    lacks is then merged into it, which reads only that day's snapshot. Days are only ever added at
+    the end: after a late or corrected day, build a new table.
     """
     output = output or new_folder(spark, "version-history")
     board = Board(spark, data_dir)
     history = read_latest(spark, output)
     if history is None:
-        past = board.capture_days - [board.latest_day]
+        past = board.capture_days - [board.capture_days.last]
         versions = build_versions(board.daily_jobs(*JOB_FIELDS, days=past), past, KEY, JOB_FIELDS)
         history, known_until = write_version(versions, output), past.last
     else:

@@ -23,18 +23,20 @@ from boardwatch.operators.dedupe import dedupe_snapshot
 from boardwatch.operators.diff import ADDED
 from boardwatch.operators.extract import Selector, extract_fields
 from boardwatch.operators.summarize import daily_change_counts
-from boardwatch.plans.board import KEY
+from boardwatch.plans.board import KEY, Board
 from boardwatch.plans.daily.change_log import (
     days_affected_by,
     days_needed_for,
+    flat_entries,
     log_schema,
     rewrite_log,
 )
 from boardwatch.plans.site import FIELD_SELECTORS, fetch_problem
 from boardwatch.sources.dated import completed_days, read_days, write_days
+from boardwatch.sources.jdbc import replace_rows
 from boardwatch.sources.publish import publish
 from boardwatch.sources.snapshots import EmptySnapshotError
-from boardwatch.sources.tables import JOB_SCHEMA, read_table, spread_small_scan
+from boardwatch.sources.tables import JOB_SCHEMA, spread_small_scan
 from boardwatch.sources.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
@@ -42,13 +44,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DailyConfig:
-    """What to take from each page, how to type it, and which changes to record."""
+    """What to take from each page, how to type it, and which changes to record.
+
+    With a `database_url`, the recorded changes are also loaded into `database_table`.
+    """
 
     selectors: Mapping[str, Selector] = field(default_factory=FIELD_SELECTORS.copy)
     schema: str = JOB_SCHEMA
     formats: Mapping[str, Format] = field(default_factory=lambda: {"salary": dollars})
     kinds: Sequence[str] = (ADDED,)
     counts_view: str = "daily_counts"
+    database_url: str | None = None
+    database_table: str = "job_changes"
 
 
 class DailyRun:
@@ -99,6 +106,8 @@ class DailyRun:
         changes = rewrite_log(snapshots, calendar, days, f"{self.output}/changes", kinds)
         write_days(daily_change_counts(changes, days, kinds), f"{self.output}/counts")
         publish(self.counts(), self.config.counts_view)
+        if url := self.config.database_url:
+            replace_rows(flat_entries(changes), url, self.config.database_table, days)
 
     def stored_days(self) -> Calendar:
         return completed_days(self.spark, f"{self.output}/snapshots")
@@ -141,26 +150,24 @@ class DailyRun:
 
 
 def daily_run_end_to_end(
-    spark: SparkSession, data_dir: str, day: date | None = None, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    day: date | None = None,
+    output: str | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Run the daily job for `day`, or for every marked day, and return the recorded new jobs."""
-    run = DailyRun(spark, output or new_folder(spark, "daily-run"))
-    pages = read_table(spark, data_dir, "job_pages")
-    marked = Calendar.of(read_table(spark, data_dir, "capture_markers"))
+    config = DailyConfig(database_url=database_url)
+    run = DailyRun(spark, output or new_folder(spark, "daily-run"), config)
+    board = Board(spark, data_dir)
+    pages, marked = board.table("job_pages"), board.marked_days
     if day is None:
         run.run_days(pages, marked)
     elif day in marked:
         run.run_day(pages, day)
     else:
         raise ValueError(f"the capture of {day} is not marked complete")
-    return run.changes().selectExpr(
-        "snapshot_date",
-        "prev_date",
-        "job_key",
-        "after_row.title",
-        "after_row.company",
-        "after_row.location",
-    )
+    return flat_entries(run.changes()).drop("change_type", "salary", "posted_date")
 
 
 def daily_extract_snapshot(
@@ -168,11 +175,10 @@ def daily_extract_snapshot(
 ) -> DataFrame:
     """Extract and store the snapshot of the latest marked day that has usable pages."""
     run = DailyRun(spark, output or new_folder(spark, "daily-extract"))
-    pages = read_table(spark, data_dir, "job_pages")
-    markers = read_table(spark, data_dir, "capture_markers")
-    fetched_days = pages.select("snapshot_date").distinct()
+    board = Board(spark, data_dir)
+    pages = board.table("job_pages")
     # Trying the latest day first spares reading the HTML of all the others.
-    for day in reversed(Calendar.of(fetched_days.join(markers, "snapshot_date", "semi")).days):
+    for day in board.marked_days.found_in(pages):
         if stored := run.extract(pages, Calendar([day])):
             return run.snapshots(stored)
     return run.snapshots(Calendar())

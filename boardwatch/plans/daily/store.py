@@ -21,18 +21,20 @@ RUN_DATES = (date(2024, 1, 1), date(2024, 1, 8), date(2024, 1, 11), date(2024, 1
 
 
 def write_snapshot_store(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, allow_empty: bool = False
 ) -> DataFrame:
-    """Store every completed day that has jobs, and report what the store then holds per day.
+    """Store every completed day, and report what the store then holds per day.
 
-    The history goes in with one job. Its last day is then written as the daily run would write it,
-    which must replace that day and not double it.
+    A day without jobs is refused unless `allow_empty` is set. The history goes in with one job.
+    Its last day is then written as the daily run would write it, which replaces that day.
     """
     output = output or new_folder(spark, "snapshots")
     board = Board(spark, data_dir)
+    days = board.completed_days
     columns = board.captures().drop("snapshot_date", *KEY).columns
-    jobs = board.daily_jobs(*columns, days=board.completed_days)
-    if written := write_days(jobs, output):
+    jobs = board.daily_jobs(*columns, days=days)
+    written = write_days(jobs, output, even_if_empty=days if allow_empty else ())
+    if written:
         write_snapshot(board.jobs_on(written.last, *columns), output, written.last)
     measures = {
         "jobs": F.count("*"),
@@ -40,9 +42,9 @@ def write_snapshot_store(
         "max_page_id": F.max("page_id"),
     }
     stored = summarize(read_days(spark, output, jobs.schema, written), ["snapshot_date"], measures)
-    return on_every_day(stored, board.completed_days, zero=["jobs"]).selectExpr(
-        "snapshot_date", "IF(jobs > 0, 'written', 'refused') AS status", *measures
-    )
+    status = F.when((days if allow_empty else written).holds(), "written").otherwise("refused")
+    every_day = on_every_day(stored, days, zero=["jobs"])
+    return every_day.select("snapshot_date", status.alias("status"), *measures)
 
 
 def read_snapshot_pairs(

@@ -25,10 +25,9 @@ def new_jobs_by_title(
     spark: SparkSession, data_dir: str, day: date = date(2024, 1, 8)
 ) -> DataFrame:
     """How many jobs are new on a capture day, by title, and from how many companies."""
-    board = Board(spark, data_dir)
-    current = board.jobs_on(day if day in board.capture_days else None, "title", "company")
-    previous = board.jobs_on(board.capture_days.before(day))
-    new_jobs = new_items(current, previous, KEY, null_keys=False)
+    board = Board(spark, data_dir, until=day)
+    current = board.jobs_on(day if day == board.latest_day else None, "title", "company")
+    new_jobs = new_items(current, board.jobs_on(board.previous_day), KEY, null_keys=False)
     return summarize(new_jobs, ["title"], {"new_jobs": F.count("*"), **measures("companies")})
 
 

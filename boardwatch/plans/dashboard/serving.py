@@ -39,13 +39,9 @@ def publish_open_jobs(
     """Publish the open jobs as a view and as Parquet, CSV and JSON, and read each `target` back."""
     output = output or new_folder(spark, "open-jobs")
     jobs = Board(spark, data_dir).open_jobs(*JOB_FIELDS, "description")
-    stored = write_files(jobs, f"{output}/parquet")
-    targets = {
-        "view": publish(stored, view),
-        "parquet": stored,
-        "csv": write_files(stored, f"{output}/csv", "csv"),
-        "json": write_files(stored, f"{output}/json", "json"),
-    }
+    stored = write_files(jobs, output, f"{view}.parquet")
+    copies = {fmt: write_files(stored, output, f"{view}.{fmt}", fmt) for fmt in ("csv", "json")}
+    targets = {"view": publish(stored, view), "parquet": stored, **copies}
     labelled = (rows.selectExpr(f"'{name}' AS target", "*") for name, rows in targets.items())
     return reduce(DataFrame.union, labelled)
 

@@ -51,6 +51,7 @@ def weekly_tag_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     tag = F.explode(F.array_append(tag_set("tags"), ""))
     tagged = jobs.select(week_start("first_date").alias("week_start"), tag.alias("tag"))
     counts = save(summarize(tagged, ["week_start", "tag"], {"jobs": F.count("*")}))
+    # One row per week, which is safe to broadcast.
     weeks = counts.where("tag = ''").selectExpr(
         "week_start", "jobs AS total", "week_start = min(week_start) OVER () AS is_first"
     )

@@ -36,7 +36,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None =
     output = output or new_folder(spark, "exports")
     lines = save(parse_export_lines(spread_small_scan(read_table(spark, data_dir, "export_lines"))))
     rejected = lines.where("problem IS NOT NULL").drop(*EXPORT_LAYOUT)
-    quarantine = write_files(rejected, f"{output}/quarantine")
+    quarantine = write_files(rejected, output, "quarantine")
     valid = lines.where("problem IS NULL").select("line_id", *EXPORT_LAYOUT)
     stored = store_days(dedupe_snapshot(valid, KEY, ["line_id"]), f"{output}/snapshots")
     return (

@@ -54,7 +54,7 @@ def segment_jobs_by_tags(
             k = min(segments, distinct)
             k_means = KMeans(k=k, seed=seed, weightCol="count", predictionCol="segment")
             assigned = k_means.fit(points).transform(vectors)
-    # Every job has exactly one first tag, so counting those counts the jobs.
+    # One row per segment. Every job has exactly one first tag, so counting those counts the jobs.
     families = (
         assigned.selectExpr("segment", "posexplode(tokens) AS (position, tag)")
         .groupBy("segment", "tag")

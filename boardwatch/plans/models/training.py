@@ -65,7 +65,7 @@ def fit(
         return PipelineModel([vectorizer, learner.fit(vectors), *finishing])
 
 
-def store(model: PipelineModel, path: str) -> PipelineModel:
-    """Save a model and load it again, so that scoring uses exactly what later runs will find."""
-    model.write().overwrite().save(str(path))
-    return PipelineModel.load(str(path))
+def store(model: PipelineModel, folder: str) -> PipelineModel:
+    """Save a model as `<folder>/model` and load it, so that scoring uses what later runs find."""
+    model.write().overwrite().save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")

@@ -55,7 +55,7 @@ def available_jobs_with_details(
 
 
 def resume_fetch_queue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the fetcher's queue: the jobs on the latest lists that still lack a good detail page.
+    """Write `<output>/queue`: the jobs on the latest lists that still lack a good detail page.
 
     `attempts` counts that day's failed fetches, and `last_good_date` tells how stale the job is.
     """
@@ -77,7 +77,7 @@ def resume_fetch_queue(spark: SparkSession, data_dir: str, output: str | None =
         .where(~F.col("last_good_date").eqNullSafe(day))
         .fillna({"attempts": 0})
     )
-    return write_files(queue, output or new_folder(spark, "fetch-queue"))
+    return write_files(queue, output or new_folder(spark, "fetch-queue"), "queue")
 
 
 def doubtful_removals(spark: SparkSession, data_dir: str) -> DataFrame:

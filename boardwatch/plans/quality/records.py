@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.operators.dedupe import dedupe_snapshot
+from boardwatch.operators.joins import salted_join
 from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.tables import JOB_FIELDS
 from boardwatch.sources.workspace import new_folder
@@ -34,12 +35,12 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort every capture by date into `<output>/verdict=clean` or `<output>/verdict=quarantine`.
+    """Sort all captures into `verdict=clean` and `verdict=quarantine` under `<output>/captures`.
 
     Returns the quarantined captures with all the rules that they break. One write fills both
-    folders, so each capture lands in exactly one of them.
+    folders, by date, so each capture lands in exactly one of them.
     """
-    output = str(output or new_folder(spark, "validation"))
+    path = f"{output or new_folder(spark, 'validation')}/captures"
     board = Board(spark, data_dir)
     captures = board.table("job_snapshots")
     failures = broken_rules(captures, board.table("companies"), board.table("places"))
@@ -50,16 +51,18 @@ def validate_snapshots(spark: SparkSession, data_dir: str, output: str | None =
         .withColumn("verdict", F.expr("IF(reasons IS NULL, 'clean', 'quarantine')"))
     )
     layout = ["verdict", "snapshot_date"]
-    judged.hint("rebalance", *layout).write.parquet(output, "overwrite", partitionBy=layout)
-    quarantine = spark.read.schema(judged.schema).parquet(output).where("verdict = 'quarantine'")
+    judged.hint("rebalance", *layout).write.parquet(path, "overwrite", partitionBy=layout)
+    quarantine = spark.read.schema(judged.schema).parquet(path).where("verdict = 'quarantine'")
     return quarantine.select("page_id", "snapshot_date", "job_key", "reasons")
 
 
 def broken_rules(captures: DataFrame, companies: DataFrame, places: DataFrame) -> DataFrame:
     """One row per `page_id` that breaks any of `RULES`, with their names as `reasons`."""
     verdicts = ", ".join(f"IF({broken}, '{rule}', '')" for rule, broken in RULES.items())
+    # The directory grows with the board, and one employer can hold many of the captures.
+    directory = companies.selectExpr("company", "true AS listed_company")
     return (
-        captures.join(companies.selectExpr("company", "true AS listed_company"), "company", "left")
+        salted_join(captures, directory, ["company"], spread_by="page_id", how="left")
         .join(places.selectExpr("location", "true AS listed_location"), "location", "left")
         .where(" OR ".join(f"({broken})" for broken in RULES.values()))
         .selectExpr("page_id", f"array_remove(array({verdicts}), '') AS reasons")

@@ -29,17 +29,21 @@ def write_days(
     unfinished: Iterable[date] = (),
     column: str = DATE,
     fmt: str = "parquet",
+    regroup: bool = True,
 ) -> Calendar:
     """Replace the dates that occur in `rows`, all in one job, and return those dates.
 
     Dates in `even_if_empty` that have no rows are stored as complete and empty. Dates in
     `unfinished` are stored but not marked complete, so that readers pass over them.
+
+    `regroup` shuffles the rows by date, splitting large dates, so that each task does not write a
+    small file for every date. Turn it off for rows that already lie by date.
     """
+    if regroup:
+        rows = rows.hint("rebalance", column)
     seen = Observation()
     (
-        # Rebalancing joins small dates and splits large ones, which keeps file sizes even.
-        rows.hint("rebalance", column)
-        .observe(seen, F.collect_set(column).alias("days"))
+        rows.observe(seen, F.collect_set(column).alias("days"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -13,8 +13,11 @@ from boardwatch.sources.tables import SCHEMAS
 
 
 def archive_pages(pages: DataFrame, root: str, fmt: str = "parquet") -> Calendar:
-    """Lay pages out by date, which the folder names carry in place of the files."""
-    return write_days(pages, root, fmt=fmt)
+    """Lay pages out by date, which the folder names carry in place of the files.
+
+    Pages arrive day by day, so each task writes what it scans and no HTML is shuffled.
+    """
+    return write_days(pages, root, fmt=fmt, regroup=False)
 
 
 def read_pages(spark: SparkSession, root: str, day: date, fmt: str = "parquet") -> DataFrame:

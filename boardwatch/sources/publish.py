@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame
 from boardwatch.sources.formats import read_options, write_options
 
 
-def write_files(rows: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the content of `path` with `rows`, and return them as read back from there."""
-    rows.write.save(str(path), fmt, "overwrite", **write_options(fmt))
-    return rows.sparkSession.read.load(str(path), fmt, rows.schema, **read_options(fmt))
+def write_files(rows: DataFrame, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write rows as `<folder>/<name>`, leaving the rest of `folder` alone, and read them back."""
+    path = f"{folder}/{name}"
+    rows.write.save(path, fmt, "overwrite", **write_options(fmt))
+    return rows.sparkSession.read.load(path, fmt, rows.schema, **read_options(fmt))
 
 
-def publish(rows: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
+def publish(
+    rows: DataFrame, name: str, folder: str | None = None, fmt: str = "parquet"
+) -> DataFrame:
     """Publish rows as the view `name`, replacing an earlier publication, and return the view.
 
-    With a `path` the rows are written there first and the view reads those files, so that
-    querying it does not compute them again.
+    With a `folder` the rows are first written there as `<name>.<fmt>`. The view then reads those
+    files, so that querying it does not compute them again.
     """
-    published = rows if path is None else write_files(rows, path, fmt)
+    published = rows if folder is None else write_files(rows, folder, f"{name}.{fmt}", fmt)
     published.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

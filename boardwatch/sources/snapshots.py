@@ -33,7 +33,8 @@ def write_snapshot(rows: DataFrame, root: str, day: date, allow_empty: bool = Fa
     refused and the store stays as it was.
     """
     dated = rows.withColumn(DATE, date_literal(day))
-    if not write_days(dated, root, even_if_empty=[day] if allow_empty else []) and not allow_empty:
+    written = write_days(dated, root, even_if_empty=[day] if allow_empty else [], regroup=False)
+    if not (written or allow_empty):
         raise EmptySnapshotError(f"the snapshot of {day} has no rows")
 
 
@@ -52,4 +53,4 @@ def read_snapshot_pair(
 def record_changes(changes: DataFrame, root: str, day: date, prev_date: date | None) -> None:
     """Store the differences between `prev_date` and `day`, replacing earlier ones even by none."""
     dated = changes.withColumns({DATE: date_literal(day), "prev_date": date_literal(prev_date)})
-    write_days(dated, root, even_if_empty=[day])
+    write_days(dated, root, even_if_empty=[day], regroup=False)

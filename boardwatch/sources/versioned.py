@@ -14,8 +14,7 @@ from boardwatch.sources.publish import write_files
 
 def write_version(rows: DataFrame, root: str) -> DataFrame:
     """Store rows as the next version of a table, and return them as read back."""
-    folder = Folder(rows.sparkSession, root)
-    return write_files(rows, folder.child(f"version={_latest(folder) + 1}"))
+    return write_files(rows, root, f"version={_latest(Folder(rows.sparkSession, root)) + 1}")
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:

@@ -74,10 +74,10 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, already folded among themselves, and return them as read back."""
-        write_files(rows, self._folder.child(f"batch={batch}"))
+        write_files(rows, self._folder.path, f"batch={batch}")
         if self._fold and (batch + 1) % self._compact_every == 0:
             if str(batch) not in self._folder.completed("through"):
-                write_files(self.read(), self._folder.child(f"through={batch}"))
+                write_files(self.read(), self._folder.path, f"through={batch}")
         return self._scan([f"batch={batch}"])
 
     def read(self, before: float = float("inf")) -> DataFrame:

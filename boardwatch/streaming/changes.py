@@ -68,7 +68,8 @@ def stream_change_counts(
         return summarize(placed, ["snapshot_date", "country"], count_kinds())
 
     def published() -> DataFrame:
-        return read_latest(spark, f"{output}/counts") or count(Calendar())
+        counts = read_latest(spark, f"{output}/counts")
+        return count(Calendar()) if counts is None else counts
 
     def recount(rows: DataFrame, batch: int) -> None:
         touched = Calendar.of(table.add(counted(rows), batch))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.days import Calendar
 from boardwatch.operators.diff import ADDED, REMOVED
+from boardwatch.plans.daily.change_log import flat_entries
 from boardwatch.plans.daily.run import DailyConfig, DailyRun
 from boardwatch.sources.tables import read_table, stream_table
 from boardwatch.sources.workspace import new_folder
@@ -35,16 +36,11 @@ def incremental_daily_run(
     data_dir: str,
     output: str | None = None,
     files_per_batch: int | None = None,
+    database_url: str | None = None,
 ) -> DataFrame:
     """Process the newly marked days, and return the log of all added and removed jobs."""
-    config = DailyConfig(kinds=(ADDED, REMOVED))
+    config = DailyConfig(kinds=(ADDED, REMOVED), database_url=database_url)
     run = DailyRun(spark, output or new_folder(spark, "incremental-run"), config)
     markers = stream_table(spark, data_dir, "capture_markers", files_per_batch)
     run_daily(markers, lambda: read_table(spark, data_dir, "job_pages"), run)
-    return run.changes().selectExpr(
-        "snapshot_date",
-        "prev_date",
-        "job_key",
-        "change_type",
-        "coalesce(after_row, before_row).title AS title",
-    )
+    return flat_entries(run.changes()).drop("company", "location", "salary", "posted_date")

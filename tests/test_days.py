@@ -23,3 +23,9 @@ def test_filters_and_labels_rows(spark):
     assert_rows(rows.where(CALENDAR.holds()), [(day(2),)])
     assert_rows(rows.where(Calendar().holds()), [])
     assert_rows(CALENDAR.attach(rows), [(day(2), day(1), day(5))])
+
+
+def test_dates_are_found_however_far_back_they_lie(spark):
+    rows = frame(spark, "snapshot_date DATE", [(day(n),) for n in (0, 1, 179, 180, 200, 201)])
+    found = Calendar(map(day, range(1, 201))).found_in(rows)
+    assert list(found) == [day(200), day(180), day(179), day(1)]

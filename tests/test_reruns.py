@@ -1,5 +1,6 @@
 """Jobs that keep tables: reruns, late days and corrections. All pages are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -17,10 +18,12 @@ from boardwatch.plans.daily.change_log import (
 )
 from boardwatch.plans.daily.run import DailyConfig, DailyRun, daily_run_end_to_end
 from boardwatch.plans.daily.sql import CHANGE_LOG
+from boardwatch.plans.daily.store import write_snapshot_store
 from boardwatch.plans.extraction.exports import ingest_export_files
 from boardwatch.plans.quality.records import validate_snapshots
 from boardwatch.plans.warehouse.merge import upsert_warehouse_jobs
-from boardwatch.sources.dated import read_days
+from boardwatch.sources.dated import completed_days, read_days
+from boardwatch.sources.jdbc import embedded_database, read_jdbc
 from boardwatch.sources.snapshots import EmptySnapshotError
 from boardwatch.sources.tables import SCHEMAS, read_table
 from tests.support import (
@@ -89,6 +92,21 @@ def test_a_day_without_usable_pages_is_refused_until_it_is_captured_again(spark,
     assert_rows(run.snapshots(), [(day(1), "http://x/a", 5, "Job")])
 
 
+def test_the_database_follows_the_log_when_a_late_day_lands(spark, tmp_path):
+    url = embedded_database(spark)
+    run = DailyRun(spark, tmp_path, replace(HEADINGS, database_url=url))
+    pages = frame(spark, SCHEMAS["job_pages"], [page(1, 1, "a"), page(2, 2, "a", "Edited")])
+    for number in 2, 1:
+        run.run_day(pages, day(number))
+    assert_rows(
+        read_jdbc(spark, url, "job_changes"),
+        [
+            (day(1), None, "http://x/a", "added", "Job"),
+            (day(2), day(1), "http://x/a", "changed", "Edited"),
+        ],
+    )
+
+
 def test_a_run_date_needs_a_marker(spark, tmp_path):
     pages = [page(1, 1, "a"), page(2, 2, "b")]
     data_dir = write_tables(tmp_path, job_pages=pages, capture_markers=markers(1))
@@ -98,6 +116,15 @@ def test_a_run_date_needs_a_marker(spark, tmp_path):
         daily_run_end_to_end(spark, data_dir, day(2))
 
 
+def test_an_empty_day_is_stored_only_if_allowed(spark, tmp_path):
+    rows = captures(0, d1="a", d3="a")
+    data_dir = write_tables(tmp_path, job_snapshots=rows, capture_markers=markers(1, 2, 3))
+    for allow_empty, status in (False, "refused"), (True, "written"):
+        report = write_snapshot_store(spark, data_dir, tmp_path / "store", allow_empty)
+        assert rows_of(report)[1] == (day(2), status, 0, None, None)
+        assert (day(2) in completed_days(spark, tmp_path / "store")) == allow_empty
+
+
 def test_comparing_again_can_leave_no_differences(spark, tmp_path):
     log = tmp_path / "log"
     rows = captures(0, d1="a", d2="ab")
@@ -172,6 +199,6 @@ def test_every_capture_ends_up_once_in_the_clean_output_or_the_quarantine(
     spark, awkward_data, tmp_path
 ):
     quarantined = validate_snapshots(spark, awkward_data, tmp_path).select("page_id")
-    clean = spark.read.parquet(f"{tmp_path}/verdict=clean").select("page_id")
+    clean = spark.read.parquet(f"{tmp_path}/captures/verdict=clean").select("page_id")
     captured = read_table(spark, awkward_data, "job_snapshots").select("page_id").distinct()
     assert_rows(clean.union(quarantined), rows_of(captured))

@@ -90,10 +90,12 @@ def test_a_publication_replaces_the_last_and_keeps_every_value(spark, tmp_path,
     texts = [None, "", " ", " a ", "a,b", '"', '""', "\\", '\\"', "\\N", "null", "#a", "\ufeffé\0"]
     texts += ["\r", "\n", "a\r\nb\r", "\U0001f680" * 40_000]
     rows = [(text, Decimal("-0.05"), day(-738_000), text) for text in texts] + [(None,) * 4]
+    (tmp_path / "notes.txt").touch()
     publish(spark.range(3), "published", tmp_path, fmt)
     schema = "a STRING, pay DECIMAL(12,2), d DATE, b STRING"
     publish(frame(spark, schema, rows), "published", tmp_path, fmt)
     assert_rows(spark.sql("SELECT * FROM published"), rows)
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_failed_write_leaves_the_latest_version(spark, tmp_path):
