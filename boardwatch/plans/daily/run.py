@@ -1,8 +1,8 @@
 """The whole daily job, from captured pages to published counts.
 
 Under its output folder a run keeps four dated tables: `snapshots`, `quarantine`, `changes` and
-`counts`. Running a date again replaces only that date. If its snapshot is late or has changed, the
-next date's differences are redone too, so days may be run in any order and any number of times.
+`counts`. Running a date again replaces only that date. If it is late or corrected, the next
+date's differences are redone too, so days may be run in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
@@ -28,6 +28,7 @@ from boardwatch.plans.daily.change_log import (
     days_affected_by,
     days_needed_for,
     flat_entries,
+    irregular_days,
     log_schema,
     rewrite_log,
 )
@@ -66,21 +67,21 @@ class DailyRun:
         self.output = output
         self.config = config or DailyConfig()
 
-    def run_day(self, pages: DataFrame, day: date) -> None:
+    def run_day(self, pages: DataFrame, day: date, corrected: bool = True) -> None:
         """Take one date through all steps. A date without usable pages is refused."""
-        if not self.run_days(pages, Calendar([day])):
+        if not self.run_days(pages, Calendar([day]), corrected):
             raise EmptySnapshotError(f"{day} has no usable pages")
 
-    def run_days(self, pages: DataFrame, days: Calendar) -> Calendar:
-        """Take several dates through each step together. Returns those that were not refused."""
-        known = self.stored_days()
-        # Stored days against which a day outside this run was compared.
-        baselines = Calendar(map(known.before, known - days)) & days
-        before = self._fingerprints(baselines)
+    def run_days(self, pages: DataFrame, days: Calendar, corrected: bool = True) -> Calendar:
+        """Take several dates through each step together. Returns those that were not refused.
+
+        The day after each is compared again. Pass `corrected=False` if the pages of days that
+        have been run to their end cannot have changed since, and their next days are left alone.
+        """
+        finished = () if corrected else completed_days(self.spark, f"{self.output}/counts")
         stored = self.extract(pages, days)
         if stored:
-            unchanged = (day for day, *_ in before & self._fingerprints(baselines))
-            self.record(stored | days_affected_by(stored - unchanged, known | stored))
+            self.record(stored | days_affected_by(stored - finished, self.stored_days()))
         return stored
 
     def extract(self, pages: DataFrame, days: Calendar) -> Calendar:
@@ -104,10 +105,11 @@ class DailyRun:
         calendar, kinds = self.stored_days(), self.config.kinds
         snapshots = self.snapshots(days_needed_for(days, calendar)).drop("page_id")
         changes = rewrite_log(snapshots, calendar, days, f"{self.output}/changes", kinds)
-        write_days(daily_change_counts(changes, days, kinds), f"{self.output}/counts")
-        publish(self.counts(), self.config.counts_view)
         if url := self.config.database_url:
             replace_rows(flat_entries(changes), url, self.config.database_table, days)
+        # The counts come last, since having them is what makes a day finished.
+        write_days(daily_change_counts(changes, days, kinds), f"{self.output}/counts")
+        publish(self.counts(), self.config.counts_view)
 
     def stored_days(self) -> Calendar:
         return completed_days(self.spark, f"{self.output}/snapshots")
@@ -127,14 +129,6 @@ class DailyRun:
         counts = ", ".join(f"{kind} BIGINT" for kind in self.config.kinds)
         return read_days(self.spark, f"{self.output}/counts", f"snapshot_date DATE, {counts}")
 
-    def _fingerprints(self, days: Calendar) -> set[Row]:
-        """Each stored day with the number of its jobs and a digest of their keys and fields."""
-        if not days:
-            return set()
-        content = F.xxhash64(F.to_json(F.struct(*KEY, *self.config.selectors)))
-        by_day = self.snapshots(days).groupBy("snapshot_date")
-        return set(by_day.agg(F.count("*"), F.bit_xor(content)).collect())
-
     def _records(self, pages: DataFrame) -> DataFrame:
         url = F.col("url")
         reason = F.coalesce(fetch_problem(), F.when(~is_web_url(url), "bad_url"))
@@ -164,7 +158,8 @@ def daily_run_end_to_end(
     if day is None:
         run.run_days(pages, marked)
     elif day in marked:
-        run.run_day(pages, day)
+        _, corrected = irregular_days(board.table("capture_markers"), marked)
+        run.run_day(pages, day, corrected=day in corrected)
     else:
         raise ValueError(f"the capture of {day} is not marked complete")
     return flat_entries(run.changes()).drop("change_type", "salary", "posted_date")

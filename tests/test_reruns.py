@@ -68,16 +68,29 @@ def test_a_late_day_redoes_itself_and_the_next_day_only(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize(("heading", "redone"), [("Job", {1}), ("Corrected", {1, 2})])
-def test_a_rerun_touches_the_next_day_only_after_a_change(spark, tmp_path, heading, redone):
-    fetched = [page(1, 1, "a"), page(2, 2, "a")]
-    run = DailyRun(spark, tmp_path, HEADINGS)
-    run.run_days(frame(spark, SCHEMAS["job_pages"], fetched), Calendar([day(1), day(2)]))
+@pytest.mark.parametrize(("landed_again", "redone"), [([], {1}), (markers(1), {1, 2})])
+def test_only_a_corrected_day_touches_the_next_one(spark, tmp_path, landed_again, redone):
+    fetched = [page(1, 1, "a"), page(2, 2, "b")]
+    data_dir = write_tables(tmp_path, job_pages=fetched, capture_markers=markers(1, 2))
+    daily_run_end_to_end(spark, data_dir, output=tmp_path)
     before = files_by_day(tmp_path / "changes")
-    run.run_day(frame(spark, SCHEMAS["job_pages"], [*fetched, page(3, 1, "a", heading)]), day(1))
+    write_tables(tmp_path, capture_markers=landed_again)
+    daily_run_end_to_end(spark, data_dir, day(1), tmp_path)
     assert rewritten(tmp_path / "changes", before) == redone
 
 
+def test_a_correction_that_failed_halfway_still_reaches_the_next_day(spark, tmp_path):
+    fetched = [page(1, 1, "a"), page(2, 2, "a"), page(3, 2, "b")]
+    data_dir = write_tables(tmp_path, job_pages=fetched, capture_markers=markers(1, 2))
+    daily_run_end_to_end(spark, data_dir, output=tmp_path)
+    write_tables(tmp_path, job_pages=[page(4, 1, "b")], capture_markers=markers(1))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(DailyRun, "record", lambda *_: 1 / 0)
+        daily_run_end_to_end(spark, data_dir, day(1), tmp_path)
+    new_jobs = daily_run_end_to_end(spark, data_dir, day(1), tmp_path)
+    assert_rows(new_jobs.select("snapshot_date"), [(day(1),), (day(1),)])
+
+
 def test_a_day_without_usable_pages_is_refused_until_it_is_captured_again(spark, tmp_path):
     cut_off = (*page(4, 1, "a")[:-1], "<html><h1>")
     bad = [page(1, 1, "a", status=500), page(2, 1, "a", status=None), page(3, 1, "a b"), cut_off]
