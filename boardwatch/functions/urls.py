@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 # Query parameters that say how a visitor arrived, not which page it is. `*` matches any text.
 TRACKING_PARAMETERS = ("ref", "utm_*")
 
+# A scheme of http or https, any user name, a host that is not empty, and no white space anywhere.
 _WEB_URL = r"\A(?=(?i:https?)://(?:[^/?#@]*+@)*+[^/?#:])(?U:\S*+)\z"
 _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+:"
 _AUTHORITY = r"(?://[^/?#]*+)?"
+# The commonest kind of link, which starts at the root and has no dot segments to remove.
 _PLAIN_PATH = r"\A(?!//)(?:/(?!\.)[^/]*+)++\z"
 _LONE_BRACKET_IN_HOST = r"\A//(?:[^/?#\]]*\[[^/?#\]]*+|[^/?#\[]*\][^/?#\[]*+)(?:[/?#]|\z)"
 
@@ -33,6 +35,7 @@ def canonical_url(url: Column, drop_params: Sequence[str] = TRACKING_PARAMETERS)
     located = F.substring_index(url, "#", 1)
     address = F.substring_index(located, "?", 1)
     origin = F.substring_index(address, "/", 3)
+    # A user name before the host keeps its case.
     scheme, user, host = (F.regexp_extract(origin, "(.*?//)(.*@)(.*)", n) for n in (1, 2, 3))
     folded = F.when(origin.contains("@"), F.concat(F.lower(scheme), user, F.lower(host)))
     parameters = F.filter(
@@ -40,6 +43,7 @@ def canonical_url(url: Column, drop_params: Sequence[str] = TRACKING_PARAMETERS)
         lambda parameter: parameter.rlike(rf"\A(?!\z|(?:{names})(?:=|\z))"),
     )
     query = F.regexp_replace(F.array_join(F.sort_array(parameters), "&"), r"\A(?!\z)", "?")
+    # `concat_ws` is never null. For a nullable key, a join would compute it again in a null check.
     return F.concat_ws(
         "",
         folded.otherwise(F.lower(origin)),

@@ -1,9 +1,10 @@
 """Connected components by repeated contraction.
 
-In each pass every node merges into the neighbour, or itself, that comes first in a shuffled order.
+In each pass every node merges into the node within two links that comes first in a shuffled order.
 A constant share of the nodes disappears whatever the shape of the graph, so the number of passes
 is logarithmic, and finished components drop out. See Bögeholz, Brand and Todor, "In-database
-connected component analysis" (ICDE 2020).
+connected component analysis" (ICDE 2020). Looking two links far instead of their one collapses a
+hub with all its neighbours at once.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.operators.joins import null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
 
@@ -37,12 +39,13 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame, int]:
-    def place(node: str) -> str:
-        return f"named_struct('place', xxhash64({seed}, {node}), 'node', {node})"
+    """One pass: what each node merges into, the edges that remain, and their number.
 
-    first = F.expr(f"min(least({place('a')}, {place('b')})).node")
-    # Read from a table, the merges enter each join as a plain shuffle, which lets adaptive
-    # execution split the partition of a hub.
-    merged = save(edges.groupBy("a").agg(first).toDF("node", "component"))
+    Both sides of every join are plain shuffles, so adaptive execution can split a hub's partition.
+    """
+    a, b = (f"named_struct('place', xxhash64({seed}, {end}), 'node', {end})" for end in "ab")
+    first_nearby = edges.groupBy("a").agg(F.expr(f"min(least({a}, {b}))")).toDF("b", "nearby")
+    two_links_far = null_safe_join(edges, first_nearby, ["b"]).groupBy("a")
+    merged = save(two_links_far.agg(F.expr("min(nearby).node")).toDF("node", "component"))
     moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
     return merged, *save_and_count(_both_ways(moved.selectExpr("new_a AS a", "new_b AS b")))

@@ -40,8 +40,8 @@ def salted_join(
 
     The rows of each hot key are dealt into groups of about `rows_per_salt` by `spread_by`, a column
     that differs between them, and only that key's rows of `right` are repeated for each group.
-    Unlike adaptive execution, this also spreads a key that sits in a single task of `left`, and
-    needs no setting. Counting the keys costs one more pass over `left`.
+    Unlike adaptive execution this depends on no setting. Counting the keys costs one more pass
+    over `left`.
     """
     key_hash = F.xxhash64(*keys)
     hot = F.broadcast(

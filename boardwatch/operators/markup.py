@@ -28,6 +28,7 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+# Splitting a page at its markup gives text, then the three groups above, then text again.
 _STRIDE = _MARKUP.groups + 1
 _NAME = re.compile(r"/?([^\s/]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
@@ -70,6 +71,7 @@ class Tag(NamedTuple):
 
 def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str | None]]]:
     """A function that gives each selector's values on a page, from one pass over its tags."""
+    first_matches_only = not any(selector.every for selector in selectors)
 
     # The pages of a site share a template, so most tags have been seen before.
     @lru_cache(maxsize=4096)
@@ -91,7 +93,8 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
         parts = _MARKUP.split(_ENDLESS_NUMBER.sub("\ufffd", html))
         texts = parts[::_STRIDE]
         values = [[] for _ in selectors]
-        open_names, reading = deque(), []
+        open_names = deque()  # innermost first
+        reading = []  # for each open match: its depth, where its value goes, where its text starts
 
         def finish_reading(end: int) -> None:
             _, found, slot, start = reading.pop()
@@ -105,6 +108,8 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
                         pass
                     while reading and reading[-1][0] >= len(open_names):
                         finish_reading(position)
+                        if first_matches_only and not reading and all(values):
+                            return values
                 continue
             for index, selector, attribute in hits:
                 found = values[index]

@@ -22,20 +22,20 @@ def conform_scraped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped records, cleaned and typed. `bad_fields` counts values that had to become null."""
     records = read_table(spark, data_dir, "scraped_jobs").drop("snapshot_date", "url")
     schema = f"{JOB_SCHEMA}, openings INT, tags ARRAY<STRING>"
-    return conform(records, schema, {"salary": dollars}, count_bad_as="bad_fields").distinct()
+    return conform(records.distinct(), schema, {"salary": dollars}, count_bad_as="bad_fields")
 
 
 def parse_salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comparable yearly bounds from pay text such as "$90K–$105k" or "$55.29/hour"."""
     records = read_table(spark, data_dir, "scraped_jobs").select("page_id", "salary")
-    return read_pay(records, "salary").distinct()
+    return read_pay(records.distinct(), "salary")
 
 
 def resolve_posted_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real dates from text such as "3 days ago", which would otherwise seem to change daily."""
     records = read_table(spark, data_dir, "scraped_jobs")
-    dated = read_posting_date(records, "posted_date", seen_on="snapshot_date")
-    return dated.select("page_id", "posted_on", "kind").distinct()
+    texts = records.select("page_id", "snapshot_date", "posted_date").distinct()
+    return read_posting_date(texts, "posted_date", seen_on="snapshot_date").drop("snapshot_date")
 
 
 def read_pay(rows: DataFrame, column: str) -> DataFrame:

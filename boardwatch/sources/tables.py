@@ -5,6 +5,8 @@ A table is a Parquet file, or a folder of them, named `<data_dir>/<table>.parque
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.sources.files import Folder, glob_literal
@@ -72,6 +74,7 @@ def spread_small_scan(rows: DataFrame, sized_like: DataFrame | None = None) -> D
     scan = rows if sized_like is None else sized_like
     # The file list stays in the JVM, since it can be very long.
     files = () if scan.isStreaming else scan._jdf.inputFiles()
-    if 0 < len(files) < cores and sum(Folder(spark, f).size() for f in files) < _ROW_GROUP_BYTES:
+    sizes = (Folder(spark, unquote(uri)).size() for uri in files)
+    if 0 < len(files) < cores and sum(sizes) < _ROW_GROUP_BYTES:
         return rows.repartition(cores)
     return rows

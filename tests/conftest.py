@@ -32,7 +32,7 @@ def large_sample_data():
 
 @pytest.fixture(scope="session")
 def awkward_data(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("awkward tables"), **awkward_tables(seed=1))
 
 
 @pytest.fixture(scope="session")
