@@ -42,6 +42,8 @@ SCHEMAS = {
 
 # Parquet's default row group, the smallest unit that a scan can hand to a task.
 _ROW_GROUP_BYTES = 128 << 20
+# About a terabyte, so that a long backlog is committed in steps.
+_FILES_PER_BATCH = 10_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,10 +59,8 @@ def stream_table(
     if not Folder(spark, path).exists():
         # A stream accepts a single file only in the form of a pattern.
         path = f"{glob_literal(str(data_dir))}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def spread_small_scan(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
