@@ -19,13 +19,13 @@ def last_rows(
 
     `measures` are further aggregates over all the key's rows, computed in the same pass.
     """
-    others = [name for name in rows.columns if name not in keys]
+    others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
     grouped = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), F.struct(*order_by)).alias("_last"),
+        F.max_by(F.expr(f"struct({others})"), F.struct(*order_by)).alias("_last"),
         *(measure.alias(name) for name, measure in measures.items()),
     )
-    columns = (name if name in keys else f"_last.{name}" for name in rows.columns)
-    return grouped.select(*columns, *measures)
+    columns = (f"`{name}`" if name in keys else f"_last.`{name}`" for name in rows.columns)
+    return grouped.selectExpr(*columns, *measures)
 
 
 def dedupe_snapshot(

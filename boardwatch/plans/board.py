@@ -33,9 +33,13 @@ class Board:
         self.spark = spark
         self.data_dir = data_dir
         self.until = until
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        """An input table. Its files are listed once, so all steps of a job see the same ones."""
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.data_dir, name)
+        return self._tables[name]
 
     @cached_property
     def marked_days(self) -> Calendar:

@@ -68,6 +68,7 @@ def group_keys_into_openings(
     """Group the keys that reposts and redirects connect, and tell how old each opening is."""
     board = Board(spark, data_dir)
     jobs = _jobs(board)
+    # Many redirects lead to one page. Both sides are scans, so adaptive execution can split it.
     moves = (
         board.table("url_redirects")
         .selectExpr("from_url AS a", "to_url AS b")

@@ -92,6 +92,13 @@ def test_only_additions_are_reported_by_default(snapshots):
     assert_rows(added, [("e", "added", [], None, {"place": "Rome", "pay": None})])
 
 
+def test_column_names_may_hold_spaces_or_be_keywords(snapshots):
+    renamed = snapshots.withColumnsRenamed({"id": "item id", "place": "from", "pay": "pay/year"})
+    deduped = dedupe_snapshot(renamed, ["item id"])
+    changes = diff_history(deduped, CALENDAR, ["item id"], ["from", "pay/year"], ["changed"])
+    assert_rows(changes.select("item id", "changed_fields"), [("a", ["pay/year"]), ("b", ["from"])])
+
+
 def test_an_unknown_kind_is_refused(snapshots):
     with pytest.raises(ValueError, match="deleted"):
         diff_snapshots(snapshots, snapshots, ["id"], FIELDS, ["deleted"])
