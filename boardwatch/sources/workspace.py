@@ -8,6 +8,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,13 +21,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="boardwatch-"))
-        shared = context.getCheckpointDir()
+        shared = _single_machine_folder()
     return f"{shared.rstrip('/')}/boardwatch/{purpose}-{uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> str:
+    """Stands in where nothing is set and the whole session is one process, as in tests."""
+    return Path(tempfile.mkdtemp(prefix="boardwatch-")).as_uri()
+
+
 def save(rows: DataFrame) -> DataFrame:
     """Write rows to a new shared table and read them back.
 
