@@ -1,0 +1,23 @@
+"""Join helpers that keep bulky text out of shuffles when the other side is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
+    """Mark `count` rows of a fixed width for broadcast if they fit. Otherwise they are shuffled."""
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, ahead of a join, the `rows` whose `key` has a hash that no key of `wanted` has.
+
+    `wanted` is read twice, so it should be a stored table.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted")).distinct()
+    hashes = broadcast_if_small(hashes, hashes.count(), row_bytes=16)
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
