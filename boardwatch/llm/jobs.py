@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.decontamination import count_words, flag_contamination
 from boardwatch.llm.html_extraction import extract_main_text, fit_token_weights
+from boardwatch.llm.line_dedup import remove_similar_lines
+from boardwatch.llm.near_dedup import near_duplicate_classes
 from boardwatch.llm.packing import cut_into_pieces, pack_pieces
 from boardwatch.llm.quality_classifier import fit_quality_model, score_quality
+from boardwatch.llm.quality_rules import judge_statistics, text_statistics
 from boardwatch.llm.secret_scan import DETECTORS, scan_secrets
+from boardwatch.llm.substring_dedup import remove_repeats
 from boardwatch.llm.token_store import read_token_store, write_token_store
 from boardwatch.sources.workspace import new_folder
 
@@ -45,6 +49,19 @@ def sequence_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def remove_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses and keeps when repeated strings of 400 bytes are removed."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(documents, min_length=400).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("repeated_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality `score`, and whether that is high enough to keep it."""
     documents, labels = (read_corpus_table(spark, data_dir, n) for n in ("documents", "labels"))
@@ -56,6 +73,23 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's statistics, and whether they are ordinary for its language and source."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    statistics = text_statistics(documents.select("doc_id", "text", "lang", "source")).drop("text")
+    return judge_statistics(statistics).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
 def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's main text, by weights learned from the pages that declare their article."""
     pages = read_corpus_table(spark, data_dir, "pages")
@@ -76,6 +110,11 @@ def store_token_ids(
     )
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets: counts and a digest of the plain ones, and the spans of all."""
 
@@ -96,6 +135,15 @@ def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines that stood earlier in equal or similar form."""
+    n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_similar_lines(documents.select("doc_id", "text", n_lines.alias("n_lines"))).select(
+        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text"
+    )
+
+
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words come from benchmark items, and from which."""
     documents = read_corpus_table(spark, data_dir, "documents").withColumn("n_words", count_words())
