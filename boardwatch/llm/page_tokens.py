@@ -27,8 +27,10 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# A class such as "has-sidebar" describes what is around an element, not the element.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# A class such as "has-sidebar" describes the layout inside an element, not the element.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*|content[-_]sidebar")
+# The parser refuses a number of thousands of digits, and no character has one.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{600,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 FURNITURE = "furniture"
@@ -56,7 +58,7 @@ class _Element(NamedTuple):
     context: str
     mark: int
     unseen: bool
-    furniture: bool
+    furniture: frozenset[str]
 
 
 def tokenize_page(html: str) -> list[Token]:
@@ -66,7 +68,7 @@ def tokenize_page(html: str) -> list[Token]:
     advert, gives one tag named `FURNITURE`. Unclosed and stray tags are tolerated.
     """
     reader = _Reader()
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html).replace("<![", "<!-["))
     reader.close()
     return reader.tokens
 
@@ -75,11 +77,12 @@ class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.tokens: list[Token] = []
-        self._open = [_Element("", "body", UNMARKED, False, False)]
+        self._open = [_Element("", "body", UNMARKED, False, frozenset())]
         self._open_names = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen:
+        in_text = self._open[-1].context == "p" or not self._open[-1].unseen
+        if in_text and tag not in _INLINE and tag not in _UNSEEN:
             self.handle_endtag("p")
             if tag in ("li", "td", "dd", "dt") and self._open[-1].context == tag:
                 self.handle_endtag(tag)
@@ -128,10 +131,12 @@ def _classify(tag: str, attributes: dict[str, str | None], parent: _Element) ->
         # An article's own header holds its headline.
         reasons.discard("header")
     is_frame = is_main or tag in ("html", "body")
+    # Some sites wrap the whole page in a form.
+    inherited = parent.furniture - {"form"} if is_article else parent.furniture
     return _Element(
         name=tag,
         context=parent.context if tag in _INLINE and tag != "a" else tag,
         mark=max(parent.mark, ARTICLE if is_article else MAIN if is_main else UNMARKED),
         unseen=parent.unseen or tag in _UNSEEN or (hidden and not is_frame),
-        furniture=(parent.furniture or bool(reasons)) and not is_frame,
+        furniture=frozenset() if is_frame else inherited | reasons,
     )
