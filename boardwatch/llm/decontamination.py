@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.hashing import Words, gram_hashes, split_words, window_minima
 from boardwatch.llm.lookups import broadcast_if_small, having_key
-from boardwatch.llm.texts import document_key, flatten, ranges, run_starts, text_udf, utf8
+from boardwatch.llm.texts import (
+    boxed,
+    document_key,
+    flatten,
+    ranges,
+    run_starts,
+    text_udf,
+    unboxed,
+    utf8,
+)
 from boardwatch.sources.workspace import save, save_and_count
 
 # Words are runs of ASCII letters, digits and anything outside ASCII. Only A-Z are lower-cased.
@@ -69,15 +78,12 @@ def flag_contamination(
     Null texts have no words, and rows with null or repeated ids are each judged by their own text.
     """
     hits = find_benchmark_spans(documents, benchmark, window, gram)
-    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"))
-    kept = documents.drop("hit_spans", "n_hit", "item_ids").columns
     spans = F.coalesce("hit_spans", F.array().cast(_SPANS_SCHEMA))
-    n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
-    return rows.join(hits, "doc", "left").select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        spans.alias("hit_spans"),
-        n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+    return unboxed(
+        boxed(documents, doc=document_key()).join(hits, "doc", "left"),
+        hit_spans=spans,
+        n_hit=F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start),
+        item_ids=F.coalesce("item_ids", F.array().cast("array<string>")),
     )
 
 
@@ -87,8 +93,7 @@ def drop_contaminated(
     """The rows of `documents` in which `flag_contamination` finds no hit, unchanged."""
     hits = find_benchmark_spans(documents, benchmark, window, gram)
     keys = broadcast_if_small(*save_and_count(hits.select("doc")), row_bytes=64)
-    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"))
-    return rows.join(keys, "doc", "left_anti").select("row.*")
+    return boxed(documents, doc=document_key()).join(keys, "doc", "left_anti").select("row.*")
 
 
 def find_benchmark_spans(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.linking import link_classes
 from boardwatch.llm.lookups import having_key
-from boardwatch.llm.texts import document_key
+from boardwatch.llm.texts import boxed, document_key, unboxed
 from boardwatch.operators.joins import null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
@@ -177,6 +177,7 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     def spaced(words: str) -> str:
         return f"array_join({words} || array(''), ' ')"
 
+    tail = shared("reverse(a)", "reverse(b)")
     longer = "greatest(length(text_a), length(text_b))"
     replaced = """aggregate(zip_with(core_a, core_b,
         (x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1)), 0, (n, more) -> n + more)"""
@@ -188,10 +189,9 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
             "split(text_a, ' ') AS a",
             "split(text_b, ' ') AS b",
         )
-        .selectExpr("*", f"{shared('a', 'b')} AS head", f"{shared('reverse(a)', 'reverse(b)')} AS tail")
-        .selectExpr(
-            "*", *(f"slice({x}, head + 1, greatest(size({x}) - head - tail, 0)) AS core_{x}" for x in "ab")
-        )
+        .selectExpr("*", f"{shared('a', 'b')} AS head")
+        .selectExpr("*", f"least({tail}, size(a) - head, size(b) - head) AS tail")
+        .selectExpr("*", *(f"slice({x}, head + 1, size({x}) - head - tail) core_{x}" for x in "ab"))
         # A generator filters here, since a plain filter would be rewritten to repeat every step.
         .selectExpr(
             "class_a",
@@ -204,13 +204,10 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"))
-    staying = "array_except(sequence(0, size(lines) - 1), removed)"
-    text = f"if(removed IS NULL, row.text, array_join(transform({staying}, at -> lines[at]), '\\n'))"
-    columns = {name: F.col("row")[name] for name in documents.drop("removed_lines").columns}
-    columns |= {"text": F.expr(text), "removed_lines": F.expr("coalesce(removed, array())")}
-    return (
-        rows.join(removed, "doc", "left")
-        .withColumn("lines", F.split("row.text", "\n"))
-        .select(*(column.alias(name) for name, column in columns.items()))
+    rows = boxed(documents, doc=document_key()).join(removed, "doc", "left")
+    staying = "transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at])"
+    return unboxed(
+        rows.withColumn("lines", F.split("row.text", "\n")),
+        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(F.expr(staying), "\n")),
+        removed_lines=F.expr("coalesce(removed, array())"),
     )

@@ -22,8 +22,16 @@ from boardwatch.llm.bag_minhash import shingle_bags, signatures, weighted_jaccar
 from boardwatch.llm.hashing import mix
 from boardwatch.llm.linking import link_classes
 from boardwatch.llm.lookups import broadcast_if_small, having_key
-from boardwatch.llm.texts import SLICE_BYTES, binary_array, document_key, flatten, slices
-from boardwatch.llm.texts import text_udf, utf8
+from boardwatch.llm.texts import (
+    SLICE_BYTES,
+    binary_array,
+    boxed,
+    document_key,
+    flatten,
+    slices,
+    text_udf,
+    utf8,
+)
 from boardwatch.operators.joins import null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
@@ -60,7 +68,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     def keys(condition: str) -> DataFrame:
         return broadcast_if_small(verdicts.where(condition).select("doc"), count, row_bytes=64)
 
-    rows = documents.select(F.struct("*").alias("row"), document_key().alias("doc"))
+    rows = boxed(documents, doc=document_key())
     single = rows.join(keys("true"), "doc", "left_anti")
     repeated = rows.join(keys("is_first"), "doc", "left_semi")
     once = repeated.groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))

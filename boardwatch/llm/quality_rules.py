@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.robust_covariance import chi_square_quantile, robust_distances
+from boardwatch.llm.texts import boxed, unboxed
 from boardwatch.sources.workspace import save
 
-STATISTICS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 _REPEAT_WORDS = 8
 
 # Each statistic, transformed to be roughly normal, with the least spread that it is taken to have.
@@ -24,7 +24,7 @@ _FEATURES = {
 }
 
 _WINDOWS = f"sequence(1, size(words) - {_REPEAT_WORDS - 1})"
-_HAS_REPEAT = f"""size(words) > {_REPEAT_WORDS} AND size(words) - {_REPEAT_WORDS - 1} > size(
+_HAS_REPEAT = f"""size(hashes) > {_REPEAT_WORDS} AND size(hashes) - {_REPEAT_WORDS - 1} > size(
     array_distinct(transform({_WINDOWS}, at -> xxhash64(slice(hashes, at, {_REPEAT_WORDS})))))"""
 _SORTED_WINDOWS = f"""sort_array(transform({_WINDOWS},
     at -> struct(array_join(slice(words, at, {_REPEAT_WORDS}), ' ') AS phrase, at AS at)))"""
@@ -33,6 +33,15 @@ _REPEATED_AT = """sort_array(filter(windows, (w, i) ->
 _COVERED = f"""aggregate(transform(repeated_at,
     (at, i) -> least(at - get(repeated_at, i - 1), {_REPEAT_WORDS})), 0L, (n, more) -> n + more)"""
 
+STATISTICS = {
+    "n_words": "size(hashes)",
+    "word_chars": "length(array_join(words, ''))",
+    "n_symbols": "regexp_count(text, '[#*$%&|<>]')",
+    "n_lines": "size(lines)",
+    "n_dup_lines": "size(lines) - size(array_distinct(lines))",
+    "n_repeat_words": _COVERED,
+}
+
 
 def text_statistics(documents: DataFrame) -> DataFrame:
     """Add the `STATISTICS` of each whole text. A null text has none of anything.
@@ -41,28 +50,20 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     `#*$%&|<>`. Only lines with a word count, and `n_dup_lines` of them equal an earlier one.
     `n_repeat_words` lie in a run of eight words that the text has more than once.
     """
-    kept = documents.drop(*STATISTICS).columns
-    return (
-        documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    # Hashes rule out repeats in most texts. The others have their windows compared as strings.
+    windows = f"if({_HAS_REPEAT}, {_SORTED_WINDOWS}, array())"
+    parsed = (
+        boxed(documents, text=F.coalesce("text", F.lit("")))
         .selectExpr(
             "*",
             r"array_remove(split(text, r'[\x20\x09-\x0D]'), '') AS words",
             r"filter(split(text, '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]') AS lines",
         )
         .selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
-        # Hashes rule out repeats in most texts. The others have their windows compared as strings.
-        .selectExpr("*", "size(hashes) AS n_words", f"if({_HAS_REPEAT}, {_SORTED_WINDOWS}, array()) AS windows")
+        .selectExpr("*", f"{windows} AS windows")
         .selectExpr("*", f"{_REPEATED_AT} AS repeated_at")
-        .select(
-            *(F.col("row")[name].alias(name) for name in kept),
-            F.col("n_words").cast("long"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.size("lines").cast("long").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            F.expr(_COVERED).alias("n_repeat_words"),
-        )
     )
+    return unboxed(parsed, **{name: F.expr(sql).cast("long") for name, sql in STATISTICS.items()})
 
 
 def judge_statistics(

@@ -24,8 +24,19 @@ from pyspark.sql import functions as F
 from boardwatch.llm.burrows_wheeler import repeated_windows
 from boardwatch.llm.hashing import gram_hashes, window_minima
 from boardwatch.llm.lookups import broadcast_if_small, having_key
-from boardwatch.llm.texts import binary_array, bounds_of, flatten, owners, ranges, run_starts
-from boardwatch.llm.texts import slices, text_udf, utf8
+from boardwatch.llm.texts import (
+    binary_array,
+    bounds_of,
+    boxed,
+    flatten,
+    owners,
+    ranges,
+    run_starts,
+    slices,
+    text_udf,
+    unboxed,
+    utf8,
+)
 from boardwatch.sources.workspace import save, save_and_count
 
 # A route may be this many times the size of an average shard before it is routed again.
@@ -64,7 +75,7 @@ def remove_repeats(
         "filter(starts, (start, i) -> i = 0 OR start > ends[i - 1]) AS starts",
         "filter(ends, (end, i) -> i = size(ends) - 1 OR end < starts[i + 1]) AS ends",
     )
-    rows = documents.select(F.struct("*").alias("row"), _digest(utf8()).alias("piece"))
+    rows = boxed(documents, piece=_digest(utf8()))
     starts, ends = (F.coalesce(name, F.array().cast("array<long>")) for name in ("starts", "ends"))
     data = utf8("row.text")
     gaps = F.zip_with(
@@ -72,11 +83,10 @@ def remove_repeats(
         F.array_append(starts, F.length(data).cast("long")),
         lambda start, end: data.substr((start + 1).cast("int"), (end - start).cast("int")),
     )
-    kept = documents.drop("repeated_spans", "kept").columns
-    return rows.join(broadcast_if_small(merged, count, row_bytes=100), "piece", "left").select(
-        *(F.col("row")[name].alias(name) for name in kept),
-        F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("repeated_spans"),
-        F.array_join(gaps.cast("array<string>"), "").cast("binary").alias("kept"),
+    return unboxed(
+        rows.join(broadcast_if_small(merged, count, row_bytes=100), "piece", "left"),
+        repeated_spans=F.arrays_zip(starts.alias("start"), ends.alias("end")),
+        kept=F.array_join(gaps.cast("array<string>"), "").cast("binary"),
     )
 
 

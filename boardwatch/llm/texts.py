@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
@@ -26,6 +26,18 @@ def document_key() -> Column:
     return F.struct(place.alias("id"), F.xxhash64(utf8(), F.isnull("doc_id")).alias("digest"))
 
 
+def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """`columns` beside one struct, `row`, in which no name of the caller's can clash with them."""
+    return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in columns.items()))
+
+
+def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The fields of `row` as columns again, with `columns` added or in place of their namesakes."""
+    results = rows.select("row", F.struct(*(c.alias(n) for n, c in columns.items())).alias("new"))
+    sources = dict.fromkeys(rows.schema["row"].dataType.names, "row") | dict.fromkeys(columns, "new")
+    return results.select(*(results[box][name].alias(name) for name, box in sources.items()))
+
+
 def text_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
