@@ -11,6 +11,7 @@ ROWS_PER_SALT = 20_000
 # Bounds the broadcast at 12 bytes a key. Any other key holds less than 1/MAX_HOT_KEYS of the rows,
 # and is joined without salt.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def null_safe_join(
@@ -43,6 +44,52 @@ def salted_join(
     Unlike adaptive execution this depends on no setting. Counting the keys costs one more pass
     over `left`.
     """
+    dealt, repeated = _salt(left, right, keys, spread_by, rows_per_salt, "_salt")
+    return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: tuple[str, str],
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner `salted_join` for keys that may be hot on either side, or on both.
+
+    Each side deals its hot keys by its own column of `spread_by`, so that no task joins more than
+    about `rows_per_salt` rows of a key from either side.
+    """
+    right, left = _salt(right, left, keys, spread_by[1], rows_per_salt, "_lane")
+    joined = salted_join(left, right, [*keys, "_lane"], spread_by[0], "inner", rows_per_salt)
+    return joined.drop("_lane")
+
+
+def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
+    """Mark `count` rows of at most `row_bytes` for broadcast if they fit. Otherwise they shuffle."""
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def having_key(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, ahead of a join, the bulky `rows` whose `key` has a hash that no key of `wanted` has.
+
+    If the hashes are few enough to broadcast, those rows are never shuffled. `wanted` is read
+    twice, so it should be a stored table.
+    """
+    hashes = wanted.select(F.xxhash64(key).alias("_wanted"))
+    hashes = broadcast_if_small(hashes, wanted.count(), row_bytes=16)
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
+def _salt(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    rows_per_salt: int,
+    name: str,
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column `name`, by which hot keys are dealt out on the left and repeated on the right."""
     key_hash = F.xxhash64(*keys)
     hot = F.broadcast(
         left.groupBy(key_hash.alias("_hot"))
@@ -54,8 +101,7 @@ def salted_join(
     is_hot = key_hash == F.col("_hot")
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot, is_hot, "left").select(*rows.columns, F.expr(f"{salt} AS _salt"))
+        return rows.join(hot, is_hot, "left").select(*rows.columns, F.expr(f"{salt} AS {name}"))
 
     dealt = with_salt(left, f"pmod(hash(`{spread_by}`), coalesce(_salts, 1))")
-    repeated = with_salt(right, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return null_safe_join(dealt, repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt, with_salt(right, "explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
 from boardwatch.operators.diff import ALL_KINDS
-from boardwatch.operators.joins import null_safe_join
+from boardwatch.operators.joins import salted_join
 
 
 def summarize(
@@ -39,11 +39,14 @@ def top_rows(
     return rows.select(place.alias("place"), "*").where(F.col("place") <= count)
 
 
-def rank_by_count(rows: DataFrame, within: Sequence[str], count: str, rank_as: str) -> DataFrame:
+def rank_by_count(
+    rows: DataFrame, within: Sequence[str], count: str, rank_as: str, spread_by: str
+) -> DataFrame:
     """Rank rows `within` groups by a count, highest first. Ties share a rank.
 
     The window runs over the distinct counts and not over the rows. Counts that add up to n take
-    fewer than sqrt(2n) values, so it stays small however many rows a group has.
+    fewer than sqrt(2n) values, so it stays small however many rows a group has. The many rows that
+    tie are dealt over tasks by `spread_by`, a column that differs between them.
     """
     higher = Window.partitionBy(*within).orderBy(F.desc(count))
     ranks = (
@@ -52,7 +55,7 @@ def rank_by_count(rows: DataFrame, within: Sequence[str], count: str, rank_as: s
         .withColumn(rank_as, (F.sum("ties").over(higher) - F.col("ties") + 1).cast("int"))
         .drop("ties")
     )
-    return null_safe_join(rows, ranks, [*within, count])
+    return salted_join(rows, ranks, [*within, count], spread_by)
 
 
 def count_kinds(kinds: Sequence[str] = ALL_KINDS) -> dict[str, Column]:

@@ -58,7 +58,7 @@ def weekly_tag_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     week_before = Window.partitionBy("tag").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     demand = counts.where("tag <> ''")
     return (
-        rank_by_count(demand, ["week_start"], "jobs", rank_as="demand_rank")
+        rank_by_count(demand, ["week_start"], "jobs", rank_as="demand_rank", spread_by="tag")
         .withColumn("before", F.sum("jobs").over(week_before))
         .join(F.broadcast(weeks), "week_start")
         .selectExpr(

@@ -20,7 +20,7 @@ def test_totals_and_top_groups_with_ties(spark):
 def test_equal_counts_share_a_rank(spark):
     rows = frame(spark, "g STRING, n INT", [(None, 5), (None, 5), (None, 2), ("a", 2)])
     expected = [(None, 5, 1), (None, 5, 1), (None, 2, 3), ("a", 2, 1)]
-    assert_rows(rank_by_count(rows, ["g"], "n", "rank"), expected)
+    assert_rows(rank_by_count(rows, ["g"], "n", "rank", spread_by="g"), expected)
 
 
 def test_percentiles_equal_numpy_for_any_bucket_width(spark):
