@@ -1,7 +1,8 @@
 """Estimate what a posting leaves out, and how soon it will be gone.
 
 Each model learns from the jobs first seen up to a date and scores all jobs, so the later ones are
-a held-out test of it. A job is described by its row on the day it was first seen.
+a held-out test of it. A job is described by its row on the day it was first seen. All its words
+and labels count; they are hashed to at most `max_width` weights.
 """
 
 from __future__ import annotations
@@ -16,10 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import date_literal
-from boardwatch.operators.summarize import summarize
 from boardwatch.plans.board import Board
 from boardwatch.plans.dashboard.measures import PAY
-from boardwatch.plans.models.training import fit, job_tokens, learn_vocabulary, store
+from boardwatch.plans.models.training import MAX_WIDTH, fit, job_tokens, measure_features, store
 from boardwatch.sources.workspace import new_folder, save
 
 TEST_FROM = date(2024, 2, 15)
@@ -30,18 +30,23 @@ LABELS = ("company", "location", "seniority", "job_type")
 SALARY_PRIOR = 3.0
 SENIORITY_PRIOR = 1.0
 REMOVAL_PRIOR = 10.0
-# A board has a handful of seniorities. Beyond this many, labels are taken to be noise.
-MAX_SENIORITIES = 32
+# The logarithms whose exponential is a finite, positive double.
+_FINITE_LOGARITHM = 700.0
 # A job is gone if it has no row from the first to the second of these days after its first date.
 GONE_SPAN = (8, 14)
 
 
 def estimate_missing_salaries(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = TEST_FROM,
+    output: str | None = None,
+    max_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """Estimate every job's yearly salary from the postings that state one.
 
     Role, level, place and kind of work each scale pay, so a ridge regression learns its logarithm.
+    It learns from every positive salary, and the Huber loss keeps absurd ones from swaying it.
     """
     board = Board(spark, data_dir)
     jobs = save(
@@ -54,25 +59,24 @@ def estimate_missing_salaries(
             job_tokens((*LABELS, "country"), TEXTS, "tags"),
         )
     )
-    stated = jobs.where("split = 'train' AND salary > 0").withColumn("label", F.log("salary"))
-    # Two decimals leave a few thousand distinct logarithms at most, which bounds the percentile.
-    quartiles = stated.selectExpr("percentile(round(label, 2), array(0.25, 0.75))").first()[0]
-    if quartiles is None:
+    examples = jobs.where("split = 'train' AND salary > 0").withColumn("label", F.log("salary"))
+    space = measure_features(examples, max_width)
+    if not space.examples:
         return jobs.drop("tokens").withColumn("estimate", F.lit(None).cast("double"))
-    margin = 3 * (quartiles[1] - quartiles[0]) + 0.01
-    low, high = quartiles[0] - margin, quartiles[1] + margin
-    examples = stated.where(F.col("label").between(low, high))
-    vocabulary = learn_vocabulary(examples)
     ridge = LinearRegression(
-        solver="normal", regParam=SALARY_PRIOR / vocabulary.examples, standardization=False
+        loss="huber", solver="l-bfgs", regParam=SALARY_PRIOR / space.examples, standardization=False
     )
-    model = store(fit(examples, vocabulary, ridge), output or new_folder(spark, "salary-model"))
-    estimate = F.exp(F.least(F.greatest("prediction", F.lit(low)), F.lit(high)))
+    model = store(fit(examples, space, ridge), output or new_folder(spark, "salary-model"))
+    estimate = F.expr(f"exp(least(greatest(prediction, -{_FINITE_LOGARITHM}), {_FINITE_LOGARITHM}))")
     return model.transform(jobs).select("job_key", "split", "salary", estimate.alias("estimate"))
 
 
 def infer_seniority(
-    spark: SparkSession, data_dir: str, test_from: date = TEST_FROM, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    test_from: date = TEST_FROM,
+    output: str | None = None,
+    max_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """Predict every job's seniority from the words of its title and description."""
     described = Board(spark, data_dir).jobs_as_first_seen("seniority", *TEXTS)
@@ -80,17 +84,16 @@ def infer_seniority(
         described.select("job_key", _split_at(test_from), "seniority", job_tokens(texts=TEXTS))
     )
     labelled = jobs.where("split = 'train' AND seniority IS NOT NULL")
-    commonest = summarize(labelled, ["seniority"], {"jobs": F.count("*")}, top=MAX_SENIORITIES)
-    levels = sorted(row.seniority for row in commonest.collect())
+    levels = sorted(row.seniority for row in labelled.select("seniority").distinct().collect())
     known = ["job_key", "split", "seniority"]
     if not levels:
         return jobs.selectExpr(*known, "string(NULL) AS predicted", "double(NULL) AS confidence")
     label = F.array_position(F.lit(levels), F.col("seniority")) - 1
-    examples = labelled.withColumn("label", label).where("label >= 0")
-    vocabulary = learn_vocabulary(examples)
-    classifier = _classifier("multinomial", SENIORITY_PRIOR / vocabulary.examples)
+    examples = labelled.withColumn("label", label)
+    space = measure_features(examples, max_width)
+    classifier = _classifier("multinomial", SENIORITY_PRIOR / space.examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=levels)
-    model = fit(examples, vocabulary, classifier, names)
+    model = fit(examples, space, classifier, names)
     scored = store(model, output or new_folder(spark, "seniority-model")).transform(jobs)
     confidence = F.array_max(vector_to_array("probability"))
     return scored.select(*known, "predicted", confidence.alias("confidence"))
@@ -103,6 +106,7 @@ def predict_quick_removal(
     test_from: date = date(2024, 2, 5),
     test_until: date = date(2024, 2, 14),
     output: str | None = None,
+    max_width: int = MAX_WIDTH,
 ) -> DataFrame:
     """The `risk` that each newly found job is gone in about a week, beside whether it was.
 
@@ -125,10 +129,10 @@ def predict_quick_removal(
         .select("job_key", split.alias("split"), gone.alias("gone"), job_tokens(LABELS, ("title",)))
     )
     examples = jobs.where("split = 'train' AND gone IS NOT NULL").selectExpr("*", "int(gone) label")
-    vocabulary = learn_vocabulary(examples)
-    if not vocabulary.examples:
+    space = measure_features(examples, max_width)
+    if not space.examples:
         return jobs.drop("tokens").withColumn("risk", F.lit(None).cast("double"))
-    model = fit(examples, vocabulary, _classifier("binomial", REMOVAL_PRIOR / vocabulary.examples))
+    model = fit(examples, space, _classifier("binomial", REMOVAL_PRIOR / space.examples))
     scored = store(model, output or new_folder(spark, "removal-model")).transform(jobs)
     risk = vector_to_array("probability")[1]
     return scored.select("job_key", "split", "gone", risk.alias("risk"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.functions.text import tag_set
 from boardwatch.plans.board import Board
-from boardwatch.plans.models.training import learn_vocabulary
+from boardwatch.plans.models.training import MAX_WIDTH, measure_features
 from boardwatch.sources.workspace import save_and_count
 
 
@@ -41,13 +41,13 @@ def frequent_tag_sets(
 
 
 def segment_jobs_by_tags(
-    spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 1
+    spark: SparkSession, data_dir: str, segments: int = 6, seed: int = 1, max_width: int = MAX_WIDTH
 ) -> DataFrame:
     """Divide the tagged jobs into families by k-means, each with its size and commonest tag."""
     jobs, total = _tagged_jobs(spark, data_dir)
     assigned = jobs.withColumn("segment", F.lit(0))
     if total:
-        vectors = learn_vocabulary(jobs).vectorizer().transform(jobs)
+        vectors = measure_features(jobs, max_width).vectorizer().transform(jobs)
         # Jobs with equal tags are one weighted point, which keeps every pass small.
         points, distinct = save_and_count(vectors.groupBy("features").count())
         if distinct > 1:

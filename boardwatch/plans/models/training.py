@@ -5,25 +5,27 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.functions.text import tag_set, words
 from boardwatch.sources.workspace import cached
 
-# A model has one weight for each of the commonest tokens, so its size does not follow the data's.
-VOCABULARY_SIZE = 1000
-MIN_JOBS_PER_TOKEN = 3
+# Every token is hashed to a weight, so none is left out and a model's size is still bounded.
+MAX_WIDTH = 1 << 18
+_WEIGHTS_PER_TOKEN = 4
 
 
-class Vocabulary(NamedTuple):
-    tokens: list[str]
+class FeatureSpace(NamedTuple):
+    width: int
     examples: int
 
     def vectorizer(self) -> Transformer:
         """Writes `tokens` as `features`, a vector of 0 and 1."""
-        return CountVectorizerModel.from_vocabulary(self.tokens, "tokens", "features")
+        return HashingTF(
+            numFeatures=self.width, binary=True, inputCol="tokens", outputCol="features"
+        )
 
 
 def job_tokens(
@@ -41,26 +43,22 @@ def job_tokens(
     return F.array_distinct(F.concat(*parts)).alias("tokens")
 
 
-def learn_vocabulary(examples: DataFrame) -> Vocabulary:
-    """The commonest `tokens` of the examples, in a repeatable order, and the number of examples."""
-    # No token is empty, so the empty one can count the examples in the same pass. It also keeps
-    # the vocabulary from being empty.
-    counts = (
-        examples.selectExpr("explode(array_append(tokens, '')) AS token")
-        .groupBy("token")
-        .agg(F.count("*").alias("jobs"))
-        .where(f"jobs >= {MIN_JOBS_PER_TOKEN} OR token = ''")
-        .orderBy(F.desc("jobs"), "token")
-        .take(VOCABULARY_SIZE)
+def measure_features(examples: DataFrame, max_width: int) -> FeatureSpace:
+    """A width at which few of the examples' `tokens` share a weight, and the number of examples."""
+    tokens, count = (
+        examples.selectExpr("posexplode_outer(tokens) AS (position, token)")
+        .selectExpr("approx_count_distinct(token)", "count_if(coalesce(position, 0) = 0)")
+        .first()
     )
-    return Vocabulary([row.token for row in counts], counts[0].jobs if counts else 0)
+    wanted = 1 << max(_WEIGHTS_PER_TOKEN * tokens, 2048).bit_length()
+    return FeatureSpace(min(wanted, max_width), count)
 
 
 def fit(
-    examples: DataFrame, vocabulary: Vocabulary, learner: Estimator, *finishing: Transformer
+    examples: DataFrame, space: FeatureSpace, learner: Estimator, *finishing: Transformer
 ) -> PipelineModel:
     """Teach `learner` the examples' `label`, and return a pipeline that starts from `tokens`."""
-    vectorizer = vocabulary.vectorizer()
+    vectorizer = space.vectorizer()
     with cached(vectorizer.transform(examples).select("features", "label")) as vectors:
         return PipelineModel([vectorizer, learner.fit(vectors), *finishing])
 
