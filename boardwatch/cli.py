@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from pkgutil import walk_packages
@@ -67,11 +68,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _read_mapping(path: str) -> dict[str, str]:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     value_type = (get_args(parameter.annotation) or [parameter.annotation])[0]
     required = parameter.default is parameter.empty
     flag = f"--{parameter.name.replace('_', '-')}"
-    if value_type is bool:
+    if Mapping in (get_origin(parameter.annotation), get_origin(value_type)):
+        explanation = "a JSON file that holds one object of strings"
+        command.add_argument(
+            flag, type=_read_mapping, metavar="FILE", default=argparse.SUPPRESS, help=explanation
+        )
+    elif value_type is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif value_type in _OPTION_TYPES:
         command.add_argument(

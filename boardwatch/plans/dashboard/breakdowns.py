@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from boardwatch.operators.percentiles import exact_percentiles
 from boardwatch.operators.summarize import summarize, top_rows
 from boardwatch.plans.board import KEY, Board
 from boardwatch.plans.dashboard.measures import SALARY_RANGE, measures
-from boardwatch.plans.identity.titles import group_title_variants
+from boardwatch.plans.identity.titles import GLOSSARY, group_title_variants
 
 PAY_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A bucket of this many dollars holds at most 100,000 distinct salaries.
@@ -31,10 +32,12 @@ def new_jobs_by_title(
     return summarize(new_jobs, ["title"], {"new_jobs": F.count("*"), **measures("companies")})
 
 
-def open_jobs_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_jobs_by_role(
+    spark: SparkSession, data_dir: str, glossary: Mapping[str, str] = GLOSSARY
+) -> DataFrame:
     """Counts and pay of the open and new jobs per role, with all variants of a title together."""
     jobs = Board(spark, data_dir).open_jobs_flagged("title", "company", "salary")
-    roles = group_title_variants(spark, data_dir).drop("jobs")
+    roles = group_title_variants(spark, data_dir, glossary).drop("jobs")
     described = salted_join(jobs, roles, ["title"], spread_by="job_key", how="left")
     figures = measures("open_jobs", "new_jobs", "companies", *SALARY_RANGE)
     return summarize(described, ["role"], figures)

@@ -1,8 +1,8 @@
 """Group the variants of job titles under one role each.
 
-A title is cut down to its core, rare cores are corrected towards common ones, and a glossary
-spells out abbreviations and translations. Cores that end up with the same words are one role.
-After the first aggregation all work is on distinct titles.
+A title is cut into its parts, rare parts are corrected towards common ones, and a glossary spells
+out abbreviations and translations. The role is whichever part, or pair of neighbouring parts, is
+most common as a whole title. After the first aggregation all work is on distinct titles.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.text import collapse_space
+from boardwatch.operators.dedupe import last_rows
 from boardwatch.operators.joins import salted_join
 from boardwatch.operators.spelling import correct_spelling
 from boardwatch.sources.tables import read_table
@@ -58,41 +59,93 @@ GLOSSARY = {
     "機械学習": "machine learning",
 }
 
+# Two parts together say more than one, so they win unless they are this many times rarer.
+_PAIR_PREFERENCE = 10
 _SEPARATOR = r"[,;:|()\[\]–—]| [-/] "
 _NOT_A_WORD = r"[^\p{L}\p{M}\p{N}+#&]+"
 
 
-def group_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct title with its `role` and the number of `jobs` that have carried it."""
+def group_title_variants(
+    spark: SparkSession, data_dir: str, glossary: Mapping[str, str] = GLOSSARY
+) -> DataFrame:
+    """Every distinct title with its `role` and the number of `jobs` that have carried it.
+
+    `glossary` maps lower-case abbreviations and foreign terms to the words that they stand for.
+    """
     captures = read_table(spark, data_dir, "job_snapshots").where("title IS NOT NULL")
-    return assign_roles(captures.groupBy("title").agg(F.count_distinct("job_key").alias("jobs")))
+    titles = captures.groupBy("title").agg(F.count_distinct("job_key").alias("jobs"))
+    return assign_roles(titles, glossary)
 
 
 def assign_roles(titles: DataFrame, glossary: Mapping[str, str] = GLOSSARY) -> DataFrame:
     """Add `role` to distinct values of `title` that are weighted by `jobs`.
 
-    A role is named by its most common spelling. Titles without any word have a null role.
+    A role is named by its most common spelling. A title none of whose parts is known as a title is
+    a role with all its words. Titles without any word have a null role.
     """
-    titles = save(titles.withColumn("core", title_core(F.col("title"))))
-    cores = titles.where("core <> ''").groupBy(F.col("core").alias("phrase"))
-    corrected = correct_spelling(cores.agg(F.sum("jobs").alias("weight")), prefixes=LEVELS)
-    meanings = corrected.select(
-        F.col("phrase").alias("core"), "weight", _meaning("corrected", glossary).alias("meaning")
-    )
-    understood = save(titles.join(meanings, "core", "left"))
+    identified = {"id": F.unhex(F.md5("title")), "parts": title_parts(F.col("title"))}
+    titles = save(titles.withColumns(identified))
+    readings = save(_readings(titles, glossary))
+    supported = salted_join(readings, _support(readings), ["meaning"], spread_by="id", how="left")
+    score = F.expr("greatest(support, 0) * preference")
+    best = last_rows(supported, ["id"], [score, F.length("phrase"), "phrase"])
+    understood = save(titles.join(best.select("id", "phrase", "meaning"), "id", "left"))
     title = collapse_space("title")
-    is_plain = F.lower(title) == F.col("core")
-    spelling = F.when(is_plain, title).otherwise(F.initcap("core"))
-    roles = understood.where("meaning IS NOT NULL").groupBy("meaning")
-    names = roles.agg(F.max_by(spelling, F.struct("weight", is_plain, "jobs", title)).alias("role"))
+    is_plain = F.lower(title) == F.col("phrase")
+    spelling = F.when(is_plain, title).otherwise(F.initcap("phrase"))
+    phrases = understood.where("meaning IS NOT NULL").groupBy("meaning", "phrase")
+    names = (
+        phrases.agg(
+            F.max_by(spelling, F.struct(is_plain, "jobs", title)).alias("role"),
+            F.expr("struct(sum(IF(size(parts) = 1, jobs, 0)), sum(jobs), phrase) AS weight"),
+        )
+        .groupBy("meaning")
+        .agg(F.max_by("role", "weight").alias("role"))
+    )
     named = salted_join(understood, names, ["meaning"], spread_by="title", how="left")
     return named.select("title", "role", "jobs")
 
 
-def title_core(title: Column) -> Column:
-    """The first part of a title that is more than a level or a note, in lower-case words.
+def _readings(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
+    """The `phrase` and `meaning` of each part, each pair of neighbours, and all parts together."""
+    parts = titles.selectExpr("id", "jobs", "posexplode(parts) AS (position, phrase)")
+    weights = parts.groupBy("phrase").agg(F.sum("jobs").alias("weight"))
+    meanings = correct_spelling(weights, prefixes=LEVELS).select(
+        "phrase", _english_words("corrected", glossary).alias("words")
+    )
+
+    def reading(some: str, preference: int) -> str:
+        return f"""named_struct('phrase', array_join({some}.phrase, ' '),
+            'words', flatten({some}.words), 'preference', {preference})"""
+
+    singles = f"transform(parts, part -> {reading('array(part)', 1)})"
+    pair = reading("slice(parts, i + 1, 2)", _PAIR_PREFERENCE)
+    pairs = f"transform(slice(parts, 2, size(parts)), (part, i) -> {pair})"
+    whole = f"slice(array({reading('parts', _PAIR_PREFERENCE)}), 1, int(size(parts) > 2))"
+    return (
+        salted_join(parts, meanings, ["phrase"], spread_by="id")
+        .groupBy("id", "jobs")
+        .agg(F.expr("array_sort(collect_list(struct(position, phrase, words))) AS parts"))
+        .selectExpr("id", "jobs", "size(parts) AS n_parts", f"inline({singles} || {pairs} || {whole})")
+        .withColumn("meaning", F.array_join(F.sort_array("words"), " "))
+    )
+
+
+def _support(readings: DataFrame) -> DataFrame:
+    """How many jobs have each `meaning` as their whole title.
+
+    A word such as "manager" loses support for every title that only ends in it, since that shows
+    it to be shared by several roles.
+    """
+    votes = "stack(2, meaning, jobs, IF(size(words) > 1, element_at(words, -1), NULL), -jobs)"
+    plain = readings.where("n_parts = 1").selectExpr(f"{votes} AS (meaning, vote)")
+    return plain.dropna().groupBy("meaning").agg(F.sum("vote").alias("support"))
+
+
+def title_parts(title: Column) -> Column:
+    """The distinct parts of a title that are more than a level or a note, in lower-case words.
 
-    "Sr. Data Analyst (Billing)" and "Urgent: Senir data analyst II" both give "data analyst".
+    "Urgent: Senir Data Analyst II (Billing)" gives "data analyst" and "billing".
     """
     # A long level word is still recognised with one letter wrong or missing.
     typos = (f"{w[:i]}.?{w[i + 1:]}" for w in LEVELS if len(w) > 4 for i in range(len(w)))
@@ -106,17 +159,18 @@ def title_core(title: Column) -> Column:
     parts = F.transform(
         F.split(folded, _SEPARATOR), lambda part: F.regexp_replace(in_words(part), trimmings, "")
     )
-    return F.coalesce(F.get(F.array_remove(parts, ""), 0), in_words(folded))
+    telling = F.nullif(F.array_except(parts, F.array(F.lit(""))), F.array())
+    return F.coalesce(telling, F.array_remove(F.array(in_words(folded)), ""))
 
 
-def _meaning(core: str, glossary: Mapping[str, str]) -> Column:
-    """The English words of a core, sorted, since word order differs between languages."""
+def _english_words(phrase: str, glossary: Mapping[str, str]) -> Column:
+    """The words of a phrase, with the terms of the glossary spelt out."""
     # Chinese and Japanese are written without spaces, so their terms are cut out of the text.
     unspaced = [re.escape(term) for term in glossary if east_asian_width(term[0]) == "W"]
-    spaced = F.regexp_replace(core, "|".join(unspaced), " $0 ") if unspaced else core
+    spaced = F.regexp_replace(phrase, "|".join(unspaced), " $0 ") if unspaced else phrase
     long_terms = (rf"{re.escape(term)}(?!\S)" for term in glossary if " " in term)
     terms = F.regexp_extract_all(spaced, F.lit("|".join([*long_terms, r"\S+"])), 0)
-    entries = ",".join(f"{term}:{english}" for term, english in glossary.items())
-    english = F.str_to_map(F.lit(entries))
+    english = F.create_map(*(F.lit(text) for entry in glossary.items() for text in entry))
+    english = english.cast("map<string, string>")
     translated = F.transform(terms, lambda term: F.split(F.coalesce(english[term], term), " "))
-    return F.array_join(F.sort_array(F.array_remove(F.flatten(translated), "")), " ")
+    return F.array_remove(F.flatten(translated), "")

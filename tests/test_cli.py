@@ -17,3 +17,10 @@ def test_options_follow_the_parameters_of_the_job():
     assert options.as_of == [day(1), day(2)]
     with pytest.raises(SystemExit):
         parser.parse_args(["repair_change_log", "data"])
+
+
+def test_a_mapping_is_read_from_a_file(tmp_path):
+    path = tmp_path / "options.json"
+    path.write_text('{"user": "loader"}')
+    options = cli.build_parser().parse_args(["database_split_read", "data", "--options", str(path)])
+    assert options.options == {"user": "loader"}
