@@ -39,17 +39,39 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Removals that are really moves: the old address leads to a job added on the same day."""
+    """Removals that are really moves: the old address leads to a job added on the same day.
+
+    Every redirect ever seen is followed, and the walk stops at the nearest such job, the smallest
+    key on a tie. Whatever later becomes of either address therefore cannot undo a move.
+    """
     board = Board(spark, data_dir)
     changes = diff_history(board.daily_jobs(), board.capture_days, KEY)
     changes = save(changes.select("snapshot_date", *KEY, "change_type"))
-    removed = changes.where("change_type = 'removed'")
-    added = changes.where("change_type = 'added'").withColumnRenamed("job_key", "final_url")
-    return (
-        removed.join(resolve_redirects(spark, data_dir), F.expr("job_key = from_url"))
-        .join(added, ["snapshot_date", "final_url"], "left_semi")
-        .selectExpr("snapshot_date", "job_key AS old_key", "final_url AS new_key", "hops")
+    arrivals = (
+        changes.where("change_type = 'added'")
+        .groupBy(F.col("job_key").alias("to_url"))
+        .agg(F.collect_set("snapshot_date").alias("added_on"))
+    )
+    redirects = board.table("url_redirects").selectExpr("from_url AS url", "to_url").dropna()
+    links = save(salted_join(redirects.distinct(), arrivals, ["to_url"], "url", how="left"))
+    walk = ["snapshot_date", "old_key"]
+    frontier = visited = changes.where("change_type = 'removed'").selectExpr(
+        "snapshot_date", "job_key AS old_key", "job_key AS url", "0 AS hops", "false AS arrived"
     )
+    going = True
+    while going:
+        steps = salted_join(frontier, links, ["url"], spread_by="old_key").selectExpr(
+            *walk,
+            "to_url AS url",
+            "hops + 1 AS hops",
+            "array_contains(added_on, snapshot_date) IS TRUE AS arrived",
+        )
+        fresh = steps.distinct().join(visited, [*walk, "url"], "left_anti")
+        fresh, going = save_and_count(fresh, ~F.col("arrived"))
+        visited = visited.union(fresh)
+        frontier = fresh.join(fresh.where("arrived").select(walk), walk, "left_anti")
+    nearest = visited.where("arrived").groupBy(walk).agg(F.expr("min(struct(hops, url)) AS move"))
+    return nearest.selectExpr(*walk, "move.url AS new_key", "move.hops")
 
 
 def detect_reposts(
@@ -68,13 +90,10 @@ def group_keys_into_openings(
     """Group the keys that reposts and redirects connect, and tell how old each opening is."""
     board = Board(spark, data_dir)
     jobs = _jobs(board)
-    # Many redirects lead to one page. Both sides are scans, so adaptive execution can split it.
-    moves = (
-        board.table("url_redirects")
-        .selectExpr("from_url AS a", "to_url AS b")
-        .join(jobs.selectExpr("job_key AS a"), "a", "left_semi")
-        .join(jobs.selectExpr("job_key AS b"), "b", "left_semi")
-    )
+    redirects = board.table("url_redirects").selectExpr("from_url AS a", "to_url AS b").distinct()
+    # Many redirects lead to one page, such as the notice that a job has expired.
+    to_jobs = salted_join(redirects, jobs.selectExpr("job_key AS b"), ["b"], "a", how="left_semi")
+    moves = to_jobs.join(jobs.selectExpr("job_key AS a"), "a", "left_semi")
     components = connected_components(_repost_links(jobs, within_days).unionByName(moves))
     grouped = save(
         jobs.join(components, F.expr("job_key = node"), "left").selectExpr(

@@ -27,11 +27,16 @@ FROM walk QUALIFY len(visited) = max(len(visited)) OVER (PARTITION BY from_url)
 """
 
 MOVED_JOBS = f"""
-WITH {CAPTURE_DAYS}, {changes("jobs")}
-SELECT c.snapshot_date, from_url AS old_key, final_url AS new_key, hops
-FROM changes c JOIN ({RESOLVED_REDIRECTS}) ON from_url = c.job_key
-JOIN jobs j ON j.snapshot_date = c.snapshot_date AND j.job_key = final_url
-WHERE change_type = 'removed' AND is_new
+WITH RECURSIVE {CAPTURE_DAYS}, {changes("jobs")},
+walk AS (
+    SELECT snapshot_date, job_key AS old_key, job_key AS url, [job_key] AS visited
+    FROM changes WHERE change_type = 'removed'
+    UNION
+    SELECT snapshot_date, old_key, to_url, list_append(visited, to_url)
+    FROM walk JOIN url_redirects ON from_url = url WHERE NOT list_contains(visited, to_url))
+SELECT w.snapshot_date, old_key, url AS new_key, (len(visited) - 1)::INT AS hops
+FROM walk w JOIN jobs j ON j.snapshot_date = w.snapshot_date AND j.job_key = url AND is_new
+QUALIFY row_number() OVER (PARTITION BY w.snapshot_date, old_key ORDER BY hops, url) = 1
 """
 
 REPOSTS = f"""
