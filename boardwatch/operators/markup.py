@@ -7,7 +7,6 @@ expressions cannot tell. This helper does that one step inside tasks; `extract`
 from __future__ import annotations
 
 import re
-from collections import deque
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from html import unescape
@@ -93,7 +92,7 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
         parts = _MARKUP.split(_ENDLESS_NUMBER.sub("\ufffd", html))
         texts = parts[::_STRIDE]
         values = [[] for _ in selectors]
-        open_names = deque()  # innermost first
+        open_names, open_counts = [], {}
         reading = []  # for each open match: its depth, where its value goes, where its text starts
 
         def finish_reading(end: int) -> None:
@@ -102,10 +101,11 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
 
         for position, (name, closes, hits) in enumerate(map(describe, parts[1::_STRIDE]), 1):
             if closes:
-                if name in open_names:
+                if open_counts.get(name):
                     # Closing an element also ends whatever was left open inside it.
-                    while open_names.popleft() != name:
-                        pass
+                    while (inner := open_names.pop()) != name:
+                        open_counts[inner] -= 1
+                    open_counts[name] -= 1
                     while reading and reading[-1][0] >= len(open_names):
                         finish_reading(position)
                         if first_matches_only and not reading and all(values):
@@ -118,7 +118,8 @@ def element_reader(selectors: Sequence[Tag]) -> Callable[[str], list[list[str |
                         reading.append((len(open_names), found, len(found), position))
                     found.append(parts[position * _STRIDE - 1] if selector.code else attribute)
             if name:
-                open_names.appendleft(name)
+                open_names.append(name)
+                open_counts[name] = open_counts.get(name, 0) + 1
         while reading:
             finish_reading(len(texts))
         return values
