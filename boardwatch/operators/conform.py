@@ -29,6 +29,8 @@ def conform(
     one, dates are yyyy-MM-dd, integers are plain digits and lists are separated by commas.
     """
     fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    is_text = {name: kind == "string" for name, kind in rows.dtypes}
+    fields = [field for field in fields if is_text.get(field.name, True)]
     formats = formats or {}
     typed = {f.name: _typed(F.col(f.name), f.dataType, formats.get(f.name)) for f in fields}
     if count_bad_as:

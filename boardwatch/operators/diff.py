@@ -96,6 +96,30 @@ def diff_history(
     return _classify(pairs, ["snapshot_date", "prev_date", *keys], compare, kinds)
 
 
+def diff_days(
+    snapshots: DataFrame,
+    calendar: Calendar,
+    days: Calendar,
+    keys: Sequence[str],
+    compare: Sequence[str] = (),
+    kinds: Sequence[str] = ALL_KINDS,
+) -> DataFrame:
+    """The part of `diff_history` that falls on `days`, from those days and the ones before them.
+
+    If only additions are wanted, the days before are read for their keys alone.
+    """
+    before = Calendar(map(calendar.before, days))
+    needed = days | before
+    if set(kinds) != {ADDED} or needed == days:
+        changes = diff_history(snapshots.where(needed.holds()), needed, keys, compare, kinds)
+        return changes.where(days.holds())
+    current = needed.attach(snapshots.where(days.holds()))
+    previous = needed.attach(snapshots.where(before.holds())).withColumns(
+        {"snapshot_date": F.col("next_date"), "prev_date": F.col("snapshot_date")}
+    )
+    return diff_snapshots(current, previous, ["snapshot_date", "prev_date", *keys], compare)
+
+
 def differing_fields(before: str, after: str, fields: Sequence[str]) -> Column:
     """The `fields` in which two struct columns differ, in order; empty if either is null."""
     names = ", ".join(

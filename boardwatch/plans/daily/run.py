@@ -1,8 +1,11 @@
 """The whole daily job, from captured pages to published counts.
 
-Under its output folder a run keeps four dated tables: `snapshots`, `quarantine`, `changes` and
-`counts`. Running a date again replaces only that date. If it is late or corrected, the next
-date's differences are redone too, so days may be run in any order and any number of times.
+Under its output folder a run keeps the dated tables `quarantine`, `changes` and `counts`. Its
+subfolder `board` holds `job_snapshots` and `capture_markers` in the form of input tables, and can
+be given to the dashboard jobs as their `data_dir`.
+
+Running a date again replaces only that date. If it is late or corrected, the next date's
+differences are redone too, so days may be run in any order and any number of times.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ from boardwatch.sources.dated import completed_days, read_days, write_days
 from boardwatch.sources.jdbc import replace_rows
 from boardwatch.sources.publish import publish
 from boardwatch.sources.snapshots import EmptySnapshotError
-from boardwatch.sources.tables import JOB_SCHEMA, spread_small_scan
+from boardwatch.sources.tables import JOB_SCHEMA
 from boardwatch.sources.workspace import cached, new_folder
 
 log = logging.getLogger(__name__)
@@ -48,6 +51,7 @@ class DailyConfig:
     """What to take from each page, how to type it, and which changes to record.
 
     With a `database_url`, the recorded changes are also loaded into `database_table`.
+    `database_options` are Spark's JDBC options, such as user, password and driver.
     """
 
     selectors: Mapping[str, Selector] = field(default_factory=FIELD_SELECTORS.copy)
@@ -57,6 +61,7 @@ class DailyConfig:
     counts_view: str = "daily_counts"
     database_url: str | None = None
     database_table: str = "job_changes"
+    database_options: Mapping[str, str] | None = field(default=None, repr=False)
 
 
 class DailyRun:
@@ -66,6 +71,8 @@ class DailyRun:
         self.spark = spark
         self.output = output
         self.config = config or DailyConfig()
+        self.data_dir = f"{output}/board"
+        self._snapshots = f"{self.data_dir}/job_snapshots.parquet"
 
     def run_day(self, pages: DataFrame, day: date, corrected: bool = True) -> None:
         """Take one date through all steps. A date without usable pages is refused."""
@@ -93,9 +100,11 @@ class DailyRun:
             jobs = records.where("reason IS NULL").select(
                 "snapshot_date", *KEY, "page_id", *self.config.selectors
             )
-            stored = write_days(dedupe_snapshot(jobs, KEY), f"{self.output}/snapshots")
+            stored = write_days(dedupe_snapshot(jobs, KEY), self._snapshots)
             rejects = records.where("reason IS NOT NULL").drop(*KEY, *self.config.selectors)
             troubled = write_days(rejects.distinct(), f"{self.output}/quarantine", stored)
+        if stored:
+            self._mark(stored)
         for day in troubled - stored:
             log.warning("refused %s: none of its pages is usable", day)
         return stored
@@ -106,17 +115,18 @@ class DailyRun:
         snapshots = self.snapshots(days_needed_for(days, calendar)).drop("page_id")
         changes = rewrite_log(snapshots, calendar, days, f"{self.output}/changes", kinds)
         if url := self.config.database_url:
-            replace_rows(flat_entries(changes), url, self.config.database_table, days)
+            table, options = self.config.database_table, self.config.database_options
+            replace_rows(flat_entries(changes), url, table, days, options)
         # The counts come last, since having them is what makes a day finished.
         write_days(daily_change_counts(changes, days, kinds), f"{self.output}/counts")
         publish(self.counts(), self.config.counts_view)
 
     def stored_days(self) -> Calendar:
-        return completed_days(self.spark, f"{self.output}/snapshots")
+        return completed_days(self.spark, self._snapshots)
 
     def snapshots(self, days: Calendar | None = None) -> DataFrame:
         schema = f"snapshot_date DATE, job_key STRING, page_id BIGINT, {self.config.schema}"
-        return read_days(self.spark, f"{self.output}/snapshots", schema, days)
+        return read_days(self.spark, self._snapshots, schema, days)
 
     def quarantine(self) -> DataFrame:
         schema = "snapshot_date DATE, page_id BIGINT, url STRING, http_status INT, reason STRING"
@@ -129,12 +139,21 @@ class DailyRun:
         counts = ", ".join(f"{kind} BIGINT" for kind in self.config.kinds)
         return read_days(self.spark, f"{self.output}/counts", f"snapshot_date DATE, {counts}")
 
+    def _mark(self, days: Calendar) -> None:
+        """Give each day a new marker, by which other jobs notice that it was stored again."""
+        markers = days.frame(self.spark).coalesce(1).selectExpr(
+            "xxhash64(snapshot_date, now()) AS marker_id",
+            "snapshot_date",
+            "concat('snapshot_date=', snapshot_date) AS path",
+            "convert_timezone('UTC', localtimestamp()) AS landed_at",
+        )
+        write_days(markers, f"{self.data_dir}/capture_markers.parquet", regroup=False)
+
     def _records(self, pages: DataFrame) -> DataFrame:
         url = F.col("url")
         reason = F.coalesce(fetch_problem(), F.when(~is_web_url(url), "bad_url"))
         screened = (
-            spread_small_scan(pages)
-            .select("snapshot_date", "page_id", "url", "http_status", "html")
+            pages.select("snapshot_date", "page_id", "url", "http_status", "html")
             .withColumn("reason", reason)
             .withColumn("html", F.expr("IF(reason IS NULL, html, NULL)"))
         )
@@ -149,9 +168,10 @@ def daily_run_end_to_end(
     day: date | None = None,
     output: str | None = None,
     database_url: str | None = None,
+    database_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the daily job for `day`, or for every marked day, and return the recorded new jobs."""
-    config = DailyConfig(database_url=database_url)
+    config = DailyConfig(database_url=database_url, database_options=database_options)
     run = DailyRun(spark, output or new_folder(spark, "daily-run"), config)
     board = Board(spark, data_dir)
     pages, marked = board.table("job_pages"), board.marked_days

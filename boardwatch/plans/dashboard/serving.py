@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +12,9 @@ from boardwatch.functions.text import words
 from boardwatch.operators.summarize import summarize, top_rows
 from boardwatch.plans.board import Board
 from boardwatch.plans.dashboard.measures import SALARY_RANGE, measures
-from boardwatch.sources.publish import publish, write_files
+from boardwatch.sources.publish import publish, publish_table
 from boardwatch.sources.tables import JOB_FIELDS
+from boardwatch.sources.versioned import write_version
 from boardwatch.sources.workspace import new_folder
 
 DIMENSIONS = ("title", "company", "location", "seniority", "job_type")
@@ -20,17 +22,30 @@ TITLE_WEIGHT = 3
 
 
 def dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, view: str = "job_dashboard"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    view: str = "job_dashboard",
+    table: str | None = None,
 ) -> DataFrame:
-    """Publish counts and pay of the open and new jobs, per value of each dimension and in total."""
+    """Publish counts and pay of the open and new jobs, per value of each dimension and in total.
+
+    They are published as `view`, or as the lasting catalog `table` if one is named.
+    """
+    output = output or new_folder(spark, "dashboard")
     jobs = Board(spark, data_dir).open_jobs_flagged(*DIMENSIONS, "salary")
-    figures = measures("open_jobs", "new_jobs", "companies", *SALARY_RANGE)
-    labels = ", ".join(f"'{name}', {name}" for name in DIMENSIONS)
-    labelled = jobs.selectExpr("*", f"stack({len(DIMENSIONS)}, {labels}) AS (dimension, label)")
+    # A row without a job adds to no figure, and gives an empty board its total.
+    no_job = spark.sql("SELECT 'total' AS dimension")
+    labelled = by_dimension(jobs, DIMENSIONS).unionByName(no_job, allowMissingColumns=True)
+    figures = {"open_jobs": F.count("job_key"), **measures("new_jobs", "companies", *SALARY_RANGE)}
     groups = summarize(labelled, ["dimension", "label"], figures)
-    total = summarize(jobs, [], figures).selectExpr("'total'", "NULL", "*")
-    output = output or new_folder(spark, "dashboard")
-    return publish(groups.union(total), view, output)
+    return publish_table(groups, table, output) if table else publish(groups, view, output)
+
+
+def by_dimension(jobs: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each job once per `dimension`, with its value as `label`, and once more for the total."""
+    labels = ", ".join([*(f"'{name}', {name}" for name in dimensions), "'total', NULL"])
+    return jobs.selectExpr("*", f"stack({len(dimensions) + 1}, {labels}) AS (dimension, label)")
 
 
 def publish_open_jobs(
@@ -39,8 +54,8 @@ def publish_open_jobs(
     """Publish the open jobs as a view and as Parquet, CSV and JSON, and read each `target` back."""
     output = output or new_folder(spark, "open-jobs")
     jobs = Board(spark, data_dir).open_jobs(*JOB_FIELDS, "description")
-    stored = write_files(jobs, output, f"{view}.parquet")
-    copies = {fmt: write_files(stored, output, f"{view}.{fmt}", fmt) for fmt in ("csv", "json")}
+    stored = write_version(jobs, f"{output}/{view}.parquet")
+    copies = {fmt: write_version(stored, f"{output}/{view}.{fmt}", fmt) for fmt in ("csv", "json")}
     targets = {"view": publish(stored, view), "parquet": stored, **copies}
     labelled = (rows.selectExpr(f"'{name}' AS target", "*") for name, rows in targets.items())
     return reduce(DataFrame.union, labelled)

@@ -10,8 +10,8 @@ from boardwatch.functions.values import iso_date, plain_amount
 from boardwatch.operators.dedupe import dedupe_snapshot
 from boardwatch.plans.board import KEY
 from boardwatch.sources.dated import store_days
-from boardwatch.sources.publish import write_files
-from boardwatch.sources.tables import read_table, spread_small_scan
+from boardwatch.sources.formats import write_files
+from boardwatch.sources.tables import read_table
 from boardwatch.sources.workspace import new_folder, save
 
 # The columns of an export, in order, with the readers of those that are not text.
@@ -34,7 +34,7 @@ def ingest_export_files(spark: SparkSession, data_dir: str, output: str | None =
     `<output>/quarantine` as "malformed" or "invalid".
     """
     output = output or new_folder(spark, "exports")
-    lines = save(parse_export_lines(spread_small_scan(read_table(spark, data_dir, "export_lines"))))
+    lines = save(parse_export_lines(read_table(spark, data_dir, "export_lines")))
     rejected = lines.where("problem IS NOT NULL").drop(*EXPORT_LAYOUT)
     quarantine = write_files(rejected, output, "quarantine")
     valid = lines.where("problem IS NULL").select("line_id", *EXPORT_LAYOUT)

@@ -17,7 +17,7 @@ from boardwatch.operators.extract import Pattern, Tag, extract_fields, extract_l
 from boardwatch.operators.keys import assign_key
 from boardwatch.plans.site import FIELD_SELECTORS, JOB_LINK, complete_pages
 from boardwatch.sources.pages import archive_pages, read_pages
-from boardwatch.sources.tables import read_table, spread_small_scan
+from boardwatch.sources.tables import read_table
 from boardwatch.sources.workspace import new_folder
 
 DETAIL_SELECTORS = {
@@ -78,7 +78,7 @@ def extract_detail_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pattern_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that have no element of their own, found in every fetched page by text patterns."""
-    pages = spread_small_scan(read_table(spark, data_dir, "job_pages").select("page_id", "html"))
+    pages = read_table(spark, data_dir, "job_pages").select("page_id", "html")
     records = extract_fields(pages, PATTERN_SELECTORS)
     return records.withColumn("years_required", F.col("years_required").cast("int")).distinct()
 
@@ -102,7 +102,7 @@ def extract_embedded_job_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_other_site_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title, heading, language and link count of another site's pages, cut-off ones included."""
-    pages = spread_small_scan(read_table(spark, data_dir, "pages").select("page_id", "html"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "html")
     links = F.expr("CAST(coalesce(array_size(links), 0) AS BIGINT)")
     return extract_fields(pages, ARTICLE_SELECTORS).withColumn("links", links)
 

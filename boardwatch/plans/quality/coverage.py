@@ -21,7 +21,7 @@ from boardwatch.plans.site import (
     listed_jobs,
 )
 from boardwatch.sources.dated import store_days
-from boardwatch.sources.publish import write_files
+from boardwatch.sources.formats import write_files
 from boardwatch.sources.tables import read_table
 from boardwatch.sources.workspace import new_folder, save
 

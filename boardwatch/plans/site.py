@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.operators.extract import Tag, extract_links
 from boardwatch.operators.keys import assign_key
-from boardwatch.sources.tables import JOB_FIELDS, spread_small_scan
+from boardwatch.sources.tables import JOB_FIELDS
 
 FIELD_SELECTORS = {name: Tag(css_class=name) for name in JOB_FIELDS}
 JOB_LINK = Tag("a", "job")
@@ -29,7 +29,7 @@ def fetch_problem() -> Column:
 
 def complete_pages(fetches: DataFrame, *columns: str) -> DataFrame:
     """The `html` and the given columns of the complete pages, ready for extraction."""
-    return spread_small_scan(fetches.where(IS_COMPLETE).select(*columns, "html"))
+    return fetches.where(IS_COMPLETE).select(*columns, "html")
 
 
 def listed_jobs(listing_pages: DataFrame, *columns: str) -> DataFrame:

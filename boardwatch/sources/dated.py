@@ -7,7 +7,6 @@ date replaces that date and no other, so any run can be repeated. One writer at
 from __future__ import annotations
 
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +18,6 @@ from boardwatch.sources.files import Folder
 from boardwatch.sources.formats import read_options, write_options
 
 DATE = "snapshot_date"
-_MARKER_THREADS = 8
 
 
 def write_days(
@@ -50,15 +48,25 @@ def write_days(
         .save(str(root), fmt, **write_options(fmt))
     )
     written = Calendar(seen.get["days"])
+    finish_days(rows, root, written, Calendar(even_if_empty) - written, unfinished, column, fmt)
+    return written
+
+
+def finish_days(
+    rows: DataFrame,
+    root: str,
+    written: Calendar,
+    empty: Calendar,
+    unfinished: Iterable[date] = (),
+    column: str = DATE,
+    fmt: str = "parquet",
+) -> None:
+    """After `rows` were written, replace the `empty` dates by nothing and mark the dates complete."""
     folder = Folder(rows.sparkSession, root)
-    empty = Calendar(even_if_empty) - written
     for name in (f"{column}={day}" for day in empty):
         if folder.has(name):
             rows.drop(column).limit(0).write.save(folder.child(name), fmt, "overwrite")
-    complete = (f"{column}={day}" for day in (written | empty) - unfinished)
-    with ThreadPoolExecutor(_MARKER_THREADS) as pool:
-        list(pool.map(folder.mark_complete, complete))
-    return written
+    folder.mark_complete(f"{column}={day}" for day in (written | empty) - unfinished)
 
 
 def completed_days(spark: SparkSession, root: str, column: str = DATE) -> Calendar:

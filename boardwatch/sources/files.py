@@ -6,10 +6,13 @@ They go through Hadoop's file system, so they work wherever Spark can write. Non
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 SUCCESS = "_SUCCESS"
+_MARKER_THREADS = 8
 
 
 def glob_literal(path: str) -> str:
@@ -36,15 +39,19 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.child(name)))
 
-    def size(self) -> int:
-        """The bytes stored under the path."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def mark_complete(self, names: Iterable[str]) -> None:
+        def mark(name: str) -> None:
+            self._files.create(self._hadoop_path(self.child(f"{name}/{SUCCESS}")), True).close()
 
-    def mark_complete(self, name: str) -> None:
-        self._files.create(self._hadoop_path(self.child(f"{name}/{SUCCESS}")), True).close()
+        with ThreadPoolExecutor(_MARKER_THREADS) as pool:
+            list(pool.map(mark, names))
 
     def completed(self, label: str) -> list[str]:
         """The values of all complete subfolders named `label=value`."""
-        pattern = self._hadoop_path(f"{glob_literal(self.path)}/{label}=*/{SUCCESS}")
-        markers = (status.getPath().toString() for status in self._files.globStatus(pattern) or ())
-        return [marker.split("/")[-2].removeprefix(f"{label}=") for marker in markers]
+        return [name.removeprefix(f"{label}=") for (name,) in self.complete_paths(f"{label}=*")]
+
+    def complete_paths(self, pattern: str) -> list[list[str]]:
+        """The complete folders that match a glob, each as the names that lead to it."""
+        glob = self._hadoop_path(f"{glob_literal(self.path)}/{pattern}/{SUCCESS}")
+        markers = (status.getPath().toString() for status in self._files.globStatus(glob) or ())
+        return [marker.split("/")[-2 - pattern.count("/") : -1] for marker in markers]

@@ -1,9 +1,11 @@
-"""File options under which every value comes back exactly as it was written."""
+"""Files, and the options under which every value comes back exactly as it was written."""
 
 from __future__ import annotations
 
 from uuid import uuid4
 
+from pyspark.sql import DataFrame
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # RFC 4180 with a header. A null is an empty field and the empty string is "". Naming the line
@@ -33,3 +35,10 @@ def read_options(fmt: str) -> dict[str, str]:
         return {}
     # Spark reads "" as null too, unless some text that never occurs is declared to be the null.
     return {**_CSV, "multiLine": "true", "nullValue": uuid4().hex}
+
+
+def write_files(rows: DataFrame, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Write rows as `<folder>/<name>`, leaving the rest of `folder` alone, and read them back."""
+    path = f"{folder}/{name}"
+    rows.write.save(path, fmt, "overwrite", **write_options(fmt))
+    return rows.sparkSession.read.load(path, fmt, rows.schema, **read_options(fmt))

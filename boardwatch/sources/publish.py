@@ -1,27 +1,49 @@
-"""Make results available to a dashboard, as files and under a name that SQL can query."""
+"""Make results available to a dashboard, as files and under a name that SQL can query.
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
+Files are written as a new version, and the name moves to them only once they are complete. A
+refresh that fails therefore leaves the earlier publication as it was.
+"""
 
-from boardwatch.sources.formats import read_options, write_options
+from __future__ import annotations
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-def write_files(rows: DataFrame, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Write rows as `<folder>/<name>`, leaving the rest of `folder` alone, and read them back."""
-    path = f"{folder}/{name}"
-    rows.write.save(path, fmt, "overwrite", **write_options(fmt))
-    return rows.sparkSession.read.load(path, fmt, rows.schema, **read_options(fmt))
+from boardwatch.sources.versioned import latest_path, write_version
 
 
 def publish(
     rows: DataFrame, name: str, folder: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Publish rows as the view `name`, replacing an earlier publication, and return the view.
+    """Publish rows as the session's view `name`, replacing an earlier one, and return the view.
 
-    With a `folder` the rows are first written there as `<name>.<fmt>`. The view then reads those
-    files, so that querying it does not compute them again.
+    With a `folder` the rows are first written there as the next version of `<name>.<fmt>`. The
+    view then reads those files, so that querying it does not compute them again.
     """
-    published = rows if folder is None else write_files(rows, folder, f"{name}.{fmt}", fmt)
+    published = rows if folder is None else write_version(rows, f"{folder}/{name}.{fmt}", fmt)
     published.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def publish_table(rows: DataFrame, name: str, folder: str) -> DataFrame:
+    """Like `publish`, but as a Parquet table that lasts as long as the session's catalog does."""
+    spark, root = rows.sparkSession, f"{folder}/{name}.parquet"
+    write_version(rows, root)
+    return point_table(spark, name, latest_path(spark, root), rows.schema)
+
+
+def point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> DataFrame:
+    """Make the catalog table `name` read the Parquet files in `path`, in one step.
+
+    The table is external, so no file is ever removed with it. The name must be free, or belong to
+    such a table with the same columns.
+    """
+    if not spark.catalog.tableExists(name):
+        return spark.catalog.createTable(name, path, "parquet", schema.toNullable())
+    same_columns = spark.table(name).schema.simpleString() == schema.simpleString()
+    if spark.catalog.getTable(name).tableType != "EXTERNAL" or not same_columns:
+        raise ValueError(f"{name} is taken by a view, a managed table or other columns")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

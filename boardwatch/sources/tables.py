@@ -5,10 +5,12 @@ A table is a Parquet file, or a folder of them, named `<data_dir>/<table>.parque
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boardwatch.days import Calendar
 from boardwatch.sources.files import Folder, glob_literal
 
 # The fields that describe a job, and that are compared from day to day.
@@ -40,8 +42,6 @@ SCHEMAS = {
     "events": "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type STRING, value DOUBLE",
 }
 
-# Parquet's default row group, the smallest unit that a scan can hand to a task.
-_ROW_GROUP_BYTES = 128 << 20
 # About a terabyte, so that a long backlog is committed in steps.
 _FILES_PER_BATCH = 10_000
 
@@ -51,6 +51,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_table_on(spark: SparkSession, data_dir: str, name: str, days: Iterable[date]) -> DataFrame:
+    """Read some dates of an input table. If it is laid out by date, no other folder is listed."""
+    days, table = Calendar(days), Folder(spark, f"{data_dir}/{name}.parquet")
+    folders = list(filter(table.has, (f"snapshot_date={day}" for day in days)))
+    if not folders:
+        return read_table(spark, data_dir, name).where(days.holds())
+    reader = spark.read.schema(SCHEMAS[name]).option("basePath", table.path)
+    return reader.parquet(*map(table.child, folders))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -61,20 +71,3 @@ def stream_table(
         path = f"{glob_literal(str(data_dir))}/{{{name}}}.parquet"
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch or _FILES_PER_BATCH)
     return reader.schema(SCHEMAS[name]).parquet(path)
-
-
-def spread_small_scan(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan that is too small to be split out to all cores, ahead of costly work per row.
-
-    Anything larger than one row group is left alone, so bulk data is never shuffled for this. A
-    stream has no size of its own, and is spread only if `sized_like`, its table, is small.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    scan = rows if sized_like is None else sized_like
-    # The file list stays in the JVM, since it can be very long.
-    files = () if scan.isStreaming else scan._jdf.inputFiles()
-    sizes = (Folder(spark, unquote(uri)).size() for uri in files)
-    if 0 < len(files) < cores and sum(sizes) < _ROW_GROUP_BYTES:
-        return rows.repartition(cores)
-    return rows

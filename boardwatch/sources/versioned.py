@@ -1,4 +1,4 @@
-"""Tables that are rewritten from their own content, such as the target of a merge.
+"""Tables that must stay readable while they are replaced, such as the target of a merge.
 
 Each write goes to a new folder, `<root>/version=<n>`, and readers take the latest complete one.
 A write that stops halfway therefore loses nothing. One writer at a time is assumed.
@@ -9,19 +9,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from boardwatch.sources.files import Folder
-from boardwatch.sources.publish import write_files
+from boardwatch.sources.formats import write_files
 
 
-def write_version(rows: DataFrame, root: str) -> DataFrame:
+def write_version(rows: DataFrame, root: str, fmt: str = "parquet") -> DataFrame:
     """Store rows as the next version of a table, and return them as read back."""
-    return write_files(rows, root, f"version={_latest(Folder(rows.sparkSession, root)) + 1}")
+    return write_files(rows, root, f"version={_latest(Folder(rows.sparkSession, root)) + 1}", fmt)
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of a table, or None if it was never written."""
+    """The latest complete version of a Parquet table, or None if it was never written."""
+    path = latest_path(spark, root)
+    return spark.read.parquet(path) if path else None
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """The folder of a table's latest complete version."""
     folder = Folder(spark, root)
     version = _latest(folder)
-    return spark.read.parquet(folder.child(f"version={version}")) if version else None
+    return folder.child(f"version={version}") if version else None
 
 
 def _latest(folder: Folder) -> int:

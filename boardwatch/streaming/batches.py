@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boardwatch.days import Calendar
 from boardwatch.operators.diff import new_items
 from boardwatch.sources.files import Folder
-from boardwatch.sources.publish import write_files
+from boardwatch.sources.formats import write_files
 
 # No row is ever too late, so state never expires and would outgrow the executors' heaps.
 _STATE_ON_DISK = {
@@ -82,13 +83,7 @@ class BatchTable:
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The table as of all batches, or of those numbered below `before`."""
-
-        def numbers(label: str) -> list[int]:
-            return [number for number in map(int, self._folder.completed(label)) if number < before]
-
-        base = max(numbers("through"), default=-1)
-        parts = [f"through={base}"] if base >= 0 else []
-        parts += [f"batch={number}" for number in numbers("batch") if number > base]
+        parts = _current_parts((name for (name,) in self._folder.complete_paths("*")), before)
         rows = self._scan(parts)
         return self._fold(rows) if self._fold and len(parts) > 1 else rows
 
@@ -96,6 +91,87 @@ class BatchTable:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder.child, parts))
 
 
+class DatedBatchTable:
+    """A `BatchTable` for each value of the date `column`, kept as `<root>/on=<date>/batch=<n>`.
+
+    A batch writes, reads and compacts only the dates that it touches. A date is compacted once it
+    has `compact_every` folders. `fold` must not combine rows of different dates.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        column: str,
+        fold: Callable[[DataFrame], DataFrame],
+        compact_every: int = 16,
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, root)
+        self._schema = schema
+        self._column = column
+        self._fold = fold
+        self._compact_every = compact_every
+
+    def add(self, rows: DataFrame, batch: int) -> tuple[DataFrame, Calendar]:
+        """Store a batch's rows, and return them as read back, together with their dates."""
+        days = self._write(self._fold(rows), "batch", batch)
+        # Only earlier batches are compacted, since this one may yet be delivered again.
+        earlier = self._parts(days if batch else Calendar(), before=batch)
+        if crowded := Calendar(day for day in earlier if len(earlier[day]) >= self._compact_every):
+            self._write(self.read(crowded, before=batch), "through", batch - 1)
+        return self._scan([f"on={day}/batch={batch}" for day in days]), days
+
+    def read(self, days: Calendar | None = None, before: float = float("inf")) -> DataFrame:
+        """The rows of `days`, or of all dates, from the batches numbered below `before`."""
+        parts = self._parts(days, before).values()
+        rows = self._scan([part for of_day in parts for part in of_day])
+        return self._fold(rows) if any(len(of_day) > 1 for of_day in parts) else rows
+
+    def _write(self, rows: DataFrame, label: str, number: int) -> Calendar:
+        seen = Observation()
+        (
+            rows.hint("rebalance", self._column)
+            .observe(seen, F.collect_set(self._column).alias("days"))
+            .withColumns({"on": F.col(self._column), label: F.lit(number)})
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(self._folder.path, "overwrite", partitionBy=["on", label])
+        )
+        days = Calendar(seen.get["days"])
+        self._folder.mark_complete(f"on={day}/{label}={number}" for day in days)
+        return days
+
+    def _parts(self, days: Calendar | None, before: float) -> dict[date, list[str]]:
+        """The folders that make up each date."""
+        if days is not None and not days:
+            return {}
+        wanted = "*" if days is None else f"{{{','.join(map(str, days))}}}"
+        stored = defaultdict(list)
+        for dated, name in self._folder.complete_paths(f"on={wanted}/*"):
+            stored[dated].append(name)
+        return {
+            date.fromisoformat(dated.removeprefix("on=")): [
+                f"{dated}/{name}" for name in _current_parts(names, before)
+            ]
+            for dated, names in stored.items()
+        }
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder.child, parts))
+
+
+def _current_parts(names: Iterable[str], before: float) -> list[str]:
+    """Of complete folders numbered below `before`, the last compaction and the batches after it."""
+    numbers = {"through": [], "batch": []}
+    for label, number in (name.split("=") for name in names):
+        if int(number) < before:
+            numbers[label].append(int(number))
+    base = max(numbers["through"], default=-1)
+    compacted = [f"through={base}"] if base >= 0 else []
+    return compacted + [f"batch={number}" for number in numbers["batch"] if number > base]
+
+
 class FetchLog:
     """The rows that a stream has delivered, for looking up by the time of their `fetched_at`.
 
@@ -105,22 +181,23 @@ class FetchLog:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        self._table = BatchTable(spark, root, StructType(list(schema)).add("day", "date"))
+        dated = StructType(list(schema)).add("day", "date")
+        self._table = DatedBatchTable(spark, root, dated, "day", lambda rows: rows.distinct())
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch, and return its distinct rows that no earlier batch delivered."""
-        dated = rows.distinct().withColumn("day", F.col("fetched_at").cast("date"))
-        # Sorted files have narrow date statistics, by which later scans skip them.
-        stored = self._table.add(dated.sortWithinPartitions("day"), batch).drop("day")
-        return new_items(stored, self.earlier(stored, batch), stored.columns) if batch else stored
+        stored, days = self._table.add(rows.withColumn("day", F.to_date("fetched_at")), batch)
+        if batch:
+            stored = new_items(stored, self._table.read(days, before=batch), stored.columns)
+        return stored.drop("day")
 
-    def earlier(self, rows: DataFrame, batch: int, within: timedelta = timedelta()) -> DataFrame:
+    def earlier(self, rows: DataFrame, batch: int, within: timedelta) -> DataFrame:
         """The distinct rows from before `batch` on all dates that lie `within` reach of `rows`."""
         reach = ceil(within / timedelta(days=1))
         days = Calendar.of(rows.selectExpr("date(fetched_at) AS day"), "day") if batch else ()
         near = Calendar(day + timedelta(n) for day in days for n in range(-reach, reach + 1))
-        return self._table.read(before=batch).where(near.holds("day")).drop("day").distinct()
+        return self._table.read(near, before=batch).drop("day")
 
     def read(self) -> DataFrame:
         """All distinct rows."""
-        return self._table.read().drop("day").distinct()
+        return self._table.read().drop("day")

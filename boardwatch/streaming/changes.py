@@ -15,7 +15,7 @@ from boardwatch.sources.publish import publish
 from boardwatch.sources.tables import read_table, stream_table
 from boardwatch.sources.versioned import read_latest, write_version
 from boardwatch.sources.workspace import new_folder
-from boardwatch.streaming.batches import BatchTable, drain
+from boardwatch.streaming.batches import BatchTable, DatedBatchTable, drain
 
 
 def stream_current_jobs(
@@ -60,11 +60,11 @@ def stream_change_counts(
         "IF(change_type = 'removed', before_row.location, after_row.location) AS location",
     )
     counted = partial(dedupe_snapshot, keys=KEY, order_by=["change_id"])
-    table = BatchTable(spark, f"{output}/entries", entries.schema, counted)
+    table = DatedBatchTable(spark, f"{output}/entries", entries.schema, "snapshot_date", counted)
     places = read_table(spark, data_dir, "places")
 
     def count(days: Calendar) -> DataFrame:
-        placed = table.read().where(days.holds()).join(places, "location", "left")
+        placed = table.read(days).join(places, "location", "left")
         return summarize(placed, ["snapshot_date", "country"], count_kinds())
 
     def published() -> DataFrame:
@@ -72,7 +72,7 @@ def stream_change_counts(
         return count(Calendar()) if counts is None else counts
 
     def recount(rows: DataFrame, batch: int) -> None:
-        touched = Calendar.of(table.add(counted(rows), batch))
+        _, touched = table.add(rows, batch)
         counts = published().where(~touched.holds()).union(count(touched))
         publish(write_version(counts, f"{output}/counts"), view)
 

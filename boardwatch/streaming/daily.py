@@ -6,7 +6,8 @@ batches. The stream therefore carries the markers, each of which says that a day
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,22 @@ from boardwatch.days import Calendar
 from boardwatch.operators.diff import ADDED, REMOVED
 from boardwatch.plans.daily.change_log import flat_entries
 from boardwatch.plans.daily.run import DailyConfig, DailyRun
-from boardwatch.sources.tables import read_table, stream_table
+from boardwatch.sources.tables import read_table_on, stream_table
 from boardwatch.sources.workspace import new_folder
 from boardwatch.streaming.batches import drain
 
 
-def run_daily(markers: DataFrame, read_pages: Callable[[], DataFrame], run: DailyRun) -> None:
+def run_daily(
+    markers: DataFrame, read_pages: Callable[[Calendar], DataFrame], run: DailyRun
+) -> None:
     """Run every day named by a marker that is not yet finished, then stop.
 
-    `read_pages` is called for each batch, so that it sees the files that have landed meanwhile.
+    `read_pages` is called with each batch's days, so that it sees the files that have just landed.
     """
 
     def run_marked_days(batch: DataFrame, _: int) -> None:
-        run.run_days(read_pages(), Calendar.of(batch))
+        days = Calendar.of(batch)
+        run.run_days(read_pages(days), days)
 
     drain(markers, run_marked_days, f"{run.output}/checkpoint")
 
@@ -37,10 +41,13 @@ def incremental_daily_run(
     output: str | None = None,
     files_per_batch: int | None = None,
     database_url: str | None = None,
+    database_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Process the newly marked days, and return the log of all added and removed jobs."""
-    config = DailyConfig(kinds=(ADDED, REMOVED), database_url=database_url)
+    config = DailyConfig(
+        kinds=(ADDED, REMOVED), database_url=database_url, database_options=database_options
+    )
     run = DailyRun(spark, output or new_folder(spark, "incremental-run"), config)
     markers = stream_table(spark, data_dir, "capture_markers", files_per_batch)
-    run_daily(markers, lambda: read_table(spark, data_dir, "job_pages"), run)
+    run_daily(markers, partial(read_table_on, spark, data_dir, "job_pages"), run)
     return flat_entries(run.changes()).drop("company", "location", "salary", "posted_date")

@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.functions.times import seconds_between, time_slot
+from boardwatch.operators.joins import grid_join
 from boardwatch.operators.keys import assign_key
 from boardwatch.operators.summarize import summarize
 from boardwatch.plans.site import IS_COMPLETE, listed_jobs
-from boardwatch.sources.tables import read_table, spread_small_scan, stream_table
-from boardwatch.sources.workspace import new_folder
+from boardwatch.sources.tables import stream_table
+from boardwatch.sources.workspace import new_folder, save
 from boardwatch.streaming.batches import BatchTable, FetchLog, drain
 
 _WINDOW_SCHEMA = "window_start TIMESTAMP_NTZ, fetches BIGINT, failures BIGINT"
 _MATCH_SCHEMA = "listing_page_id BIGINT, job_key STRING, detail_page_id BIGINT, wait_seconds BIGINT"
+# A task matches at most about this many of a job's listings with as many of its detail pages.
+_HOT_FETCHES = 1000
 
 
 def stream_fetch_windows(
@@ -58,10 +61,7 @@ def stream_listing_detail_match(
     """
     output = output or new_folder(spark, "listing-matches")
     wait = timedelta(hours=hours)
-    listings = spread_small_scan(
-        stream_table(spark, data_dir, "listing_pages", files_per_batch),
-        sized_like=read_table(spark, data_dir, "listing_pages"),
-    )
+    listings = stream_table(spark, data_dir, "listing_pages", files_per_batch)
     pages = stream_table(spark, data_dir, "job_pages", files_per_batch)
     details, _ = assign_key(pages.where(IS_COMPLETE))
     both = (
@@ -73,7 +73,7 @@ def stream_listing_detail_match(
     matches = BatchTable(spark, f"{output}/matches", _MATCH_SCHEMA)
 
     def match_batch(rows: DataFrame, batch: int) -> None:
-        fresh = fetches.add(rows, batch)
+        fresh = save(fetches.add(rows, batch))
         near = fetches.earlier(fresh, batch, within=wait)
         matches.add(_match(fresh, fresh.union(near), wait).union(_match(near, fresh, wait)), batch)
 
@@ -97,8 +97,9 @@ def _match(listings: DataFrame, details: DataFrame, wait: timedelta) -> DataFram
         F.explode(F.array(slot, slot + 1)).alias("slot"),
     )
     listed_at, fetched_at = F.col("listed_at"), F.col("fetched_at")
+    fetched = details.where("NOT is_listing").withColumn("slot", slot)
     return (
-        waiting.join(details.where("NOT is_listing").withColumn("slot", slot), ["job_key", "slot"])
+        grid_join(waiting, fetched, ["job_key", "slot"], ("listing_page_id", "page_id"), _HOT_FETCHES)
         .where(fetched_at.between(listed_at, listed_at + F.lit(wait)))
         .select(
             "listing_page_id",

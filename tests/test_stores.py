@@ -8,7 +8,7 @@ from boardwatch.days import Calendar
 from boardwatch.sources.dated import completed_days, read_days, write_days
 from boardwatch.sources.formats import FORMATS
 from boardwatch.sources.pages import archive_pages, read_pages
-from boardwatch.sources.publish import publish
+from boardwatch.sources.publish import publish, publish_table
 from boardwatch.sources.snapshots import (
     EmptySnapshotError,
     MissingSnapshotError,
@@ -16,7 +16,7 @@ from boardwatch.sources.snapshots import (
     record_changes,
     write_snapshot,
 )
-from boardwatch.sources.tables import SCHEMAS
+from boardwatch.sources.tables import SCHEMAS, read_table_on
 from boardwatch.sources.versioned import read_latest, write_version
 from boardwatch.sources.workspace import new_folder, save_and_count
 from tests.support import assert_rows, day, frame
@@ -98,6 +98,32 @@ def test_a_publication_replaces_the_last_and_keeps_every_value(spark, tmp_path,
     assert (tmp_path / "notes.txt").exists()
 
 
+@pytest.mark.parametrize("publisher", [publish, publish_table])
+def test_a_failed_refresh_leaves_the_publication_readable(spark, tmp_path, publisher):
+    name, folder = f"by_{publisher.__name__}", f"{tmp_path}/it's published"
+    publisher(spark.range(1), name, folder)
+    with pytest.raises(Exception, match="stopped"):
+        publisher(failing(spark), name, folder)
+    assert_rows(spark.table(name), [(0,)])
+    assert_rows(publisher(spark.range(5, 6), name, folder), [(5,)])
+    assert spark.newSession().catalog.tableExists(name) == (publisher is publish_table)
+
+
+def test_a_table_of_another_kind_is_never_taken_over(spark, tmp_path):
+    spark.range(1).write.saveAsTable("kept_by_hand")
+    with pytest.raises(ValueError, match="is taken"):
+        publish_table(spark.range(2), "kept_by_hand", tmp_path)
+    assert_rows(spark.table("kept_by_hand"), [(0,)])
+
+
+def test_only_the_wanted_dates_of_a_table_are_listed(spark, tmp_path):
+    pages = frame(spark, SCHEMAS["job_pages"], [(n, day(n)) for n in (1, 2, 3)])
+    archive_pages(pages, f"{tmp_path}/job_pages.parquet")
+    some = read_table_on(spark, tmp_path, "job_pages", [day(2), day(9)])
+    assert_rows(some.select("page_id", "snapshot_date"), [(2, day(2))])
+    assert len(some.inputFiles()) == 1
+
+
 def test_a_failed_write_leaves_the_latest_version(spark, tmp_path):
     assert read_latest(spark, tmp_path) is None
     write_version(spark.range(1), tmp_path)

@@ -4,10 +4,11 @@ from functools import partial
 
 import pytest
 
+from boardwatch.days import Calendar
 from boardwatch.operators.dedupe import last_rows
 from boardwatch.plans.daily.run import DailyRun
 from boardwatch.streaming import changes, daily, fetches, sightings, sql
-from boardwatch.streaming.batches import BatchTable, drain
+from boardwatch.streaming.batches import BatchTable, DatedBatchTable, drain
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_matches_sql,
@@ -109,3 +110,17 @@ def test_a_batch_table_compacts_and_survives_repeated_batches(spark, tmp_path):
     assert_rows(table.read(), [(0, 3), (1, 4), (2, 2)])
     assert_rows(table.read(before=3), [(0, 0), (1, 1), (2, 2)])
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"through=3", "batch=4"}
+
+
+def test_after_many_batches_a_date_is_read_from_its_own_few_files(spark, tmp_path):
+    schema = "day DATE, n INT"
+    table = DatedBatchTable(spark, tmp_path, schema, "day", lambda rows: rows.distinct(), 4)
+    for batch in sorted([*range(40), 16, 39]):
+        table.add(frame(spark, schema, [(day(batch % 4), batch)]), batch)
+    one_day = table.read(Calendar([day(0)]))
+    assert_rows(one_day, [(day(0), batch) for batch in range(0, 40, 4)])
+    assert sorted(path.split("/")[-3:-1] for path in one_day.inputFiles()) == [
+        [f"on={day(0)}", part] for part in ("batch=28", "batch=32", "batch=36", "through=27")
+    ]
+    assert table.read().count() == 40
+    assert table.read(before=20).count() == 20
