@@ -4,51 +4,79 @@ The filter is split into blocks of eight 64-bit words, one row each. A key belon
 and sets one bit in each word, so building is an aggregation and probing an equi-join. At 20 bits a
 key, about 3 in 10,000 absent keys are taken for present. See Putze, Sanders and Singler, "Cache-,
 hash- and space-efficient Bloom filters" (2007).
+
+A filter that is full gets another layer of at least twice the size, so the error grows only with
+the logarithm of the number of keys. See Almeida et al., "Scalable Bloom filters" (2007).
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.sources.workspace import save_and_count
+
 BITS_PER_KEY = 20
 _WORDS = range(8)
 
 
+class _Layer(NamedTuple):
+    """A layer has room for `capacity` keys, which also names it, and holds `keys` of them."""
+
+    capacity: int
+    keys: int
+
+    @property
+    def blocks(self) -> int:
+        return self.capacity * BITS_PER_KEY // (64 * len(_WORDS)) + 1
+
+
 def build_bloom_filter(rows: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Summarize the values of `key` in a filter with room for `capacity` keys."""
-    blocks = capacity * BITS_PER_KEY // (64 * len(_WORDS)) + 1
-    return _merged(_key_bits(rows, key, blocks))
+    """Summarize the values of `key`, of which there are about `capacity`."""
+    layer = _Layer(capacity, capacity)
+    return _merged(_key_bits(rows, key, layer), layer)
 
 
 def extend_bloom_filter(bloom_filter: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Add more keys to a filter that is not empty. Adding a key again changes nothing."""
-    return _merged(bloom_filter.unionByName(_key_bits(rows, key, _size(bloom_filter))))
+    """Add any number of keys to a filter. Adding a key again changes nothing."""
+    fresh, count = save_and_count(certainly_absent(rows.select(key).distinct(), key, bloom_filter))
+    if not count:
+        return bloom_filter
+    top = max(_layers(bloom_filter), default=_Layer(0, 0))
+    if top.keys + count <= top.capacity:
+        layer = top._replace(keys=top.keys + count)
+    else:
+        layer = _Layer(2 * max(top.capacity, count), count)
+    in_layer = F.col("capacity") == layer.capacity
+    bits = bloom_filter.where(in_layer).drop(*layer._fields).union(_key_bits(fresh, key, layer))
+    return bloom_filter.where(~in_layer).unionByName(_merged(bits, layer))
 
 
 def certainly_absent(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
     """The rows whose key was certainly not among those the filter was built from."""
-    blocks = _size(bloom_filter)
-    if not blocks:
-        return rows
     a_bit_is_clear = " OR ".join(f"(coalesce(word_{w}, 0) & {_bit(w)}) = 0" for w in _WORDS)
-    probed = _hashed(rows, key, blocks).join(bloom_filter, "block", "left")
-    return probed.where(a_bit_is_clear).select(*rows.columns)
+    for layer in _layers(bloom_filter):
+        blocks = bloom_filter.where(F.col("capacity") == layer.capacity).drop(*layer._fields)
+        probed = _hashed(rows, key, layer.blocks).join(blocks, "block", "left")
+        rows = probed.where(a_bit_is_clear).select(*rows.columns)
+    return rows
 
 
-def _size(bloom_filter: DataFrame) -> int:
-    any_row = bloom_filter.select("blocks").first()
-    return any_row.blocks if any_row else 0
+def _layers(bloom_filter: DataFrame) -> list[_Layer]:
+    return [_Layer(*row) for row in bloom_filter.select(*_Layer._fields).distinct().collect()]
 
 
-def _key_bits(rows: DataFrame, key: str, blocks: int) -> DataFrame:
+def _key_bits(rows: DataFrame, key: str, layer: _Layer) -> DataFrame:
     words = (f"{_bit(word)} AS word_{word}" for word in _WORDS)
-    return _hashed(rows, key, blocks).selectExpr(f"{blocks}L AS blocks", "block", *words)
+    return _hashed(rows, key, layer.blocks).selectExpr("block", *words)
 
 
-def _merged(bits: DataFrame) -> DataFrame:
+def _merged(bits: DataFrame, layer: _Layer) -> DataFrame:
     words = (F.bit_or(f"word_{word}").alias(f"word_{word}") for word in _WORDS)
-    return bits.groupBy("blocks", "block").agg(*words)
+    sizes = {name: F.lit(value).cast("long") for name, value in layer._asdict().items()}
+    return bits.groupBy("block").agg(*words).withColumns(sizes)
 
 
 def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:

@@ -7,13 +7,14 @@ the item returns unchanged.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar, date_literal
 from boardwatch.operators.diff import diff_history
+from boardwatch.operators.joins import null_safe_join
 
 
 def build_versions(
@@ -36,32 +37,31 @@ def build_versions(
 
 
 def extend_versions(
-    history: DataFrame, snapshot: DataFrame, day: date, keys: Sequence[str], fields: Sequence[str]
+    history: DataFrame,
+    snapshots: DataFrame,
+    start: date,
+    calendar: Calendar,
+    keys: Sequence[str],
+    fields: Sequence[str],
 ) -> DataFrame:
-    """Merge the snapshot of `day`, which must not precede any date in `history`, into it.
+    """Redo `history` from `start` on, given only the `snapshots` of those dates of `calendar`.
 
-    The result equals a rebuild from all snapshots, and merging the same day again changes nothing.
-    Each row of the snapshot is lined up behind its key's versions, and opens a new one unless it
-    repeats the current one.
+    The result equals a rebuild from all snapshots. Whatever the history says from `start` on is
+    undone first, so days may be merged again, or late. The versions that were valid just before
+    stand in for the snapshot of the day before.
     """
-    today = date_literal(day)
-    values = F.struct(*fields).alias("values")
-    lined_up = history.select(*keys, "version_no", "valid_from", "valid_to", values).unionByName(
-        snapshot.select(*keys, today.alias("valid_from"), values), allowMissingColumns=True
-    )
-    timeline = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("version_no"))
-    current = F.expr("IF(valid_to IS NULL, `values`, NULL)")
-    compared = lined_up.select(
-        "*",
-        today.alias("today"),
-        F.lag("version_no", default=0).over(timeline).alias("previous_no"),
-        F.lag(current).over(timeline).eqNullSafe(F.col("values")).alias("repeats"),
-        F.lead("values").over(timeline).eqNullSafe(F.col("values")).alias("confirmed"),
-    )
-    return compared.where("NOT repeats").select(
-        *keys,
-        F.expr("coalesce(version_no, previous_no + 1) AS version_no"),
-        "valid_from",
-        F.expr("coalesce(valid_to, IF(version_no IS NULL OR confirmed, NULL, today)) AS valid_to"),
-        "values.*",
+    eve = start - timedelta(1)
+    earlier = history.where(F.col("valid_from") < start)
+    was_open = F.col("valid_to").isNull() | (F.col("valid_to") >= start)
+    on_eve = earlier.where(was_open).select(date_literal(eve).alias("snapshot_date"), *keys, *fields)
+    recent = snapshots.where(F.col("snapshot_date") >= start).select(on_eve.columns)
+    rebuilt = build_versions(on_eve.union(recent), calendar.between(start, None) | [eve], keys, fields)
+    past = earlier.groupBy(*keys).agg(
+        F.count_if(~was_open).cast("int").alias("_closed"), F.max("valid_from").alias("_since")
     )
+    continued = {
+        "version_no": F.expr("version_no + coalesce(_closed, 0)"),
+        "valid_from": F.expr(f"IF(valid_from = DATE'{eve}', _since, valid_from)"),
+    }
+    renumbered = null_safe_join(rebuilt, past, keys, "left").withColumns(continued)
+    return earlier.where(~was_open).unionByName(renumbered.drop("_closed", "_since"))

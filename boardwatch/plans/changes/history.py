@@ -9,6 +9,7 @@ from boardwatch.operators.spells import presence_spells
 from boardwatch.operators.summarize import on_every_day, summarize
 from boardwatch.operators.versions import build_versions, extend_versions
 from boardwatch.plans.board import KEY, Board
+from boardwatch.sources.ledger import MarkerLedger
 from boardwatch.sources.tables import JOB_FIELDS
 from boardwatch.sources.versioned import read_latest, write_version
 from boardwatch.sources.workspace import new_folder
@@ -17,22 +18,23 @@ from boardwatch.sources.workspace import new_folder
 def job_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Bring the history table in `output` up to date: one row per version of a job.
 
-    A new table is built from all days but the latest in one pass. Every day that a stored table
-    lacks is then merged into it, which reads only that day's snapshot. Days are only ever added at
-    the end: after a late or corrected day, build a new table.
+    Only the days that the table lacks are read, and all are merged in one pass. After a late or
+    corrected day, the table is redone from that day on.
     """
     output = output or new_folder(spark, "version-history")
     board = Board(spark, data_dir)
+    calendar = board.capture_days
+    ledger = MarkerLedger(f"{output}/markers", board.table("capture_markers"), calendar)
     history = read_latest(spark, output)
     if history is None:
-        past = board.capture_days - [board.capture_days.last]
-        versions = build_versions(board.daily_jobs(*JOB_FIELDS, days=past), past, KEY, JOB_FIELDS)
-        history, known_until = write_version(versions, output), past.last
+        history = build_versions(board.daily_jobs(*JOB_FIELDS), calendar, KEY, JOB_FIELDS)
+    elif start := ledger.first_unsettled():
+        recent = board.daily_jobs(*JOB_FIELDS, days=calendar.between(start, None))
+        history = extend_versions(history, recent, start, calendar, KEY, JOB_FIELDS)
     else:
-        known_until = history.selectExpr("max(greatest(valid_from, valid_to))").first()[0]
-    for day in board.capture_days.between(known_until, None) - [known_until]:
-        merged = extend_versions(history, board.jobs_on(day, *JOB_FIELDS), day, KEY, JOB_FIELDS)
-        history = write_version(merged, output)
+        return history
+    history = write_version(history, output)
+    ledger.settle()
     return history
 
 

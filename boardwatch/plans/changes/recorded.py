@@ -64,7 +64,9 @@ def compact_change_log(spark: SparkSession, data_dir: str, output: str | None =
         "IF(is_open, after_row, NULL) AS after_row",
         "entries",
     )
-    return store_days(net, output or new_folder(spark, "monthly-changes"), column="month_start")
+    output = output or new_folder(spark, "monthly-changes")
+    logged = Calendar.of(read_table(spark, data_dir, "logged_changes"))
+    return store_days(net, output, [day.replace(day=1) for day in logged], column="month_start")
 
 
 def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

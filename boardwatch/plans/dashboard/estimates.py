@@ -73,14 +73,14 @@ def approx_never_seen_jobs(
     """The open jobs that were never captured before, judged by a stored Bloom filter.
 
     A job that was seen is never returned; a few in ten thousand unseen ones are missed. With
-    `since`, the captures from that date on are added to the filter in `output`. Without it the
-    filter is built anew, which is due whenever the number of keys has grown by half.
+    `since`, the captures from that date on are added to the filter in `output`, which grows
+    as needed. Without it the filter is built anew.
     """
     output = output or new_folder(spark, "seen-jobs")
     board = Board(spark, data_dir)
     earlier = board.captures().where(F.col("snapshot_date") < date_literal(board.latest_day))
     stored = read_latest(spark, output) if since else None
-    if stored is None or stored.isEmpty():
+    if stored is None:
         keys = earlier.agg(F.approx_count_distinct("job_key")).first()[0]
         seen = build_bloom_filter(earlier, "job_key", capacity=keys)
     else:

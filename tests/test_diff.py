@@ -15,6 +15,7 @@ from boardwatch.operators.diff import (
 from boardwatch.operators.spells import presence_spells
 from boardwatch.operators.summarize import daily_change_counts
 from boardwatch.operators.versions import build_versions, extend_versions
+from boardwatch.sources.workspace import save
 from tests.support import assert_rows, day, frame, rows_of
 
 # The 3rd was missed, the 5th is empty, "e" was captured twice and "d" returns.
@@ -148,7 +149,6 @@ def test_merging_a_day_into_a_history_equals_a_rebuild_even_when_repeated(spark,
     snapshots = history_frame(spark, history)
     rebuilt = rows_of(build_versions(snapshots, CALENDAR, ["id"], ["v"]))
     versions = build_versions(snapshots, CALENDAR - [CALENDAR.last], ["id"], ["v"])
-    for _ in range(2):
-        latest = on(snapshots, CALENDAR.last)
-        versions = extend_versions(versions, latest, CALENDAR.last, ["id"], ["v"])
+    for start in CALENDAR.last, CALENDAR.last, CALENDAR.days[1]:
+        versions = save(extend_versions(versions, snapshots, start, CALENDAR, ["id"], ["v"]))
         assert_rows(versions, rebuilt)

@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from boardwatch.operators.bloom import build_bloom_filter, certainly_absent
+from boardwatch.operators.bloom import build_bloom_filter, certainly_absent, extend_bloom_filter
 from boardwatch.operators.sketches import frequent_values
 from boardwatch.plans.dashboard import estimates
 from boardwatch.plans.sql import CAPTURE_DAYS
+from boardwatch.sources.workspace import save
 from tests.support import assert_rows, captures, day, markers, rows_of, run_sql, write_tables
 
 
@@ -84,6 +85,17 @@ def test_the_bloom_filter_is_small_and_keeps_its_error_rate(spark):
     assert count >= 99_900
 
 
+def test_the_bloom_filter_keeps_its_error_rate_as_it_grows(spark):
+    bloom_filter = build_bloom_filter(spark.range(1000), "id", capacity=1000)
+    for keys in 1500, 2000, 2000, 5000, 30_000:
+        bloom_filter = save(extend_bloom_filter(bloom_filter, spark.range(keys), "id"))
+    absent = certainly_absent(spark.range(40_000), "id", bloom_filter)
+    lowest, count = absent.selectExpr("min(id)", "count(*)").first()
+    assert bloom_filter.select("capacity").distinct().count() == 4
+    assert lowest >= 30_000
+    assert count >= 9_950
+
+
 @pytest.mark.parametrize("job", [estimates.approx_distinct_jobs, estimates.approx_never_seen_jobs])
 def test_a_stored_summary_stands_in_for_captures_that_are_gone(spark, tmp_path, job):
     rows = captures(0, d1="abx", d2="bc", d3="cd", d4="abcde")
