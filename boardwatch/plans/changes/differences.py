@@ -11,7 +11,7 @@ from boardwatch.days import Calendar, date_literal
 from boardwatch.functions.text import clean_text, tag_set
 from boardwatch.operators.dedupe import dedupe_snapshot
 from boardwatch.operators.diff import ALL_KINDS, CHANGED, diff_history, diff_snapshots, new_items
-from boardwatch.operators.joins import salted_join
+from boardwatch.operators.joins import having_key, salted_join
 from boardwatch.operators.keys import assign_key
 from boardwatch.operators.summarize import daily_change_counts
 from boardwatch.plans.board import KEY, Board
@@ -20,7 +20,7 @@ from boardwatch.sources.workspace import save
 
 COMPOSITE_KEY = ("company", "title", "location")
 SCRAPED_FIELDS = ("title", "company", "location", "salary")
-EDITABLE_FIELDS = (*JOB_FIELDS, "seniority", "job_type", "description")
+SHORT_FIELDS = (*JOB_FIELDS, "seniority", "job_type")
 
 
 def diff_latest_snapshots(
@@ -105,18 +105,46 @@ def diff_any_keyed_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_level_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edit of a posting, as one row per field with its old and new value as text."""
+    """Every edit of a posting, as one row per field with its old and new value as text.
+
+    Descriptions are compared by their digests, and only those that changed are read again.
+    """
     board = Board(spark, data_dir)
-    jobs = board.daily_jobs(*EDITABLE_FIELDS)
-    values = ", ".join(
-        f"'{name}', CAST(before_row.{name} AS STRING), CAST(after_row.{name} AS STRING)"
-        for name in EDITABLE_FIELDS
+    digest = F.unhex(F.sha2("description", 256)).alias("description")
+    jobs = board.daily_jobs("page_id", *SHORT_FIELDS, digest)
+    timeline = Window.partitionBy(*KEY).orderBy("snapshot_date")
+    new = F.struct(*SHORT_FIELDS, "description")
+    edits = save(
+        board.capture_days.attach(jobs)
+        .select(
+            "snapshot_date",
+            *KEY,
+            (F.lag("snapshot_date").over(timeline) == F.col("prev_date")).alias("stayed"),
+            F.lag(new).over(timeline).alias("old"),
+            new.alias("new"),
+            F.array(F.lag("page_id").over(timeline), "page_id").alias("pages"),
+        )
+        .where("stayed AND old <> new")
+    )
+    values = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in SHORT_FIELDS)
+    per_field = f"stack({len(SHORT_FIELDS)}, {values}) AS (field_name, old_value, new_value)"
+    short = edits.selectExpr("snapshot_date", *KEY, per_field).where("NOT (old_value <=> new_value)")
+    return short.unionByName(_description_edits(edits, board.captures(board.capture_days)))
+
+
+def _description_edits(edits: DataFrame, captures: DataFrame) -> DataFrame:
+    sides = edits.where("NOT (old.description <=> new.description)").selectExpr(
+        "snapshot_date", *KEY, "posexplode(pages) AS (side, page_id)"
     )
-    per_field = f"stack({len(EDITABLE_FIELDS)}, {values}) AS (field_name, old_value, new_value)"
+    texts = having_key(captures.select("page_id", "description"), sides, "page_id").distinct()
     return (
-        diff_history(jobs, board.capture_days, KEY, EDITABLE_FIELDS, [CHANGED])
-        .selectExpr("snapshot_date", *KEY, per_field)
-        .where("NOT (old_value <=> new_value)")
+        sides.join(texts, "page_id")
+        .groupBy("snapshot_date", *KEY)
+        .agg(
+            F.lit("description").alias("field_name"),
+            F.min_by("description", "side").alias("old_value"),
+            F.max_by("description", "side").alias("new_value"),
+        )
     )
 
 

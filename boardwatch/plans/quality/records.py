@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from boardwatch.days import Calendar
 from boardwatch.operators.dedupe import dedupe_snapshot
-from boardwatch.operators.joins import salted_join
+from boardwatch.operators.joins import MAX_BROADCAST_BYTES, MAX_HOT_KEYS, ROWS_PER_SALT, salted_join
 from boardwatch.plans.board import KEY, Board
+from boardwatch.sources.dated import finish_days, read_days
 from boardwatch.sources.tables import JOB_FIELDS
-from boardwatch.sources.workspace import new_folder
+from boardwatch.sources.workspace import new_folder, save
 
 # The condition under which each rule is broken. A condition that is null breaks no rule.
 RULES = {
@@ -17,9 +21,11 @@ RULES = {
     "blank_title": "coalesce(trim(title), '') = ''",
     "bad_salary": "salary <= 0",
     "posted_in_future": "posted_date > snapshot_date",
-    "unknown_company": "company IS NOT NULL AND listed_company IS NULL",
-    "unknown_location": "location IS NOT NULL AND listed_location IS NULL",
+    "unknown_company": "unknown_company",
+    "unknown_location": "unknown_location",
 }
+# Page ids rise with arrival, so a range of this many of them makes a file of a good size.
+_PAGES_PER_FILE = 250_000
 
 
 def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,37 +40,73 @@ def dedupe_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("company", "posted_date")
 
 
-def validate_snapshots(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort all captures into `verdict=clean` and `verdict=quarantine` under `<output>/captures`.
+def validate_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """Sort the captures from `start` to `end` into a clean output and a quarantine.
 
-    Returns the quarantined captures with all the rules that they break. One write fills both
-    folders, by date, so each capture lands in exactly one of them.
+    They lie by date in `verdict=clean` and `verdict=quarantine` under `<output>/captures`, where
+    other dates stay as they are. Returns the quarantined captures with all the rules that they
+    break. Whole rows are shuffled once, which both removes copies and lays out the files.
     """
     path = f"{output or new_folder(spark, 'validation')}/captures"
     board = Board(spark, data_dir)
-    captures = board.table("job_snapshots")
-    failures = broken_rules(captures, board.table("companies"), board.table("places"))
-    # Whole rows meet their verdict by page, so they are never shuffled by company or location.
+    days = board.snapshot_days.between(start, end)
+    captures = board.table("job_snapshots").where(days.holds())
+    directories = {"company": board.table("companies"), "location": board.table("places")}
+    flagged = _thin_out_copies(captures)
+    for name, directory in directories.items():
+        flagged = _flag_unknown(flagged, captures.select(name), directory, name)
+    broken = ", ".join(f"IF({condition}, '{rule}', '')" for rule, condition in RULES.items())
+    seen = Observation()
     judged = (
-        captures.dropDuplicates(["page_id"])
-        .join(failures, "page_id", "left")
+        flagged.selectExpr(
+            *captures.columns,
+            f"nullif(array_remove(array({broken}), ''), array()) AS reasons",
+            f"page_id DIV {_PAGES_PER_FILE} AS file",
+        )
+        .repartition("snapshot_date", "file")
+        .dropDuplicates(["snapshot_date", "file", "page_id"])
         .withColumn("verdict", F.expr("IF(reasons IS NULL, 'clean', 'quarantine')"))
+        .drop("file")
+    )
+    (
+        judged.observe(seen, F.expr("collect_set(struct(verdict, snapshot_date)) AS folders"))
+        .write.option("partitionOverwriteMode", "dynamic")
+        .parquet(path, "overwrite", partitionBy=["verdict", "snapshot_date"])
     )
-    layout = ["verdict", "snapshot_date"]
-    judged.hint("rebalance", *layout).write.parquet(path, "overwrite", partitionBy=layout)
-    quarantine = spark.read.schema(judged.schema).parquet(path).where("verdict = 'quarantine'")
+    stored = judged.drop("verdict")
+    for verdict in "clean", "quarantine":
+        written = Calendar(day for folder, day in seen.get["folders"] if folder == verdict)
+        finish_days(stored, f"{path}/verdict={verdict}", written, empty=days - written)
+    quarantine = read_days(spark, f"{path}/verdict=quarantine", stored.schema, days)
     return quarantine.select("page_id", "snapshot_date", "job_key", "reasons")
 
 
-def broken_rules(captures: DataFrame, companies: DataFrame, places: DataFrame) -> DataFrame:
-    """One row per `page_id` that breaks any of `RULES`, with their names as `reasons`."""
-    verdicts = ", ".join(f"IF({broken}, '{rule}', '')" for rule, broken in RULES.items())
-    # The directory grows with the board, and one employer can hold many of the captures.
-    directory = companies.selectExpr("company", "true AS listed_company")
-    return (
-        salted_join(captures, directory, ["company"], spread_by="page_id", how="left")
-        .join(places.selectExpr("location", "true AS listed_location"), "location", "left")
-        .where(" OR ".join(f"({broken})" for broken in RULES.values()))
-        .selectExpr("page_id", f"array_remove(array({verdicts}), '') AS reasons")
-        .dropDuplicates(["page_id"])
+def _thin_out_copies(captures: DataFrame) -> DataFrame:
+    """Keep one copy of each page that has so many that they would burden a single task."""
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    placed = captures.withColumn("place", place)
+    hot = (
+        placed.groupBy("page_id")
+        .agg(F.count("*").alias("copies"), F.min("place").alias("kept"))
+        .where(F.col("copies") > ROWS_PER_SALT)
+        .orderBy(F.desc("copies"), "page_id")
+        .limit(MAX_HOT_KEYS)
     )
+    known = placed.join(F.broadcast(hot), "page_id", "left")
+    return known.where("kept IS NULL OR kept = place").select(captures.columns)
+
+
+def _flag_unknown(rows: DataFrame, values: DataFrame, directory: DataFrame, name: str) -> DataFrame:
+    """Add `unknown_<name>`. Only distinct values meet the directory, which grows with the board."""
+    unknown = values.dropna().distinct().join(directory, name, "left_anti")
+    unknown = save(unknown.withColumn(f"unknown_{name}", F.lit(True)))
+    size = unknown.agg(F.sum(F.octet_length(name) + 64)).first()[0] or 0
+    if size <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(unknown), name, "left")
+    return salted_join(rows, unknown, [name], spread_by="page_id", how="left")

@@ -1,23 +1,54 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from boardwatch.operators import chains
+from boardwatch.operators.chains import follow_chains
+from boardwatch.operators.components import connected_components
+from boardwatch.operators.joins import grid_join
+from boardwatch.operators.summarize import rank_by_count
 from boardwatch.plans.changes import differences, history
+from boardwatch.plans.daily.run import daily_run_end_to_end
 from boardwatch.plans.dashboard import breakdowns, serving, trends
 from boardwatch.plans.extraction import pages
 from boardwatch.plans.identity import openings
+from boardwatch.plans.quality.records import validate_snapshots
 from boardwatch.plans.site import listed_jobs
 from boardwatch.plans.warehouse import merge
 from boardwatch.sources import tables
+from boardwatch.sources.workspace import save
 from tests.support import executed_plan, settings
 
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
+
+@pytest.fixture
+def writes(monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test."""
+    plans = []
+
+    def recording(write):
+        def record_and_write(writer, *arguments, **options):
+            plans.append(executed_plan(writer._df))
+            write(writer, *arguments, **options)
+
+        return record_and_write
+
+    for method in "save", "parquet":
+        monkeypatch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+    return plans
+
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(tables, "_ROW_GROUP_BYTES", 0)
+def nothing_is_small(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 
@@ -26,7 +57,6 @@ def nothing_is_small(spark, monkeypatch):
     ("job", "shuffles"),
     [
         (differences.diff_latest_snapshots, 2),
-        (differences.field_level_edits, 2),
         (history.job_listing_spells, 2),
         (serving.search_open_jobs, 2),
         (merge.reconcile_warehouse, 3),
@@ -67,19 +97,60 @@ def test_a_join_on_job_keys_does_not_compute_them_twice(spark, sample_data):
     assert executed_plan(joined).count("utm_") == 1
 
 
-def test_walks_that_converge_on_one_node_are_split_over_tasks(spark, monkeypatch):
-    plans, save_and_count = [], chains.save_and_count
+def test_a_daily_run_reads_the_day_before_for_its_keys_only(spark, sample_data, tmp_path, writes):
+    for number in 12, 13:
+        daily_run_end_to_end(spark, sample_data, date(2024, 3, number), tmp_path)
+    [comparison] = [plan for plan in writes if "LeftAnti" in plan]
+    assert "ReadSchema: struct<job_key:string>" in comparison
+    assert "Window" not in comparison
+
+
+def test_the_dashboard_scans_each_of_its_two_days_once(spark, sample_data, writes):
+    serving.dashboard_refresh(spark, sample_data)
+    assert [plan.count("FileScan") for plan in writes] == [2]
+
+
+def test_edits_are_found_without_shuffling_descriptions(spark, sample_data, writes):
+    differences.field_level_edits(spark, sample_data)
+    [comparison] = writes
+    assert comparison.count("- Exchange hashpartitioning") == 2
+    assert "sha2(" in comparison.rsplit("- Exchange hashpartitioning", 1)[1]
 
-    def record_plan(rows, condition):
-        plans.append(executed_plan(rows))
-        return save_and_count(rows, condition)
 
-    monkeypatch.setattr(chains, "save_and_count", record_plan)
-    small_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
+def test_validation_shuffles_whole_rows_once(spark, sample_data, writes):
+    validate_snapshots(spark, sample_data)
+    [whole_rows] = [plan for plan in writes if "description" in plan]
+    above_the_scan = whole_rows.split("FileScan")[0]
+    assert above_the_scan.count("Exchange") == 1
+
+
+def test_walks_that_converge_on_one_node_are_split_over_tasks(spark, writes):
     links = spark.range(30_000).selectExpr("id AS node", "IF(id > 0, 0L, -1L) AS target")
-    with settings(spark, small_partitions):
-        chains.follow_chains(links)
-    assert "skew=true" in plans[1]
+    with settings(spark, SMALL_PARTITIONS):
+        follow_chains(links)
+    assert "skew=true" in writes[1]
+
+
+def test_the_edges_of_a_hub_are_split_over_tasks(spark, writes):
+    with settings(spark, SMALL_PARTITIONS):
+        connected_components(spark.range(1, 60_000).selectExpr("0L AS a", "id AS b"))
+    assert "skew=true" in writes[1] and "skew=true" in writes[2]
+
+
+def largest_task(rows) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_rows_that_tie_in_rank_are_split_over_tasks(spark):
+    rows = spark.range(400_000).selectExpr("id", "0 AS week", "1 AS jobs")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(rank_by_count(save(rows), ["week"], "jobs", "rank", "id")) < 150_000
+
+
+@pytest.mark.parametrize("sizes", [(1, 4000), (4000, 1), (200, 200)])
+def test_a_key_that_is_hot_on_either_side_is_split_over_tasks(spark, sizes):
+    left, right = (save(spark.range(n).selectExpr("0 AS k", f"id AS {s}")) for n, s in zip(sizes, "ab"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = grid_join(left, right, ["k"], ("a", "b"), rows_per_salt=20)
+        assert joined.distinct().count() == joined.count() == sizes[0] * sizes[1]
+        assert largest_task(joined) < joined.count() / 3
