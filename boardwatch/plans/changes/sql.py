@@ -2,6 +2,7 @@
 
 from boardwatch.plans.sql import (
     CAPTURE_DAYS,
+    COMPLETE,
     COMPLETED_DAYS,
     COUNTED_ENTRIES,
     FIELDS,
@@ -9,6 +10,7 @@ from boardwatch.plans.sql import (
     clean,
     days_of,
     differing,
+    iso_date,
     job_key,
     tag_set,
 )
@@ -166,3 +168,27 @@ FROM entries e
 ASOF LEFT JOIN entries p ON e.job_key = p.job_key AND e.snapshot_date > p.snapshot_date
 WHERE problem IS NOT NULL
 """
+
+MERGED_CHANGES = f"""
+WITH exported AS (
+    SELECT split_part(line_text, ',', 1) AS day, split_part(line_text, ',', 2) AS url
+    FROM export_lines WHERE line_text LIKE '%,%,%'),
+offered(snapshot_date, job_key, rank) AS (
+    SELECT d.snapshot_date, job_key, 1
+    FROM (SELECT DISTINCT snapshot_date FROM logged_changes) d
+    JOIN logged_changes e ON e.snapshot_date <= d.snapshot_date GROUP BY 1, 2
+    HAVING max_by(change_type, (e.snapshot_date, change_id)) IN ('added', 'changed')
+    UNION SELECT {iso_date("day")}, {job_key("url")}, 2 FROM exported
+    UNION SELECT snapshot_date, job_key, 3
+          FROM job_snapshots SEMI JOIN capture_markers USING (snapshot_date)
+    UNION SELECT snapshot_date, {job_key("url")}, 4 FROM scraped_jobs
+    UNION SELECT snapshot_date, {job_key("url")}, 5
+          FROM job_pages SEMI JOIN capture_markers USING (snapshot_date) WHERE {COMPLETE}),
+history AS (
+    SELECT *, true AS fields FROM offered WHERE snapshot_date IS NOT NULL AND job_key IS NOT NULL
+    QUALIFY rank = max(rank) OVER (PARTITION BY snapshot_date)),
+{days_of("history")}, {changes("history")}
+SELECT snapshot_date, prev_date, job_key, change_type,
+       ['log', 'export', 'snapshot', 'scrape', 'pages'][rank] AS source
+FROM changes JOIN (SELECT DISTINCT snapshot_date, rank FROM history) USING (snapshot_date)
+"""

@@ -1,6 +1,16 @@
 """The dashboard's figures in DuckDB's SQL, for tests."""
 
-from boardwatch.plans.sql import CAPTURE_DAYS, FIELDS, FIRST_ROWS, LATEST_ROWS, fold, tag_set
+from boardwatch.plans.daily.sql import PAGE_CHANGES
+from boardwatch.plans.sql import (
+    CAPTURE_DAYS,
+    COMPLETED_DAYS,
+    FIELDS,
+    FIRST_ROWS,
+    LATEST_ROWS,
+    dollars,
+    fold,
+    tag_set,
+)
 
 _COUNTS = """count(*) AS open_jobs, count(*) FILTER (is_new) AS new_jobs,
     count(DISTINCT company) AS companies"""
@@ -16,6 +26,38 @@ GROUP BY ALL
 UNION ALL SELECT 'total', NULL, {_COUNTS}, {_PAY} FROM open_jobs
 """
 
+DAILY_DASHBOARD_FROM_PAGES = f"""
+WITH {PAGE_CHANGES}
+SELECT snapshot_date, dimension, label, count(*) AS open_jobs,
+       count(*) FILTER (change_type = 'added') AS new_jobs, avg(pay) FILTER (pay > 0) AS avg_salary
+FROM (SELECT snapshot_date, change_type, {dollars("salary")} AS pay,
+             unnest(['title', 'company', 'location', 'total']) AS dimension,
+             unnest([title, company, location, NULL]) AS label
+      FROM marked LEFT JOIN changes USING (snapshot_date, job_key))
+GROUP BY ALL
+"""
+
+RELEASES = f"""
+WITH {COMPLETED_DAYS},
+offers AS (
+    SELECT snapshot_date, count(job_key) AS offered_jobs
+    FROM days LEFT JOIN day_rows USING (snapshot_date) GROUP BY ALL),
+published AS (
+    SELECT snapshot_date AS live_date, lag(snapshot_date) OVER (ORDER BY snapshot_date) AS earlier
+    FROM offers o
+    WHERE offered_jobs > 0 AND 4 * offered_jobs >= 3 * (
+        SELECT coalesce(max_by(p.offered_jobs, p.snapshot_date), 0) FROM offers p
+        WHERE p.snapshot_date < o.snapshot_date AND p.offered_jobs > 0)),
+releases AS (
+    SELECT live_date, count(*) AS live_jobs, count(*) - count(p.job_key) AS new_jobs,
+           sum(j.salary)::DECIMAL(22,2) AS salary_sum
+    FROM published JOIN day_rows j ON j.snapshot_date = live_date
+    LEFT JOIN day_rows p ON p.snapshot_date = earlier AND p.job_key = j.job_key GROUP BY ALL)
+SELECT snapshot_date, offered_jobs, if(live_date = snapshot_date, 'published', 'refused') AS status,
+       releases.*
+FROM offers ASOF LEFT JOIN releases ON snapshot_date >= live_date
+"""
+
 PUBLISHED_JOBS = f"""
 WITH {CAPTURE_DAYS}
 SELECT unnest(['view', 'parquet', 'csv', 'json']) AS target, job_key, {FIELDS}, description

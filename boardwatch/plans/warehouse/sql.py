@@ -36,3 +36,12 @@ SELECT s.job_key, snapshot_date AS source_date,
 FROM stored s LEFT JOIN captures c ON c.job_key = s.job_key AND snapshot_date <= updated_on
 QUALIFY row_number() OVER (PARTITION BY s.job_key ORDER BY snapshot_date DESC, page_id DESC) = 1
 """
+
+JOBS_WITH_DIMENSIONS = f"""
+WITH {CAPTURE_DAYS}
+SELECT job_key, title, salary, min(snapshot_date) OVER job AS first_seen,
+       snapshot_date AS last_seen, (count(*) OVER job)::INT AS days_seen,
+       company, sector, location, country, world_region
+FROM day_rows LEFT JOIN companies USING (company) LEFT JOIN places USING (location)
+WINDOW job AS (PARTITION BY job_key) QUALIFY snapshot_date = max(snapshot_date) OVER job
+"""

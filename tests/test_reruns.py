@@ -9,6 +9,8 @@ from boardwatch.days import Calendar
 from boardwatch.operators.diff import ALL_KINDS
 from boardwatch.operators.extract import Tag
 from boardwatch.plans.changes.history import job_version_history
+from boardwatch.plans.changes.merged import merge_stored_histories
+from boardwatch.plans.changes.recorded import compact_change_log
 from boardwatch.plans.changes.sql import VERSION_HISTORY
 from boardwatch.plans.daily.change_log import (
     backfill_change_log,
@@ -180,13 +182,61 @@ def test_a_repair_equals_a_rebuild_and_touches_only_what_it_must(spark, tmp_path
     assert_matches_sql(repaired, data_dir, CHANGE_LOG)
 
 
-def test_a_stored_history_catches_up_with_new_days(spark, tmp_path):
-    rows = captures(0, d1="ab", d2="a", d3="a", d4="ab", d5="bc")
-    data_dir = write_tables(tmp_path, job_snapshots=rows)
-    for landed in markers(1, 2, 3), markers(4, 5), []:
-        write_tables(tmp_path, capture_markers=landed)
+def test_a_repair_keeps_the_empty_day_of_a_backfill(spark, tmp_path):
+    log, landed = tmp_path / "log", markers(1, 2, 3, 4, 3)
+    rows = captures(0, d1="a", d3="a", d4="a")
+    data_dir = write_tables(tmp_path, job_snapshots=rows, capture_markers=landed[:4])
+    backfill_change_log(spark, data_dir, output=log)
+    write_tables(tmp_path, job_snapshots=captures(10, d3="b"), capture_markers=landed[4:])
+    repair_change_log(spark, data_dir, log)
+    repaired = read_days(spark, log, log_schema()).drop("before_row", "after_row")
+    assert_rows(repaired, rows_of(backfill_change_log(spark, data_dir)))
+
+
+def test_a_stored_history_catches_up_with_new_late_and_corrected_days(spark, tmp_path):
+    landed = markers(1, 3, 4, 5, 2, 3)
+    arrivals = [
+        (captures(0, d1="ab", d3="a"), landed[:2]),
+        (captures(10, d4="ab", d5="bc"), landed[2:4]),
+        (captures(20, d2="bd"), landed[4:5]),
+        (captures(30, d3="b"), landed[5:]),
+        ([], []),
+    ]
+    for rows, marked in arrivals:
+        data_dir = write_tables(tmp_path, job_snapshots=rows, capture_markers=marked)
         history = job_version_history(spark, data_dir, tmp_path / "history")
         assert_matches_sql(history, data_dir, VERSION_HISTORY)
+    assert len(list((tmp_path / "history").glob("version=*"))) == 4
+
+
+def test_a_month_whose_changes_are_cancelled_is_emptied_on_disk(spark, tmp_path):
+    for number, kind in (1, "added"), (2, "removed"):
+        entry = dict(change_id=number, snapshot_date=day(number), job_key="a", change_type=kind)
+        compact_change_log(spark, write_tables(tmp_path, logged_changes=[entry]), tmp_path / "net")
+    assert_rows(spark.read.parquet(f"{tmp_path}/net"), [])
+
+
+def test_a_change_of_source_makes_no_job_new_and_a_rerun_adds_nothing(spark, tmp_path):
+    a, b = "http://x/a", "http://x/b"
+    data_dir = write_tables(
+        tmp_path,
+        logged_changes=[dict(change_id=1, snapshot_date=day(1), job_key=a, change_type="added")],
+        export_lines=[(1, "f", f"{day(2)},{a},Job"), (2, "f", f"2024-02-30,{b},"), (3, "f", None)],
+        job_snapshots=captures(0, d3=[a], d4=[b], d6=[b]),
+        scraped_jobs=[(1, day(4), "HTTP://X/a?ref=1")],
+        job_pages=[page(1, 5, "b"), page(2, 5, "a", status=500)],
+        capture_markers=markers(3, 4, 5),
+    )
+    merge_stored_histories(spark, data_dir, tmp_path)
+    assert_rows(
+        merge_stored_histories(spark, data_dir, tmp_path),
+        [
+            (day(1), None, a, "added", "log"),
+            (day(5), day(4), a, "removed", "pages"),
+            (day(5), day(4), b, "added", "pages"),
+        ],
+    )
+    assert spark.read.parquet(f"{tmp_path}/history").count() == 5
 
 
 def test_merging_again_keeps_every_row(spark, awkward_data, tmp_path):
@@ -215,3 +265,13 @@ def test_every_capture_ends_up_once_in_the_clean_output_or_the_quarantine(
     clean = spark.read.parquet(f"{tmp_path}/captures/verdict=clean").select("page_id")
     captured = read_table(spark, awkward_data, "job_snapshots").select("page_id").distinct()
     assert_rows(clean.union(quarantined), rows_of(captured))
+
+
+def test_validating_a_range_again_clears_its_quarantine_and_keeps_other_dates(spark, tmp_path):
+    rows = [row | {"title": "Job", "company": "Acme"} for row in captures(0, d1="a", d2="b")]
+    data_dir = write_tables(tmp_path, job_snapshots=rows + rows[1:] * 25_000)
+    assert validate_snapshots(spark, data_dir, tmp_path).count() == 2
+    write_tables(tmp_path, companies=[("Acme",)])
+    assert_rows(validate_snapshots(spark, data_dir, tmp_path, start=day(2)), [])
+    stored = spark.read.parquet(f"{tmp_path}/captures").select("job_key", "verdict")
+    assert_rows(stored, [("a", "quarantine"), ("b", "clean")])
