@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.llm.hashing import Words, gram_hashes, split_words, window_minima
-from boardwatch.llm.lookups import broadcast_if_small, having_key
 from boardwatch.llm.texts import (
     boxed,
     document_key,
@@ -32,6 +31,7 @@ from boardwatch.llm.texts import (
     unboxed,
     utf8,
 )
+from boardwatch.operators.joins import broadcast_if_small, having_key
 from boardwatch.sources.workspace import save, save_and_count
 
 # Words are runs of ASCII letters, digits and anything outside ASCII. Only A-Z are lower-cased.

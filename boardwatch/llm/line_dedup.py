@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boardwatch.llm.linking import link_classes
-from boardwatch.llm.lookups import having_key
 from boardwatch.llm.texts import boxed, document_key, unboxed
-from boardwatch.operators.joins import null_safe_join
+from boardwatch.operators.joins import having_key, null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
 _SIGN_BIT = "shiftleft(1L, 63)"

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from boardwatch.llm.bag_minhash import shingle_bags, signatures, weighted_jaccard
 from boardwatch.llm.hashing import mix
 from boardwatch.llm.linking import link_classes
-from boardwatch.llm.lookups import broadcast_if_small, having_key
 from boardwatch.llm.texts import (
     SLICE_BYTES,
     binary_array,
@@ -32,7 +31,7 @@ from boardwatch.llm.texts import (
     text_udf,
     utf8,
 )
-from boardwatch.operators.joins import null_safe_join
+from boardwatch.operators.joins import broadcast_if_small, having_key, null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
 

@@ -17,7 +17,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardwatch.llm.lookups import broadcast_if_small
+from boardwatch.operators.joins import broadcast_if_small
 from boardwatch.sources.workspace import save_and_count
 
 _BINS_PER_UNIT = 64

@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.burrows_wheeler import repeated_windows
 from boardwatch.llm.hashing import gram_hashes, window_minima
-from boardwatch.llm.lookups import broadcast_if_small, having_key
 from boardwatch.llm.texts import (
     binary_array,
     bounds_of,
@@ -37,6 +36,7 @@ from boardwatch.llm.texts import (
     unboxed,
     utf8,
 )
+from boardwatch.operators.joins import broadcast_if_small, having_key
 from boardwatch.sources.workspace import save, save_and_count
 
 # A route may be this many times the size of an average shard before it is routed again.
