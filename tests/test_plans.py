@@ -132,8 +132,9 @@ def test_walks_that_converge_on_one_node_are_split_over_tasks(spark, writes):
 
 
 def test_the_edges_of_a_hub_are_split_over_tasks(spark, writes):
+    hub_with_a_tail = spark.range(1, 60_000).selectExpr("IF(id < 9, id - 1, 0) AS a", "id AS b")
     with settings(spark, SMALL_PARTITIONS):
-        connected_components(spark.range(1, 60_000).selectExpr("0L AS a", "id AS b"))
+        connected_components(hub_with_a_tail)
     assert "skew=true" in writes[1] and "skew=true" in writes[2]
 
 
