@@ -150,7 +150,9 @@ def test_rows_that_tie_in_rank_are_split_over_tasks(spark):
 
 @pytest.mark.parametrize("sizes", [(1, 4000), (4000, 1), (200, 200)])
 def test_a_key_that_is_hot_on_either_side_is_split_over_tasks(spark, sizes):
-    left, right = (save(spark.range(n).selectExpr("0 AS k", f"id AS {s}")) for n, s in zip(sizes, "ab"))
+    left, right = (
+        save(spark.range(n).selectExpr("0 AS k", f"id AS {s}")) for n, s in zip(sizes, "ab")
+    )
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = grid_join(left, right, ["k"], ("a", "b"), rows_per_salt=20)
         assert joined.distinct().count() == joined.count() == sizes[0] * sizes[1]

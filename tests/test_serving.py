@@ -18,7 +18,12 @@ def page(page_id: int, number: int, job: str, salary: str) -> tuple:
 
 def test_pages_alone_feed_the_dashboard_also_when_a_day_is_late(spark, tmp_path):
     output, landed = f"{tmp_path}/out", markers(1, 3, 2)
-    fetched = [page(1, 1, "a", "$10"), page(2, 2, "b", "n/a"), page(3, 3, "a", "$10"), page(4, 3, "b", "$30")]
+    fetched = [
+        page(1, 1, "a", "$10"),
+        page(2, 2, "b", "n/a"),
+        page(3, 3, "a", "$10"),
+        page(4, 3, "b", "$30"),
+    ]
     data_dir = write_tables(tmp_path, job_pages=fetched, capture_markers=landed[:2])
     pages_to_dashboard(spark, data_dir, output=output, table="from_pages")
     write_tables(tmp_path, capture_markers=landed[2:])
