@@ -66,7 +66,7 @@ def grid_join(
 
 
 def broadcast_if_small(rows: DataFrame, count: int, row_bytes: int) -> DataFrame:
-    """Mark `count` rows of at most `row_bytes` for broadcast if they fit. Otherwise they shuffle."""
+    """Mark `count` rows of at most `row_bytes` each for broadcast, if they fit."""
     return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
 
 
@@ -89,7 +89,7 @@ def _salt(
     rows_per_salt: int,
     name: str,
 ) -> tuple[DataFrame, DataFrame]:
-    """Add the column `name`, by which hot keys are dealt out on the left and repeated on the right."""
+    """Add the column `name`, which deals hot keys out on the left and repeats them on the right."""
     key_hash = F.xxhash64(*keys)
     hot = F.broadcast(
         left.groupBy(key_hash.alias("_hot"))

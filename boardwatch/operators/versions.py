@@ -53,9 +53,11 @@ def extend_versions(
     eve = start - timedelta(1)
     earlier = history.where(F.col("valid_from") < start)
     was_open = F.col("valid_to").isNull() | (F.col("valid_to") >= start)
-    on_eve = earlier.where(was_open).select(date_literal(eve).alias("snapshot_date"), *keys, *fields)
-    recent = snapshots.where(F.col("snapshot_date") >= start).select(on_eve.columns)
-    rebuilt = build_versions(on_eve.union(recent), calendar.between(start, None) | [eve], keys, fields)
+    columns = ["snapshot_date", *keys, *fields]
+    on_eve = earlier.where(was_open).withColumn("snapshot_date", date_literal(eve)).select(columns)
+    recent = snapshots.where(F.col("snapshot_date") >= start).select(columns)
+    days = calendar.between(start, None) | [eve]
+    rebuilt = build_versions(on_eve.union(recent), days, keys, fields)
     past = earlier.groupBy(*keys).agg(
         F.count_if(~was_open).cast("int").alias("_closed"), F.max("valid_from").alias("_since")
     )

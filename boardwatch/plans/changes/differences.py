@@ -128,7 +128,8 @@ def field_level_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     values = ", ".join(f"'{name}', string(old.{name}), string(new.{name})" for name in SHORT_FIELDS)
     per_field = f"stack({len(SHORT_FIELDS)}, {values}) AS (field_name, old_value, new_value)"
-    short = edits.selectExpr("snapshot_date", *KEY, per_field).where("NOT (old_value <=> new_value)")
+    per_job = edits.selectExpr("snapshot_date", *KEY, per_field)
+    short = per_job.where("NOT (old_value <=> new_value)")
     return short.unionByName(_description_edits(edits, board.captures(board.capture_days)))
 
 

@@ -36,9 +36,8 @@ def merge_stored_histories(
         keys.select("snapshot_date", *KEY, F.lit(SOURCES.index(source)).alias("rank"))
         for source, keys in _keys_by_source(Board(spark, data_dir)).items()
     )
-    offered = save(
-        reduce(DataFrame.union, ranked).groupBy("snapshot_date", *KEY).agg(F.max("rank").alias("rank"))
-    )
+    by_day = reduce(DataFrame.union, ranked).groupBy("snapshot_date", *KEY)
+    offered = save(by_day.agg(F.max("rank").alias("rank")))
     # One row per date, which is safe to broadcast.
     chosen = save(offered.groupBy("snapshot_date").agg(F.max("rank").alias("rank")))
     chosen = F.broadcast(chosen.withColumn("source", F.lit(list(SOURCES))[F.col("rank")]))
@@ -48,12 +47,14 @@ def merge_stored_histories(
 
     history = replace("history", offered.join(chosen, ["snapshot_date", "rank"]).drop("rank"))
     changes = diff_history(history, Calendar.of(chosen), KEY).join(chosen, "snapshot_date")
-    return replace("changes", changes.select("snapshot_date", "prev_date", *KEY, "change_type", "source"))
+    entries = changes.select("snapshot_date", "prev_date", *KEY, "change_type", "source")
+    return replace("changes", entries)
 
 
 def _keys_by_source(board: Board) -> dict[str, DataFrame]:
     day, url = (F.regexp_extract("line_text", _EXPORT_START, group) for group in (1, 2))
-    exported = board.table("export_lines").select(iso_date(day).alias("snapshot_date"), url.alias("url"))
+    lines = board.table("export_lines")
+    exported = lines.select(iso_date(day).alias("snapshot_date"), url.alias("url"))
     pages = board.table("job_pages").where(board.marked_days.holds()).where(IS_COMPLETE)
     return {
         "log": _open_in_log(board.table("logged_changes")),

@@ -56,10 +56,13 @@ def release_checked_snapshots(
     return offers.join(contents, "live_date", "left").select(*offers.columns, *contents.columns[1:])
 
 
-def _check_offers(board: Board, start: date, known: DataFrame | None, min_share: float) -> DataFrame:
+def _check_offers(
+    board: Board, start: date, known: DataFrame | None, min_share: float
+) -> DataFrame:
     """Each completed day's size and verdict. Only the days from `start` on are counted anew."""
     days = board.completed_days.between(start, None)
-    sizes = summarize(board.daily_jobs(days=days), ["snapshot_date"], {"offered_jobs": F.count("*")})
+    jobs = board.daily_jobs(days=days)
+    sizes = summarize(jobs, ["snapshot_date"], {"offered_jobs": F.count("*")})
     sizes = on_every_day(sizes, days, zero=["offered_jobs"])
     if known is not None:
         sizes = known.where(F.col("snapshot_date") < start).select(sizes.columns).union(sizes)
@@ -83,5 +86,6 @@ def _release_rows(board: Board, published: Calendar, start: date) -> DataFrame:
     return (
         board.daily_jobs(*DETAILS, days=days)
         .join(known.withColumn("known", F.lit(True)), job, "left")
-        .selectExpr("snapshot_date", "snapshot_date AS release_date", *KEY, *DETAILS, "known IS NULL AS is_new")
+        .withColumns({"release_date": F.col("snapshot_date"), "is_new": F.isnull("known")})
+        .drop("known")
     )

@@ -126,7 +126,8 @@ def _readings(titles: DataFrame, glossary: Mapping[str, str]) -> DataFrame:
         salted_join(parts, meanings, ["phrase"], spread_by="id")
         .groupBy("id", "jobs")
         .agg(F.expr("array_sort(collect_list(struct(position, phrase, words))) AS parts"))
-        .selectExpr("id", "jobs", "size(parts) AS n_parts", f"inline({singles} || {pairs} || {whole})")
+        .withColumn("n_parts", F.size("parts"))
+        .selectExpr("id", "jobs", "n_parts", f"inline({singles} || {pairs} || {whole})")
         .withColumn("meaning", F.array_join(F.sort_array("words"), " "))
     )
 

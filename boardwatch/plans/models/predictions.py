@@ -67,7 +67,8 @@ def estimate_missing_salaries(
         loss="huber", solver="l-bfgs", regParam=SALARY_PRIOR / space.examples, standardization=False
     )
     model = store(fit(examples, space, ridge), output or new_folder(spark, "salary-model"))
-    estimate = F.expr(f"exp(least(greatest(prediction, -{_FINITE_LOGARITHM}), {_FINITE_LOGARITHM}))")
+    finite = F.lit(_FINITE_LOGARITHM)
+    estimate = F.exp(F.least(F.greatest("prediction", -finite), finite))
     return model.transform(jobs).select("job_key", "split", "salary", estimate.alias("estimate"))
 
 

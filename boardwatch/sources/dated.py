@@ -61,7 +61,7 @@ def finish_days(
     column: str = DATE,
     fmt: str = "parquet",
 ) -> None:
-    """After `rows` were written, replace the `empty` dates by nothing and mark the dates complete."""
+    """After `rows` were written, clear the `empty` dates and mark all the dates complete."""
     folder = Folder(rows.sparkSession, root)
     for name in (f"{column}={day}" for day in empty):
         if folder.has(name):

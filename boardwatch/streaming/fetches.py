@@ -98,8 +98,9 @@ def _match(listings: DataFrame, details: DataFrame, wait: timedelta) -> DataFram
     )
     listed_at, fetched_at = F.col("listed_at"), F.col("fetched_at")
     fetched = details.where("NOT is_listing").withColumn("slot", slot)
+    pages = "listing_page_id", "page_id"
     return (
-        grid_join(waiting, fetched, ["job_key", "slot"], ("listing_page_id", "page_id"), _HOT_FETCHES)
+        grid_join(waiting, fetched, ["job_key", "slot"], pages, _HOT_FETCHES)
         .where(fetched_at.between(listed_at, listed_at + F.lit(wait)))
         .select(
             "listing_page_id",
