@@ -7,8 +7,8 @@ weighted Jaccard similarity. See Ertl, "BagMinHash - minwise hashing algorithm f
 (KDD 2018).
 
 The process is generated top down, on a tree of weight ranges. A range knows its first point, passes
-it to one half and starts the other half anew. Ranges above the count, and points too late to matter,
-are never generated. The discrete weights are the integers, so counts are not rounded.
+it to one half and starts the other half anew. Ranges above the count, and points too late to
+matter, are never generated. The discrete weights are the integers, so counts are not rounded.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ _TIME, _SIDE, _LOWER, _UPPER, _COMPONENT = range(5)
 
 
 class Bags(NamedTuple):
-    """Bag i has the sorted `shingles`, with their `counts`, from `offsets[i]` to `offsets[i + 1]`."""
+    """Bag i has the sorted `shingles` and their `counts` from `offsets[i]` to `offsets[i + 1]`."""
 
     shingles: np.ndarray
     counts: np.ndarray
@@ -53,7 +53,8 @@ def weighted_jaccard(bags: Bags, first: int, second: int) -> float:
     """The sum of the lesser counts over the sum of the greater, for two of the bags."""
     a, b = (slice(*bags.offsets[bag : bag + 2]) for bag in (first, second))
     at = b.start + np.searchsorted(bags.shingles[b][:-1], bags.shingles[a])
-    shared = np.minimum(bags.counts[a], bags.counts[at])[bags.shingles[a] == bags.shingles[at]].sum()
+    in_both = bags.shingles[a] == bags.shingles[at]
+    shared = np.minimum(bags.counts[a], bags.counts[at])[in_both].sum()
     return shared / (bags.counts[a].sum() + bags.counts[b].sum() - shared)
 
 
@@ -70,8 +71,10 @@ def signatures(bags: Bags, size: int) -> np.ndarray:
     pending = np.arange(len(bag))
     while len(pending):
         owner = bag[pending]
-        for shingle, times, names in _points(bags.shingles[pending], bags.counts[pending], horizons[owner]):
-            cells = owner[shingle] * size + (mix(names, _COMPONENT) % np.uint64(size)).view(np.int64)
+        points = _points(bags.shingles[pending], bags.counts[pending], horizons[owner])
+        for shingle, times, names in points:
+            component = mix(names, _COMPONENT) % np.uint64(size)
+            cells = owner[shingle] * size + component.view(np.int64)
             np.minimum.at(earliest, cells, times)
             winners = np.flatnonzero(earliest[cells] == times)
             values[cells[winners]] = names[winners]

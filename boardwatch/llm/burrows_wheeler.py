@@ -107,7 +107,9 @@ class _RunIndex:
         self._previous_alike = np.full(len(starts), -1, np.int32)
         self._previous_alike[by_symbol[same + 1]] = by_symbol[same]
 
-    def extend_backwards(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def extend_backwards(
+        self, lows: np.ndarray, highs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """From the row intervals of strings w, those of every string cw that occurs."""
         first, last = self._run_at.take(lows), self._run_at.take(highs - 1)
         counts = last - first + 1

@@ -41,6 +41,8 @@ _IN_WORD = np.array([bool(_WORD_BYTES.match(bytes([byte]))) for byte in range(25
 
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _SPANS_SCHEMA = "array<struct<start: long, end: long>>"
+_HITS_SCHEMA = f"""doc struct<id: long, digest: long>,
+    hit_spans {_SPANS_SCHEMA}, item_ids array<string>"""
 
 
 class Scheme(NamedTuple):
@@ -56,7 +58,8 @@ class Scheme(NamedTuple):
     def select(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The positions and values of the fingerprints. No window crosses from text to text."""
         hashes = gram_hashes(words.hashes, self.gram)
-        windows = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.window + 1, 0))
+        n_windows = np.maximum(np.diff(words.offsets) - self.window + 1, 0)
+        windows = ranges(words.offsets[:-1], n_windows)
         places = window_minima(hashes, self.window - self.gram + 1)[windows]
         places = places[run_starts(places)]
         return places, hashes[places].view(np.int64)
@@ -111,13 +114,13 @@ def find_benchmark_spans(
     ).where("window > 0")
     schemes = [scheme.for_item(n) for (n,) in items.select("window").distinct().collect()]
     of_items, count = save_and_count(
-        items.select("item", _item_fingerprints(scheme, F.col("content.text")).alias("found"))
+        items.select("item", _item_fingerprints(scheme).alias("found"))
         .select("item", F.explode("found").alias("fingerprint"))
         .distinct()
     )
     texts = documents.select(document_key().alias("doc"), utf8().alias("text"))
     candidates = save(
-        texts.select("doc", _document_fingerprints(schemes or [scheme], F.col("text")).alias("found"))
+        texts.select("doc", _document_fingerprints(schemes or [scheme]).alias("found"))
         .select("doc", F.explode(F.array_distinct("found")).alias("fingerprint"))
         .join(broadcast_if_small(of_items, count, row_bytes=32), "fingerprint")
         .select("doc", "item")
@@ -139,9 +142,9 @@ def find_benchmark_spans(
                 }
             )
 
-    schema = f"doc struct<id: long, digest: long>, hit_spans {_SPANS_SCHEMA}, item_ids array<string>"
     suspect_texts = having_key(texts, candidates, "doc").dropDuplicates(["doc"])
-    return suspect_texts.join(suspects, "doc").mapInArrow(extend, schema).where("size(hit_spans) > 0")
+    extended = suspect_texts.join(suspects, "doc").mapInArrow(extend, _HITS_SCHEMA)
+    return extended.where("size(hit_spans) > 0")
 
 
 def _words(texts: pa.Array) -> Words:
@@ -149,25 +152,26 @@ def _words(texts: pa.Array) -> Words:
     return split_words(np.frombuffer(data.tobytes().lower(), np.uint8), offsets, _IN_WORD)
 
 
-def _item_fingerprints(scheme: Scheme, text: Column) -> Column:
+def _item_fingerprints(scheme: Scheme) -> Column:
     def fingerprint(texts: pa.Array) -> pa.Array:
         items = (_words(texts[row : row + 1]) for row in range(len(texts)))
         found = [scheme.for_item(len(words.hashes)).select(words)[1] for words in items]
         return pa.array(found, pa.list_(pa.int64()))
 
-    return text_udf(fingerprint, "array<long>")(text)
+    return text_udf(fingerprint, "array<long>")("content.text")
 
 
-def _document_fingerprints(schemes: list[Scheme], text: Column) -> Column:
+def _document_fingerprints(schemes: list[Scheme]) -> Column:
     """A document is fingerprinted once for each window length that some item has."""
 
     def fingerprint(texts: pa.Array) -> pa.Array:
         words = _words(texts)
         places, values = map(np.concatenate, zip(*(scheme.select(words) for scheme in schemes)))
         order = np.argsort(places, kind="stable")
-        return pa.ListArray.from_arrays(np.searchsorted(places[order], words.offsets), values[order])
+        offsets = np.searchsorted(places[order], words.offsets)
+        return pa.ListArray.from_arrays(offsets, values[order])
 
-    return text_udf(fingerprint, "array<long>")(text)
+    return text_udf(fingerprint, "array<long>")("text")
 
 
 def _match_items(

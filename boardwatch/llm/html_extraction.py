@@ -81,7 +81,8 @@ def fit_token_weights(pages: DataFrame, label: str | None = None) -> TokenWeight
             )
 
     truth = F.col(label) if label else F.lit(None).cast("string")
-    counted = pages.select(utf8("html").alias("html"), truth.alias("truth")).mapInArrow(count, _COUNTS)
+    labelled = pages.select(utf8("html").alias("html"), truth.alias("truth"))
+    counted = labelled.mapInArrow(count, _COUNTS)
     totals = counted.groupBy(*Feature._fields, "is_content").sum("tokens").collect()
     return TokenWeights({(Feature(*kind), is_content): n for *kind, is_content, n in totals})
 

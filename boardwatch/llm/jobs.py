@@ -139,9 +139,9 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the lines that stood earlier in equal or similar form."""
     n_lines = F.coalesce(F.array_size(F.split("text", "\n")), F.lit(0)).cast("long")
     documents = read_corpus_table(spark, data_dir, "documents")
-    return remove_similar_lines(documents.select("doc_id", "text", n_lines.alias("n_lines"))).select(
-        "doc_id", "n_lines", F.size("removed_lines").cast("long").alias("n_removed_lines"), "text"
-    )
+    cleaned = remove_similar_lines(documents.select("doc_id", "text", n_lines.alias("n_lines")))
+    n_removed = F.size("removed_lines").cast("long")
+    return cleaned.select("doc_id", "n_lines", n_removed.alias("n_removed_lines"), "text")
 
 
 def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +157,9 @@ def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay all documents out in as few training sequences as possible."""
     return sequence_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 

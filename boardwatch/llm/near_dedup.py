@@ -50,7 +50,9 @@ class Similarity:
     crowd: int = 8
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row per document: `doc_id`, `class_id`, which is the class's least id, and `class_size`.
 
     Classes are the connected groups of similar documents. Null and empty texts form one class. A
@@ -62,37 +64,38 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one unchanged row of each class: that with the least `doc_id`, null ids last."""
     grouped = _classify(documents, similarity).where("class_size > 1")
-    verdicts, count = save_and_count(grouped.groupBy("doc", "is_first").count().where("NOT is_first OR count > 1"))
+    copies = grouped.groupBy("doc", "is_first").count()
+    verdicts, count = save_and_count(copies.where("NOT is_first OR count > 1"))
 
     def keys(condition: str) -> DataFrame:
         return broadcast_if_small(verdicts.where(condition).select("doc"), count, row_bytes=64)
 
     rows = boxed(documents, doc=document_key())
     single = rows.join(keys("true"), "doc", "left_anti")
+    # Rows that agree in id and text share their key, so a join alone would keep them all.
     repeated = rows.join(keys("is_first"), "doc", "left_semi")
     once = repeated.groupBy("doc").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.unionByName(once).select("row.*")
 
 
 def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's key `doc` and class, and whether it `is_first` there."""
     texts = documents.select("doc_id", document_key().alias("doc"), utf8().alias("text"))
-    signed = save(
-        texts.select("doc_id", "doc", _sign(similarity).alias("signed")).select("doc_id", "doc", "signed.*")
-    )
-    bags = save(signed.groupBy("node").agg(F.min("doc").alias("doc"), F.any_value("bands").alias("bands")))
+    signed = save(texts.withColumn("signed", _sign(similarity)).select("doc_id", "doc", "signed.*"))
+    examples = F.min("doc").alias("doc"), F.any_value("bands").alias("bands")
+    bags = save(signed.groupBy("node").agg(*examples))
     banded = bags.select("node", F.explode("bands").alias("bucket"))
     sizes = banded.groupBy("bucket").count().where("count > 1")
     colliding = save(null_safe_join(banded, sizes, ["bucket"]))
     wanted = save(bags.join(colliding, "node", "left_semi").select("node", "doc"))
-    candidates = save(
-        having_key(texts, wanted, "doc").dropDuplicates(["doc"]).join(wanted, "doc").select("node", "text")
-    )
-    linked = _link(colliding, candidates, similarity)
-    members = save(
-        signed.join(linked, "node", "left").selectExpr("doc_id", "doc", "coalesce(component, node) AS class")
-    )
+    fetched = having_key(texts, wanted, "doc").dropDuplicates(["doc"]).join(wanted, "doc")
+    linked = _link(colliding, save(fetched.select("node", "text")), similarity)
+    members = signed.join(linked, "node", "left")
+    members = save(members.selectExpr("doc_id", "doc", "coalesce(component, node) AS class"))
     classes = members.groupBy("class").agg(
-        F.min("doc_id").alias("class_id"), F.min("doc").alias("first"), F.count("*").alias("class_size")
+        F.min("doc_id").alias("class_id"),
+        F.min("doc").alias("first"),
+        F.count("*").alias("class_size"),
     )
     return null_safe_join(members, classes, ["class"]).withColumn("is_first", F.expr("doc = first"))
 
@@ -126,14 +129,15 @@ def _link(colliding: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         )
     )
     centres = members.groupBy("bucket").agg(
-        F.expr("min(struct(weight - rest, node, weight, rest)) AS b"), F.min("weight").alias("lightest")
+        F.expr("min(struct(weight - rest, node, weight, rest)) AS b"),
+        F.min("weight").alias("lightest"),
     )
-    # Similar bags overlap in this share of their summed weights, all from the rarest shared shingle on.
+    # Similar bags have this share of their summed weights in common, and all of that lies from
+    # their rarest shared shingle on.
     share = similarity.threshold / (1 + similarity.threshold) - 1e-9
     may_match = F.expr(f"least(a.rest, b.rest) >= {share}D * (a.weight + b.weight)")
-    viable = save(
-        null_safe_join(members, centres, ["bucket"]).where(f"rest >= {share}D * (weight + lightest)")
-    )
+    centred = null_safe_join(members, centres, ["bucket"])
+    viable = save(centred.where(f"rest >= {share}D * (weight + lightest)"))
     spokes = viable.selectExpr("struct(node, weight, rest) AS a", "b").where(may_match)
     return link_classes(
         viable.select(*members.columns),
@@ -147,7 +151,7 @@ def _link(colliding: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each bag's rarest shingles as buckets, with its `weight` and the `rest` of it from there on."""
+    """Each bag's rarest shingles as buckets, with its `weight` and the `rest` from there on."""
 
     def listed(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, similarity.shingle_words)
@@ -157,7 +161,8 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.ListArray.from_arrays(bags.offsets, entries)
 
     entries = text_udf(listed, "array<struct<bucket long, copies long, weight long>>")("text")
-    shingles = save(texts.select("node", entries.alias("entries"))).select("node", F.inline("entries"))
+    stored = save(texts.select("node", entries.alias("entries")))
+    shingles = stored.select("node", F.inline("entries"))
     shared = shingles.groupBy("bucket").count().where("count > 1")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
     return (

@@ -86,7 +86,8 @@ class AttentionModel(NamedTuple):
         d_gated = np.outer(d_logits, self.attention)
         d_content = d_gated * gate * (1 - content**2)
         d_gate = d_gated * content * gate * (1 - gate)
-        d_encoded = attention[:, None] * d_pooled + d_content @ self.content.T + d_gate @ self.gate.T
+        d_encoded = attention[:, None] * d_pooled
+        d_encoded += d_content @ self.content.T + d_gate @ self.gate.T
         d_encoded *= 1 - encoded**2
         return AttentionModel(
             encoder=bags.features.T @ d_encoded,
@@ -157,7 +158,8 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
         layers = model.forward(bags)
         attention = pa.ListArray.from_arrays(bags.offsets, layers.attention.astype(np.float32))
         # Rounding hides the last bits, which depend on how the matrix product was blocked.
-        return pa.StructArray.from_arrays([layers.score.round(9), attention], ["score", "attention"])
+        columns = [layers.score.round(9), attention]
+        return pa.StructArray.from_arrays(columns, ["score", "attention"])
 
     judged = text_udf(judge, "score double, attention array<float>")(utf8())
     return (

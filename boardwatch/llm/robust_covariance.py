@@ -76,7 +76,10 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 1000.0
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        if chi_square_cdf(middle, degrees) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 
@@ -87,7 +90,10 @@ def _lower_triangle(size: int) -> list[tuple[int, int]]:
 def _quartile_start(points: DataFrame, size: int) -> DataFrame:
     """Medians and a diagonal covariance. Rounding bounds the state of the exact percentiles."""
     quartiles = (f"percentile(round(x{i}, 2), array(0.25, 0.5, 0.75)) AS q{i}" for i in range(size))
-    variance = f"pow((q{{0}}[2] - q{{0}}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)"
+
+    def covariance(i: int, j: int) -> str:
+        return f"pow((q{i}[2] - q{i}[0]) / {_NORMAL_QUARTILE_RANGE}, 2)" if i == j else "0D"
+
     return (
         points.groupBy("group")
         .agg(F.count("*").alias("n"), *map(F.expr, quartiles))
@@ -95,7 +101,7 @@ def _quartile_start(points: DataFrame, size: int) -> DataFrame:
             "group",
             "n",
             *(f"q{i}[1] AS mean{i}" for i in range(size)),
-            *(f"{variance.format(i) if i == j else '0D'} AS cov{i}_{j}" for i, j in _lower_triangle(size)),
+            *(f"{covariance(i, j)} AS cov{i}_{j}" for i, j in _lower_triangle(size)),
         )
     )
 
@@ -103,11 +109,14 @@ def _quartile_start(points: DataFrame, size: int) -> DataFrame:
 def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
     """The moments of each group's nearest rows. The bin at the edge counts in part."""
     pairs = _lower_triangle(size)
-    terms = {f"sum{i}": f"x{i}" for i in range(size)} | {f"sum{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
+    terms = {f"sum{i}": f"x{i}" for i in range(size)}
+    terms |= {f"sum{i}_{j}": f"x{i} * x{j}" for i, j in pairs}
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in terms.items())
     # Trimming shrinks the covariance of a normal sample by this known factor.
     shrinkage = chi_square_cdf(chi_square_quantile(support, size), size + 2) / support
     whole = Window.partitionBy("group")
     nearer = F.sum("rows").over(whole.orderBy("bin")) - F.col("rows")
+    missing = F.ceil(support * F.col("n")) - nearer
     return (
         measured.groupBy(
             "group",
@@ -115,8 +124,8 @@ def _concentrate(measured: DataFrame, size: int, support: float) -> DataFrame:
             F.col("log_det").alias("earlier_log_det"),
             F.floor(F.log1p("distance") * _BINS_PER_UNIT).alias("bin"),
         )
-        .agg(F.count("*").alias("rows"), *(F.expr(f"sum({x}) AS {name}") for name, x in terms.items()))
-        .withColumn("share", F.least(F.lit(1.0), (F.ceil(support * F.col("n")) - nearer) / F.col("rows")))
+        .agg(F.count("*").alias("rows"), *sums)
+        .withColumn("share", F.least(F.lit(1.0), missing / F.col("rows")))
         .where("share > 0")
         .groupBy("group", "n", "earlier_log_det")
         .agg(*(F.expr(f"sum(share * {name}) / sum(share * rows) AS {name}") for name in terms))

@@ -34,13 +34,14 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The fields of `row` as columns again, with `columns` added or in place of their namesakes."""
     results = rows.select("row", F.struct(*(c.alias(n) for n, c in columns.items())).alias("new"))
-    sources = dict.fromkeys(rows.schema["row"].dataType.names, "row") | dict.fromkeys(columns, "new")
+    sources = dict.fromkeys(rows.schema["row"].dataType.names, "row")
+    sources |= dict.fromkeys(columns, "new")
     return results.select(*(results[box][name].alias(name) for name, box in sources.items()))
 
 
 def text_udf(
     function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
+) -> Callable[[Column | str], Column]:
     """Make a column function of `function`, which maps an array of `utf8` texts to as many values.
 
     It is called on about `slice_bytes` of whole texts at a time, which bounds its memory.

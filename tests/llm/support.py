@@ -19,7 +19,9 @@ CLASHING = "row doc piece data words lines node group distance score kept secret
 def prose(seed: int, words: int) -> str:
     """Invented words, some outside ASCII. Different seeds share no phrase."""
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("abcdefghiklmnoé", k=draw.randint(2, 8))) for _ in range(words))
+    return " ".join(
+        "".join(draw.choices("abcdefghiklmnoé", k=draw.randint(2, 8))) for _ in range(words)
+    )
 
 
 def edited(text: str, *places: int, word: str = "other") -> str:

@@ -61,7 +61,9 @@ def test_every_shared_window_is_found(spark):
     rows = [*enumerate(texts + [babble(n) for n in range(80)]), *ODD_ROWS]
     expected = brute_force(rows, items)
     result = save(flag_contamination(documents(spark, rows), frame(spark, ITEMS, items)))
-    assert_rows(result.select("doc_id", "n_hit", "item_ids"), [(n, *hits) for n, _, *hits in expected])
+    assert_rows(
+        result.select("doc_id", "n_hit", "item_ids"), [(n, *hits) for n, _, *hits in expected]
+    )
     assert_extras_kept(result)
     clean = drop_contaminated(documents(spark, rows), frame(spark, ITEMS, items))
     assert_rows(clean.select("doc_id", "text"), [row for row, e in zip(rows, expected) if not e[2]])

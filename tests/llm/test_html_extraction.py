@@ -26,12 +26,15 @@ def page(seed: int, container: str) -> tuple[str, str]:
     blocks = [prose(10 * seed + n, words) for n, words in enumerate((6, 50, 2, 40, 3))]
     body = f"<h1>{blocks[0]}</h1>" + "".join(f"<p>{block}</p>" for block in blocks[1:])
     around = f"<div><span>Our site</span></div>{LINKS}"
-    return f"<body>{around}<{container}>{body}</{container}>{LINKS}{around}</body>", "\n\n".join(blocks)
+    markup = f"<body>{around}<{container}>{body}</{container}>{LINKS}{around}</body>"
+    return markup, "\n\n".join(blocks)
 
 
 @pytest.fixture(scope="module")
 def weights(spark):
-    return fit_token_weights(documents(spark, [(n, *page(n, "article")) for n in range(50)], SCHEMA))
+    return fit_token_weights(
+        documents(spark, [(n, *page(n, "article")) for n in range(50)], SCHEMA)
+    )
 
 
 @given(st.lists(st.integers(-5, 5), max_size=30))
@@ -48,14 +51,20 @@ def test_words_score_above_zero_and_tags_below(weights):
     ("markup", "text"),
     [
         ("<article><p>a&amp;b &#233;&nbsp;\n c<b>d</b><br>e<p>f", "a&b é cd e\n\nf"),
-        ("<title>t</title><script>'<p>x</p>'</script><style>p{}</style><!-- y --><p>a b c", "a b c"),
+        (
+            "<title>t</title><script>'<p>x</p>'</script><style>p{}</style><!-- y --><p>a b c",
+            "a b c",
+        ),
         ("<article><p>a</p><div class='top-ad'><p>buy</p></div><form>go</form><p>b</p>", "a\n\nb"),
         ("<header>site</header><article><header><h1>a</h1></header>b<footer>c</footer>", "a\n\nb"),
         (f"<article>a</article><section id=comments><article>{prose(1, 500)}</article>", "a"),
         (f"<main><article><p>a</p></article><div><p>{prose(1, 200)}</p></div></main>", "a"),
         ("<body class=nav-open><div class=has-sidebar><main><p>a<p hidden>b<p>c</main>", "a\n\nc"),
         ("<form><div class=content-sidebar><article><p>a</p></article><p>b</p></div></form>", "a"),
-        ("<main><ul><li>a<li class=share>b<li>c</ul><table><tr><td>d<td>e</table>", "a\n\nc\n\nd\n\ne"),
+        (
+            "<main><ul><li>a<li class=share>b<li>c</ul><table><tr><td>d<td>e</table>",
+            "a\n\nc\n\nd\n\ne",
+        ),
         ("<article></i>a<![odd]> 1 < 2 &#" + "9" * 5000 + ";</p></div>", "a 1 < 2 �"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
     ],

@@ -8,7 +8,14 @@ import pytest
 
 from boardwatch.llm.line_dedup import _similar, block_masks, fingerprint_lines, remove_similar_lines
 from boardwatch.sources.workspace import save
-from tests.llm.support import ODD_ROWS, assert_extras_kept, connected_groups, documents, edited, prose
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_extras_kept,
+    connected_groups,
+    documents,
+    edited,
+    prose,
+)
 from tests.support import assert_rows, executed_plan, frame, rows_of
 
 
@@ -30,7 +37,9 @@ def is_similar(a: str, b: str) -> bool:
 
 
 def simhashes(spark, lines: set[str]) -> dict[str, int]:
-    listed = frame(spark, "line STRING, words ARRAY<STRING>", [(x, [*set(x.split())]) for x in lines])
+    listed = frame(
+        spark, "line STRING, words ARRAY<STRING>", [(x, [*set(x.split())]) for x in lines]
+    )
     fingerprints = {}
     for line, hashes in rows_of(listed.selectExpr("line", "transform(words, w -> xxhash64(w))")):
         votes = (np.array(hashes)[:, None] >> np.arange(64) & 1).sum(axis=0)
@@ -39,8 +48,12 @@ def simhashes(spark, lines: set[str]) -> dict[str, int]:
 
 
 def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
-    lines = {" ".join(f"w{n}" for n in range(words)) for words in (1, 2, 3, 128, 254, 255, 256, 70_000)}
-    result = fingerprint_lines(frame(spark, "key STRING, line STRING", [(x, x.upper()) for x in lines]))
+    lines = {
+        " ".join(f"w{n}" for n in range(words)) for words in (1, 2, 3, 128, 254, 255, 256, 70_000)
+    }
+    result = fingerprint_lines(
+        frame(spark, "key STRING, line STRING", [(x, x.upper()) for x in lines])
+    )
     found = {line: value % 2**64 for line, _, value in rows_of(result)}
     assert found == simhashes(spark, lines)
 
@@ -64,7 +77,9 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
 
 def test_the_first_of_each_connected_group_stays(spark):
     template, footer = prose(1, 70), "All rights, reserved."
-    texts = [f"{prose(100 + n, 12)}\n{edited(template, n % 70, word=f'w{n}')}\n" for n in range(150)]
+    texts = [
+        f"{prose(100 + n, 12)}\n{edited(template, n % 70, word=f'w{n}')}\n" for n in range(150)
+    ]
     texts += [f"{footer}\n---\n\n{prose(300 + n, 5)}\nall RIGHTS reserved\r\n---" for n in range(9)]
     texts += [prose(2, 40), " ".join(reversed(prose(2, 40).split())), footer]
     texts += [prose(3, 300), edited(prose(3, 300), 3, 290, word="")]
@@ -74,13 +89,17 @@ def test_the_first_of_each_connected_group_stays(spark):
         for at, line in enumerate((text or "").split("\n")):
             first.setdefault(normalised(line), (len(first), doc_id, text, at))
     prints = simhashes(spark, first.keys() - {""})
-    groups = connected_groups(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(a, b))
+    groups = connected_groups(
+        prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(a, b)
+    )
     assert max(map(len, groups.values())) > 50
     kept = {min(first[line] for line in group)[1:] for group in groups.values()}
     expected = []
     for doc_id, text in rows:
         lines = (text or "").split("\n")
-        gone = [at for at, x in enumerate(lines) if normalised(x) and (doc_id, text, at) not in kept]
+        gone = [
+            at for at, x in enumerate(lines) if normalised(x) and (doc_id, text, at) not in kept
+        ]
         rest = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         expected.append((doc_id, text and rest, gone))
     result = remove_similar_lines(documents(spark, rows))

@@ -8,7 +8,14 @@ from boardwatch.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_
 from boardwatch.llm.hashing import mix
 from boardwatch.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from boardwatch.sources.workspace import save
-from tests.llm.support import ODD_ROWS, assert_extras_kept, connected_groups, documents, edited, prose
+from tests.llm.support import (
+    ODD_ROWS,
+    assert_extras_kept,
+    connected_groups,
+    documents,
+    edited,
+    prose,
+)
 from tests.support import assert_rows
 
 
@@ -46,7 +53,9 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
 
 def test_classes_match_all_pairs_also_in_crowded_buckets(spark):
     base, passage, chain = prose(1, 150), prose(2, 100), prose(3, 200)
-    texts = [edited(base, *range(n % 30, 150, 150 // (1 + n % 5)), word=f"w{n}") for n in range(150)]
+    texts = [
+        edited(base, *range(n % 30, 150, 150 // (1 + n % 5)), word=f"w{n}") for n in range(150)
+    ]
     texts += [f"{passage} {prose(100 + n // 2, 5 + n)}" for n in range(80)]
     texts += [edited(chain, *range(0, 20 * n, 10)) for n in range(10)]
     texts += [base] * 30 + [(prose(4, 10) + " ") * n for n in (10, 11, 30)]

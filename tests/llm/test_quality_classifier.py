@@ -21,7 +21,9 @@ LABELS = "doc_id BIGINT, quality INT"
 
 def with_junk(seed: int, passages: int, junk_at: int | None) -> str:
     parts = [prose(1000 * seed + place, PASSAGE_WORDS) for place in range(passages)]
-    return " ".join(part.replace("a", "$") if at == junk_at else part for at, part in enumerate(parts))
+    return " ".join(
+        part.replace("a", "$") if at == junk_at else part for at, part in enumerate(parts)
+    )
 
 
 def bags_of(texts):
@@ -39,7 +41,9 @@ def test_the_gradient_matches_finite_differences():
 
     for name, slope in model.gradient(bags, labels)._asdict().items():
         step = 1e-6 * random.normal(size=slope.shape)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
+        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx(
+            (slope * step).sum(), rel=1e-4
+        )
 
 
 def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text():
@@ -52,7 +56,8 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text():
 
 def test_held_out_accuracy(spark, large_sample_data):
     labels = read_corpus_table(spark, large_sample_data, "labels")
-    test = classify_quality(spark, large_sample_data).where("held_out").join(labels, "doc_id").toPandas()
+    scored = classify_quality(spark, large_sample_data)
+    test = scored.where("held_out").join(labels, "doc_id").toPandas()
     recall = (test.predicted == test.quality).groupby(test.quality).mean()
     assert recall[0] > 0.9 and recall[1] > 0.98
 

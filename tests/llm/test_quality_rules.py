@@ -26,11 +26,18 @@ def statistics_of(text: str) -> tuple:
 
 
 def test_statistics_match_their_definitions(spark):
-    texts = ["a " * 8, "a " * 9, "a\n\n \na\na\r\na \n<#>\x0b|\xa0x", f"{prose(1, 7)} x {prose(1, 7)}"]
+    texts = [
+        "a " * 8,
+        "a " * 9,
+        "a\n\n \na\na\r\na \n<#>\x0b|\xa0x",
+        f"{prose(1, 7)} x {prose(1, 7)}",
+    ]
     texts += [f"{prose(1, 12)} x {prose(2, 30)}\n{prose(1, 9)}", (prose(3, 5) + "\n") * 4000]
     rows = [*enumerate(texts), *ODD_ROWS]
     result = text_statistics(documents(spark, rows))
-    assert_rows(result.select("doc_id", *STATISTICS), [(n, *statistics_of(t or "")) for n, t in rows])
+    assert_rows(
+        result.select("doc_id", *STATISTICS), [(n, *statistics_of(t or "")) for n, t in rows]
+    )
     assert_extras_kept(result)
     assert not re.search("Python|Arrow", executed_plan(result))
 
@@ -51,7 +58,9 @@ def test_a_fifth_of_outliers_does_not_mask_itself(spark):
         precision = np.linalg.inv(np.cov(points[nearest].T, bias=True) / shrinkage)
         expected = (centred @ precision * centred).sum(axis=1)
         nearest = np.argsort(expected)[:750]
-    rows = frame(spark, "n INT, x DOUBLE, y DOUBLE", [(n, *point) for n, point in enumerate(points)])
+    rows = frame(
+        spark, "n INT, x DOUBLE, y DOUBLE", [(n, *point) for n, point in enumerate(points)]
+    )
     result = robust_distances(rows, [], [F.col("x"), F.col("y")], [1e-3, 1e-3], tolerance=1e-3)
     distances = result.toPandas().sort_values("n").distance.to_numpy()
     assert distances == pytest.approx(expected, rel=0.03, abs=0.05)

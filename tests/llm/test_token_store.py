@@ -62,7 +62,8 @@ def test_a_store_gives_back_every_document_in_order(spark, tmp_path):
         write_token_store(documents(spark, rows), str(tmp_path), path, end_id=2, shard_bytes=8000)
     stored = sorted(rows_of(read_token_store(spark, tmp_path)), key=lambda row: row[1])
     encoded = [(n, [*tokenizer.encode(text or "").ids, 2]) for n, text in rows]
-    assert sorted(((n, np.frombuffer(ids, "<u4").tolist()) for n, *_, ids in stored), key=repr) == sorted(encoded, key=repr)
+    decoded = [(n, np.frombuffer(ids, "<u4").tolist()) for n, *_, ids in stored]
+    assert sorted(decoded, key=repr) == sorted(encoded, key=repr)
     doc_ids, starts, lengths, _ = zip(*stored)
     assert doc_ids == (*sorted(doc_ids[:-2]), None, None)
     assert list(starts) == [0, *np.cumsum(lengths)[:-1]]
