@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -24,9 +25,9 @@ from boardwatch.sources.formats import FORMATS, write_options
 _OPTION_TYPES = {str: str, int: int, float: float, date: date.fromisoformat}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
-    modules = (
+def find_jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of `modules` by name, or else all those in `plans` and `streaming`."""
+    modules = modules or (
         import_module(found.name)
         for package in (plans, streaming)
         for found in walk_packages(package.__path__, f"{package.__name__}.")
@@ -41,11 +42,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("boardwatch", description="Track a job board from day to day.")
+    parser = argparse.ArgumentParser("boardwatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(find_jobs(*modules).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -57,9 +58,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
     """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(*modules).parse_args(arguments))
     job, path, fmt = map(options.pop, ("job", "save", "format"))
     result = job(build_session(), **options)
     if path:
