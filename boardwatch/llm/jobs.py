@@ -20,6 +20,7 @@ from boardwatch.llm.quality_classifier import fit_quality_model, score_quality
 from boardwatch.llm.quality_rules import judge_statistics, text_statistics
 from boardwatch.llm.secret_scan import DETECTORS, scan_secrets
 from boardwatch.llm.substring_dedup import remove_repeats
+from boardwatch.llm.tables import read_corpus_table
 from boardwatch.llm.token_store import read_token_store, write_token_store
 from boardwatch.sources.workspace import new_folder
 
@@ -27,11 +28,6 @@ MIN_QUALITY = 0.7
 SEQUENCE_TOKENS = 4096
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet` with all the columns that it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def held_out() -> Column:
     """Whether a `doc_id` is in the quarter whose labels are kept for evaluation."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
@@ -112,7 +108,8 @@ def store_token_ids(
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near duplicates, by five-word shingles and a similarity of 0.8."""
-    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_classes(documents).select("doc_id", "class_id")
 
 
 def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

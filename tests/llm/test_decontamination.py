@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 
 from boardwatch.llm.decontamination import drop_contaminated, flag_contamination
 from boardwatch.llm.hashing import window_minima
-from boardwatch.llm.jobs import read_corpus_table, report_contamination
+from boardwatch.llm.jobs import report_contamination
+from boardwatch.llm.tables import read_corpus_table
 from boardwatch.sources.workspace import save
 from tests.llm.support import ODD_ROWS, assert_extras_kept, documents, prose
 from tests.support import assert_rows, frame, rows_of

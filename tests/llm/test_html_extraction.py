@@ -14,7 +14,8 @@ from boardwatch.llm.html_extraction import (
     fit_token_weights,
     main_text,
 )
-from boardwatch.llm.jobs import extract_articles, read_corpus_table
+from boardwatch.llm.jobs import extract_articles
+from boardwatch.llm.tables import read_corpus_table
 from tests.llm.support import assert_extras_kept, documents, prose
 from tests.support import assert_rows, rows_of
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from boardwatch.llm.jobs import classify_quality, read_corpus_table, with_quality_score
+from boardwatch.llm.jobs import classify_quality, with_quality_score
 from boardwatch.llm.quality_classifier import (
     PASSAGE_WORDS,
     encode_passages,
@@ -13,6 +13,7 @@ from boardwatch.llm.quality_classifier import (
     train,
     untrained_model,
 )
+from boardwatch.llm.tables import read_corpus_table
 from tests.llm.support import ODD_ROWS, assert_extras_kept, documents, prose
 from tests.support import assert_rows, frame, rows_of
 
