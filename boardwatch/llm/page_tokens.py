@@ -27,8 +27,8 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# A class such as "has-sidebar" describes the layout inside an element, not the element.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*|content[-_]sidebar")
+# A class such as "has-sidebar" or "tag-social" tells what an element holds, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*|content[-_]sidebar")
 # The parser refuses a number of thousands of digits, and no character has one.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{600,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -15,6 +15,7 @@ import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -65,6 +66,7 @@ _COMPRESSED = {
     "\xfd7zXZ\x00": ("xz", lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
 }
 _MAGIC = re.compile("|".join(map(re.escape, _COMPRESSED)))
+_CHUNK = 256
 
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
@@ -222,15 +224,14 @@ def _is_utf8(text: str) -> bool:
 
 
 def _decompress(layer: _Layer, allowance: int) -> Iterator[_Layer]:
-    """Streams may start anywhere in the layer and may be cut off. Damaged ones are passed over."""
-    raw = None
+    """Streams may start anywhere in the layer. A cut-off or damaged one gives what it can."""
     for match in _MAGIC.finditer(layer.text):
-        raw = raw or memoryview(layer.text.encode("latin-1", errors="replace"))
         name, new_decompressor = _COMPRESSED[match[0]]
-        stream = new_decompressor()
-        try:
-            text = stream.decompress(raw[match.start() :], allowance + 1).decode("latin-1")
-        except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        first, last = match.start(), len(raw) - len(stream.unused_data) - 1
-        yield layer.child(name, text, *(np.broadcast_to(at, len(text)) for at in (first, last)))
+        stream, content, end = new_decompressor(), bytearray(), match.start()
+        with suppress(zlib.error, lzma.LZMAError, OSError):
+            while end < len(layer.text) and len(content) <= allowance and not stream.eof:
+                chunk = layer.text[end : end + _CHUNK].encode("latin-1", errors="replace")
+                content += stream.decompress(chunk, allowance + 1 - len(content))
+                end += len(chunk) - len(stream.unused_data)
+        whole_stream = (np.broadcast_to(at, len(content)) for at in (match.start(), end - 1))
+        yield layer.child(name, content.decode("latin-1"), *whole_stream)
