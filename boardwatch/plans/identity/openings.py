@@ -47,31 +47,56 @@ def moved_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     board = Board(spark, data_dir)
     changes = diff_history(board.daily_jobs(), board.capture_days, KEY)
     changes = save(changes.select("snapshot_date", *KEY, "change_type"))
-    arrivals = (
-        changes.where("change_type = 'added'")
-        .groupBy(F.col("job_key").alias("to_url"))
-        .agg(F.collect_set("snapshot_date").alias("added_on"))
-    )
-    redirects = board.table("url_redirects").selectExpr("from_url AS url", "to_url").dropna()
-    links = save(salted_join(redirects.distinct(), arrivals, ["to_url"], "url", how="left"))
-    walk = ["snapshot_date", "old_key"]
-    frontier = visited = changes.where("change_type = 'removed'").selectExpr(
-        "snapshot_date", "job_key AS old_key", "job_key AS url", "0 AS hops", "false AS arrived"
+    added = changes.where("change_type = 'added'").groupBy(F.col("job_key").alias("url"))
+    arrivals = save(added.agg(F.collect_set("snapshot_date").alias("added_on")))
+    links = save(_links_to_jobs(board.table("url_redirects"), arrivals))
+    place = ["snapshot_date", "old_key", "url"]
+    fresh = visited = changes.where("change_type = 'removed'").selectExpr(
+        "snapshot_date", "job_key AS old_key", "job_key AS url", "false AS arrived", "0L AS hops"
     )
     going = True
     while going:
-        steps = salted_join(frontier, links, ["url"], spread_by="old_key").selectExpr(
-            *walk,
+        steps = salted_join(fresh.where("NOT arrived"), links, ["url"], spread_by="old_key")
+        reached = steps.selectExpr(
+            "snapshot_date",
+            "old_key",
             "to_url AS url",
-            "hops + 1 AS hops",
             "array_contains(added_on, snapshot_date) IS TRUE AS arrived",
+            "hops + link_hops AS hops",
+        )
+        nearer = (
+            reached.unionByName(visited.withColumnRenamed("hops", "known"), True)
+            .groupBy(*place, "arrived")
+            .agg(F.min("hops").alias("hops"), F.min("known").alias("known"))
+            .where("known IS NULL OR hops < known")
         )
-        fresh = steps.distinct().join(visited, [*walk, "url"], "left_anti")
-        fresh, going = save_and_count(fresh, ~F.col("arrived"))
+        fresh, going = save_and_count(nearer.drop("known"), ~F.col("arrived"))
         visited = visited.union(fresh)
-        frontier = fresh.join(fresh.where("arrived").select(walk), walk, "left_anti")
-    nearest = visited.where("arrived").groupBy(walk).agg(F.expr("min(struct(hops, url)) AS move"))
-    return nearest.selectExpr(*walk, "move.url AS new_key", "move.hops")
+    moves = visited.where("arrived").groupBy("snapshot_date", "old_key")
+    nearest = F.expr("min_by(url, (hops, url)) AS new_key")
+    return moves.agg(nearest, F.min("hops").cast("int").alias("hops"))
+
+
+def _links_to_jobs(redirects: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """All redirects, with the dates on which their target was added.
+
+    Chains of addresses that are no jobs and have one target each, such as short links, become one
+    link of several `link_hops`. A walk then takes a pass per job that it meets, not per hop.
+    """
+    direct = save(redirects.selectExpr("from_url AS url", "to_url").dropna().distinct())
+    passages = (
+        direct.groupBy("url")
+        .agg(F.min("to_url").alias("target"), F.count("*").alias("targets"))
+        .where("targets = 1")
+        .join(arrivals, "url", "left_anti")
+    )
+    shortcuts = follow_chains(passages.selectExpr("url AS node", "target"))
+    onward = shortcuts.withColumnRenamed("node", "to_url")
+    shortened = salted_join(direct, onward, ["to_url"], spread_by="url", how="left")
+    links = shortened.where("loop IS NULL").selectExpr(
+        "url", "coalesce(reached, to_url) AS to_url", "1 + coalesce(hops, 0) AS link_hops"
+    )
+    return salted_join(save(links), arrivals.toDF("to_url", "added_on"), ["to_url"], "url", "left")
 
 
 def detect_reposts(
