@@ -6,7 +6,7 @@ blocks finds them; see Manku, Jain and Das Sarma, "Detecting near-duplicates for
 (WWW 2007). Candidates are verified by edit similarity, and linked lines form groups.
 
 Equal lines are merged by an aggregation first. Only the few lines that have a close fingerprint
-are fetched again as text, and the documents are shuffled once, to have their lines removed.
+are fetched again as text, and documents are shuffled at most once, to have their lines removed.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.linking import link_classes
 from boardwatch.llm.texts import boxed, document_key, unboxed
-from boardwatch.operators.joins import having_key, null_safe_join
+from boardwatch.operators.joins import broadcast_if_small, having_key, null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
-_SIGN_BIT = "shiftleft(1L, 63)"
 # Blocks are chosen so that a bucket holds about 2 ** _BUCKET_BITS unrelated lines at most.
 _BUCKET_BITS = 6
+_LOOK_BACK = 8
+# The most that the top counter of four bits can hold without reaching the sign.
+_HASHES_PER_ROW = 7
+_LINE = ["fingerprint", "digest"]
 
 
 def remove_similar_lines(
@@ -40,45 +43,54 @@ def remove_similar_lines(
     id and text are one document, and get the same result.
     """
     texts = documents.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
-    lines = save(fingerprint_lines(texts.select("doc", F.posexplode("lines").alias("at", "line"))))
-    lines = lines.where("fingerprint IS NOT NULL").selectExpr(
-        "fingerprint", "digest", "struct(doc, at) AS place"
+    flat = texts.selectExpr("doc.id", "doc.digest AS text", "posexplode_outer(lines) AS (at, line)")
+    lines = save(fingerprint_lines(flat)).selectExpr(
+        "fingerprint", "digest", "struct(struct(id, text AS digest) AS doc, at) AS place"
     )
     distinct, count = save_and_count(
-        lines.groupBy("fingerprint", "digest").agg(
-            F.min("place").alias("first"), F.count("*").alias("occurrences")
-        )
+        lines.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
     )
     masks = block_masks(count, max_distance)
     close = save(_with_close_fingerprint(distinct, masks, max_distance))
-    kept = (
+    kept, count = save_and_count(
         _first_of_groups(close, texts, masks, max_distance, min_similarity)
         .unionByName(distinct.where("occurrences > 1").drop("occurrences"))
-        .groupBy("fingerprint", "digest")
+        .groupBy(*_LINE)
         .agg(F.min("first").alias("first"))
     )
-    removed = (
-        null_safe_join(lines, kept, ["fingerprint", "digest"])
-        .where("place <> first")
-        .groupBy(F.col("place.doc").alias("doc"))
-        .agg(F.array_sort(F.collect_set("place.at")).alias("removed"))
-    )
-    return _without_lines(documents, removed)
+    repeats = lines.join(broadcast_if_small(kept, count, row_bytes=96), _LINE)
+    removed, count = save_and_count(repeats.where("place <> first").select("place.*"))
+    by_document = removed.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("removed"))
+    return _without_lines(documents, broadcast_if_small(by_document, count, row_bytes=64))
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
-    """Replace `line` by the `digest` and `fingerprint` of its words; the latter is null if none."""
-    others = lines.drop("line").columns
+    """Replace `line` by the `digest` and `fingerprint` of its words. Lines without any drop out.
+
+    A fingerprint has the bits that are set in more than half of the words' hashes. Spark compiles
+    aggregations but not lambdas, so the votes are counted by one: a few hashes at a time are added
+    up in four-bit counters, and those are summed in 32-bit counters, two to a long.
+    """
+    others, ones = lines.drop("line").columns, f"{1 << 32 | 1}L"
+    group = [f"coalesce(get(hashes, start + {n}), 0L)" for n in range(_HASHES_PER_ROW)]
+    nibbles = (
+        " + ".join(f"(shiftright({hashed}, {bit}) & {0x1111111111111111}L)" for hashed in group)
+        for bit in range(4)
+    )
+    votes = (f"sum(shiftright(nibbles{b % 4}, {b - b % 4}) & 15 * {ones}) votes{b}" for b in range(32))
+    # With this added, a counter reaches bit 30 exactly if it holds a majority.
+    lead = f"{ones} * ({2**30 - 1} - n DIV 2)"
+    majorities = (f"shiftleft(shiftright(lead + votes{b}, 30) & {ones}, {b})" for b in range(32))
     return (
-        lines.select(*others, _words(F.col("line")).alias("words"))
-        .selectExpr(*others, "transform(words, word -> xxhash64(word)) AS hashes")
-        .selectExpr(*others, "xxhash64(hashes) AS digest", "array_distinct(hashes) AS features")
-        .selectExpr(
-            *others,
-            "digest",
-            f"""CASE WHEN size(features) > 255 THEN {_majority_bits(32)}
-                WHEN size(features) > 0 THEN {_majority_bits(8)} END AS fingerprint""",
-        )
+        lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+        .selectExpr(*others, "xxhash64(hashes) AS digest", "array_distinct(hashes) AS hashes")
+        .selectExpr("*", f"explode_outer(sequence(0, array_size(hashes), {_HASHES_PER_ROW})) start")
+        .selectExpr("*", "size(hashes) n", *(f"{sql} AS nibbles{n}" for n, sql in enumerate(nibbles)))
+        .where("start < n")
+        .groupBy(*others, "digest", "n")
+        .agg(*map(F.expr, votes))
+        .withColumn("lead", F.expr(lead))
+        .selectExpr(*others, "digest", f"{' | '.join(majorities)} AS fingerprint")
     )
 
 
@@ -98,25 +110,6 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]"), "")
 
 
-def _majority_bits(lane: int) -> str:
-    """SQL for the bits that are set in more than half of `features`.
-
-    One long holds a counter every `lane` bits, so a pass over the features counts that many bit
-    positions. Counters start so that a majority sets their top bit, and the sum is offset by the
-    sign bit so that it cannot overflow.
-    """
-    ones = f"{sum(1 << bit for bit in range(0, 64, lane))}L"
-    start = f"{_SIGN_BIT} + {ones} * ({(1 << lane - 1) - 1} - size(features) DIV 2)"
-    counted = (
-        f"aggregate(features, {start}, (n, hash) -> n + (shiftright(hash, {bit}) & {ones}))"
-        for bit in range(lane)
-    )
-    return " | ".join(
-        f"shiftleft(shiftrightunsigned({counts} ^ {_SIGN_BIT}, {lane - 1}) & {ones}, {bit})"
-        for bit, counts in enumerate(counted)
-    )
-
-
 def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
     buckets = (f"xxhash64({table}, fingerprint & {mask}L)" for table, mask in enumerate(masks))
     return lines.selectExpr("*", f"explode(array({', '.join(buckets)})) AS bucket")
@@ -152,17 +145,35 @@ def _first_of_groups(
         .select("node", F.array_join(_words(F.col("line")), " ").alias("text"))
     )
     members = _in_buckets(close.select("node", "node.fingerprint"), masks)
-    in_order = Window.partitionBy("bucket", F.pmod("node.digest", F.lit(16))).orderBy("node")
-    neighbours = members.select(F.col("node").alias("a"), F.lag("node").over(in_order).alias("b"))
     near = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
-    classes = link_classes(
-        members, neighbours.where(near), near, normalised, lambda p: _similar(p, min_similarity)
-    )
+    likely = _likely_pairs(close, masks).where(near)
+    classes = link_classes(members, likely, near, normalised, lambda p: _similar(p, min_similarity))
     grouped = save(close.join(classes, "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     return null_safe_join(grouped.drop("first"), firsts, ["component"]).select("node.*", "first")
 
 
+def _likely_pairs(close: DataFrame, masks: list[int]) -> DataFrame:
+    """A few pairs per line that connect most of a group.
+
+    Each line is paired with one that stands for its fingerprint. That one is paired, in each of its
+    buckets, with the commonest fingerprint and with the nearest of those just before it in order.
+    """
+    lines = close.selectExpr("node AS a", "node.fingerprint")
+    leaders = save(lines.groupBy("fingerprint").agg(F.min("a").alias("b"), F.count("*").alias("lines")))
+    bucket = Window.partitionBy("bucket", F.shiftright("fingerprint", 56))
+    earlier = (F.lag("b", back + 1).over(bucket.orderBy("fingerprint")) for back in range(_LOOK_BACK))
+    nearest = """array_min(transform(array_compact(earlier),
+        other -> struct(bit_count(other.fingerprint ^ b.fingerprint), other AS node))).node"""
+    between_leaders = (
+        _in_buckets(leaders, masks)
+        .withColumn("earlier", F.array(*earlier))
+        .withColumn("commonest", F.max(F.struct("lines", "b")).over(bucket))
+        .selectExpr(f"explode(array(commonest.b, {nearest})) AS a", "b")
+    )
+    return lines.join(leaders, "fingerprint").select("a", "b").union(between_leaders).where("a <> b")
+
+
 def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs within the allowed edit distance.
 
