@@ -72,23 +72,28 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
     up in four-bit counters, and those are summed in 32-bit counters, two to a long.
     """
     others, ones = lines.drop("line").columns, f"{1 << 32 | 1}L"
-    group = [f"coalesce(get(hashes, start + {n}), 0L)" for n in range(_HASHES_PER_ROW)]
-    nibbles = (
-        " + ".join(f"(shiftright({hashed}, {bit}) & {0x1111111111111111}L)" for hashed in group)
-        for bit in range(4)
-    )
-    votes = (f"sum(shiftright(nibbles{b % 4}, {b - b % 4}) & 15 * {ones}) votes{b}" for b in range(32))
+    hashes = F.transform(_words(F.col("line")), lambda word: F.xxhash64(word))
+    few = [f"coalesce(get(hashes, start + {n}), 0L)" for n in range(_HASHES_PER_ROW)]
+
+    def narrow_counters(bit: int) -> str:
+        terms = (f"(shiftright({value}, {bit}) & {0x1111111111111111}L)" for value in few)
+        return f"{' + '.join(terms)} AS narrow{bit}"
+
+    def wide_counters(bit: int) -> Column:
+        total = f"sum(shiftright(narrow{bit % 4}, {bit - bit % 4}) & (15 * {ones}))"
+        return F.expr(total).alias(f"wide{bit}")
+
     # With this added, a counter reaches bit 30 exactly if it holds a majority.
     lead = f"{ones} * ({2**30 - 1} - n DIV 2)"
-    majorities = (f"shiftleft(shiftright(lead + votes{b}, 30) & {ones}, {b})" for b in range(32))
+    majorities = (f"shiftleft(shiftright(lead + wide{b}, 30) & {ones}, {b})" for b in range(32))
     return (
-        lines.withColumn("hashes", F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
+        lines.withColumn("hashes", hashes)
         .selectExpr(*others, "xxhash64(hashes) AS digest", "array_distinct(hashes) AS hashes")
         .selectExpr("*", f"explode_outer(sequence(0, array_size(hashes), {_HASHES_PER_ROW})) start")
-        .selectExpr("*", "size(hashes) n", *(f"{sql} AS nibbles{n}" for n, sql in enumerate(nibbles)))
+        .selectExpr("*", "size(hashes) AS n", *map(narrow_counters, range(4)))
         .where("start < n")
         .groupBy(*others, "digest", "n")
-        .agg(*map(F.expr, votes))
+        .agg(*map(wide_counters, range(32)))
         .withColumn("lead", F.expr(lead))
         .selectExpr(*others, "digest", f"{' | '.join(majorities)} AS fingerprint")
     )
@@ -160,9 +165,12 @@ def _likely_pairs(close: DataFrame, masks: list[int]) -> DataFrame:
     buckets, with the commonest fingerprint and with the nearest of those just before it in order.
     """
     lines = close.selectExpr("node AS a", "node.fingerprint")
-    leaders = save(lines.groupBy("fingerprint").agg(F.min("a").alias("b"), F.count("*").alias("lines")))
+    leaders = save(
+        lines.groupBy("fingerprint").agg(F.min("a").alias("b"), F.count("*").alias("lines"))
+    )
     bucket = Window.partitionBy("bucket", F.shiftright("fingerprint", 56))
-    earlier = (F.lag("b", back + 1).over(bucket.orderBy("fingerprint")) for back in range(_LOOK_BACK))
+    in_order = bucket.orderBy("fingerprint")
+    earlier = (F.lag("b", back + 1).over(in_order) for back in range(_LOOK_BACK))
     nearest = """array_min(transform(array_compact(earlier),
         other -> struct(bit_count(other.fingerprint ^ b.fingerprint), other AS node))).node"""
     between_leaders = (
@@ -171,7 +179,8 @@ def _likely_pairs(close: DataFrame, masks: list[int]) -> DataFrame:
         .withColumn("commonest", F.max(F.struct("lines", "b")).over(bucket))
         .selectExpr(f"explode(array(commonest.b, {nearest})) AS a", "b")
     )
-    return lines.join(leaders, "fingerprint").select("a", "b").union(between_leaders).where("a <> b")
+    to_leaders = lines.join(leaders, "fingerprint").select("a", "b")
+    return to_leaders.union(between_leaders).where("a <> b")
 
 
 def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
@@ -182,7 +191,8 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """
 
     def shared(a: str, b: str) -> str:
-        return f"int(array_position(zip_with({a}, {b}, (x, y) -> x <=> y) || array(false), false)) - 1"
+        equal = f"zip_with({a}, {b}, (x, y) -> x <=> y)"
+        return f"int(array_position({equal} || array(false), false)) - 1"
 
     def spaced(words: str) -> str:
         return f"array_join({words} || array(''), ' ')"
@@ -216,8 +226,9 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
 def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
     rows = boxed(documents, doc=document_key()).join(removed, "doc", "left")
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at])"
+    rest = F.array_join(F.expr(staying), "\n")
     return unboxed(
         rows.withColumn("lines", F.split("row.text", "\n")),
-        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(F.array_join(F.expr(staying), "\n")),
+        text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest),
         removed_lines=F.expr("coalesce(removed, array())"),
     )
