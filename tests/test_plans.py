@@ -25,6 +25,7 @@ from tests.support import executed_plan, settings
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
 }
