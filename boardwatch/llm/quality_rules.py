@@ -18,6 +18,7 @@ _REPEAT_WORDS = 8
 _FEATURES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.08,
+    "ln(n_distinct_words + 1) / ln(n_words + 1)": 0.04,
     "sqrt(n_symbols / n_words)": 0.07,
     "sqrt(n_dup_lines / n_lines)": 0.17,
     "sqrt(n_repeat_words / n_words)": 0.17,
@@ -40,6 +41,7 @@ STATISTICS = {
     "n_lines": "size(lines)",
     "n_dup_lines": "size(lines) - size(array_distinct(lines))",
     "n_repeat_words": _COVERED,
+    "n_distinct_words": "size(array_distinct(hashes))",
 }
 
 

@@ -47,7 +47,7 @@ def test_the_rules_keep_good_documents_and_reject_bad_ones(spark, sample_data, t
     for doc_id, *counts, base_failed, kept, _ in rows_of(
         jobs.apply_quality_rules(spark, sample_data)
     ):
-        words, characters, symbols, _, duplicates, repeats = statistics_of(texts[doc_id])
+        words, characters, symbols, _, duplicates, repeats, _ = statistics_of(texts[doc_id])
         assert counts == [words, characters, symbols, duplicates, repeats]
         assert base_failed == (words < 20 or 100 * repeats > 30 * words)
         if doc_id in labels and not base_failed:

@@ -22,7 +22,8 @@ def statistics_of(text: str) -> tuple:
     counts = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}
     symbols, duplicates = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
-    return len(words), len("".join(words)), symbols, len(lines), duplicates, len(repeated)
+    characters = len("".join(words))
+    return len(words), characters, symbols, len(lines), duplicates, len(repeated), len(set(words))
 
 
 def test_statistics_match_their_definitions(spark):
@@ -74,11 +75,16 @@ def test_a_text_is_judged_against_its_own_language_and_source(spark):
     rows = [(n, prose(n, 80 + n), "en", "news") for n in range(60)]
     rows += [(n, table_like(n), "en", "news" if n < 68 else None) for n in range(60, 100)]
     rows += [(100, prose(0, 19), "en", "news"), (101, (prose(0, 10) + " ") * 3, "en", "news")]
+    rows += [(102, "".join(f"{word} " * 6 for word in prose(0, 9).split()), "en", "news")]
     result = judge_statistics(text_statistics(documents(spark, [*rows, *ODD_ROWS], SCHEMA)))
     verdicts = rows_of(result.select("doc_id", "base_failed", "kept"))
     assert len(verdicts) == len(rows) + len(ODD_ROWS)
     assert {n for n, failed, _ in verdicts if failed} == {100, 101, 900, 901, 902, 906, -1, None}
-    assert {n for n, failed, kept in verdicts if not failed and not kept} == {*range(60, 68), 907}
+    assert {n for n, failed, kept in verdicts if not failed and not kept} == {
+        *range(60, 68),
+        102,
+        907,
+    }
     assert_extras_kept(result, replaced=["distance", "kept"])
 
 
