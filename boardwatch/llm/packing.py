@@ -11,6 +11,7 @@ last. The whole corpus is packed as one problem, and each piece finds its slot b
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardwatch.llm.texts import binary_array, bounds_of, ranges, text_udf, utf8
+from boardwatch.llm.texts import binary_array, bounds_of, boxed, ranges, text_udf, utf8
 from boardwatch.llm.tokenizing import ID_TYPE, SLICE_BYTES, broadcast_encoder
 from boardwatch.sources.workspace import save
 
@@ -152,12 +153,14 @@ def _slots(plan: Iterator[tuple[Counter, int]]) -> Iterator[dict[str, int]]:
 
 def _rank_within_length(pieces: DataFrame) -> DataFrame:
     """Number the pieces of each length from 0, in salted groups so that no length is one task."""
-    identity = [name for name in ("doc_id", "piece") if name in pieces.columns] or pieces.columns
-    salt = F.pmod(F.xxhash64(*identity), F.lit(_SALTS))
-    salted = pieces.select(F.struct("*").alias("row"), "length", salt.alias("salt"))
+    hashable = (
+        F.col("row")[name] for name, kind in pieces.dtypes if not re.search("map<|variant", kind)
+    )
+    salted = boxed(pieces, length=F.col("length")).withColumn("draw", F.xxhash64(*hashable))
+    salted = salted.withColumn("salt", F.pmod("draw", F.lit(_SALTS)))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     groups = salted.groupBy("length", "salt").count().withColumn("earlier", earlier)
-    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row")) - 1
+    in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("draw")) - 1
     return (
         salted.withColumn("in_group", in_group)
         .join(groups, ["length", "salt"])

@@ -134,6 +134,7 @@ def fit_quality_model(
     within_budget = (
         encoded.groupBy("draw")
         .agg(F.sum("passages").alias("passages"))
+        .where(F.col("passages") <= max_passages)
         .orderBy("draw")
         .limit(max_documents)
         .select("draw", F.sum("passages").over(Window.orderBy("draw")).alias("so_far"))

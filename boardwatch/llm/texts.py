@@ -34,7 +34,9 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The fields of `row` as columns again, with `columns` added or in place of their namesakes."""
     results = rows.select("row", F.struct(*(c.alias(n) for n, c in columns.items())).alias("new"))
-    sources = dict.fromkeys(rows.schema["row"].dataType.names, "row")
+    names = rows.schema["row"].dataType.names
+    # Spark does not tell names apart by case.
+    sources = {name.lower() if name.lower() in columns else name: "row" for name in names}
     sources |= dict.fromkeys(columns, "new")
     return results.select(*(results[box][name].alias(name) for name, box in sources.items()))
 

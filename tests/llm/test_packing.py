@@ -16,7 +16,7 @@ from boardwatch.llm.packing import (
     plan_sequences,
 )
 from boardwatch.sources.workspace import save
-from tests.llm.support import ODD_ROWS, documents, prose, tokenizer_path
+from tests.llm.support import ODD_ROWS, assert_extras_kept, documents, prose, tokenizer_path
 from tests.support import assert_rows, rows_of
 
 
@@ -72,6 +72,13 @@ def test_every_token_gets_one_place(spark):
     assert len(sequences) <= sum(row[3] for row in expected) // capacity + 2
 
 
+def test_other_columns_are_carried_along(spark):
+    pieces = documents(spark, [(3, 9), (3, 9), (1, None)], "length BIGINT, OFFSET INT")
+    packed = save(pack_pieces(pieces.selectExpr("*", "map(1, 2) AS size", "0 AS rank"), 4))
+    assert_rows(packed.select("length", "offset"), [(3, 0), (3, 0), (1, 3)])
+    assert_extras_kept(packed)
+
+
 def test_no_documents(spark):
     pieces = cut_into_pieces(documents(spark, []), tokenizer_path("word_bpe_49k.json"), 1, 64)
     assert_rows(pack_pieces(pieces, 64), [])
