@@ -149,6 +149,13 @@ def test_rows_that_tie_in_rank_are_split_over_tasks(spark):
         assert largest_task(rank_by_count(save(rows), ["week"], "jobs", "rank", "id")) < 150_000
 
 
+def test_redirects_to_the_expired_page_are_split_over_tasks(spark):
+    redirects = spark.range(300_000).selectExpr("string(id) AS from_url", "'expired' AS to_url")
+    arrivals = redirects.selectExpr("from_url AS url", "array(DATE'2024-01-01') AS added_on")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(openings._links_to_jobs(redirects, arrivals)) < 150_000
+
+
 @pytest.mark.parametrize("sizes", [(1, 4000), (4000, 1), (200, 200)])
 def test_a_key_that_is_hot_on_either_side_is_split_over_tasks(spark, sizes):
     left, right = (
