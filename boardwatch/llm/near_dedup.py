@@ -34,6 +34,8 @@ from boardwatch.llm.texts import (
 from boardwatch.operators.joins import broadcast_if_small, having_key, null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -123,22 +125,24 @@ def _link(colliding: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     """The `component` of each colliding bag. Members are first tried against a bucket's centre."""
     is_crowded = F.col("count") > similarity.crowd
     crowded = texts.join(colliding.where(is_crowded), "node", "left_semi")
-    members = save(
-        _rare_shingles(crowded, similarity).unionByName(
-            colliding.where(~is_crowded).selectExpr("bucket", "node", "0L AS weight", "0L AS rest")
-        )
-    )
+    # Members of small buckets get figures that rule out no pair.
+    zeros = (f"0L AS {name}" for name in ("weight", "rest", "common"))
+    no_bits = f"array_repeat(0L, {_PARITY_WORDS}) AS parity"
+    few = colliding.where(~is_crowded).selectExpr("bucket", "node", *zeros, no_bits)
+    members = save(_rare_shingles(crowded, similarity).unionByName(few))
     centres = members.groupBy("bucket").agg(
-        F.expr("min(struct(weight - rest, node, weight, rest)) AS b"),
+        F.expr("min(struct(weight - rest, node, weight, rest, common, parity)) AS b"),
         F.min("weight").alias("lightest"),
     )
     # Similar bags have this share of their summed weights in common, and all of that lies from
     # their rarest shared shingle on.
     share = similarity.threshold / (1 + similarity.threshold) - 1e-9
-    may_match = F.expr(f"least(a.rest, b.rest) >= {share}D * (a.weight + b.weight)")
+    unshared = " + ".join(f"bit_count(a.parity[{n}] ^ b.parity[{n}])" for n in range(_PARITY_WORDS))
+    most_shared = f"least(a.rest, b.rest, (a.common + b.common - ({unshared})) DIV 2)"
+    may_match = F.expr(f"{most_shared} >= {share}D * (a.weight + b.weight)")
     centred = null_safe_join(members, centres, ["bucket"])
     viable = save(centred.where(f"rest >= {share}D * (weight + lightest)"))
-    spokes = viable.selectExpr("struct(node, weight, rest) AS a", "b").where(may_match)
+    spokes = viable.select(F.struct(*members.columns).alias("a"), "b").where(may_match)
     return link_classes(
         viable.select(*members.columns),
         spokes.selectExpr("a.node AS a", "b.node AS b").where("a <> b"),
@@ -151,7 +155,12 @@ def _link(colliding: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each bag's rarest shingles as buckets, with its `weight` and the `rest` from there on."""
+    """Each bag's rarest shingles as buckets, with its `weight` and the `rest` from there on.
+
+    `common` weighs the shingles that some other bag has too, and each of those flips one bit of
+    `parity`. Two bags differ in at least as many of them as bits, which rules out near misses
+    without their texts.
+    """
 
     def listed(texts: pa.Array) -> pa.Array:
         bags = shingle_bags(texts, similarity.shingle_words)
@@ -163,12 +172,18 @@ def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     entries = text_udf(listed, "array<struct<bucket long, copies long, weight long>>")("text")
     stored = save(texts.select("node", entries.alias("entries")))
     shingles = stored.select("node", F.inline("entries"))
-    shared = shingles.groupBy("bucket").count().where("count > 1")
+    repeated = shingles.groupBy("bucket").count().where("count > 1")
+    common = null_safe_join(shingles, repeated, ["bucket"])
+    word, bit = f"pmod(shiftright(bucket, 6), {_PARITY_WORDS})", "int(bucket & 63)"
+    flips = (f"IF({word} = {n}, shiftleft(copies % 2, {bit}), 0)" for n in range(_PARITY_WORDS))
+    parity = F.array(*(F.bit_xor(F.expr(flip)) for flip in flips))
+    summaries = common.groupBy("node").agg(F.sum("copies").alias("common"), parity.alias("parity"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    rest = F.sum("copies").over(commonest_first)
     return (
-        null_safe_join(shingles, shared, ["bucket"])
-        .select("bucket", "node", "weight", F.sum("copies").over(commonest_first).alias("rest"))
+        common.select("bucket", "node", "weight", rest.alias("rest"))
         .where(F.col("rest") >= (similarity.threshold - 1e-9) * F.col("weight"))
+        .join(summaries, "node")
     )
 
 

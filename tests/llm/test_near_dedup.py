@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from boardwatch.llm import linking
 from boardwatch.llm.bag_minhash import Bags, shingle_bags, signatures, weighted_jaccard
 from boardwatch.llm.hashing import mix
 from boardwatch.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
@@ -29,6 +30,16 @@ def similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared)
 
 
+def assert_matches_all_pairs(spark, rows):
+    bags = [bag_of(text) for _, text in rows]
+    groups = connected_groups(range(len(rows)), lambda a, b: similarity(bags[a], bags[b]) >= 0.8)
+    expected = [
+        (rows[n][0], min({rows[m][0] for m in group} - {None}, default=None), len(group))
+        for n, group in groups.items()
+    ]
+    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+
+
 @pytest.mark.parametrize(
     ("first", "second"),
     [([1], [3]), ([1, 1, 1, 1], [1, 2, 1, 1]), ([1000, 5, 70], [900, 500, 1]), ([10**6], [10**5])],
@@ -60,14 +71,21 @@ def test_classes_match_all_pairs_also_in_crowded_buckets(spark):
     texts += [edited(chain, *range(0, 20 * n, 10)) for n in range(10)]
     texts += [base] * 30 + [(prose(4, 10) + " ") * n for n in (10, 11, 30)]
     texts += [prose(5, 104), prose(5, 84).upper(), prose(6, 104), prose(6, 83)]
-    rows = [*enumerate(texts), *ODD_ROWS]
-    bags = [bag_of(text) for _, text in rows]
-    groups = connected_groups(range(len(rows)), lambda a, b: similarity(bags[a], bags[b]) >= 0.8)
-    expected = [
-        (rows[n][0], min({rows[m][0] for m in group} - {None}, default=None), len(group))
-        for n, group in groups.items()
-    ]
-    assert_rows(near_duplicate_classes(documents(spark, rows)), expected)
+    assert_matches_all_pairs(spark, [*enumerate(texts), *ODD_ROWS])
+
+
+def test_a_crowd_of_near_misses_is_not_verified_pair_by_pair(spark, monkeypatch):
+    counts, open_pairs = [], linking._open_pairs
+
+    def count_open_pairs(*arguments):
+        counts.append(open_pairs(*arguments).count())
+        return open_pairs(*arguments)
+
+    monkeypatch.setattr(linking, "_open_pairs", count_open_pairs)
+    places = np.random.default_rng(0).integers(5, 295, (300, 5))
+    rows = [(n, edited(prose(1, 300), *some, word=f"w{n}")) for n, some in enumerate(places)]
+    assert_matches_all_pairs(spark, rows)
+    assert counts[0] < 3 * len(rows)
 
 
 def test_one_row_of_each_class_stays(spark):
