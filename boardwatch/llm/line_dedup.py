@@ -83,8 +83,10 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
         total = f"sum(shiftright(narrow{bit % 4}, {bit - bit % 4}) & (15 * {ones}))"
         return F.expr(total).alias(f"wide{bit}")
 
+    # The words of a repeated row vote several times, so they are counted as they vote.
+    voters = F.expr(f"sum(least(n - start, {_HASHES_PER_ROW})) AS voters")
     # With this added, a counter reaches bit 30 exactly if it holds a majority.
-    lead = f"{ones} * ({2**30 - 1} - n DIV 2)"
+    lead = f"{ones} * ({2**30 - 1} - voters DIV 2)"
     majorities = (f"shiftleft(shiftright(lead + wide{b}, 30) & {ones}, {b})" for b in range(32))
     return (
         lines.withColumn("hashes", hashes)
@@ -92,8 +94,8 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode_outer(sequence(0, array_size(hashes), {_HASHES_PER_ROW})) start")
         .selectExpr("*", "size(hashes) AS n", *map(narrow_counters, range(4)))
         .where("start < n")
-        .groupBy(*others, "digest", "n")
-        .agg(*map(wide_counters, range(32)))
+        .groupBy(*others, "digest")
+        .agg(voters, *map(wide_counters, range(32)))
         .withColumn("lead", F.expr(lead))
         .selectExpr(*others, "digest", f"{' | '.join(majorities)} AS fingerprint")
     )

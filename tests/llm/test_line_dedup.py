@@ -47,12 +47,13 @@ def simhashes(spark, lines: set[str]) -> dict[str, int]:
     return fingerprints
 
 
-def test_fingerprints_are_the_majority_of_the_word_hashes(spark):
+@pytest.mark.parametrize("copies", [1, 3])
+def test_fingerprints_are_the_majority_of_the_word_hashes(spark, copies):
     lines = {
         " ".join(f"w{n}" for n in range(words)) for words in (1, 2, 3, 128, 254, 255, 256, 70_000)
     }
     result = fingerprint_lines(
-        frame(spark, "key STRING, line STRING", [(x, x.upper()) for x in lines])
+        frame(spark, "key STRING, line STRING", [(x, x.upper()) for x in lines] * copies)
     )
     found = {line: value % 2**64 for line, _, value in rows_of(result)}
     assert found == simhashes(spark, lines)
