@@ -68,8 +68,10 @@ def tokenize_page(html: str) -> list[Token]:
     advert, gives one tag named `FURNITURE`. Unclosed and stray tags are tolerated.
     """
     reader = _Reader()
+    # The parser fails on marked sections that it does not know, so they become comments.
     reader.feed(_ENDLESS_NUMBER.sub("&#xFFFD;", html).replace("<![", "<!-["))
-    reader.close()
+    # This flushes the last words. Closing the parser would pass a cut-off tag on as text.
+    reader.feed("\n")
     return reader.tokens
 
 
@@ -119,7 +121,8 @@ def _classify(tag: str, attributes: dict[str, str | None], parent: _Element) ->
     """What an element is, from its own markup and its parent."""
     words = set()
     hidden = False
-    if attributes:
+    # In source code, a class such as "comment" only picks a colour.
+    if attributes and parent.context != "pre":
         names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
         words = {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
         style = (attributes.get("style") or "").replace(" ", "")

@@ -68,8 +68,10 @@ def test_words_score_above_zero_and_tags_below(weights):
         ),
         ("<article></i>a<![odd]> 1 < 2 &#" + "9" * 5000 + ";</p></div>", "a 1 < 2 �"),
         ("<nav><a href=x>only a menu</a></nav>", ""),
+        ('<article><p>cut off<a href="x', "cut off"),
+        ("<article><pre>a <span class=code-comment>R&amp", "a R&"),
     ],
-    ids=range(11),
+    ids=range(13),
 )
 def test_only_the_article_remains(weights, markup, text):
     assert main_text(markup, weights) == text
