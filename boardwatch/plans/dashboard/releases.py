@@ -15,7 +15,7 @@ from boardwatch.sources.ledger import MarkerLedger
 from boardwatch.sources.publish import point_table
 from boardwatch.sources.tables import JOB_FIELDS, JOB_SCHEMA
 from boardwatch.sources.versioned import read_latest, write_version
-from boardwatch.sources.workspace import new_folder
+from boardwatch.sources.workspace import new_folder, save
 
 DETAILS = (*JOB_FIELDS, "seniority", "job_type", "tags", "description")
 RELEASE_SCHEMA = f"""snapshot_date DATE, release_date DATE, job_key STRING, {JOB_SCHEMA},
@@ -39,14 +39,17 @@ def release_checked_snapshots(
     board = Board(spark, data_dir)
     ledger = MarkerLedger(f"{output}/markers", board.table("capture_markers"), board.completed_days)
     start = ledger.first_unsettled() or date.max
-    offers = _check_offers(board, start, read_latest(spark, f"{output}/offers"), min_share)
-    offers = write_version(offers, f"{output}/offers")
-    published = Calendar.of(offers.where("status = 'published'"))
+    known = read_latest(spark, f"{output}/offers")
+    offers = save(_check_offers(board, start, known, min_share))
+    published, earlier = _published(offers), _published(known)
+    # Another `min_share` may also overturn the verdicts of days that have not changed.
+    start = min([start, *(published - earlier), *(earlier - published)])
     write_days(_release_rows(board, published, start), f"{output}/releases")
     releases = read_days(spark, f"{output}/releases", RELEASE_SCHEMA, published)
     if published:
         live = f"{output}/releases/snapshot_date={published.last}"
         point_table(spark, table, live, releases.drop("snapshot_date").schema)
+    write_version(offers, f"{output}/offers")
     ledger.settle()
     contents = releases.groupBy(F.col("snapshot_date").alias("live_date")).agg(
         F.count("*").alias("live_jobs"),
@@ -56,6 +59,10 @@ def release_checked_snapshots(
     return offers.join(contents, "live_date", "left").select(*offers.columns, *contents.columns[1:])
 
 
+def _published(offers: DataFrame | None) -> Calendar:
+    return Calendar() if offers is None else Calendar.of(offers.where("status = 'published'"))
+
+
 def _check_offers(
     board: Board, start: date, known: DataFrame | None, min_share: float
 ) -> DataFrame:

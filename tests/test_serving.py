@@ -41,8 +41,8 @@ def test_pages_alone_feed_the_dashboard_also_when_a_day_is_late(spark, tmp_path)
 
 
 def test_the_name_moves_only_to_releases_that_pass_and_are_stored(spark, tmp_path):
-    def release():
-        return release_checked_snapshots(spark, data_dir, output=f"{tmp_path}/out", table="served")
+    def release(min_share=0.75):
+        return release_checked_snapshots(spark, data_dir, min_share, f"{tmp_path}/out", "served")
 
     def live():
         return spark.newSession().table("served").select("release_date", "job_key", "is_new")
@@ -70,3 +70,4 @@ def test_the_name_moves_only_to_releases_that_pass_and_are_stored(spark, tmp_pat
     extended = set(tmp_path.glob("out/releases/*/*.parquet"))
     assert release().count() == 5
     assert stored < extended == set(tmp_path.glob("out/releases/*/*.parquet"))
+    assert release(min_share=0.5).where("status = 'published' AND live_jobs > 0").count() == 4
