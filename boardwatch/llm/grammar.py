@@ -10,8 +10,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from boardwatch.llm.texts import bounds_of, run_starts
 
@@ -91,13 +89,29 @@ def _rank_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
     """The rank of the pair at each place among this round's, and whether no more would qualify."""
     pairs = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
     ordered = np.sort(pairs)
-    firsts = run_starts(ordered)
-    counts = np.diff(firsts, append=len(ordered))
-    least = max(_MIN_COUNT, counts.max() // _FREQUENCY_RATIO)
+    # What remains of each run of equal pairs after its first few is a much shorter array.
+    surplus = ordered[_MIN_COUNT - 1 :][ordered[_MIN_COUNT - 1 :] == ordered[: 1 - _MIN_COUNT]]
+    firsts = run_starts(surplus)
+    counts = np.diff(firsts, append=len(surplus)) + _MIN_COUNT - 1
+    least = max(_MIN_COUNT, counts.max(initial=0) // _FREQUENCY_RATIO)
     frequent = np.flatnonzero(counts >= least)
     chosen = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
-    ranks = pc.index_in(pairs, value_set=pa.array(ordered[firsts[chosen]]))
-    return ranks.fill_null(_UNRANKED).to_numpy(), least == _MIN_COUNT or len(chosen) == room
+    return _ranks_in(pairs, surplus[firsts[chosen]]), least == _MIN_COUNT or len(chosen) == room
+
+
+def _ranks_in(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Look pairs up in a hash table. Of two that share a slot, the rarer waits for a later round."""
+    bits = len(chosen).bit_length() + 4
+    multiplier = pairs.dtype.type(0x9E3779B97F4A7C15 >> 64 - 8 * pairs.itemsize)
+
+    def slots(keys: np.ndarray) -> np.ndarray:
+        return (keys * multiplier >> 8 * pairs.itemsize - bits).astype(np.intp)
+
+    keys, ranks = np.zeros(1 << bits, pairs.dtype), np.full(1 << bits, _UNRANKED, np.int32)
+    used, best = np.unique(slots(chosen), return_index=True)
+    keys[used], ranks[used] = chosen[best], best
+    found = slots(pairs)
+    return ranks.take(found) | (keys.take(found) != pairs) * np.int32(_UNRANKED)
 
 
 def _without_overlaps(ranks: np.ndarray) -> np.ndarray:

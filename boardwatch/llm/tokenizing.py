@@ -2,38 +2,37 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from boardwatch.llm.texts import binary_array, flatten
+from boardwatch.llm.texts import binary_array, decoded, flatten, slices
 
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 1 << 22
-_CACHE_BYTES = 128 << 20
-_CACHE_ENTRY_BYTES = 130
+_CACHE_BYTES = 48 << 20
+_BYTES_PER_CALL = 1 << 12
 # Made-up text with the spacing, marks and scripts on which tokenizers differ.
-_PROBE = "It's  1,5 m² of the   café's ΟΔΟΣ e \u0301 x\n\n y \t z ... 日本 語 'll do   "
+_PROBE = "It's  1,5 m² of the   café's ΟΔΟΣ e \u0301 x\n\n y \t z... So, a.\nB\nc 日本 語 'll do   "
 
 
 class Encoder:
     """Turns texts into token ids, exactly as the tokenizer would without special tokens added.
 
-    Most tokenizers never merge across the space before a word. Texts are then cut there, and the
-    ids of each distinct piece are remembered in a cache of bounded size. A tokenizer that gives
-    other ids for a probe text when it is cut gets whole texts instead.
+    Most tokenizers never merge across the end of a word. Texts are then cut there, and the ids of
+    each distinct piece are remembered in a cache of bounded size. A tokenizer that gives other ids
+    for a probe text when it is cut gets whole texts instead.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         self._tokenizer: Tokenizer | None = None
         self._cut_words = False
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of `utf8` texts end to end, each followed by `end_id`, and each text's bounds."""
@@ -43,41 +42,56 @@ class Encoder:
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
     def _load(self) -> None:
-        # Spark has given this task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = pa.array([_PROBE.encode()])
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = pa.array([" a ".join([_PROBE, *added]).encode()])
         self._cut_words = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
 
     def _encode(self, texts: pa.Array, cut_words: bool) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flatten(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if cut_words:
-            # A space beside a visible character is never in the middle of a run of white space.
-            visible = (data > 0x20) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-            is_cut[np.maximum(offsets - 1, 0)] = False
+        is_cut = _word_ends(data, offsets) if cut_words else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        ids, bounds = flatten(self._look_up(pieces.dictionary.to_pylist()).take(pieces.indices))
+        ids, bounds = flatten(self._look_up(pieces.dictionary).take(pieces.indices))
         return ids.view(ID_TYPE), bounds[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, pieces: list[bytes]) -> pa.Array:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        ids = list(map(self._cache.get, pieces))
-        missing = [place for place, known in enumerate(ids) if known is None]
-        for first in range(0, len(missing), 4096):
-            places = missing[first : first + 4096]
-            texts = [pieces[place].decode(errors="replace") for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                ids[place] = self._cache[pieces[place]] = np.array(encoding.ids, ID_TYPE).tobytes()
-                self._cache_bytes += _CACHE_ENTRY_BYTES + len(pieces[place]) + len(ids[place])
-        return pa.array(ids, pa.binary())
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. A full cache keeps its older half, the commoner words."""
+        if self._known_pieces.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            half = len(self._known_pieces) // 2
+            self._known_pieces, self._known_ids = self._known_pieces[:half], self._known_ids[:half]
+        wanted_at = pc.index_in(self._known_pieces, value_set=pieces)
+        entries = np.full(len(pieces), -1)
+        entries[wanted_at.drop_null()] = pc.indices_nonzero(wanted_at.is_valid())
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._known_pieces) + np.arange(len(missing))
+        new = pieces.take(missing)
+        new_ids = (self._tokenize(new[some]) for some in slices(flatten(new)[1], _BYTES_PER_CALL))
+        self._known_pieces = pa.concat_arrays([self._known_pieces, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        return self._known_ids.take(entries)
+
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        found = self._tokenizer.encode(decoded(pieces), is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))
+        return binary_array(np.array(found.ids, ID_TYPE), offsets)
+
+
+def _word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether a text may be cut before each byte. No cut falls where white space could go on."""
+    visible = (data > 0x20) & (data < 0x7F)
+    visible[offsets[offsets < len(data)]] = False
+    space, newline = data == ord(" "), data == ord("\n")
+    letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = visible[:-1] & (space | newline)[1:]
+    is_cut[1:-1] |= letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[:-2] |= space[:-1] & visible[1:]
+    is_cut[2:-1] |= visible[:-2] & newline[1:-1] & visible[2:]
+    return is_cut
 
 
 def broadcast_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
