@@ -87,7 +87,8 @@ def compress(ids: np.ndarray) -> Grammar:
 
 def _rank_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
     """The rank of the pair at each place among this round's, and whether no more would qualify."""
-    pairs = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
+    left = sequence[:-1].astype(f"u{2 * sequence.itemsize}")
+    pairs = left << (8 * sequence.itemsize) | sequence[1:]
     ordered = np.sort(pairs)
     # What remains of each run of equal pairs after its first few is a much shorter array.
     surplus = ordered[_MIN_COUNT - 1 :][ordered[_MIN_COUNT - 1 :] == ordered[: 1 - _MIN_COUNT]]
@@ -100,12 +101,12 @@ def _rank_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
 
 
 def _ranks_in(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Look pairs up in a hash table. Of two that share a slot, the rarer waits for a later round."""
+    """Look pairs up in a hash table. Of two that share a slot, the rarer waits a round."""
     bits = len(chosen).bit_length() + 4
-    multiplier = pairs.dtype.type(0x9E3779B97F4A7C15 >> 64 - 8 * pairs.itemsize)
+    multiplier = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - 8 * pairs.itemsize))
 
     def slots(keys: np.ndarray) -> np.ndarray:
-        return (keys * multiplier >> 8 * pairs.itemsize - bits).astype(np.intp)
+        return (keys * multiplier >> (8 * pairs.itemsize - bits)).astype(np.intp)
 
     keys, ranks = np.zeros(1 << bits, pairs.dtype), np.full(1 << bits, _UNRANKED, np.int32)
     used, best = np.unique(slots(chosen), return_index=True)

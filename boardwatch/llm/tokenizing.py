@@ -47,7 +47,8 @@ class Encoder:
         self._tokenizer.no_padding()
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = pa.array([" a ".join([_PROBE, *added]).encode()])
-        self._cut_words = np.array_equal(self._encode(probe, True)[0], self._encode(probe, False)[0])
+        (cut, _), (whole, _) = self._encode(probe, True), self._encode(probe, False)
+        self._cut_words = np.array_equal(cut, whole)
 
     def _encode(self, texts: pa.Array, cut_words: bool) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = flatten(texts)
@@ -75,7 +76,8 @@ class Encoder:
         return self._known_ids.take(entries)
 
     def _tokenize(self, pieces: pa.Array) -> pa.Array:
-        found = self._tokenizer.encode(decoded(pieces), is_pretokenized=True, add_special_tokens=False)
+        texts = decoded(pieces)
+        found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(pieces) + 1))
         return binary_array(np.array(found.ids, ID_TYPE), offsets)
 
