@@ -7,8 +7,8 @@ occurrences of a window have to meet in one shard, so windows are routed by thei
    window whose anchor occurs nowhere else cannot repeat, and is not shipped.
 2. An anchor's route is the least block of text in which it occurs. Neighbouring windows of a
    repeat mostly share a route and travel as one stretch. Equal stretches travel once, with a count.
-3. A route that is still too large, as for thousands of near copies, is routed again with whole
-   windows as anchors. All that a route then holds is part of one short block of text.
+3. A route that is still too large, as for thousands of near copies, is routed again by longer
+   anchors, and at last by whole windows. All that it then holds is part of one short block of text.
 """
 
 from __future__ import annotations
@@ -64,7 +64,11 @@ def remove_repeats(
         raise ValueError("min_length must be positive")
     texts = documents.select(utf8().alias("data")).where(F.length("data") >= min_length)
     pieces = texts.select(_digest(F.col("data")).alias("piece"), "data", F.lit(1).alias("copies"))
-    levels = [_Level(-(-min_length // 3), 10 * min_length), _Level(min_length, min_length)]
+    levels = [
+        _Level(gram=min_length // 3 + 1, block=10 * min_length),
+        _Level(gram=min_length - min_length // 12, block=min_length // 8 + 1),
+        _Level(gram=min_length, block=min_length // 8 + 1),
+    ]
     found, count = save_and_count(_find_repeats(pieces, min_length, shard_bytes, levels))
     spans = found.groupBy("piece").agg(
         F.array_sort(F.collect_list("start")).alias("starts"),
