@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from boardwatch.llm.burrows_wheeler import repeated_windows
 from boardwatch.llm.hashing import gram_hashes, window_minima
 from boardwatch.llm.texts import (
+    SLICE_BYTES,
     binary_array,
     bounds_of,
     boxed,
@@ -110,7 +111,8 @@ def _find_repeats(
     sizes = placed.select("route", "stretch", "size").distinct()
     loads = save(sizes.groupBy("route").agg(F.sum("size").alias("load")))
     is_crowded = (F.col("load") > _CROWDED_SHARDS * shard_bytes) & F.lit(bool(finer))
-    n_crowded, load = loads.agg(F.count_if(is_crowded), F.sum(F.when(~is_crowded, F.col("load")))).first()
+    searched = F.sum(F.when(~is_crowded, F.col("load")))
+    n_crowded, load = loads.agg(F.count_if(is_crowded), searched).first()
     crowded = broadcast_if_small(loads.where(is_crowded).select("route"), n_crowded, row_bytes=16)
     shards = (load or 0) // shard_bytes + 1
     found = _search_shards(stretches.join(crowded, "route", "left_anti"), length, shards)
@@ -132,21 +134,21 @@ def _cut_stretches(pieces: DataFrame, length: int, level: _Level) -> DataFrame:
         "piece", "copies", F.inline("runs")
     )
     block = F.expr(f"shiftleft(xxhash64(piece), 24) | first DIV {level.block}")
-    routes, count = save_and_count(
+    routes = save(
         anchors.groupBy("anchor")
         .agg(F.min(block).alias("route"), F.expr("sum(places * copies) AS places"))
         .where("places > 1")
         .drop("places")
     )
     routed = save(
-        anchors.join(broadcast_if_small(routes, count, row_bytes=64), "anchor")
+        anchors.join(routes, "anchor")
         .groupBy("piece")
         .agg(F.array_sort(F.collect_set(F.struct("first", "windows", "route"))).alias("runs"))
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(flatten(batch["data"])[1], 1 << 18):
+            for rows in slices(flatten(batch["data"])[1], SLICE_BYTES):
                 yield _stretches(batch[rows], length)
 
     return (
@@ -162,22 +164,29 @@ def _cut_stretches(pieces: DataFrame, length: int, level: _Level) -> DataFrame:
 def _anchors(texts: pa.Array, length: int, gram: int) -> pa.Array:
     """Per text, its runs of windows with one anchor, and at how many places that anchor stands."""
     data, offsets = flatten(texts)
-    counts = np.maximum(np.diff(offsets) - length + 1, 0)
-    windows, bounds = ranges(offsets[:-1], counts), bounds_of(counts)
-    hashes = gram_hashes(data, gram)
-    least = window_minima(hashes, length - gram + 1).take(windows)
-    moves = run_starts(least)
-    text, anchor = np.searchsorted(bounds, moves, "right") - 1, hashes[least[moves]].view(np.int64)
+    bounds = bounds_of(np.maximum(np.diff(offsets) - length + 1, 0))
+    blocks = [np.empty((3, 0), np.int64)]
+    # A block of windows at a time, so that a very long text needs little more room than itself.
+    for first in range(0, bounds[-1], SLICE_BYTES):
+        within = bounds.clip(first, first + SLICE_BYTES)
+        starts = ranges((offsets + within - bounds)[:-1], np.diff(within))
+        hashes = gram_hashes(data[starts[0] : starts[-1] + length], gram)
+        least = window_minima(hashes, length - gram + 1).take(starts - starts[0])
+        moves = run_starts(least)
+        places = least[moves]
+        blocks.append([first + moves, starts[0] + places, hashes[places].view(np.int64)])
+    found = np.hstack(blocks)
+    moves, _, anchor = found[:, run_starts(found[1])]
+    text = np.searchsorted(bounds, moves, "right") - 1
     runs = run_starts(text, anchor)
     fields = {
         "first": (moves - bounds[text])[runs].astype(np.int32),
-        "windows": np.diff(moves[runs], append=len(least)).astype(np.int32),
+        "windows": np.diff(moves[runs], append=bounds[-1]).astype(np.int32),
         "anchor": anchor[runs],
         "places": np.diff(runs, append=len(moves)).astype(np.int32),
     }
-    return pa.ListArray.from_arrays(
-        np.searchsorted(moves[runs], bounds), pa.StructArray.from_arrays(fields.values(), list(fields))
-    )
+    entries = pa.StructArray.from_arrays(fields.values(), list(fields))
+    return pa.ListArray.from_arrays(np.searchsorted(moves[runs], bounds), entries)
 
 
 def _stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -192,7 +201,8 @@ def _stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     heads = np.repeat(heads, parts)
     start = first[heads] + skipped
     sizes = np.minimum(np.repeat(windows, parts) - skipped, most) + length - 1
-    content = data[ranges(offsets[piece[heads]] + start, sizes)]
+    places = offsets[piece[heads]] + start
+    content = np.concatenate([data[at : at + size] for at, size in zip(places, sizes)])
     return pa.record_batch(
         {
             "piece": pieces["piece"].take(piece[heads]),
