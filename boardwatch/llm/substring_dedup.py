@@ -149,7 +149,7 @@ def _cut_stretches(pieces: DataFrame, length: int, level: _Level) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(flatten(batch["data"])[1], SLICE_BYTES):
-                yield _stretches(batch[rows], length)
+                yield _stretches(batch[rows], length, most=2 * level.block)
 
     return (
         having_key(pieces, routed, "piece")
@@ -189,13 +189,16 @@ def _anchors(texts: pa.Array, length: int, gram: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(moves[runs], bounds), entries)
 
 
-def _stretches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Join adjacent runs of one route. Very long stretches are cut, so that no row is large."""
+def _stretches(pieces: pa.RecordBatch, length: int, most: int) -> pa.RecordBatch:
+    """Join adjacent runs of one route, up to `most` windows.
+
+    Only periodic text stays on a route for longer. Cutting it makes its many lengths a few.
+    """
     data, offsets = flatten(pieces["data"])
     first, windows, route = (field.to_numpy() for field in pieces["runs"].flatten().flatten())
     piece = owners(bounds_of(pieces["runs"].value_lengths().to_numpy()))
     heads = run_starts(piece, route, first - bounds_of(windows)[:-1])
-    windows, most = np.add.reduceat(windows, heads), 20 * length
+    windows = np.add.reduceat(windows, heads)
     parts = -(-windows // most)
     skipped = most * ranges(np.zeros_like(parts), parts)
     heads = np.repeat(heads, parts)

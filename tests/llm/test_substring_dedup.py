@@ -74,7 +74,7 @@ def test_planted_repeats_and_odd_rows(spark):
     assert_matches_brute_force(spark, [*enumerate(texts), *ODD_ROWS], 400)
 
 
-def test_near_copies_are_spread_over_small_shards(spark, monkeypatch):
+def test_near_copies_and_rulers_are_spread_over_small_shards(spark, monkeypatch):
     loads, search = [], substring_dedup._search_shards
 
     def measure_and_search(stretches, *arguments):
@@ -84,6 +84,7 @@ def test_near_copies_are_spread_over_small_shards(spark, monkeypatch):
 
     monkeypatch.setattr(substring_dedup, "_search_shards", measure_and_search)
     rows = [(n, edited(prose(1, 70), n % 70, n // 9, word=f"w{n}")) for n in range(600)]
+    rows += [(1000 + n, f"{n}{'=' * n}{n}") for n in range(400)]
     assert_matches_brute_force(spark, rows, 40, shard_bytes=1000)
     assert max(loads) <= 4000
 
