@@ -6,7 +6,7 @@ blocks finds them; see Manku, Jain and Das Sarma, "Detecting near-duplicates for
 (WWW 2007). Candidates are verified by edit similarity, and linked lines form groups.
 
 Equal lines are merged by an aggregation first. Only the few lines that have a close fingerprint
-are fetched again as text, and documents are shuffled at most once, to have their lines removed.
+are fetched again as text, and the documents are shuffled once, to have their lines removed.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from boardwatch.llm.linking import link_classes
 from boardwatch.llm.texts import boxed, document_key, unboxed
-from boardwatch.operators.joins import broadcast_if_small, having_key, null_safe_join
+from boardwatch.operators.joins import having_key, null_safe_join
 from boardwatch.sources.workspace import save, save_and_count
 
 # Blocks are chosen so that a bucket holds about 2 ** _BUCKET_BITS unrelated lines at most.
@@ -52,16 +52,15 @@ def remove_similar_lines(
     )
     masks = block_masks(count, max_distance)
     close = save(_with_close_fingerprint(distinct, masks, max_distance))
-    kept, count = save_and_count(
+    kept = save(
         _first_of_groups(close, texts, masks, max_distance, min_similarity)
         .unionByName(distinct.where("occurrences > 1").drop("occurrences"))
         .groupBy(*_LINE)
         .agg(F.min("first").alias("first"))
     )
-    repeats = lines.join(broadcast_if_small(kept, count, row_bytes=96), _LINE)
-    removed, count = save_and_count(repeats.where("place <> first").select("place.*"))
-    by_document = removed.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("removed"))
-    return _without_lines(documents, broadcast_if_small(by_document, count, row_bytes=64))
+    repeats = lines.join(kept, _LINE).where("place <> first").select("place.*")
+    removed = repeats.groupBy("doc").agg(F.sort_array(F.collect_set("at")).alias("removed"))
+    return _without_lines(documents, removed)
 
 
 def fingerprint_lines(lines: DataFrame) -> DataFrame:
