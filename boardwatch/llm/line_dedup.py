@@ -187,21 +187,30 @@ def _likely_pairs(close: DataFrame, masks: list[int]) -> DataFrame:
 def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs within the allowed edit distance.
 
-    Words that both lines start or end with are set aside. If replacing the other words that differ
-    is already cheap enough, the quadratic distance is not computed.
+    Words that both lines start or end with are set aside. Cheap proofs are tried first: replacing
+    the words that differ, counted from either end, and then a narrow band of the distance table.
     """
 
     def shared(a: str, b: str) -> str:
         equal = f"zip_with({a}, {b}, (x, y) -> x <=> y)"
         return f"int(array_position({equal} || array(false), false)) - 1"
 
-    def spaced(words: str) -> str:
-        return f"array_join({words} || array(''), ' ')"
+    def by_replacing(a: str, b: str) -> str:
+        costs = f"zip_with({a}, {b}, (x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1))"
+        return f"aggregate({costs}, 0, (n, more) -> n + more) <= allowed"
 
+    def within(edits: str) -> str:
+        a, b = (f"array_join(core_{side} || array(''), ' ')" for side in "ab")
+        return f"levenshtein({a}, {b}, {edits}) >= 0"
+
+    proofs = [
+        by_replacing("core_a", "core_b"),
+        by_replacing("reverse(core_a)", "reverse(core_b)"),
+        within("int(allowed DIV 4)"),
+        within("allowed"),
+    ]
     tail = shared("reverse(a)", "reverse(b)")
     longer = "greatest(length(text_a), length(text_b))"
-    replaced = """aggregate(zip_with(core_a, core_b,
-        (x, y) -> if(x <=> y, 0, greatest(length(x), length(y)) + 1)), 0, (n, more) -> n + more)"""
     return (
         pairs.selectExpr(
             "class_a",
@@ -214,12 +223,8 @@ def _similar(pairs: DataFrame, min_similarity: float) -> DataFrame:
         .selectExpr("*", f"least({tail}, size(a) - head, size(b) - head) AS tail")
         .selectExpr("*", *(f"slice({x}, head + 1, size({x}) - head - tail) core_{x}" for x in "ab"))
         # A generator filters here, since a plain filter would be rewritten to repeat every step.
-        .selectExpr(
-            "class_a",
-            f"""explode_outer(if({replaced} <= allowed
-                OR levenshtein({spaced("core_a")}, {spaced("core_b")}, allowed) >= 0,
-                array(class_b), NULL)) AS class_b""",
-        )
+        .selectExpr("class_a", f"explode_outer(if({' OR '.join(proofs)}, array(class_b), NULL))")
+        .toDF("class_a", "class_b")
         .where("class_b IS NOT NULL")
     )
 
