@@ -66,8 +66,9 @@ def compress(ids: np.ndarray) -> Grammar:
     sequence = ids.astype(symbol_type(terminals))
     rules = np.empty((0, 2), sequence.dtype)
     sizes = np.ones(terminals, "<u4")
+    least = len(ids)
     while (room := np.iinfo(sequence.dtype).max + 1 - len(sizes)) and len(sequence) > _MIN_COUNT:
-        ranks, took_all = _rank_pairs(sequence, room)
+        ranks, least = _rank_pairs(sequence, room, least)
         places = _without_overlaps(ranks)
         useful = np.bincount(ranks[places]) > 1
         places = places[useful[ranks[places]]]
@@ -79,14 +80,17 @@ def compress(ids: np.ndarray) -> Grammar:
         sequence = np.delete(sequence, places + 1)
         rules = np.concatenate((rules, pairs))
         sizes = np.concatenate((sizes, sizes[pairs[:, 0]] + sizes[pairs[:, 1]]))
-        if not len(places) or (took_all and len(places) < _MIN_GAIN * len(sequence)):
+        if not len(places) or (least == _MIN_COUNT and len(places) < _MIN_GAIN * len(sequence)):
             break
     marks = bounds_of(sizes.take(sequence))[:-1:_MARK_EVERY].astype("<u4")
     return Grammar(terminals, rules, sizes[terminals:], sequence, marks)
 
 
-def _rank_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
-    """The rank of the pair at each place among this round's, and whether no more would qualify."""
+def _rank_pairs(sequence: np.ndarray, room: int, last_least: int) -> tuple[np.ndarray, int]:
+    """The rank of the pair at each place among this round's, and the least count that qualified.
+
+    That count falls in every round, so that a few long runs cannot hold all other pairs back.
+    """
     left = sequence[:-1].astype(f"u{2 * sequence.itemsize}")
     pairs = left << (8 * sequence.itemsize) | sequence[1:]
     ordered = np.sort(pairs)
@@ -94,10 +98,10 @@ def _rank_pairs(sequence: np.ndarray, room: int) -> tuple[np.ndarray, bool]:
     surplus = ordered[_MIN_COUNT - 1 :][ordered[_MIN_COUNT - 1 :] == ordered[: 1 - _MIN_COUNT]]
     firsts = run_starts(surplus)
     counts = np.diff(firsts, append=len(surplus)) + _MIN_COUNT - 1
-    least = max(_MIN_COUNT, counts.max(initial=0) // _FREQUENCY_RATIO)
+    least = max(_MIN_COUNT, min(counts.max(initial=0) // _FREQUENCY_RATIO, last_least // 4))
     frequent = np.flatnonzero(counts >= least)
     chosen = frequent[np.argsort(-counts[frequent], kind="stable")[:room]]
-    return _ranks_in(pairs, surplus[firsts[chosen]]), least == _MIN_COUNT or len(chosen) == room
+    return _ranks_in(pairs, surplus[firsts[chosen]]), least
 
 
 def _ranks_in(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:

@@ -86,7 +86,7 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def decoded(texts: pa.Array) -> list[str]:
     """Python strings of `utf8` texts. Bytes that are not UTF-8 become replacement characters."""
-    return [text.decode(errors="replace") for text in texts.to_pylist()]
+    return [text.decode("utf-8", "replace") for text in texts.to_numpy(zero_copy_only=False)]
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

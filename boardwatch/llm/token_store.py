@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from boardwatch.llm.grammar import Grammar, compress, symbol_type
 from boardwatch.llm.texts import binary_array, bounds_of, document_key, flatten, slices, utf8
-from boardwatch.llm.tokenizing import broadcast_encoder
+from boardwatch.llm.tokenizing import SLICE_BYTES, broadcast_encoder
 
 _ARRAYS = ("rules", "lengths", "sequence", "marks")
 _SHARD = pa.schema(
@@ -57,22 +57,12 @@ def write_token_store(
     def to_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in batches:
-            for rows in slices(flatten(batch["text"])[1], shard_bytes):
+            for rows in slices(flatten(batch["text"])[1], max(SLICE_BYTES, shard_bytes)):
                 ids, bounds = encoder().encode(batch["text"][rows], end_id)
-                grammar, order = compress(ids), batch["key"].field("id")[rows]
-                shard = {
-                    "part": TaskContext.get().partitionId(),
-                    "offset": offset,
-                    "n_ids": len(ids),
-                    "first_id": order[0].as_py(),
-                    "last_id": order[-1].as_py(),
-                    "doc_ids": batch["doc_id"][rows].to_pylist(),
-                    "doc_lengths": np.diff(bounds),
-                    "terminals": grammar.terminals,
-                    **{name: getattr(grammar, name).tobytes() for name in _ARRAYS},
-                }
-                yield pa.RecordBatch.from_pylist([shard], _SHARD)
-                offset += len(ids)
+                for shard in _shards(batch[rows], ids, bounds, shard_bytes):
+                    shard |= {"part": TaskContext.get().partitionId(), "offset": offset}
+                    yield pa.RecordBatch.from_pylist([shard], _SHARD)
+                    offset += shard["n_ids"]
 
     (
         documents.select("doc_id", document_key().alias("key"), utf8().alias("text"))
@@ -117,6 +107,23 @@ def read_token_store(
     )
 
 
+def _shards(
+    documents: pa.RecordBatch, ids: np.ndarray, offsets: np.ndarray, shard_bytes: int
+) -> Iterator[dict]:
+    for rows in slices(flatten(documents["text"])[1], shard_bytes):
+        bounds, order = offsets[rows.start : rows.stop + 1], documents["key"].field("id")[rows]
+        grammar = compress(ids[bounds[0] : bounds[-1]])
+        yield {
+            "n_ids": bounds[-1] - bounds[0],
+            "first_id": order[0].as_py(),
+            "last_id": order[-1].as_py(),
+            "doc_ids": documents["doc_id"][rows].to_pylist(),
+            "doc_lengths": np.diff(bounds),
+            "terminals": grammar.terminals,
+            **{name: getattr(grammar, name).tobytes() for name in _ARRAYS},
+        }
+
+
 def _read_shards(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SHARD)).parquet(f"{path}/shards")
 

@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from boardwatch.llm.texts import binary_array, decoded, flatten, slices
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 1 << 22
+# The cache is searched once per slice, so slices are large.
+SLICE_BYTES = 1 << 23
 _CACHE_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 12
 # Made-up text with the spacing, marks and scripts on which tokenizers differ.
