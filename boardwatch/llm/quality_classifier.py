@@ -140,12 +140,21 @@ def fit_quality_model(
         .select("draw", F.sum("passages").over(Window.orderBy("draw")).alias("so_far"))
         .where(F.col("so_far") <= max_passages)
     )
-    sample = encoded.join(F.broadcast(within_budget), "draw", "left_semi").toArrow().sort_by("draw")
-    if not sample.num_rows:
-        return untrained_model(seed)
-    data, offsets = flatten(sample["features"].combine_chunks())
-    bags = Bags(data.view(np.float16).reshape(-1, N_FEATURES), offsets // (2 * N_FEATURES))
-    return train(bags, sample["target"].to_numpy(), seed)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by("draw")
+        data, offsets = flatten(sample["features"].combine_chunks())
+        bags = Bags(data.view(np.float16).reshape(-1, N_FEATURES), offsets // (2 * N_FEATURES))
+        model = train(bags, sample["target"].to_numpy(), seed)
+        return pa.table({"layer": model._fields, "weights": [layer.ravel() for layer in model]})
+
+    # One task fits the bounded sample, so that only the weights are collected.
+    sample = encoded.join(F.broadcast(within_budget), "draw", "left_semi").groupBy()
+    layers = sample.applyInArrow(fit, "layer string, weights array<double>").collect()
+    model = untrained_model(seed)
+    for name, weights in layers:
+        getattr(model, name).flat = weights
+    return model
 
 
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
