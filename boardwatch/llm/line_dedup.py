@@ -42,10 +42,11 @@ def remove_similar_lines(
     Lines without a letter or digit always stay, and a null text stays null. Rows that agree in both
     id and text are one document, and get the same result.
     """
-    texts = documents.select(document_key().alias("doc"), F.split("text", "\n").alias("lines"))
-    flat = texts.selectExpr("doc.id", "doc.digest AS text", "posexplode_outer(lines) AS (at, line)")
+    texts = documents.select(document_key().alias("doc"), "text")
+    numbered = F.posexplode_outer(F.split("text", "\n")).alias("at", "line")
+    flat = texts.select("doc.id", F.col("doc.digest").alias("version"), numbered)
     lines = save(fingerprint_lines(flat)).selectExpr(
-        "fingerprint", "digest", "struct(struct(id, text AS digest) AS doc, at) AS place"
+        "fingerprint", "digest", "struct(struct(id, version AS digest) AS doc, at) AS place"
     )
     distinct, count = save_and_count(
         lines.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
@@ -88,7 +89,7 @@ def fingerprint_lines(lines: DataFrame) -> DataFrame:
     lead = f"{ones} * ({2**30 - 1} - voters DIV 2)"
     majorities = (f"shiftleft(shiftright(lead + wide{b}, 30) & {ones}, {b})" for b in range(32))
     return (
-        lines.withColumn("hashes", hashes)
+        lines.withColumn("hashes", F.array_remove(hashes, F.xxhash64(F.lit(""))))
         .selectExpr(*others, "xxhash64(hashes) AS digest", "array_distinct(hashes) AS hashes")
         .selectExpr("*", f"explode_outer(sequence(0, array_size(hashes), {_HASHES_PER_ROW})) start")
         .selectExpr("*", "size(hashes) AS n", *map(narrow_counters, range(4)))
@@ -113,7 +114,8 @@ def block_masks(n_lines: int, max_distance: int) -> list[int]:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]"), "")
+    """A line's lower-cased words, with an empty one wherever two separators meet."""
+    return F.split(F.lower(line), r"[^\p{L}\p{M}\p{N}]")
 
 
 def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
@@ -123,15 +125,11 @@ def _in_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
 
 def _with_close_fingerprint(distinct: DataFrame, masks: list[int], max_distance: int) -> DataFrame:
     """The lines that have a candidate. The semi join stops at the first, and forms no pairs."""
-    fingerprints = distinct.groupBy("fingerprint").count()
-    members = _in_buckets(fingerprints.select("fingerprint"), masks)
-    near = f"bit_count(a.fingerprint ^ b.fingerprint) BETWEEN 1 AND {max_distance}"
-    close = (
-        members.alias("a")
-        .join(members.alias("b"), F.expr(f"a.bucket = b.bucket AND {near}"), "left_semi")
-        .select("fingerprint")
-        .union(fingerprints.where("count > 1").select("fingerprint"))
-    )
+    fingerprints = distinct.groupBy("fingerprint").agg(F.expr("count(*) > 1 AS is_shared"))
+    members = _in_buckets(fingerprints, masks)
+    near = f"""a.bucket = b.bucket AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}
+        AND (a.fingerprint <> b.fingerprint OR (a.is_shared AND b.is_shared))"""
+    close = members.alias("a").join(members.alias("b"), F.expr(near), "left_semi")
     return distinct.join(close, "fingerprint", "left_semi").selectExpr(
         "struct(fingerprint, digest) AS node", "first", "first.doc"
     )
@@ -142,13 +140,14 @@ def _first_of_groups(
 ) -> DataFrame:
     """For each of the `close` lines, the `first` place of any line in its connected group."""
     wanted = close.groupBy("doc").agg(F.collect_list(F.struct("node", "first.at")).alias("wanted"))
-    picked = F.expr("transform(wanted, w -> struct(w.node AS node, lines[w.at] AS line))")
+    words = _words(F.expr("lines[at]"))
     normalised = save(
         having_key(texts, close, "doc")
         .dropDuplicates(["doc"])
         .join(wanted, "doc")
-        .select(F.inline(picked))
-        .select("node", F.array_join(_words(F.col("line")), " ").alias("text"))
+        .select(F.split("text", "\n").alias("lines"), "wanted")
+        .select("lines", F.inline("wanted"))
+        .select("node", F.array_join(F.array_remove(words, ""), " ").alias("text"))
     )
     members = _in_buckets(close.select("node", "node.fingerprint"), masks)
     near = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
@@ -234,7 +233,7 @@ def _without_lines(documents: DataFrame, removed: DataFrame) -> DataFrame:
     staying = "transform(array_except(sequence(0, size(lines) - 1), removed), at -> lines[at])"
     rest = F.array_join(F.expr(staying), "\n")
     return unboxed(
-        rows.withColumn("lines", F.split("row.text", "\n")),
+        rows.withColumn("lines", F.when(F.isnotnull("removed"), F.split("row.text", "\n"))),
         text=F.when(F.isnull("removed"), F.col("row.text")).otherwise(rest),
         removed_lines=F.expr("coalesce(removed, array())"),
     )
