@@ -3,10 +3,11 @@
 A line is normalised to its lower-cased words, and its fingerprint is the 64-bit SimHash of their
 set. Fingerprints that differ in at most d bits agree in all but d of their blocks, so a join on
 blocks finds them; see Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling"
-(WWW 2007). Candidates are verified by edit similarity, and linked lines form groups.
+(WWW 2007). One changed word moves the fingerprint of all but long lines much further, so lines that
+share many character n-grams are candidates too. Candidates are verified by edit similarity, and
+linked lines form groups.
 
-Equal lines are merged by an aggregation first. Only the few lines that have a close fingerprint
-are fetched again as text, and the documents are shuffled once, to have their lines removed.
+Equal lines are merged by an aggregation first, so each distinct line is searched for once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwatch.llm.line_sketches import gram_buckets, likely_gram_pairs, share_grams
 from boardwatch.llm.linking import link_classes
 from boardwatch.llm.texts import boxed, document_key, unboxed
 from boardwatch.operators.joins import having_key, null_safe_join
@@ -28,6 +30,7 @@ _LOOK_BACK = 8
 # The most that the top counter of four bits can hold without reaching the sign.
 _HASHES_PER_ROW = 7
 _LINE = ["fingerprint", "digest"]
+_NODE = "struct(fingerprint, digest) AS node"
 
 
 def remove_similar_lines(
@@ -35,9 +38,10 @@ def remove_similar_lines(
 ) -> DataFrame:
     """Remove lines from `text`, and add `removed_lines`, their positions counted from 0.
 
-    Two lines are linked if their fingerprints differ in at most `max_distance` bits, and one minus
-    their edit distance over the longer length is at least `min_similarity`, after normalising. Of
-    each connected group, the occurrence with the least `doc_id` and position stays, null ids last.
+    Two lines are linked if one minus their edit distance over the longer length is at least
+    `min_similarity`, after normalising. They are compared if their sketches of character n-grams
+    match, and always if their fingerprints differ in at most `max_distance` bits. Of each connected
+    group, the occurrence with the least `doc_id` and position stays, null ids last.
 
     Lines without a letter or digit always stay, and a null text stays null. Rows that agree in both
     id and text are one document, and get the same result.
@@ -52,9 +56,8 @@ def remove_similar_lines(
         lines.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("occurrences"))
     )
     masks = block_masks(count, max_distance)
-    close = save(_with_close_fingerprint(distinct, masks, max_distance))
     kept = save(
-        _first_of_groups(close, texts, masks, max_distance, min_similarity)
+        _first_of_groups(distinct, texts, masks, max_distance, min_similarity)
         .unionByName(distinct.where("occurrences > 1").drop("occurrences"))
         .groupBy(*_LINE)
         .agg(F.min("first").alias("first"))
@@ -130,30 +133,48 @@ def _with_close_fingerprint(distinct: DataFrame, masks: list[int], max_distance:
     near = f"""a.bucket = b.bucket AND bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}
         AND (a.fingerprint <> b.fingerprint OR (a.is_shared AND b.is_shared))"""
     close = members.alias("a").join(members.alias("b"), F.expr(near), "left_semi")
-    return distinct.join(close, "fingerprint", "left_semi").selectExpr(
-        "struct(fingerprint, digest) AS node", "first", "first.doc"
-    )
+    return distinct.join(close, "fingerprint", "left_semi").selectExpr(_NODE)
 
 
-def _first_of_groups(
-    close: DataFrame, texts: DataFrame, masks: list[int], max_distance: int, min_similarity: float
-) -> DataFrame:
-    """For each of the `close` lines, the `first` place of any line in its connected group."""
-    wanted = close.groupBy("doc").agg(F.collect_list(F.struct("node", "first.at")).alias("wanted"))
+def _normalised(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct line's `node` and normalised `text`, read from its first place."""
+    places = distinct.selectExpr(_NODE, "first.*")
+    wanted = places.groupBy("doc").agg(F.collect_list(F.struct("node", "at")).alias("wanted"))
     words = _words(F.expr("lines[at]"))
-    normalised = save(
-        having_key(texts, close, "doc")
+    return (
+        having_key(texts, places, "doc")
         .dropDuplicates(["doc"])
         .join(wanted, "doc")
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("node", F.array_join(F.array_remove(words, ""), " ").alias("text"))
     )
-    members = _in_buckets(close.select("node", "node.fingerprint"), masks)
+
+
+def _first_of_groups(
+    distinct: DataFrame,
+    texts: DataFrame,
+    masks: list[int],
+    max_distance: int,
+    min_similarity: float,
+) -> DataFrame:
+    """For each line that has a candidate, the `first` place of any line in its connected group."""
+    close = save(_with_close_fingerprint(distinct, masks, max_distance))
+    by_words = _in_buckets(close.select("node", "node.fingerprint"), masks)
     near = F.expr(f"bit_count(a.fingerprint ^ b.fingerprint) <= {max_distance}")
-    likely = _likely_pairs(close, masks).where(near)
-    classes = link_classes(members, likely, near, normalised, lambda p: _similar(p, min_similarity))
-    grouped = save(close.join(classes, "node"))
+    buckets = gram_buckets(_normalised(distinct, texts).select("node.digest", "text"), min_similarity)
+    by_grams = save(buckets.join(distinct.selectExpr("digest", _NODE), "digest").drop("digest"))
+    # A bucket holds members of one kind, for which the other kind's test is null.
+    members = by_words.unionByName(by_grams, allowMissingColumns=True)
+    candidates = save(distinct.join(members.select("node.*").distinct(), _LINE, "left_semi"))
+    classes = link_classes(
+        members,
+        _likely_pairs(close, masks).where(near).union(likely_gram_pairs(by_grams, min_similarity)),
+        near | share_grams(min_similarity),
+        save(_normalised(candidates, texts)),
+        lambda pairs: _similar(pairs, min_similarity),
+    )
+    grouped = save(candidates.selectExpr(_NODE, "first").join(classes, "node"))
     firsts = grouped.groupBy("component").agg(F.min("first").alias("first"))
     return null_safe_join(grouped.drop("first"), firsts, ["component"]).select("node.*", "first")
 

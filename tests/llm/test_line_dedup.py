@@ -33,7 +33,8 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def is_similar(a: str, b: str) -> bool:
-    return 5 * edit_distance(a, b) <= max(len(a), len(b))
+    longer = max(len(a), len(b))
+    return 5 * abs(len(a) - len(b)) <= longer and 5 * edit_distance(a, b) <= longer
 
 
 def simhashes(spark, lines: set[str]) -> dict[str, int]:
@@ -89,10 +90,7 @@ def test_the_first_of_each_connected_group_stays(spark):
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         for at, line in enumerate((text or "").split("\n")):
             first.setdefault(normalised(line), (len(first), doc_id, text, at))
-    prints = simhashes(spark, first.keys() - {""})
-    groups = connected_groups(
-        prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and is_similar(a, b)
-    )
+    groups = connected_groups(first.keys() - {""}, is_similar)
     assert max(map(len, groups.values())) > 50
     kept = {min(first[line] for line in group)[1:] for group in groups.values()}
     expected = []
@@ -110,5 +108,20 @@ def test_the_first_of_each_connected_group_stays(spark):
     assert_extras_kept(result)
 
 
+def test_edited_lines_of_any_length_are_found(spark):
+    pairs = []
+    for seed, words in enumerate([1, 2, 3, 5, 6, 10, 13, 20, 33, 50, 133] * 4):
+        line, other, third = (prose(3 * seed + n, words) for n in range(3))
+        typos = "".join("z" if at % 16 == 3 else letter for at, letter in enumerate(other))
+        pairs += [(line, edited(line, seed % words)), (other, typos)]
+        pairs += [(third, third[len(third) // 6 :].strip())]
+    lines = list(dict.fromkeys(line for pair in pairs for line in pair))
+    groups = connected_groups(range(len(lines)), lambda a, b: is_similar(lines[a], lines[b]))
+    expected = [(n, [] if n == min(group) else [0]) for n, group in groups.items()]
+    assert sum(len(removed) for _, removed in expected) > 100
+    result = remove_similar_lines(documents(spark, list(enumerate(lines))))
+    assert_rows(result.select("doc_id", "removed_lines"), expected)
+
+
 def test_no_documents(spark):
     assert_rows(remove_similar_lines(documents(spark, [])), [])
