@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import bz2
+import hashlib
 import html
 import lzma
 import re
@@ -16,6 +17,7 @@ import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -28,12 +30,17 @@ from boardwatch.llm.texts import decoded, text_udf, utf8
 
 
 class Detector(NamedTuple):
-    """A match of `pattern` is a secret if its `group` has at least `min_length` characters."""
+    """A match of `pattern` is a secret if its `group` has at least `min_length` characters.
+
+    If a match depends on at most `max_words` space-separated words, only that much is decoded
+    around an escape. Otherwise the whole text is.
+    """
 
     kind: str
     pattern: re.Pattern[str]
     group: int = 0
     min_length: int = 0
+    max_words: int | None = None
 
 
 DETECTORS = (
@@ -45,9 +52,10 @@ DETECTORS = (
         ),
         group=2,
         min_length=8,
+        max_words=3,
     ),
-    Detector("access", re.compile(r"AKIA[A-Z0-9]{12,}")),
-    Detector("hex", re.compile(r"[0-9a-f]{32,}")),
+    Detector("access", re.compile(r"AKIA[A-Z0-9]{12,}"), max_words=1),
+    Detector("hex", re.compile(r"[0-9a-f]{32,}"), max_words=1),
 )
 
 _PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
@@ -55,6 +63,7 @@ _BACKSLASH = re.compile(r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5
 _REFERENCE = re.compile(r"&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
 # Full-width forms of ASCII, then the soft hyphen and the zero-width characters.
 _DISGUISED = re.compile("[\uff01-\uff5e\u00ad\u200b-\u200d\u2060\ufeff]")
+_ESCAPE = re.compile("|".join(p.pattern for p in (_PERCENT, _BACKSLASH, _REFERENCE, _DISGUISED)))
 # Either alphabet, perhaps wrapped into lines. The shortest secret takes 19 characters.
 _BASE64 = re.compile(r"[\w+/-]{19,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 _TEXT_RUN = re.compile(r"[ -~]{14}")
@@ -67,6 +76,9 @@ _COMPRESSED = {
 }
 _MAGIC = re.compile("|".join(map(re.escape, _COMPRESSED)))
 _CHUNK = 256
+_OVERLAP = 1 << 16
+# What a stream or escaped stretch may unfold to, per character. Deflate reaches half of it at most.
+_SHARE = 2 * 1032
 
 _FINDING = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
@@ -85,17 +97,60 @@ class Finding(NamedTuple):
     layers: tuple[str, ...]
 
 
+@dataclass
+class _Share:
+    """The characters that an outermost stream or stretch, with all inside it, may unfold to."""
+
+    size: int
+    of_stream: bool
+    spent: int = 0
+
+
 class _Layer(NamedTuple):
-    """Decoded text whose character i came from `starts[i]` to `ends[i]` of the original."""
+    """Decoded text whose character i came from `starts[i]` to `ends[i]` of the original.
+
+    A long stream comes in pieces, and `rest` gives those after this one.
+    """
 
     text: str
     starts: np.ndarray
     ends: np.ndarray
     path: tuple[str, ...]
+    share: _Share | None = None
+    rest: Iterator[tuple[str, bool]] | None = None
 
     def child(self, name: str, text: str, firsts: np.ndarray, lasts: np.ndarray) -> _Layer:
         """The layer whose character i was decoded from characters `firsts[i]` to `lasts[i]`."""
-        return _Layer(text, self.starts[firsts], self.ends[lasts], (*self.path, name))
+        return _Layer(text, self.starts[firsts], self.ends[lasts], (*self.path, name), self.share)
+
+    def next_piece(self) -> _Layer:
+        """The first piece of `rest`. Each of its characters stands for the whole stream."""
+        text, more = next(self.rest)
+        starts, ends = (np.broadcast_to(at, len(text)) for at in (self.starts[0], self.ends[-1]))
+        return _Layer(text, starts, ends, self.path, self.share, self.rest if more else None)
+
+
+@dataclass
+class _Search:
+    """The state of one text's search. Whatever outgrows its own share draws on `reserve`."""
+
+    max_words: int | None
+    piece_size: int
+    reserve: int
+    complete: bool = True
+    visited: set = field(default_factory=set)
+
+    def is_new(self, text: str, *place: object) -> bool:
+        known = len(self.visited)
+        self.visited.add((hashlib.sha256(text.encode(errors="surrogatepass")).digest(), *place))
+        return len(self.visited) > known
+
+    def room(self, share: _Share) -> int:
+        return max(share.size - share.spent, 0) + self.reserve
+
+    def charge(self, share: _Share, size: int) -> None:
+        self.reserve = max(min(self.reserve, self.room(share) - size), 0)
+        share.spent += size
 
 
 def scan_secrets(
@@ -110,9 +165,13 @@ def scan_secrets(
     A compressed secret spans its whole stream. Null counts as empty, and rows never affect each
     other.
 
-    A crafted text can unpack to any size. Once its layers hold more than `min_allowance`
-    characters and `max_expansion` times its own, decoding stops and `fully_decoded` is false.
-    Such a text should be treated as unsafe.
+    A text's allowance is the greater of `min_allowance` characters and `max_expansion` times its
+    own. Longer streams are scanned in overlapping pieces of that size. A crafted stream or escaped
+    stretch can unpack to any size, so each is given up beyond about 2,000 times its length and
+    what others left of the allowance. The rest of the text is still decoded.
+
+    `fully_decoded` is false if something was given up, or may reach across the overlap of two
+    pieces. Such a text should be treated as unsafe.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -132,48 +191,115 @@ def scan_secrets(
 def find_secrets(
     text: str, allowance: int, detectors: tuple[Detector, ...] = DETECTORS
 ) -> tuple[list[Finding], bool]:
-    """One text's findings, and whether its layers fitted into `allowance` characters."""
+    """One text's findings, and whether all its layers were decoded and scanned whole."""
     places = np.arange(len(text) + 1, dtype=np.int32)
     worklist = deque([_Layer(text, places[:-1], places[1:], ())])
-    visited, found = set(), {}
+    words = [detector.max_words for detector in detectors]
+    max_words = max(words, default=1) if all(words) else None
+    search = _Search(max_words, max(allowance, 2 * _OVERLAP), allowance)
+    found, waiting = {}, len(text)
     while worklist:
-        layer = worklist.popleft()
-        for rank, (kind, pattern, group, min_length) in enumerate(detectors):
+        # Breadth first gives the shortest list of encodings, and depth first bounds the memory.
+        layer = worklist.popleft() if waiting <= search.piece_size else worklist.pop()
+        waiting -= len(layer.text)
+        for rank, (kind, pattern, group, min_length, _) in enumerate(detectors):
             for match in pattern.finditer(layer.text):
                 if len(match[group]) >= min_length:
                     start, end = int(layer.starts[match.start()]), int(layer.ends[match.end() - 1])
                     found.setdefault((start, rank, end), Finding(kind, start, end, layer.path))
-        for child in _unwrap(layer, allowance) if allowance >= 0 else ():
+        for child in _unwrap(layer, search):
             # The same text from the same place is a cycle, or two decoders in either order.
-            identity = child.text and (child.text, child.starts[0], child.ends[-1])
-            if identity and identity not in visited:
-                visited.add(identity)
+            if child.text and (
+                child.rest or search.is_new(child.text, child.starts[0], child.ends[-1])
+            ):
                 worklist.append(child)
-                allowance -= len(child.text)
-            if allowance < 0:
-                break
-    return [found[key] for key in sorted(found)], allowance >= 0
+                waiting += len(child.text)
+    return [found[key] for key in sorted(found)], search.complete
 
 
-def _unwrap(layer: _Layer, allowance: int) -> Iterator[_Layer]:
+def _unwrap(layer: _Layer, search: _Search) -> Iterator[_Layer]:
     """Every layer that one more decoding step gives."""
-    yield from _unescape(layer, "url", _PERCENT, lambda code: unquote(code, "latin-1"))
-    yield from _unescape(layer, "unicode", _BACKSLASH, lambda code: chr(int(code[2:], 16)))
-    yield from _unescape(layer, "unicode", _REFERENCE, html.unescape)
-    yield from _unescape(layer, "unicode", _DISGUISED, _undisguise)
+    if layer.rest:
+        search.complete &= _has_gap(layer.text[-_OVERLAP:], search.max_words)
+        yield layer.next_piece()
+    for part in _escaped_stretches(layer.text, search.max_words):
+        share = layer.share or _Share(_SHARE * (part.stop - part.start), of_stream=False)
+        stretch = _Layer(layer.text[part], layer.starts[part], layer.ends[part], layer.path, share)
+        yield from _variants(stretch, search)
     yield from _from_utf8(layer)
     yield from _from_base64(layer)
-    yield from _decompress(layer, allowance)
+    yield from _decompress(layer, search)
+
+
+def _has_gap(text: str, max_words: int | None) -> bool:
+    """Whether there is a run of plain words that no secret can reach across."""
+    words = filter(None, text.split(" ")[1:-1])
+    plain = bytes(not _ESCAPE.search(word) for word in words)
+    return max_words is not None and b"\x01" * max_words in plain
+
+
+def _escaped_stretches(text: str, max_words: int | None) -> list[slice]:
+    """The words with escapes, together with all that could belong to one secret with them."""
+    escapes = [match.start() for match in _ESCAPE.finditer(text)]
+    if not escapes:
+        return []
+    if max_words is None:
+        return [slice(0, len(text))]
+    in_word = np.frombuffer(f" {text} ".encode("ascii", "replace"), np.uint8) != ord(" ")
+    starts, ends = np.flatnonzero(np.diff(in_word)).reshape(-1, 2).T
+    words = np.searchsorted(starts, escapes, "right") - 1
+    apart = np.diff(words) >= max_words
+    firsts = np.maximum(words[np.append(True, apart)] - max_words + 1, 0)
+    lasts = np.minimum(words[np.append(apart, True)] + max_words - 1, len(ends) - 1)
+    parts = list(map(slice, starts[firsts].tolist(), ends[lasts].tolist()))
+    # A stream may be escaped only in part, and go on through any number of plain words.
+    return [slice(p.start, len(text)) if _hides_open_stream(text[p]) else p for p in parts]
+
+
+def _hides_open_stream(text: str) -> bool:
+    """Whether removing the escapes shows a sound stream that does not end within the text."""
+    plain, before = text, None
+    for _ in range(_SHARE):
+        if plain == before:
+            break
+        before = plain
+        for _, pattern, decode in _DECODERS:
+            plain = pattern.sub(lambda match, decode=decode: decode(match[0]), plain)
+    for match in _MAGIC.finditer(plain):
+        stream = _Stream(plain, match)
+        if all(stream.size <= _SHARE * stream.length for _ in stream) and stream.is_cut_off:
+            return True
+    return False
+
+
+def _variants(stretch: _Layer, search: _Search) -> Iterator[_Layer]:
+    """One layer per kind of escape. With half its share gone, a stretch keeps to one order."""
+    children = (child for decoder in _DECODERS for child in _unescape(stretch, *decoder))
+    for n, child in enumerate(children):
+        if search.room(stretch.share) < (stretch.share.size // 2 if n else len(child.text)):
+            search.complete = False
+            return
+        if child.text and search.is_new(child.text, "variant", child.starts[0], child.ends[-1]):
+            search.charge(stretch.share, len(child.text))
+            yield child
 
 
 def _undisguise(character: str) -> str:
     return chr(ord(character) - 0xFEE0) if "\uff01" <= character <= "\uff5e" else ""
 
 
+_DECODERS = (
+    ("url", _PERCENT, lambda code: unquote(code, "latin-1")),
+    ("unicode", _BACKSLASH, lambda code: chr(int(code[2:], 16))),
+    ("unicode", _REFERENCE, html.unescape),
+    ("unicode", _DISGUISED, _undisguise),
+)
+
+
 def _unescape(
     layer: _Layer, name: str, pattern: re.Pattern[str], decode: Callable[[str], str]
 ) -> Iterator[_Layer]:
-    """The whole layer with each escape replaced, since a secret may be escaped only in part."""
+    """The whole stretch with each escape replaced, since a secret may be escaped only in part."""
     if not pattern.search(layer.text):
         return
     kept = np.ones(len(layer.text), bool)
@@ -223,15 +349,67 @@ def _is_utf8(text: str) -> bool:
     return "\ufffd" not in text.encode("latin-1").decode(errors="replace")
 
 
-def _decompress(layer: _Layer, allowance: int) -> Iterator[_Layer]:
-    """Streams may start anywhere in the layer. A cut-off or damaged one gives what it can."""
-    for match in _MAGIC.finditer(layer.text):
-        name, new_decompressor = _COMPRESSED[match[0]]
-        stream, content, end = new_decompressor(), bytearray(), match.start()
+class _Stream:
+    """Iterates over a stream's content. A cut-off or damaged one gives what it can.
+
+    So far, `length` characters of the text were read, and gave `size` bytes.
+    """
+
+    def __init__(self, text: str, magic: re.Match[str]) -> None:
+        self.text, self.start = text, magic.start()
+        self.name, self.new_decompressor = _COMPRESSED[magic[0]]
+        self.length, self.size, self.is_cut_off = 0, 0, False
+
+    def __iter__(self) -> Iterator[bytes]:
+        decompressor, content = self.new_decompressor(), b""
         with suppress(zlib.error, lzma.LZMAError, OSError):
-            while end < len(layer.text) and len(content) <= allowance and not stream.eof:
-                chunk = layer.text[end : end + _CHUNK].encode("latin-1", errors="replace")
-                content += stream.decompress(chunk, allowance + 1 - len(content))
-                end += len(chunk) - len(stream.unused_data)
-        whole_stream = (np.broadcast_to(at, len(content)) for at in (match.start(), end - 1))
-        yield layer.child(name, content.decode("latin-1"), *whole_stream)
+            while not decompressor.eof:
+                if len(content) == _OVERLAP:
+                    chunk = getattr(decompressor, "unconsumed_tail", b"")
+                else:
+                    at = self.start + self.length
+                    chunk = self.text[at : at + _CHUNK].encode("latin-1", errors="replace")
+                    self.length += len(chunk)
+                    if not chunk:
+                        self.is_cut_off = True
+                        return
+                content = decompressor.decompress(chunk, _OVERLAP)
+                self.length -= len(decompressor.unused_data)
+                self.size += len(content)
+                yield content
+
+
+def _decompress(layer: _Layer, search: _Search) -> Iterator[_Layer]:
+    """The first piece of each stream. A dry run finds its end, which all its findings need."""
+    nested = layer.share is not None and layer.share.of_stream
+    for match in _MAGIC.finditer(layer.text):
+        stream, size = _Stream(layer.text, match), 0
+        share = layer.share if nested else _Share(0, of_stream=True)
+        for _ in stream:
+            if not nested:
+                share.size = _SHARE * stream.length
+            size = min(stream.size, search.room(share))
+            if size < stream.size:
+                break
+        if size < stream.size or (layer.rest and stream.is_cut_off):
+            search.complete = False
+        first, last = stream.start, stream.start + stream.length - 1
+        place = ("stream", layer.starts[first], layer.ends[last])
+        if size and search.is_new(layer.text[first : last + 1], *place):
+            search.charge(share, size)
+            pieces = _pieces(_Stream(layer.text, match), size, search.piece_size)
+            whole = layer.child(stream.name, "", np.array([first]), np.array([last]))
+            yield whole._replace(share=share, rest=pieces).next_piece()
+
+
+def _pieces(stream: _Stream, size: int, piece_size: int) -> Iterator[tuple[str, bool]]:
+    """The first `size` bytes of a stream in overlapping pieces, each with whether more follow."""
+    piece = bytearray()
+    for content in stream:
+        piece += content
+        if stream.size >= size:
+            yield piece[: len(piece) - (stream.size - size)].decode("latin-1"), False
+            return
+        if len(piece) >= piece_size:
+            yield piece.decode("latin-1"), True
+            del piece[:-_OVERLAP]
