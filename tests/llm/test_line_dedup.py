@@ -2,11 +2,14 @@ import re
 from functools import reduce
 from itertools import combinations
 from operator import or_
+from uuid import uuid4
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from boardwatch.llm.line_dedup import _similar, block_masks, fingerprint_lines, remove_similar_lines
+from boardwatch.sources import workspace
 from boardwatch.sources.workspace import save
 from tests.llm.support import (
     ODD_ROWS,
@@ -123,5 +126,16 @@ def test_edited_lines_of_any_length_are_found(spark):
     assert_rows(result.select("doc_id", "removed_lines"), expected)
 
 
+def test_a_sketch_is_not_stored_again_for_each_of_its_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "new_folder", lambda *_: f"{tmp_path}/{uuid4().hex}")
+    lines = [prose(seed, 20) for seed in range(50)]
+    rows = list(enumerate(lines + [edited(line, 7) for line in lines]))
+    result = remove_similar_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "removed_lines"), [(n, [0] * (n >= 50)) for n, _ in rows])
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    sketches = sum(file.num_rows for file in files if "plane0" in file.schema.names)
+    assert len(rows) <= sketches <= 2 * len(rows)
+
+
 def test_no_documents(spark):
     assert_rows(remove_similar_lines(documents(spark, [])), [])
