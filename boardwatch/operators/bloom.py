@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwatch.sources.workspace import save_and_count
 
 BITS_PER_KEY = 20
+# Bounds a broadcast filter at 20 MB. More keys still go in, and make it err more often.
+MAX_BROADCAST_CAPACITY = 8_000_000
 _WORDS = range(8)
 
 
@@ -56,14 +58,27 @@ def extend_bloom_filter(bloom_filter: DataFrame, rows: DataFrame, key: str) -> D
 
 def certainly_absent(rows: DataFrame, key: str, bloom_filter: DataFrame) -> DataFrame:
     """The rows whose key was certainly not among those the filter was built from."""
-    a_bit_is_clear = " OR ".join(f"(coalesce(word_{w}, 0) & {_bit(w)}) = 0" for w in _WORDS)
     for layer in _layers(bloom_filter):
         blocks = bloom_filter.where(F.col("capacity") == layer.capacity).drop(*layer._fields)
         probed = _hashed(rows, key, layer.blocks).join(blocks, "block", "left")
-        rows = probed.where(a_bit_is_clear).select(*rows.columns)
+        rows = probed.where(_a_bit_is_clear()).select(*rows.columns)
     return rows
 
 
+def split_off(rows: DataFrame, key: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide bulky rows without a shuffle: those whose `key` may be wanted, and all others.
+
+    `wanted` has one column, of the type of `key`. The first part holds every row with such a key
+    and a few more, and rows with equal keys stay together. Each part reads `rows` anew.
+    """
+    keys, count = save_and_count(wanted.toDF("_key"))
+    layer = _Layer(min(count, MAX_BROADCAST_CAPACITY), count)
+    blocks = F.broadcast(build_bloom_filter(keys, "_key", layer.capacity).drop(*layer._fields))
+    hashed = _hashed(rows.withColumn("_key", key), "_key", layer.blocks)
+    probed, absent = hashed.join(blocks, "block", "left"), _a_bit_is_clear()
+    return probed.where(~absent).select(*rows.columns), probed.where(absent).select(*rows.columns)
+
+
 def _layers(bloom_filter: DataFrame) -> list[_Layer]:
     return [_Layer(*row) for row in bloom_filter.select(*_Layer._fields).distinct().collect()]
 
@@ -85,5 +100,9 @@ def _hashed(rows: DataFrame, key: str, blocks: int) -> DataFrame:
     )
 
 
+def _a_bit_is_clear() -> Column:
+    return F.expr(" OR ".join(f"(coalesce(word_{w}, 0) & {_bit(w)}) = 0" for w in _WORDS))
+
+
 def _bit(word: int) -> str:
     return f"shiftleft(1L, CAST(shiftright(_bits, {6 * word}) & 63 AS INT))"

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boardwatch.operators.bloom import split_off
+
 
 def last_rows(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **measures: Column
@@ -36,3 +38,16 @@ def dedupe_snapshot(
 ) -> DataFrame:
     """One row per `snapshot_date` and key, so that an item captured twice counts once."""
     return last_rows(rows, ["snapshot_date", *keys], order_by, **measures)
+
+
+def dedupe_bulky_snapshot(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str] = ("page_id",)
+) -> DataFrame:
+    """`dedupe_snapshot` for wide rows: only those of items that may repeat are sorted and moved.
+
+    The repeats are found by hashes first. `rows` are read three times, so they should be stored.
+    """
+    item = F.xxhash64("snapshot_date", *keys)
+    repeated = rows.groupBy(item.alias("item")).count().where("count > 1").select("item")
+    suspects, singles = split_off(rows, item, repeated)
+    return singles.unionByName(dedupe_snapshot(suspects, keys, order_by))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import date_literal
+from boardwatch.operators.dedupe import dedupe_bulky_snapshot
 from boardwatch.operators.summarize import on_every_day, summarize
 from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.dated import completed_days, read_days, write_days
@@ -32,7 +33,7 @@ def write_snapshot_store(
     board = Board(spark, data_dir)
     days = board.completed_days
     columns = board.captures().drop("snapshot_date", *KEY).columns
-    jobs = board.daily_jobs(*columns, days=days)
+    jobs = dedupe_bulky_snapshot(board.captures(days).select("snapshot_date", *KEY, *columns), KEY)
     written = write_days(jobs, output, even_if_empty=days if allow_empty else ())
     if written:
         write_snapshot(board.jobs_on(written.last, *columns), output, written.last)

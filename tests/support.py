@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -122,3 +124,39 @@ def settings(spark, values: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def write_long_postings(folder: Path, days: int = 8, jobs: int = 40) -> tuple[str, int]:
+    """Made-up jobs with long descriptions, a file a day. Job 0 is captured twice on each.
+
+    Returns the tables' folder and the bytes of one day's descriptions.
+    """
+    description = "lorem ipsum " * 1000
+    for number in range(1, days + 1):
+        rows = captures(1000 * number, **{f"d{number}": [*map(str, range(jobs)), "0"]})
+        write_tables(folder, job_snapshots=[row | {"description": description} for row in rows])
+    data_dir = write_tables(folder, capture_markers=markers(*range(1, days + 1)))
+    return data_dir, jobs * len(description)
+
+
+@contextmanager
+def shuffle_sizes():
+    """The uncompressed bytes of each shuffle behind the tables that are written in the block."""
+    sizes = []
+
+    def measuring(write):
+        def measure_and_write(writer, *arguments, **options):
+            rows = writer._df
+            rows.collect()
+            explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+            plan = explain(rows._jdf.queryExecution(), "formatted")
+            for size, unit in re.findall(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) (\w)", plan):
+                sizes.append(float(size) * 1024 ** "BKMG".index(unit))
+            write(writer, *arguments, **options)
+
+        return measure_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in "save", "parquet":
+            patch.setattr(DataFrameWriter, method, measuring(getattr(DataFrameWriter, method)))
+        yield sizes

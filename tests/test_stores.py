@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
+from boardwatch.plans.daily.store import write_snapshot_store
 from boardwatch.sources.dated import completed_days, read_days, write_days
 from boardwatch.sources.formats import FORMATS
 from boardwatch.sources.pages import archive_pages, read_pages
@@ -19,7 +20,7 @@ from boardwatch.sources.snapshots import (
 from boardwatch.sources.tables import SCHEMAS, read_table_on
 from boardwatch.sources.versioned import read_latest, write_version
 from boardwatch.sources.workspace import new_folder, save_and_count
-from tests.support import assert_rows, day, frame
+from tests.support import assert_rows, day, frame, shuffle_sizes, write_long_postings
 
 SCHEMA = "snapshot_date DATE, id BIGINT"
 
@@ -140,3 +141,11 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert (saved.count(), count) == (10, 3)
     assert all(shared in path for path in saved.inputFiles())
     assert shared.startswith(spark.conf.get("spark.checkpoint.dir", "").removeprefix("file:"))
+
+
+def test_the_history_is_shuffled_once_on_its_way_into_the_store(spark, tmp_path):
+    data_dir, bytes_a_day = write_long_postings(tmp_path, days=8, jobs=40)
+    with shuffle_sizes() as sizes:
+        report = write_snapshot_store(spark, data_dir)
+    assert 8 * bytes_a_day < sum(sizes) < 12 * bytes_a_day
+    assert_rows(report, [(day(n), "written", 40, None, 1000 * n + 40) for n in range(1, 9)])
