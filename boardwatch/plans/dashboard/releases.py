@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
+from boardwatch.operators.bloom import split_off
+from boardwatch.operators.dedupe import dedupe_snapshot
 from boardwatch.operators.summarize import on_every_day, summarize
 from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.dated import read_days, write_days
@@ -86,13 +88,25 @@ def _check_offers(
 
 
 def _release_rows(board: Board, published: Calendar, start: date) -> DataFrame:
-    """The jobs of the releases from `start` on. The release before each is read for its keys."""
+    """The jobs of the releases from `start` on. The release before each is read for its keys.
+
+    Most jobs are known and were captured once. The others are found by their keys alone, so that
+    only their details have to be sorted and joined.
+    """
     days, job = published.between(start, None), ["snapshot_date", *KEY]
+    captures = board.captures(days).select(*job, *DETAILS, "page_id")
     earlier = published.attach(board.captures(Calendar(map(published.before, days))))
-    known = earlier.selectExpr("next_date AS snapshot_date", *KEY).distinct()
-    return (
-        board.daily_jobs(*DETAILS, days=days)
-        .join(known.withColumn("known", F.lit(True)), job, "left")
-        .withColumns({"release_date": F.col("snapshot_date"), "is_new": F.isnull("known")})
-        .drop("known")
+    unusual = save(
+        captures.selectExpr(*job, "true AS is_current")
+        .union(earlier.selectExpr("next_date", *KEY, "false"))
+        .groupBy(*job)
+        .agg(F.count_if("is_current").alias("captures"), F.bool_and("is_current").alias("is_new"))
+        .where("is_new OR captures > 1")
+        .drop("captures")
+    )
+    suspects, usual = split_off(captures, F.xxhash64(*job), unusual.select(F.xxhash64(*job)))
+    # Stored keys compress so well that Spark would broadcast millions of them.
+    flagged = dedupe_snapshot(suspects, KEY).join(unusual.hint("merge"), job, "left")
+    return flagged.unionByName(usual, allowMissingColumns=True).selectExpr(
+        *job, *DETAILS, "snapshot_date AS release_date", "is_new IS TRUE AS is_new"
     )

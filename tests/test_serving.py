@@ -7,7 +7,16 @@ from boardwatch.plans.dashboard.from_pages import pages_to_dashboard
 from boardwatch.plans.dashboard.releases import release_checked_snapshots
 from boardwatch.plans.dashboard.serving import dashboard_refresh, search_open_jobs
 from boardwatch.plans.dashboard.trends import weekly_tag_demand
-from tests.support import assert_rows, captures, day, markers, moment, write_tables
+from tests.support import (
+    assert_rows,
+    captures,
+    day,
+    markers,
+    moment,
+    shuffle_sizes,
+    write_long_postings,
+    write_tables,
+)
 
 
 def page(page_id: int, number: int, job: str, salary: str) -> tuple:
@@ -71,3 +80,14 @@ def test_the_name_moves_only_to_releases_that_pass_and_are_stored(spark, tmp_pat
     assert release().count() == 5
     assert stored < extended == set(tmp_path.glob("out/releases/*/*.parquet"))
     assert release(min_share=0.5).where("status = 'published' AND live_jobs > 0").count() == 4
+
+
+def test_the_details_of_known_jobs_are_shuffled_once(spark, tmp_path):
+    data_dir, bytes_a_day = write_long_postings(tmp_path, days=8, jobs=40)
+    with shuffle_sizes() as sizes:
+        report = release_checked_snapshots(spark, data_dir, table="long_postings")
+    assert 8 * bytes_a_day < sum(sizes) < 12 * bytes_a_day
+    assert_rows(
+        report.select("live_date", "live_jobs", "new_jobs"),
+        [(day(n), 40, 40 if n == 1 else 0) for n in range(1, 9)],
+    )
