@@ -14,9 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardwatch.days import Calendar
+from boardwatch.operators.bloom import split_off
 from boardwatch.operators.dedupe import dedupe_snapshot, last_rows
 from boardwatch.operators.diff import flag_new_items
+from boardwatch.operators.summarize import summarize
 from boardwatch.sources.tables import read_table
+from boardwatch.sources.workspace import save
 
 KEY = ("job_key",)
 
@@ -104,11 +107,17 @@ class Board:
     ) -> DataFrame:
         """Every job captured on `days`, or ever, as it was on its `first_date`.
 
-        It comes with its `last_date` and any further `measures` over its rows.
+        It comes with its `last_date` and any further `measures` over its rows. The dates are found
+        first, so that `columns` are sorted and moved for about one row a job, not for its history.
         """
         wanted = self.captures(days).select(*KEY, "snapshot_date", "page_id", *columns)
-        order = [F.expr("-unix_date(snapshot_date)"), "page_id"]
-        jobs = last_rows(wanted, KEY, order, last_date=F.max("snapshot_date"), **measures)
+        measures = {"last_date": F.max("snapshot_date"), **measures}
+        spans = save(summarize(wanted, KEY, {"snapshot_date": F.min("snapshot_date"), **measures}))
+        sighting = F.xxhash64(*KEY, "snapshot_date")
+        early, _ = split_off(wanted, sighting, spans.select(sighting))
+        first = last_rows(early, KEY, [F.expr("-unix_date(snapshot_date)"), "page_id"])
+        # Stored keys compress so well that Spark would broadcast millions of them.
+        jobs = first.join(spans.drop("snapshot_date").hint("merge"), list(KEY))
         return jobs.withColumnRenamed("snapshot_date", "first_date").drop("page_id")
 
     def jobs_as_last_seen(self, *columns: Column | str) -> DataFrame:
