@@ -14,7 +14,7 @@ from boardwatch.operators.diff import diff_history
 from boardwatch.operators.joins import salted_join
 from boardwatch.plans.board import KEY, Board
 from boardwatch.sources.tables import read_table
-from boardwatch.sources.workspace import save, save_and_count
+from boardwatch.sources.workspace import configured, save, save_and_count
 
 # Jobs that agree in these fields advertise the same position.
 POSITION = ("company", "location", "title")
@@ -115,16 +115,15 @@ def group_keys_into_openings(
     """Group the keys that reposts and redirects connect, and tell how old each opening is."""
     board = Board(spark, data_dir)
     jobs = _jobs(board)
-    redirects = board.table("url_redirects").selectExpr("from_url AS a", "to_url AS b").distinct()
-    # Many redirects lead to one page, such as the notice that a job has expired.
-    to_jobs = salted_join(redirects, jobs.selectExpr("job_key AS b"), ["b"], "a", how="left_semi")
-    moves = to_jobs.join(jobs.selectExpr("job_key AS a"), "a", "left_semi")
-    components = connected_components(_repost_links(jobs, within_days).unionByName(moves))
-    grouped = save(
-        jobs.join(components, F.expr("job_key = node"), "left").selectExpr(
-            "job_key", "first_date", "coalesce(component, job_key) AS component"
+    # Stored keys compress so well that Spark would broadcast millions of them.
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        moves = _move_links(jobs, board.table("url_redirects"))
+        components = connected_components(_repost_links(jobs, within_days).unionByName(moves))
+        grouped = save(
+            jobs.join(components, F.expr("job_key = node"), "left").selectExpr(
+                "job_key", "first_date", "coalesce(component, job_key) AS component"
+            )
         )
-    )
     openings = grouped.groupBy("component").agg(
         F.min("job_key").alias("opening_key"),
         F.count("*").alias("key_count"),
@@ -148,6 +147,14 @@ def _predecessors(jobs: DataFrame, within_days: int) -> DataFrame:
     return latest_match(opened, closed, POSITION, (-within_days, -1))
 
 
+def _move_links(jobs: DataFrame, redirects: DataFrame) -> DataFrame:
+    """The redirects that lead directly from one job to another."""
+    direct = redirects.selectExpr("from_url AS a", "to_url AS b").distinct()
+    from_jobs = save(direct.join(jobs.selectExpr("job_key AS a"), "a", "left_semi"))
+    # Many redirects lead to one page, such as the notice that a job has expired.
+    return save(salted_join(from_jobs, jobs.selectExpr("job_key AS b"), ["b"], "a", "left_semi"))
+
+
 def _repost_links(jobs: DataFrame, within_days: int) -> DataFrame:
     """At most two links a job that connect the same jobs as all repost pairs would.
 
@@ -157,4 +164,9 @@ def _repost_links(jobs: DataFrame, within_days: int) -> DataFrame:
     """
     opened, closed = _dated(jobs, "first_date"), _dated(jobs, "last_date")
     successors = latest_match(closed, opened, POSITION, (1, within_days))
-    return _predecessors(jobs, within_days).union(successors).selectExpr("item AS a", "match AS b")
+    # Stored apart, since each task of a union would hold its share of both joins.
+    back, forth = (
+        save(matches.selectExpr("item AS a", "match AS b"))
+        for matches in (_predecessors(jobs, within_days), successors)
+    )
+    return back.union(forth)

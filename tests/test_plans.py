@@ -21,7 +21,7 @@ from boardwatch.plans.site import listed_jobs
 from boardwatch.plans.warehouse import merge
 from boardwatch.sources import tables
 from boardwatch.sources.workspace import save
-from tests.support import executed_plan, settings
+from tests.support import assert_rows, captures, executed_plan, settings, write_tables
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -125,6 +125,17 @@ def test_validation_shuffles_whole_rows_once(spark, sample_data, writes):
     assert above_the_scan.count("Exchange") == 1
 
 
+def test_no_task_holds_all_job_keys_while_openings_are_grouped(spark, tmp_path, writes):
+    position = {"company": "c", "title": "t"}
+    jobs = [row | position for row in captures(0, d1="a", d3="b")] + captures(9, d1="cd")
+    moved = {"redirect_id": 1, "from_url": "b", "to_url": "c"}
+    data_dir = write_tables(tmp_path, job_snapshots=jobs, url_redirects=[moved])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        grouped = openings.group_keys_into_openings(spark, data_dir)
+    assert not any(re.search(r"HashedRelationBroadcastMode\(.*string", plan) for plan in writes)
+    assert_rows(grouped.select("job_key", "opening_key"), zip("abcd", "aaad"))
+
+
 def test_walks_that_converge_on_one_node_are_split_over_tasks(spark, writes):
     links = spark.range(30_000).selectExpr("id AS node", "IF(id > 0, 0L, -1L) AS target")
     with settings(spark, SMALL_PARTITIONS):
