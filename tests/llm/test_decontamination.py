@@ -8,13 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from boardwatch.llm.decontamination import drop_contaminated, flag_contamination
+from boardwatch.llm.decontamination import count_words, drop_contaminated, flag_contamination
 from boardwatch.llm.hashing import window_minima
 from boardwatch.llm.jobs import report_contamination
 from boardwatch.llm.tables import read_corpus_table
 from boardwatch.sources.workspace import save
 from tests.llm.support import ODD_ROWS, assert_extras_kept, documents, prose
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, executed_plan, frame, rows_of
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -48,6 +48,14 @@ def test_each_window_gives_its_leftmost_minimum(values, width):
     assert window_minima(np.array(values, np.uint64) << np.uint64(40), width).tolist() == expected
 
 
+def test_words_are_counted_without_extracting_them(spark):
+    texts = ["a", "b", "", None, "c d", "?", "É_B9 \x7f@[`{", "x" * 300_000, " y", ""]
+    rows = [*enumerate(texts), *ODD_ROWS]
+    counted = documents(spark, rows).select("doc_id", count_words())
+    assert "regexp" not in executed_plan(counted)
+    assert_rows(counted, [(n, len(words_of(text))) for n, text in rows])
+
+
 def test_every_shared_window_is_found(spark):
     draw = random.Random(0)
 
