@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boardwatch.llm.line_dedup import _similar, block_masks, fingerprint_lines, remove_similar_lines
+from boardwatch.llm.line_sketches import sketch_lines
 from boardwatch.sources import workspace
 from boardwatch.sources.workspace import save
 from tests.llm.support import (
@@ -137,5 +138,31 @@ def test_a_sketch_is_not_stored_again_for_each_of_its_buckets(spark, tmp_path, m
     assert len(rows) <= sketches <= 2 * len(rows)
 
 
+def test_a_sketch_holds_the_least_products_of_the_gram_hashes(spark):
+    line, size = prose(1, 40)[:150], 5
+    padded = line.center(len(line) + 2 * (size - 1))
+    grams = [(padded[at : at + size],) for at in range(len(line) + size - 1)]
+    values = frame(spark, "gram STRING", grams).selectExpr("xxhash64(encode(gram, 'UTF-32'))")
+    values = [value % 2**64 >> 33 for (value,) in rows_of(values)]
+    multipliers = [pow(48271, n + 2, 2**31 - 1) | 1 for n in range(64)]
+    least = [(n, min(value * m % 2**31 for value in values)) for n, m in enumerate(multipliers)]
+    (sketch,) = sketch_lines(frame(spark, "node BIGINT, text STRING", [(1, line)]), 0.8).collect()
+    stored = [
+        (n, sketch[f"hash{n}"] << 4 | sum((sketch[f"plane{b}"] >> n & 1) << b for b in range(4)))
+        for n in range(64)
+    ]
+    hashes = frame(spark, "n INT, least BIGINT", least).selectExpr("n", "xxhash64(least) & 65535")
+    assert_rows(hashes, stored)
+
+
+def test_sketching_generates_no_method_too_long_to_compile(spark, capsys):
+    lines = spark.range(1).selectExpr("id AS node", "string(id) AS text").repartition("node")
+    with workspace.configured(spark, "spark.sql.adaptive.enabled", "false"):
+        sketch_lines(lines, 0.8).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods of more bytes.
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_no_documents(spark):
     assert_rows(remove_similar_lines(documents(spark, [])), [])
