@@ -1,13 +1,17 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from boardwatch.llm import tokenizing
 from boardwatch.llm.packing import (
     assemble_sequences,
     cut_into_pieces,
@@ -15,6 +19,7 @@ from boardwatch.llm.packing import (
     pack_pieces,
     plan_sequences,
 )
+from boardwatch.llm.tokenizing import SLICE_BYTES, Encoder
 from boardwatch.sources.workspace import save
 from tests.llm.support import ODD_ROWS, assert_extras_kept, documents, prose, tokenizer_path
 from tests.support import assert_rows, rows_of
@@ -79,6 +84,45 @@ def test_other_columns_are_carried_along(spark):
     assert_extras_kept(packed)
 
 
+def test_texts_reach_python_a_slice_at_a_time(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    texts = spark.range(6000, numPartitions=1).selectExpr("rpad(string(id), 4000) AS text")
+    packed = pack_pieces(texts.select(F.lit(1).alias("length"), batch_bytes("text").alias("n")), 8)
+    count, largest = packed.selectExpr("count(*)", "max(n)").first()
+    assert count == 6000 and largest <= SLICE_BYTES
+
+
+def test_tokenizing_a_slice_takes_little_more_memory_than_its_ids():
+    tokenizer, text = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), "the and " * 500
+    encoder, texts = Encoder(tokenizer.to_str()), pa.array([text.encode()] * 2000)
+    encoder.encode(texts[:1], 1)
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts, 1)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    assert np.array_equal(ids, np.tile(expected, 2000))
+    assert np.array_equal(offsets, len(expected) * np.arange(2001))
+    assert peak < 3 * ids.nbytes
+
+
+def test_a_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 20_000)
+    monkeypatch.setattr(tokenizing, "_BYTES_PER_BLOCK", 1000)
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    encoder = Encoder(tokenizer.to_str())
+    for seed in range(30):
+        texts = [prose(seed, 100), "", prose(seed // 2, 300), prose(0, 20)]
+        ids, offsets = encoder.encode(pa.array([text.encode() for text in texts]), 1)
+        expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_no_documents(spark):
     pieces = cut_into_pieces(documents(spark, []), tokenizer_path("word_bpe_49k.json"), 1, 64)
     assert_rows(pack_pieces(pieces, 64), [])
