@@ -1,3 +1,6 @@
+import sys
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -34,6 +37,32 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer_and_encoder, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+def assert_ids_of_whole_texts(tokenizer, encoder, texts: list[bytes]) -> None:
+    ids, offsets = encoder.encode(pa.array(texts, pa.binary()), 2)
+    whole = (tokenizer.encode(x.decode(errors="replace"), add_special_tokens=False) for x in texts)
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[*x.ids, 2] for x in whole]
+
+
+def test_no_kind_of_white_space_or_broken_text_changes_the_ids(tokenizer_and_encoder):
+    marks = [*filter(str.isspace, map(chr, range(sys.maxunicode))), *"\u180e\u200b\ufeff«’。ж🚀"]
+    texts = [f"é {x} {x}{x}  {x}\n{x}\nя{x} \n {x}a {x}".encode() for x in marks]
+    assert_ids_of_whole_texts(*tokenizer_and_encoder, texts)
+    # Bytes that are not UTF-8, made up for the test.
+    broken = [b"one \xff two\xc3 \xa9three \xe2\x80", b"\x80 four \xf0\x9f\x9a five  \xc2"]
+    assert_ids_of_whole_texts(*tokenizer_and_encoder, broken)
+
+
+def test_the_tokenizer_gets_each_word_once_and_in_few_texts():
+    tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    encoder, words = Encoder(tokenizer.to_str()), [f" é{n}ñ" for n in range(40)]
+    encoder.encode(pa.array([b""]), 2)
+    encoder._tokenizer = Mock(wraps=tokenizer)
+    for between in words:
+        assert_ids_of_whole_texts(tokenizer, encoder, [between.join(words).encode()])
+    asked = [text for call in encoder._tokenizer.method_calls for text in np.ravel(call.args[0])]
+    assert asked == ["".join(words)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 1, 2, 70_000]), min_size=1), st.integers(1, 300), st.data())
 def test_any_range_of_a_grammar_expands_to_its_ids(motif, repeats, data):
