@@ -1,4 +1,5 @@
 import re
+import time
 from functools import reduce
 from itertools import combinations
 from operator import or_
@@ -81,6 +82,34 @@ def test_the_shortcuts_agree_with_the_edit_distance(spark):
     assert_rows(_similar(frame(spark, schema, pairs).repartition(2), 0.8), expected)
 
 
+def test_no_part_refutes_a_pair_that_is_just_similar(spark):
+    random, pairs = np.random.default_rng(0), []
+    for seed in range(120):
+        line = prose(seed, 10 + seed // 2)
+        changed = int(len(line) * random.uniform(0.15, 0.3))
+        at = (len(line) - changed) * (seed % 3) // 2
+        new = ["", "z" * changed, prose(500 + seed, 99)[:changed], "z" * (changed // 2)][seed % 4]
+        other = normalised(line[:at] + new + line[at + changed :])
+        pairs += [(line, other) * 2, (other, line) * 2]
+    schema = "class_a STRING, class_b STRING, text_a STRING, text_b STRING"
+    expected = [(a, b) for a, b, *_ in pairs if is_similar(a, b)]
+    assert 50 < len(expected) < len(pairs) - 50
+    assert_rows(_similar(frame(spark, schema, pairs).repartition(2), 0.8), expected)
+
+
+def test_a_shared_opening_does_not_cost_the_whole_distance_table(spark):
+    def seconds(similar) -> float:
+        began = time.monotonic()
+        assert_rows(similar, [])
+        return time.monotonic() - began
+
+    texts = (f"{word} {prose(0, 1200)} {prose(n + 1, 2800)}" for n, word in enumerate("xy"))
+    schema = "class_a INT, class_b INT, text_a STRING, text_b STRING"
+    pair = frame(spark, schema, [(1, 2, *texts)]).repartition(1)
+    by_parts = min(seconds(_similar(pair, 0.8)) for _ in range(2))
+    assert by_parts < seconds(pair.where("levenshtein(text_a, text_b, 4800) >= 0"))
+
+
 def test_the_first_of_each_connected_group_stays(spark):
     template, footer = prose(1, 70), "All rights, reserved."
     texts = [
