@@ -8,7 +8,9 @@ from uuid import uuid4
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from boardwatch.llm import linking
 from boardwatch.llm.line_dedup import _similar, block_masks, fingerprint_lines, remove_similar_lines
 from boardwatch.llm.line_sketches import sketch_lines
 from boardwatch.sources import workspace
@@ -110,6 +112,22 @@ def test_a_shared_opening_does_not_cost_the_whole_distance_table(spark):
     assert by_parts < seconds(pair.where("levenshtein(text_a, text_b, 4800) >= 0"))
 
 
+def test_two_lines_are_paired_in_only_one_of_their_buckets(spark, monkeypatch):
+    met, open_pairs = [], linking._open_pairs
+
+    def note_meetings(members, may_match):
+        apart = F.expr("a.bucket = b.bucket AND a.class < b.class")
+        pairs = members.alias("a").join(members.alias("b"), apart & may_match)
+        met.extend(rows_of(pairs.selectExpr("a.node AS a", "b.node AS b", "a.size")))
+        return open_pairs(members, may_match)
+
+    monkeypatch.setattr(linking, "_open_pairs", note_meetings)
+    rows = [(n, f"{prose(0, 40)} {prose(n, 20)}") for n in range(1, 13)]
+    result = remove_similar_lines(documents(spark, rows))
+    assert_rows(result.select("doc_id", "text"), rows)
+    assert len(met) == len(set(met)) > 60
+
+
 def test_the_first_of_each_connected_group_stays(spark):
     template, footer = prose(1, 70), "All rights, reserved."
     texts = [
