@@ -112,6 +112,28 @@ def test_a_shared_opening_does_not_cost_the_whole_distance_table(spark):
     assert by_parts < seconds(pair.where("levenshtein(text_a, text_b, 4800) >= 0"))
 
 
+def test_a_whole_distance_table_is_filled_faster_than_by_levenshtein(spark):
+    def seconds(similar) -> float:
+        began = time.monotonic()
+        assert_rows(similar.select("class_a", "class_b"), [(1, 2)])
+        return time.monotonic() - began
+
+    line = prose(0, 5000).replace(" ", "")
+    typos = "".join("z" if at % 6 == 0 else letter for at, letter in enumerate(line))
+    schema = "class_a INT, class_b INT, text_a STRING, text_b STRING"
+    pair = frame(spark, schema, [(1, 2, line, typos)]).repartition(1)
+    verified = min(seconds(_similar(pair, 0.8)) for _ in range(3))
+    assert verified < seconds(pair.where(f"levenshtein(text_a, text_b, {len(line) // 5}) >= 0"))
+
+
+def test_a_character_of_two_utf16_units_is_one_edit(spark):
+    line, wide = "abcdefghij", "\U00020000"
+    others = [f"{wide}bcdefghi{wide}", f"{wide}bcd{wide}fghi{wide}", "日bcdefghi日"]
+    schema = "class_a INT, class_b INT, text_a STRING, text_b STRING"
+    pairs = frame(spark, schema, [(n, n, line, other) for n, other in enumerate(others)])
+    assert_rows(_similar(pairs.repartition(1), 0.8), [(0, 0), (2, 2)])
+
+
 def test_two_lines_are_paired_in_only_one_of_their_buckets(spark, monkeypatch):
     met, open_pairs = [], linking._open_pairs
 
